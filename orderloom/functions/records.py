@@ -35,14 +35,18 @@ def csv_record(payload: Column, fields: Sequence[str]) -> Column:
 def json_record(payload: Column, fields: Sequence[str]) -> Column:
     """A struct of strings from one JSON object; null unless each field is text, null or absent."""
     schema = ", ".join([*(f"{name} VARIANT" for name in fields), "_broken STRING"])
-    members = F.from_json(payload, schema, _STRICT_JSON)
-    textual = all_of(
-        members[name].isNull() | F.schema_of_variant(members[name]).isin("STRING", "VOID")
-        for name in fields
-    )
-    values = [members[name].cast("string").alias(name) for name in fields]
-    sound = _is_one_value(payload) & members["_broken"].isNull() & textual
-    return F.when(sound, F.struct(*values))
+
+    def checked(members: Column) -> Column:
+        textual = all_of(
+            members[name].isNull() | F.schema_of_variant(members[name]).isin("STRING", "VOID")
+            for name in fields
+        )
+        values = [members[name].cast("string").alias(name) for name in fields]
+        return F.when(members["_broken"].isNull() & textual, F.struct(*values))
+
+    # Going through an array of one parses the text once, rather than once per use of a member.
+    record = F.transform(F.array(F.from_json(payload, schema, _STRICT_JSON)), checked)[0]
+    return F.when(_is_one_value(payload), record)
 
 
 def _is_one_value(payload: Column) -> Column:

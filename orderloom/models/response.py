@@ -16,7 +16,7 @@ from orderloom.sources.tables import Data, read_tables
 from orderloom.sources.workspace import materialize
 
 # An effect is a small difference between two noisy groups, so it is shrunk far more than a level.
-UPLIFT_RIDGE = 300.0
+UPLIFT_RIDGE = 2000.0
 
 
 def contact_response(

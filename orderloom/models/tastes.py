@@ -84,9 +84,8 @@ def _shelves(purchases: DataFrame, products: DataFrame) -> DataFrame:
     stocked = products.join(sold, "product_id", "left").select(
         "product_id", (or_zero("sold") + 1).alias("sold"), F.explode(both).alias("shelf")
     )
-    ranked = running_sums(
-        stocked, ["shelf"], [F.desc("sold"), "product_id"], sold="sold", products=F.lit(1)
-    )
+    order, amounts = [F.desc("sold"), "product_id"], {"sold": "sold", "products": F.lit(1)}
+    ranked = running_sums(stocked, ["shelf"], order, amounts, few_groups=True)
     share = ratio("sold", "sold_total")
     return materialize(
         ranked.select(

@@ -27,7 +27,8 @@ def asof_join(
     `match` holds the right row's columns other than the keys. It is null where there is no such
     row, where that row is more than `within` away, and where a key is null. `strict` rules out
     equal times, and `forward` looks for the earliest later row instead. Of right rows at one
-    instant, the one with the highest `prefer` (a whole number or a boolean) wins.
+    instant, the one with the highest `prefer` (a whole number or a boolean) wins. The left rows
+    must be distinct; copies on the right do no harm.
 
     Both tables are merged into one timeline and the match is carried along it, so no pairs are
     formed and the cost is one sort, however the rows are spread over keys and time.
@@ -49,8 +50,9 @@ def asof_join(
         F.struct(*[name for name in right.columns if name not in keys]).alias("_candidate"),
     )
     timeline = seekers.unionByName(candidates, allowMissingColumns=True)
+    order = ["_time", "_turn", "_tie"]
     matched = carry_over(
-        timeline, keys, ["_time", "_turn", "_tie"], F.col("_candidate"), "match", backward=forward
+        timeline, keys, order, F.col("_candidate"), "match", backward=forward, keep_copies=False
     )
     distance = F.abs(F.col("_time") - F.col("match")[right_time])
     near = distance.isNotNull() if within is None else distance <= F.lit(within)

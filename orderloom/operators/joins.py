@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.columns import all_of
+from orderloom.operators.skew import hot_groups
 from orderloom.session import shuffle_partitions
 
-MAX_HOT_KEYS = 10_000
-
 
 def having_key(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `others`, null being a value like any other."""
@@ -21,33 +20,19 @@ def lacking_key(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Data
     return _filter_by_key(rows, others, keys, "left_anti")
 
 
-def salted_join(
-    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", rows_per_salt: int = 100_000
-) -> DataFrame:
-    """An inner or left join in which each hot key of `facts` is dealt over several tasks.
+def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join in which each hot key of `facts` is dealt over many tasks.
 
-    Adaptive execution splits hot keys by itself only where both sides come straight from a
-    shuffle, which a lookup that was just aggregated by the same key does not. Here the largest
-    keys get one salt per `rows_per_salt` facts and only their lookup rows are copied. At most
-    `MAX_HOT_KEYS` are listed, which bounds the broadcast; any other key holds less than one in
-    `MAX_HOT_KEYS` of the facts and is joined as usual.
+    Adaptive execution splits a hot key by itself only where both sides come straight from a
+    shuffle and, by default, nothing after the join relies on its partitioning. This works anywhere.
+    Only the lookup rows of the hot keys are copied, once per salt.
     """
-    wanted = F.ceil(F.col("count") / rows_per_salt)
-    hot = F.broadcast(
-        facts.groupBy(key)
-        .count()
-        .where(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"), key)
-        .limit(MAX_HOT_KEYS)
-        .select(key, F.least(wanted, F.lit(4 * shuffle_partitions(facts.sparkSession))).alias("_salts"))
-    )
-    salts = F.coalesce("_salts", F.lit(1))
-    dealt = facts.join(hot, key, "left").select(
-        *facts.columns, F.pmod(F.xxhash64(*facts.columns), salts).alias("_salt")
-    )
-    copied = lookup.join(hot, key, "left").select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
-    )
+    hot = hot_groups(facts, [key])
+    if hot is None:
+        return facts.join(lookup, key, how)
+    salts = F.when(hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
+    dealt = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 

@@ -17,7 +17,7 @@ def choose_within_budget(options: DataFrame, group: str, option: str, budget: fl
     gain falls short of the best possible by less than that of this one step.
     """
     steps = _steps(options, group, option)
-    spending = running_sums(steps, [], [F.desc("_rate"), group, "cost"], spent="_extra")
+    spending = running_sums(steps, [], [F.desc("_rate"), group, "cost"], {"spent": "_extra"})
     affordable = spending.where(F.col("spent_before") + F.col("_extra") <= budget)
     return latest(affordable, [group], ["cost"]).select(*options.columns)
 

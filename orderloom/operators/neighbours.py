@@ -18,7 +18,7 @@ FAVOUR = 0.5
 
 
 def cosine_neighbours(
-    entries: DataFrame, k: int, *, orderings: int = 6, block_rows: int = 512
+    entries: DataFrame, k: int, *, orderings: int = 3, block_rows: int = 256
 ) -> DataFrame:
     """(id, rank, neighbour, similarity): `k` near neighbours of every vector.
 
@@ -46,11 +46,11 @@ def cosine_neighbours(
         F.col("vector.weight").alias("weights"),
         leading.alias("signature"),
     )
-    size = F.col("group_size")
-    blocks = F.greatest(quotient(size, max(block_rows, k + 1)), F.lit(1))
-    block = F.least(quotient(F.col("position") - 1, max(block_rows, k + 1)), blocks - 1)
+    block_rows = max(block_rows, k + 1)
+    blocks = F.greatest(quotient("group_size", block_rows), F.lit(1))
+    block = F.least(quotient(F.col("position") - 1, block_rows), blocks - 1)
     candidates = (
-        number_rows(signed, ["ordering"], ["signature", "id"])
+        number_rows(signed, ["ordering"], ["signature", "id"], few_groups=True)
         .select("ordering", block.alias("block"), "id", "features", "weights")
         .repartition(shuffle_partitions(entries.sparkSession), "ordering", "block")
         .groupBy("ordering", "block")

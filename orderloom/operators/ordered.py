@@ -1,50 +1,75 @@
-"""Window calculations for groups too large for one task.
+"""Window calculations that do not stall on a huge group.
 
-A Spark window gives each group to a single task, which stalls once one customer or region holds a
-large share of the rows. The operators here cut the rows into slices of even size along
-(keys, order), run the window inside each slice, and add what the same group's earlier slices hold.
+A Spark window gives each group to a single task, which is right for most groups and hopeless for
+one that holds a large share of the rows. The operators here look for such hot groups first and
+leave all others to a plain window. Hot rows are cut into slices of even size along (keys, order).
+The window runs inside each slice, and what the group's earlier slices hold is added afterwards.
 Only the first and last group of a slice can continue in another, so those corrections come to at
 most two rows per shuffle partition and are safe to broadcast.
 
-The input is stored once, so select just the columns that are needed. `order` should break every
-tie: rows that tie cannot be told apart, and stay in one slice.
+`few_groups=True` says that every group is large, as regions or segments are. All rows are then
+sliced without a search, and the input is computed once rather than two or three times.
+
+`order` should break every tie: rows that tie cannot be told apart, and stay in one slice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderloom.functions.columns import ColumnOrName, or_zero
+from orderloom.operators.skew import hot_groups
 from orderloom.sources.workspace import materialize
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def running_sums(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], /, **amounts: ColumnOrName
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    amounts: dict[str, ColumnOrName],
+    *,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Add two columns for each named amount.
 
     `<name>_before` sums it over the group's earlier rows, and `<name>_total` over all its rows.
     """
-    sliced = _slice(rows, keys, order)
-    in_slice = Window.partitionBy(*keys, "_slice")
-    in_group = Window.partitionBy("_group")
-    shares, carried, results = [], {}, {}
-    for name, amount in amounts.items():
-        share, before, whole = f"_share_{name}", f"_before_{name}", f"_total_{name}"
-        shares.append(F.sum(amount).alias(share))
-        carried[before] = F.sum(share).over(_preceding(in_group.orderBy("_slice")))
-        carried[whole] = F.sum(share).over(in_group)
-        local = F.sum(amount).over(_preceding(in_slice.orderBy(*order)))
-        results[f"{name}_before"] = or_zero(before) + or_zero(local)
-        results[f"{name}_total"] = F.coalesce(whole, F.sum(amount).over(in_slice), F.lit(0))
-    seams = _seam_groups(sliced, keys, shares).withColumns(carried)
-    return _with_seams(sliced, keys, seams).withColumns(results).select(*rows.columns, *results)
-
-
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+
+    def sums(window: WindowSpec, order: Sequence, amounts: dict) -> dict[str, Column]:
+        frames = {"before": _preceding(window.orderBy(*order)), "total": window}
+        return {
+            f"{name}_{part}": or_zero(F.sum(amount).over(frame))
+            for name, amount in amounts.items()
+            for part, frame in frames.items()
+        }
+
+    def whole(cold: DataFrame) -> DataFrame:
+        return cold.withColumns(sums(Window.partitionBy(*keys), order, amounts))
+
+    def in_slices(hot: DataFrame) -> DataFrame:
+        sliced = _slice(hot, keys, order)
+        shares = [F.sum(amount).alias(name) for name, amount in amounts.items()]
+        across = sums(Window.partitionBy("_group"), ["_slice"], {name: name for name in amounts})
+        carried = F.struct(*[value.alias(name) for name, value in across.items()])
+        results = sums(Window.partitionBy(*keys, "_slice"), order, amounts)
+        for name in amounts:
+            before, total = f"{name}_before", f"{name}_total"
+            results[before] += or_zero(f"_carried.{before}")
+            results[total] = F.coalesce(f"_carried.{total}", results[total])
+        mended = _across_seams(sliced, keys, shares, carried).withColumns(results)
+        return mended.select(*rows.columns, *results)
+
+    return _by_size(rows, keys, few_groups, whole, in_slices)
+
+
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], *, few_groups: bool = False
+) -> DataFrame:
     """Add each row's `position` in its group, from 1, and the `group_size`."""
-    counted = running_sums(rows, keys, order, rows=F.lit(1))
+    counted = running_sums(rows, keys, order, {"rows": F.lit(1)}, few_groups=few_groups)
     return counted.select(
         *rows.columns,
         (F.col("rows_before") + 1).alias("position"),
@@ -60,51 +85,69 @@ def carry_over(
     name: str,
     *,
     backward: bool = False,
+    keep_copies: bool = True,
 ) -> DataFrame:
     """Add, as `name`, the nearest non-null `value` among the group's earlier rows.
 
     With `backward` it is taken from the later rows instead. For a value that is never null, these
-    are `lag` and `lead`.
+    are `lag` and `lead`. Without `keep_copies`, equal rows of a hot group are merged into one.
     """
     direction = [F.desc(step) if backward else F.asc(step) for step in order]
-    sliced = _slice(rows, keys, direction)
-    outermost = F.min_by if backward else F.max_by
-    closing = outermost(value, F.when(value.isNotNull(), F.struct(*order))).alias("_closing")
-    earlier_slices = _preceding(Window.partitionBy("_group").orderBy("_slice"))
-    earlier_rows = _preceding(Window.partitionBy(*keys, "_slice").orderBy(*direction))
-    seams = _seam_groups(sliced, keys, [closing]).select(
-        "_slice", "_group", F.last("_closing", True).over(earlier_slices).alias("_carried")
-    )
-    nearest = F.coalesce(F.last(value, True).over(earlier_rows), "_carried")
-    return _with_seams(sliced, keys, seams).select(*rows.columns, nearest.alias(name))
+
+    def nearest(value: ColumnOrName, window: WindowSpec) -> Column:
+        return F.last(value, ignorenulls=True).over(_preceding(window))
+
+    def whole(cold: DataFrame) -> DataFrame:
+        return cold.withColumn(name, nearest(value, Window.partitionBy(*keys).orderBy(*direction)))
+
+    def in_slices(hot: DataFrame) -> DataFrame:
+        sliced = _slice(hot if keep_copies else hot.distinct(), keys, direction)
+        outermost = F.min_by if backward else F.max_by
+        closing = outermost(value, F.when(value.isNotNull(), F.struct(*order))).alias("closing")
+        carried = nearest("closing", Window.partitionBy("_group").orderBy("_slice"))
+        local = nearest(value, Window.partitionBy(*keys, "_slice").orderBy(*direction))
+        mended = _across_seams(sliced, keys, [closing], carried)
+        return mended.select(*rows.columns, F.coalesce(local, "_carried").alias(name))
+
+    return _by_size(rows, keys, False, whole, in_slices)
+
+
+def _by_size(
+    rows: DataFrame, keys: Sequence[str], few_groups: bool, whole: Step, in_slices: Step
+) -> DataFrame:
+    if few_groups or not keys:
+        return in_slices(rows)
+    hot = hot_groups(rows, keys)
+    if hot is None:
+        return whole(rows)
+    return whole(rows.where(~hot)).unionByName(in_slices(rows.where(hot)))
 
 
 def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     # Range bounds come from a sample, so the slices are stored to be the same in every pass.
     ranged = rows.repartitionByRange(*keys, *order)
-    return materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+    # Structs compare equal on null fields, so a null key is a group like any other.
+    return sliced.withColumn("_group", F.struct(*keys) if keys else F.lit(0))
+
 
+def _across_seams(
+    sliced: DataFrame, keys: Sequence[str], summary: list[Column], carried: Column
+) -> DataFrame:
+    """Add `_carried` to the rows of each slice's first and last group.
 
-def _seam_groups(sliced: DataFrame, keys: Sequence[str], aggregates: list[Column]) -> DataFrame:
-    """Aggregates of the first and the last group of every slice."""
-    grouped = sliced.withColumn("_group", _group(keys))
+    It is a window expression over the `summary` aggregates of those groups' slices.
+    """
+    at_seams = sliced
     if keys:
-        ends = grouped.groupBy("_slice").agg(
+        ends = sliced.groupBy("_slice").agg(
             F.min("_group").alias("_first"), F.max("_group").alias("_last")
         )
         at_an_end = (F.col("_group") == F.col("_first")) | (F.col("_group") == F.col("_last"))
-        grouped = grouped.join(F.broadcast(ends), "_slice").where(at_an_end)
-    return grouped.groupBy("_slice", "_group").agg(*aggregates)
-
-
-def _with_seams(sliced: DataFrame, keys: Sequence[str], seams: DataFrame) -> DataFrame:
-    grouped = sliced.withColumn("_group", _group(keys))
-    return grouped.join(F.broadcast(seams), ["_slice", "_group"], "left")
-
-
-def _group(keys: Sequence[str]) -> Column:
-    # Structs compare equal on null fields, so a null key is a group like any other.
-    return F.struct(*keys) if keys else F.lit(0)
+        at_seams = sliced.join(F.broadcast(ends), "_slice").where(at_an_end)
+    summaries = at_seams.groupBy("_slice", "_group").agg(*summary)
+    corrections = summaries.select("_slice", "_group", carried.alias("_carried"))
+    return sliced.join(F.broadcast(corrections), ["_slice", "_group"], "left")
 
 
 def _preceding(window: WindowSpec) -> WindowSpec:

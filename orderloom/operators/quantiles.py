@@ -15,7 +15,8 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     them spread out. Null has its row and count as well, but no place in the order.
     """
     counts = rows.groupBy(*keys, value).count()
-    return running_sums(counts, keys, [value], rank=F.when(F.col(value).isNotNull(), F.col("count")))
+    ranked = F.when(F.col(value).isNotNull(), F.col("count"))
+    return running_sums(counts, keys, [value], {"rank": ranked}, few_groups=True)
 
 
 def discrete_quantile(value: str, percent: int) -> Column:

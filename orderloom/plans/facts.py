@@ -51,6 +51,14 @@ def buyer_totals(headers: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def lines_of(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Only the lines of the given orders, so that a short period spares the rest all later work.
+
+    They are spread evenly afterwards, which leaves Spark free to split a huge order in this join.
+    """
+    return lines.join(orders, "order_id", "left_semi").hint("rebalance")
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Order lines without their repeated rows, with `net` and `returned`."""
     return (

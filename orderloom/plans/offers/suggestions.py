@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from orderloom.functions.columns import filled
 from orderloom.functions.dates import window_start
 from orderloom.functions.money import money_as_double
+from orderloom.operators.companions import best_companions
 from orderloom.operators.itemsets import frequent_pairs
 from orderloom.operators.ordered import number_rows
-from orderloom.operators.ranking import best, first_free_places, top_k
+from orderloom.operators.ranking import best, first_free_places
 from orderloom.plans.facts import classified, customer_orders, dated_orders, sales_lines
 from orderloom.plans.offers.baskets import MIN_ORDERS
 from orderloom.plans.rules import AS_OF, WINDOW_DAYS
-from orderloom.session import shuffle_partitions
 from orderloom.sources.tables import Data, read_tables
 from orderloom.sources.workspace import materialize
 
@@ -40,26 +40,10 @@ def cross_sell(
         .join(dated_orders(headers, last=as_of), "order_id")
         .select(F.col("order_id").alias("basket"), F.col("brand").alias("item"), "account_id")
     )
-    both_ways = F.array(
-        F.struct(F.col("item_a").alias("item"), F.col("item_b").alias("brand")),
-        F.struct(F.col("item_b").alias("item"), F.col("item_a").alias("brand")),
-    )
     pairs = frequent_pairs(ordered.drop("account_id"), min_orders)
-    related = materialize(pairs.select(F.inline(both_ways), "baskets"))
-    owned = (
-        ordered.where(filled("account_id"))
-        .select("account_id", "item")
-        .distinct()
-        .repartition(shuffle_partitions(spark), "account_id")
-    )
-    scores = (
-        owned.join(related, "item")
-        .groupBy("account_id", "brand")
-        .agg(F.sum("baskets").alias("score"))
-        .join(owned.toDF("account_id", "brand"), ["account_id", "brand"], "left_anti")
-    )
-    leaders = top_k(scores, ["account_id"], [F.desc("score"), "brand"], k)
-    return leaders.select("account_id", "rank", "brand", "score")
+    owned = ordered.where(filled("account_id")).select("account_id", "item").distinct()
+    suggested = best_companions(owned.withColumnRenamed("account_id", "owner"), pairs, k)
+    return suggested.toDF("account_id", "rank", "brand", "score")
 
 
 def winback_offers(
@@ -87,7 +71,8 @@ def winback_offers(
         .groupBy("category", "product_id")
         .agg(F.sum("window_net").alias("window_net"))
     )
-    ranking = materialize(number_rows(selling, ["category"], [F.desc("window_net"), "product_id"]))
+    best_first = [F.desc("window_net"), "product_id"]
+    ranking = materialize(number_rows(selling, ["category"], best_first, few_groups=True))
 
     active = customer_orders(headers, first=first, last=as_of).select("account_id").distinct()
     spending = (

@@ -117,6 +117,7 @@ def holdout_sample(
         accounts.withColumn("lot", F.xxhash64(F.lit(seed), "account_id")),
         ["region", "segment"],
         ["lot", "account_id"],
+        few_groups=True,
     )
     quota = quotient(F.col("group_size") * percent + 50, 100)
     return shuffled.select(*accounts.columns, (F.col("position") <= quota).alias("holdout"))

@@ -32,7 +32,7 @@ def consent_breaches(spark: SparkSession, data: Data) -> DataFrame:
     attempts, consent = read_tables(spark, data, "contact_attempts", "consent_log")
     made = attempts.select("attempt_id", "account_id", "rep_id", "channel", "started_at").distinct()
     checked = asof_join(
-        made, consent.distinct(), CONSENT_KEY, "started_at", "recorded_at", prefer=~F.col("allowed")
+        made, consent, CONSENT_KEY, "started_at", "recorded_at", prefer=~F.col("allowed")
     )
     breaches = checked.where(~F.col("match.allowed"))
     return breaches.select(*made.columns, F.col("match.recorded_at").alias("refused_at"))

@@ -63,7 +63,7 @@ def callback_follow_up(
     )
     followed = asof_join(
         promises,
-        attempts.select("account_id", "started_at").distinct(),
+        attempts.select("account_id", "started_at"),
         ["account_id"],
         "started_at",
         "started_at",

@@ -122,7 +122,7 @@ def lead_assignment(spark: SparkSession, data: Data, *, as_of: date = AS_OF) ->
         .select("account_id", "region", or_zero("booked").alias("booked"))
     )
     return (
-        number_rows(unattended, ["region"], [F.desc("booked"), "account_id"])
+        number_rows(unattended, ["region"], [F.desc("booked"), "account_id"], few_groups=True)
         .join(sellers.groupBy("region").agg(F.count("*").alias("seats")), "region", "left")
         .withColumn("seat", F.pmod(F.col("position") - 1, "seats") + 1)
         .join(sellers, ["region", "seat"], "left")

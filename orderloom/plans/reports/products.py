@@ -14,6 +14,7 @@ from orderloom.plans.facts import (
     dated_orders,
     ledger_lines,
     ledger_orders,
+    lines_of,
     sales_lines,
     with_account,
     with_product,
@@ -42,7 +43,7 @@ def top_products(
     recent = dated_orders(headers, first=window_start(as_of, days), last=as_of)
     grouped = with_account(recent.select("order_id", "account_id"), accounts, by)
     sold = (
-        sales_lines(lines.where(filled("product_id")), grouped)
+        sales_lines(lines_of(lines, recent).where(filled("product_id")), grouped)
         .groupBy(by, "product_id")
         .agg(F.sum("net").alias("net"))
     )
@@ -70,7 +71,8 @@ def abc_classes(
         .groupBy("product_id")
         .agg(F.sum("net").alias("net"))
     )
-    ranked = running_sums(sold, [], [F.desc("net"), "product_id"], net="net", products=F.lit(1))
+    amounts = {"net": "net", "products": F.lit(1)}
+    ranked = running_sums(sold, [], [F.desc("net"), "product_id"], amounts)
     overall = F.when(F.col("net_total") > 0, F.col("net_total"))
     abc_class = (
         F.when(F.col("net_before") * 100 < overall * a_percent, "A")
@@ -113,8 +115,9 @@ def price_volume_bridge(
     lines, headers, products = read_tables(spark, data, "order_lines", "order_headers", "products")
     after = during("ordered_at", first, last)
     before = during("ordered_at", year_before(first), year_before(last))
+    orders = headers.where(before | after)
     sold = (
-        sales_lines(lines.where(filled("product_id")), headers.where(before | after))
+        sales_lines(lines_of(lines, orders).where(filled("product_id")), orders)
         .groupBy("product_id")
         .agg(
             total("net", before).alias("net_before"),

@@ -45,7 +45,7 @@ def conversion_funnel(
     reached = [materialize(starters.withColumn("deadline", F.col("reached_at") + F.lit(within)))]
     for step in steps[1:]:
         reached.append(
-            salted_join(times_of(step), reached[-1], "account_id")
+            salted_join(times_of(step).distinct(), reached[-1], "account_id")
             .where((time > F.col("reached_at")) & (time <= F.col("deadline")))
             .groupBy("account_id", "deadline")
             .agg(F.min(time).alias("reached_at"))
@@ -73,14 +73,10 @@ def last_touch(
     id wins. Purchases without a touch, guests' among them, are listed with nulls.
     """
     events = read_table(spark, data, "shop_events")
-    touches = (
-        events.where(F.col("event_type").isin(*touch_types))
-        .select("event_id", "account_id", "event_time", "event_type", "source")
-        .distinct()
-    )
+    touches = events.where(F.col("event_type").isin(*touch_types))
     credited = asof_join(
         distinct_purchases(events),
-        touches,
+        touches.select("event_id", "account_id", "event_time", "event_type", "source"),
         ["account_id"],
         "event_time",
         "event_time",
@@ -155,10 +151,10 @@ def _touches_per_source(purchases: DataFrame, touches: DataFrame, days: int) ->
     )
     counted = touches.select("account_id", "source", "event_id", "event_time", F.lit(0)).distinct()
     timeline = running_sums(
-        readings.union(counted).withColumn("touch", 1 - F.abs("sign")),
+        materialize(readings.union(counted)).withColumn("touch", 1 - F.abs("sign")),
         ["account_id", "source"],
         ["event_time", "touch", "event_id"],
-        touches="touch",
+        {"touches": "touch"},
     )
     return (
         timeline.where(F.col("touch") == 0)

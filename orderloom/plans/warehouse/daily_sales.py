@@ -39,7 +39,11 @@ class DailySales:
     def _unseen(self, lines: DataFrame) -> DataFrame:
         """The new lines, marked `counted` where their order already counts for their category."""
         lines = lines.select("order_id", "line_no", *DAILY_KEY, "quantity", "net")
-        journal = self.journal.read() if self.journal.exists() else lines.limit(0)
+        if not self.journal.exists():
+            return lines.withColumn("counted", F.lit(False))
+        lines = materialize(lines)
+        # Only the journal's rows for this batch's orders go any further than the scan.
+        journal = materialize(self.journal.read().join(lines, "order_id", "left_semi"))
         cell = F.struct("order_id", "category").alias("cell")
         counted = journal.select(cell, F.lit(True).alias("counted")).distinct()
         return (
@@ -47,10 +51,11 @@ class DailySales:
             .select("*", cell)
             .join(counted, "cell", "left")
             .drop("cell")
+            .fillna(False, "counted")
         )
 
     def _post(self, batch: str) -> None:
-        new_order = F.when(F.col("counted").isNull(), F.col("order_id"))
+        new_order = F.when(~F.col("counted"), F.col("order_id"))
         additions = materialize(
             self.journal.written_by(batch)
             .groupBy(DAILY_KEY)

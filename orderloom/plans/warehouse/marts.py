@@ -14,6 +14,7 @@ from orderloom.plans.facts import (
     classified,
     customer_orders,
     dated_orders,
+    lines_of,
     order_sales,
     sales_lines,
     with_account,
@@ -104,8 +105,8 @@ def monthly_report_publish(
         write_report(monthly_report(at_closing, all_months, accounts), folder, "month")
         files.write_text(spark, f"{folder}/_closed", closed_on.isoformat())
     open_months = dated_orders(headers, first=closed_on.replace(day=1), last=as_of)
-    published = write_report(monthly_report(lines, open_months, accounts), folder, "month")
-    return money_as_double(published)
+    restated = monthly_report(lines_of(lines, open_months), open_months, accounts)
+    return money_as_double(write_report(restated, folder, "month"))
 
 
 def customer_profile(

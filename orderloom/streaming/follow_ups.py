@@ -35,7 +35,7 @@ def cart_watch(
     def abandoned(due: DataFrame, context: DataFrame) -> DataFrame:
         pair, kind = ["account_id", "product_id"], F.col("event_type")
         carts = due.where(kind == "cart").select("event_id", *pair, "happened_at", "value")
-        purchases = context.where(kind == "purchase").select(*pair, "happened_at").distinct()
+        purchases = context.where(kind == "purchase").select(*pair, "happened_at")
         followed = asof_join(
             carts, purchases, pair, "happened_at", "happened_at", forward=True, within=patience
         )
