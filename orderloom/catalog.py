@@ -26,6 +26,7 @@ AREAS: dict[str, list[Job]] = {
         open_orders.order_aging,
         fulfilment.monthly_backlog,
         fulfilment.fulfilment_lead_times,
+        fulfilment.stalled_orders,
         book.order_book_merge,
         history.order_status_history,
         history.daily_open_book,
@@ -67,16 +68,19 @@ AREAS: dict[str, list[Job]] = {
         baskets.next_purchase_flows,
         suggestions.cross_sell,
         suggestions.winback_offers,
+        suggestions.replenishment_due,
     ],
     "Outreach": [
         leads.winback_list,
         leads.call_list_publish,
         leads.lead_assignment,
+        leads.seller_coverage,
         campaigns.campaign_lift,
         campaigns.campaign_attribution,
         campaigns.holdout_sample,
         contacts.contact_yield,
         contacts.callback_follow_up,
+        contacts.contact_pressure,
         consent.consent_breaches,
     ],
     "Web shop": [
@@ -90,6 +94,7 @@ AREAS: dict[str, list[Job]] = {
         intake.order_file_intake,
         quality.sales_audit,
         quality.duplicate_orders,
+        quality.feed_delays,
         marts.sales_fact_build,
         marts.monthly_report_publish,
         marts.customer_profile,

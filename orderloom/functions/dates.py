@@ -73,15 +73,14 @@ def month_ends(as_of: date, count: int) -> list[date]:
     return ends
 
 
-def micros(time: ColumnOrName) -> Column:
-    """Microseconds from the start of 1970 to a wall-clock time."""
-    seconds = (column(time) - midnight(EPOCH)).cast("decimal(18,6)")
-    return (seconds * 1_000_000).cast("long")
+def seconds(interval: Column) -> Column:
+    """The difference of two times as an exact number of seconds."""
+    return interval.cast("decimal(18,6)")
 
 
 def to_instant(time: ColumnOrName) -> Column:
     """A wall-clock time read as UTC, for watermarks, which accept only zoned timestamps."""
-    return F.timestamp_micros(micros(time))
+    return F.timestamp_seconds(seconds(column(time) - midnight(EPOCH)))
 
 
 def to_wall_clock(instant: ColumnOrName) -> Column:

@@ -16,8 +16,11 @@ from orderloom.sources.workspace import materialize, materialize_measuring
 
 MEASURES = ("recency_days", "orders", "booked")
 
-# The centres are fitted to a grid of this many cells per standard deviation.
-CELLS_PER_UNIT = 16
+# The centres are fitted to a grid of this many cells per standard deviation. The finer grids
+# serve where outliers squeeze nearly all points into too few cells.
+CELLS_PER_UNIT = (16, 256, 4096, 65536)
+MIN_CELLS_PER_CLUSTER = 10
+GRID_PARTITIONS = 8
 
 
 def customer_clusters(
@@ -42,15 +45,14 @@ def customer_clusters(
 
 def _standardised(rows: DataFrame, values: list[Column]) -> list[Column]:
     """The values shifted and scaled to mean 0 and variance 1; 0 where one is constant."""
-    moments = rows.agg(
-        *[
-            F.array(*[F.round(moment(value), COEFFICIENT_DECIMALS) for moment in (F.avg, F.stddev_pop)])
-            for value in values
-        ]
-    ).first()
+
+    def moments(value: Column) -> Column:
+        exact = F.array(F.avg(value), F.stddev_pop(value))
+        return F.transform(exact, lambda moment: F.round(moment, COEFFICIENT_DECIMALS))
+
     return [
         (value - mean) / deviation if deviation else F.lit(0.0)
-        for value, (mean, deviation) in zip(values, moments)
+        for value, (mean, deviation) in zip(values, rows.agg(*map(moments, values)).first())
     ]
 
 
@@ -59,17 +61,18 @@ def _centres(rows: DataFrame, point: list[Column], clusters: int, seed: int) ->
 
     Points are first counted per cell of a fine grid, in one pass. The iterations then run on the
     weighted cells, whose number depends on the range of the values and not on that of the buyers.
-    Sorting the cells makes the seeded start the same for any layout of the input.
+    A fixed arrangement of the cells makes the seeded start the same for any layout of the input.
     """
-    cell = F.array(*[F.round(value * CELLS_PER_UNIT) / CELLS_PER_UNIT for value in point])
-    counted = rows.groupBy(cell.alias("cell")).count()
-    cells, grid = materialize_measuring(
-        counted.repartition(1).sortWithinPartitions("cell"), cells=F.count("*")
-    )
+    for fineness in CELLS_PER_UNIT:
+        cell = F.array(*[F.rint(value * fineness) / fineness for value in point]).alias("cell")
+        cells, grid = materialize_measuring(rows.groupBy(cell).count(), cells=F.count("*"))
+        if grid["cells"] >= MIN_CELLS_PER_CLUSTER * clusters:
+            break
     if grid["cells"] <= 1:
         return [[0.0] * len(point)]
+    arranged = cells.repartition(GRID_PARTITIONS, "cell").sortWithinPartitions("cell")
     model = KMeans(k=clusters, seed=seed, weightCol="count", maxIter=50, tol=1e-2).fit(
-        cells.coalesce(1).withColumn("features", array_to_vector(F.col("cell")))
+        arranged.withColumn("features", array_to_vector(F.col("cell")))
     )
     centres = [centre.round(COEFFICIENT_DECIMALS).tolist() for centre in model.clusterCenters()]
     return sorted(centres, key=lambda centre: centre[::-1])

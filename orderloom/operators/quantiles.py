@@ -14,7 +14,11 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     Spark's own exact percentiles hold all of a group's values in one task's memory; this keeps
     them spread out. Null has its row and count as well, but no place in the order.
     """
-    counts = rows.groupBy(*keys, value).count()
+    return ranked_counts(rows.groupBy(*keys, value).count(), keys, value)
+
+
+def ranked_counts(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Like `ranked_values`, for distinct values that have their `count` already."""
     ranked = F.when(F.col(value).isNotNull(), F.col("count"))
     return running_sums(counts, keys, [value], {"rank": ranked}, few_groups=True)
 

@@ -52,18 +52,20 @@ def fuzzy_account_matching(
         .where(F.col("match_id") != F.col("account_id"))
     )
     others = accounts.select(F.col("account_id").alias("match_id"), F.struct("*").alias("match"))
+    # Names that share a spelling are at most two edits apart; -1 means a clash of hashes.
+    edits = F.levenshtein("name", "match.name", 2)
     longer = F.greatest(F.length("name"), F.length("match.name"))
     return (
         matches.join(accounts, "account_id")
         .join(others, "match_id")
-        .where(~F.arrays_overlap("details", "match.details"))
+        .where((edits >= 0) & ~F.arrays_overlap("details", "match.details"))
         .select(
             "account_id",
             "match_id",
             "territory",
             "account_name",
             F.col("match.account_name").alias("match_name"),
-            (1 - F.levenshtein("name", "match.name", 2) / longer).alias("similarity"),
+            (1 - edits / longer).alias("similarity"),
         )
     )
 

@@ -25,6 +25,11 @@ def order_rhythm(as_of: date) -> list[Column]:
     ]
 
 
+def mean_gap() -> Column:
+    """The mean number of days between a buyer's order dates."""
+    return ratio("span_days", F.col("order_dates") - 1)
+
+
 def is_overdue(min_dates: int = MIN_ORDER_DATES) -> Column:
     """Whether a regular buyer has been silent for longer than their mean gap between orders."""
     silence_over_all_gaps = F.col("days_since") * (F.col("order_dates") - 1)
@@ -50,7 +55,7 @@ def repurchase_due(
         .groupBy("custkey")
         .agg(*order_rhythm(as_of))
         .where(is_overdue(min_dates))
-        .withColumn("mean_gap_days", ratio("span_days", F.col("order_dates") - 1))
+        .withColumn("mean_gap_days", mean_gap())
         .drop("span_days")
     )
 

@@ -5,13 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.columns import filled
+from orderloom.functions.columns import filled, ratio
 from orderloom.functions.dates import window_start
 from orderloom.functions.money import money_as_double
 from orderloom.operators.companions import best_companions
 from orderloom.operators.itemsets import frequent_pairs
 from orderloom.operators.ordered import number_rows
 from orderloom.operators.ranking import best, first_free_places
+from orderloom.plans.customers.retention import MIN_ORDER_DATES, is_overdue, mean_gap, order_rhythm
 from orderloom.plans.facts import classified, customer_orders, dated_orders, sales_lines
 from orderloom.plans.offers.baskets import MIN_ORDERS
 from orderloom.plans.rules import AS_OF, WINDOW_DAYS
@@ -91,3 +92,33 @@ def winback_offers(
         .select("account_id", "rank", "category", "product_id", "window_net")
         .transform(money_as_double)
     )
+
+
+def replenishment_due(
+    spark: SparkSession,
+    data: Data,
+    *,
+    as_of: date = AS_OF,
+    min_dates: int = MIN_ORDER_DATES,
+    max_gaps: int = 3,
+) -> DataFrame:
+    """Products that a customer orders regularly and is now running out of, and how many to offer.
+
+    The customer has ordered the product on at least `min_dates` days, and the last was longer ago
+    than the mean gap between them. After `max_gaps` such gaps they are taken to have dropped it.
+    Returned lines and credits do not count.
+    """
+    lines, headers = read_tables(spark, data, "order_lines", "order_headers")
+    kept = filled("product_id") & (F.col("quantity") > 0) & ~F.col("returned")
+    still_a_habit = F.col("days_since") * (F.col("order_dates") - 1) <= F.col("span_days") * max_gaps
+    return (
+        sales_lines(lines, customer_orders(headers, last=as_of))
+        .where(kept)
+        .groupBy("account_id", "product_id", "order_date")
+        .agg(F.sum("quantity").alias("units"))
+        .groupBy("account_id", "product_id")
+        .agg(*order_rhythm(as_of), ratio(F.sum("units"), F.count("*")).alias("usual_units"))
+        .where(is_overdue(min_dates) & still_a_habit)
+        .withColumn("mean_gap_days", mean_gap())
+        .drop("span_days")
+    )

@@ -1,18 +1,20 @@
 """How much waits to be shipped, and for how long."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.columns import filled, ratio, total
-from orderloom.functions.dates import month_ends, month_of
+from orderloom.functions.columns import filled, or_zero, ratio, total
+from orderloom.functions.dates import age, month_ends, month_of
 from orderloom.functions.money import money_as_double
 from orderloom.operators.calendar import each_month, first_day, levels
 from orderloom.operators.quantiles import discrete_quantile, ranked_values
-from orderloom.plans.facts import dated_orders, sales_lines
-from orderloom.plans.rules import AS_OF
+from orderloom.plans.facts import dated_orders, distinct_lines, sales_lines
+from orderloom.plans.rules import AS_OF, OPEN_STATUSES
 from orderloom.sources.tables import Data, read_tables
+from orderloom.sources.workspace import materialize
 
 
 def monthly_backlog(spark: SparkSession, data: Data, *, as_of: date = AS_OF) -> DataFrame:
@@ -61,3 +63,49 @@ def fulfilment_lead_times(spark: SparkSession, data: Data, *, as_of: date = AS_O
             ratio(total("count", F.col("days") <= 7), total("count")).alias("within_week_share"),
         )
     )
+
+
+def stalled_orders(
+    spark: SparkSession,
+    data: Data,
+    *,
+    as_of: date = AS_OF,
+    percent: int = 90,
+    open_statuses: Sequence[str] = OPEN_STATUSES,
+) -> DataFrame:
+    """The open orders to chase: those already older than most orders are when they finish.
+
+    `usual_days` is the lead time within which `percent` of the orders shipped in full by `as_of`
+    were done. The `reason` says whom to ask: the order has 'no_lines', is 'not_closed' although
+    everything has shipped, or is 'not_shipped'.
+    """
+    lines, headers = read_tables(spark, data, "order_lines", "order_headers")
+    waiting = ~filled("shipped_on") | (F.col("shipped_on") > as_of)
+    shipping = materialize(
+        distinct_lines(lines)
+        .groupBy("order_id")
+        .agg(
+            F.count_if(waiting).alias("waiting_lines"),
+            total("net", waiting).alias("waiting_net"),
+            F.max("shipped_on").alias("last_shipped"),
+        )
+    )
+    orders = dated_orders(headers, last=as_of).join(shipping, "order_id", "left")
+    complete = F.col("waiting_lines") == 0
+    lead_time = F.greatest(F.datediff("last_shipped", "order_date"), F.lit(0)).alias("days")
+    lead_times = ranked_values(orders.where(complete).select(lead_time), [], "days")
+    usual_days = F.lit(lead_times.agg(discrete_quantile("days", percent)).first()[0]).cast("long")
+    reason = F.when(complete, "not_closed").when(~complete, "not_shipped").otherwise("no_lines")
+    return (
+        orders.where(F.col("status").isin(*open_statuses) & (age("order_date", as_of) > usual_days))
+        .select(
+            "order_id",
+            "account_id",
+            "rep_id",
+            reason.alias("reason"),
+            age("order_date", as_of).alias("age_days"),
+            usual_days.alias("usual_days"),
+            *[or_zero(name).alias(name) for name in ("waiting_lines", "waiting_net")],
+        )
+        .transform(money_as_double)
+    )

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.columns import filled, ratio
@@ -81,3 +81,21 @@ def callback_follow_up(
         F.count("*").alias("promises"),
         *[F.count_if(verdict == kind).alias(kind) for kind in ("kept", "early", "late", "missed")],
     )
+
+
+def contact_pressure(
+    spark: SparkSession, data: Data, *, days: int = 7, max_attempts: int = 3
+) -> DataFrame:
+    """The days on which a customer was tried more often than the contact policy allows.
+
+    Campaigns and sellers each see only their own attempts, so customers get pestered unnoticed.
+    `recent_attempts` counts those of all of them, on any channel, in the `days` that end that day.
+    """
+    trailing = Window.partitionBy("account_id").orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
+    return (
+        read_table(spark, data, "contact_attempts")
+        .groupBy("account_id", F.to_date("started_at").alias("day"))
+        .agg(F.count_distinct("attempt_id").alias("attempts"))
+        .withColumn("recent_attempts", F.sum("attempts").over(trailing))
+        .where(F.col("recent_attempts") > max_attempts)
+    )

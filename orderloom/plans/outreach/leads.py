@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.columns import or_zero, total
+from orderloom.functions.columns import filled, or_zero, total
 from orderloom.functions.dates import during, window_start
 from orderloom.functions.money import money_as_double
 from orderloom.functions.text import phone_key
@@ -129,3 +129,34 @@ def lead_assignment(spark: SparkSession, data: Data, *, as_of: date = AS_OF) ->
         .select("account_id", "region", "booked", "new_rep_id")
         .transform(money_as_double)
     )
+
+
+def seller_coverage(
+    spark: SparkSession, data: Data, *, as_of: date = AS_OF, days: int = WINDOW_DAYS
+) -> DataFrame:
+    """How much of each seller's portfolio is being worked, and what lies idle.
+
+    An account is `neglected` if in the last `days` days nobody tried to contact it and it placed
+    no order. `neglected_booked` is all that those accounts booked before. Accounts without a seller
+    form a row of their own.
+    """
+    accounts, headers, attempts = read_tables(
+        spark, data, "accounts", "order_headers", "contact_attempts"
+    )
+    tried = recently_contacted(attempts, as_of, days).withColumn("tried", F.lit(True))
+    ordering = filled("recency_days") & (F.col("recency_days") < days)
+    neglected = ~filled("tried") & ~ordering
+    return (
+        accounts.where(F.col("created_on") <= as_of)
+        .join(buyer_totals(headers, as_of), "account_id", "left")
+        .join(tried, "account_id", "left")
+        .groupBy("rep_id")
+        .agg(
+            F.count("*").alias("accounts"),
+            F.count("tried").alias("contacted"),
+            F.count_if(ordering).alias("ordering"),
+            F.count_if(neglected).alias("neglected"),
+            total("booked", neglected).alias("neglected_booked"),
+        )
+        .transform(money_as_double)
+    )

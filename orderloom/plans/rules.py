@@ -1,6 +1,6 @@
 """Business definitions that several jobs share."""
 
-from datetime import date
+from datetime import date, timedelta
 
 # Default reporting days. No job reads the clock, so any past report can be made again.
 AS_OF = date(2025, 6, 30)
@@ -20,3 +20,6 @@ REACHED_OUTCOMES = ("declined", "callback", "accepted")
 
 # Shop events that can lead a visitor to a purchase.
 TOUCH_TYPES = ("view", "click")
+
+# A feed's row is on time if it arrives within this long after it happened.
+MAX_DELAY = timedelta(hours=2)

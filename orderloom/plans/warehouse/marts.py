@@ -68,7 +68,7 @@ def sales_fact_build(
         *FACT_COLUMNS, month_of("order_date").alias("order_month")
     )
     published = write_report(facts, f"{folder}/sales_facts", "order_month")
-    return money_as_double(published.drop("order_month"))
+    return money_as_double(published.where(F.col("order_month") <= as_of).drop("order_month"))
 
 
 def monthly_report(lines: DataFrame, orders: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -7,11 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.columns import filled, or_zero, total
+from orderloom.functions.dates import month_of, seconds
 from orderloom.functions.money import money_as_double, net
 from orderloom.operators.ordered import carry_over
+from orderloom.operators.quantiles import discrete_quantile, ranked_counts
 from orderloom.plans.facts import dated_orders
+from orderloom.plans.rules import MAX_DELAY
 from orderloom.sources.tables import Data, read_table, read_tables
 
+# For each feed, its id and the column that says when a row happened.
+FEEDS = {
+    "shop_events": ("event_id", "event_time"),
+    "contact_attempts": ("attempt_id", "started_at"),
+    "order_changes": ("change_id", "changed_at"),
+}
+
 
 def sales_audit(spark: SparkSession, data: Data, *, tolerance_cents: int = 1) -> DataFrame:
     """Count the violations of each rule that sound orders and lines obey.
@@ -58,12 +68,48 @@ def duplicate_orders(
             F.col("previous.order_id").alias("previous_order_id"),
             "account_id",
             "total",
-            gap.cast("decimal(18,6)").cast("double").alias("gap_seconds"),
+            seconds(gap).alias("gap_seconds"),
         )
         .transform(money_as_double)
     )
 
 
+def feed_delays(spark: SparkSession, data: Data, *, max_delay: timedelta = MAX_DELAY) -> DataFrame:
+    """How late and how often twice each feed delivers, by month of arrival.
+
+    It shows what a stream gives up by waiting only `max_delay`: the `late` rows, and the `early`
+    ones that are dated after their own arrival. Delays are in minutes, a started one counting.
+    """
+    arrivals = [
+        read_table(spark, data, feed)
+        .groupBy(key, "received_at", (F.col("received_at") - F.col(happened)).alias("delay"))
+        .agg((F.count("*") - 1).alias("copies"))
+        .select(F.lit(feed).alias("feed"), month_of("received_at").alias("month"), "delay", "copies")
+        for feed, (key, happened) in FEEDS.items()
+    ]
+    delay = F.col("delay")
+    per_minute = (
+        reduce(DataFrame.union, arrivals)
+        .groupBy("feed", "month", F.ceil(seconds(delay) / 60).cast("long").alias("minutes"))
+        .agg(
+            F.count("*").alias("count"),
+            F.sum("copies").alias("copies"),
+            F.count_if(delay < F.lit(timedelta(0))).alias("early"),
+            F.count_if(delay > F.lit(max_delay)).alias("late"),
+        )
+    )
+    return (
+        ranked_counts(per_minute, ["feed", "month"], "minutes")
+        .groupBy("feed", "month")
+        .agg(
+            F.sum("count").alias("arrivals"),
+            *[F.sum(name).alias(name) for name in ("copies", "early", "late")],
+            discrete_quantile("minutes", 50).alias("median_minutes"),
+            discrete_quantile("minutes", 99).alias("p99_minutes"),
+        )
+    )
+
+
 def _line_findings(
     lines: DataFrame, headers: DataFrame, products: DataFrame, tolerance_cents: int
 ) -> DataFrame:

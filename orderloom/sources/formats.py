@@ -11,6 +11,8 @@ _EXPORT_TIME = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _RFC_4180 = {
     "header": True,
     "escape": '"',
+    # Left unset, this would be the NUL character, which quoted text would then lose.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -44,10 +44,6 @@ LEDGER_SCHEMAS = {
     "nation": "n_nationkey INT, n_name STRING, n_regionkey INT",
     "customer": """
         c_custkey BIGINT, c_name STRING, c_nationkey INT, c_acctbal DOUBLE, c_mktsegment STRING""",
-    "supplier": "s_suppkey BIGINT, s_name STRING, s_nationkey INT, s_acctbal DOUBLE",
-    "part": """
-        p_partkey BIGINT, p_name STRING, p_brand STRING, p_type STRING, p_size INT,
-        p_retailprice DOUBLE""",
     "orders": """
         o_orderkey BIGINT, o_custkey BIGINT, o_orderstatus STRING, o_totalprice DOUBLE,
         o_orderdate TIMESTAMP_NTZ, o_orderpriority STRING""",

@@ -11,9 +11,6 @@ from orderloom.functions.dates import to_instant
 from orderloom.session import overridden
 from orderloom.sources.workspace import scratch_scope
 
-# A row is on time if it arrives within this long after it happened.
-MAX_DELAY = timedelta(hours=2)
-
 # Spark drops a row that lies exactly on the watermark, so the watermark trails a little further.
 WATERMARK_SLACK = timedelta(seconds=1)
 

@@ -9,10 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.functions.columns import filled
 from orderloom.functions.money import money_as_double
 from orderloom.operators.asof import asof_join
-from orderloom.plans.rules import REACHED_OUTCOMES
+from orderloom.plans.rules import MAX_DELAY, REACHED_OUTCOMES
 from orderloom.sources.tables import Data, read_table, read_tables
 from orderloom.sources.workspace import output_folder
-from orderloom.streaming.feeds import MAX_DELAY
 from orderloom.streaming.replay import DELIVERIES, replay
 from orderloom.streaming.waiting import WaitingRoom
 

@@ -16,10 +16,11 @@ from orderloom.functions.dates import to_wall_clock
 from orderloom.functions.money import money_as_double
 from orderloom.operators.ranking import top_k
 from orderloom.plans.facts import with_account, with_product
+from orderloom.plans.rules import MAX_DELAY
 from orderloom.sources.stored import StoredTable
 from orderloom.sources.tables import Data, read_table, read_tables
 from orderloom.sources.workspace import output_folder
-from orderloom.streaming.feeds import MAX_DELAY, duration, on_time, start_stream, timely_events
+from orderloom.streaming.feeds import duration, on_time, start_stream, timely_events
 from orderloom.streaming.replay import DELIVERIES, replay
 
 HOUR = timedelta(hours=1)

@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.columns import filled, or_zero, total
 from orderloom.functions.money import money_as_double
+from orderloom.plans.rules import MAX_DELAY
 from orderloom.sources.stored import StoredTable
 from orderloom.sources.tables import Data, read_table
 from orderloom.sources.workspace import output_folder
-from orderloom.streaming.feeds import MAX_DELAY, duration, start_stream, timely_events
+from orderloom.streaming.feeds import duration, start_stream, timely_events
 from orderloom.streaming.replay import DELIVERIES, replay
 
 SESSION_GAP = timedelta(minutes=30)

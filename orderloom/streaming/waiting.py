@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.dates import half_open
+from orderloom.plans.rules import MAX_DELAY
 from orderloom.sources.stored import StoredTable
 from orderloom.sources.workspace import materialize
-from orderloom.streaming.feeds import MAX_DELAY, on_time, start_stream
+from orderloom.streaming.feeds import on_time, start_stream
 
 
 @dataclass(frozen=True)

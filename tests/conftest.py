@@ -9,11 +9,22 @@ from orderloom.operators.skew import MIN_HOT_ROWS_SETTING
 from orderloom.session import build_session, overridden
 from tests.odd_data import OddData, write_tables
 
+QUICK_START_JVM = [
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=256m",
+    "-XX:+UseParallelGC",
+    "-Xmn256m",
+]
+
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.driver.memory": "2g",
+        # Thousands of tiny queries spend their time being compiled, not being run.
+        "spark.driver.extraJavaOptions": " ".join(QUICK_START_JVM),
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving shows up any result that depends on the session's zone.

@@ -141,10 +141,13 @@ def broken_limits(plan: pd.DataFrame, folder: str) -> list[tuple]:
 
 
 def test_the_contact_plan_spends_its_budget_within_every_limit(spark, small):
-    plan = contact_plan(spark, small, budget=400.0, seller_minutes=10).toPandas()
+    everything = contact_plan(spark, small, budget=float("inf"), seller_minutes=10).toPandas()
+    budget = everything.cost.sum().item() / 2
+    plan = contact_plan(spark, small, budget=budget, seller_minutes=10).toPandas()
     assert broken_limits(plan, small) == []
     assert plan.account_id.is_unique and (plan.expected_gain > 0).all()
-    assert 400 - plan.cost.max() < plan.cost.sum() <= 400
+    assert budget - everything.cost.max() < plan.cost.sum() <= budget
+    assert plan.expected_gain.sum() > everything.expected_gain.sum() / 2
     assert 0 < plan.groupby("rep_id").minutes.sum().max() <= 10
 
 

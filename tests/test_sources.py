@@ -1,6 +1,7 @@
 """Typed loading, stored tables and working space."""
 
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -34,6 +35,13 @@ def test_export_and_load_keep_every_value(spark, tmp_path_factory, file_format,
     assert_same_rows(load_table(spark, path, SCHEMA, file_format).collect(), rows)
 
 
+def test_csv_keeps_every_short_text_of_special_characters(spark, tmp_path):
+    special = ["".join(text) for length in range(4) for text in product('"\0,\\\r\n a', repeat=length)]
+    rows = [(number, text, None, None, text) for number, text in enumerate(special)]
+    export_table(frame(spark, SCHEMA, rows), f"{tmp_path}/rows", "csv")
+    assert_same_rows(load_table(spark, f"{tmp_path}/rows", SCHEMA, "csv").collect(), rows)
+
+
 # Deliberately broken files, made up for the test.
 @pytest.mark.parametrize(
     "file_format, content",
