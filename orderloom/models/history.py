@@ -48,7 +48,7 @@ def history_features() -> list[Column]:
 
 
 def value_per_order_day(histories: DataFrame, prior_days: float = 1.0) -> Column:
-    """What an account books on a day that it orders, drawn towards the typical for thin histories."""
+    """What an account books on a day with orders; a thin history leans on the typical value."""
     own = F.when(F.col("pace") > 0, F.greatest(F.col("spend") / F.col("pace"), F.lit(0.0)))
     typical = histories.agg(or_zero(F.avg(own.cast("decimal(28,2)")))).first()[0]
     blended = (F.col("spend") + prior_days * float(typical)) / (F.col("pace") + prior_days)

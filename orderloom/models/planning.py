@@ -48,13 +48,15 @@ def contact_plan(
 
     The offer is the account's top recommendation; prospects get the one recommended most often.
     """
-    accounts, campaigns, members, attempts, headers = read_tables(
-        spark, data, "accounts", "campaigns", "campaign_members", "contact_attempts", "order_headers"
+    accounts, headers = read_tables(spark, data, "accounts", "order_headers")
+    campaigns, members, attempts = read_tables(
+        spark, data, "campaigns", "campaign_members", "contact_attempts"
     )
     finished = campaigns.where(F.col("starts_on") <= window_start(as_of, RESPONSE_DAYS))
     uplift = fit_uplift(member_histories(members, finished, headers, accounts, RESPONSE_DAYS))
     days = order_days(customer_orders(headers, last=as_of))
     histories = materialize(account_snapshots(days, [as_of], 0))
+    order_margin = value_per_order_day(histories) * margin
     rates = materialize(channel_rates(attempts, campaigns, as_of))
     if budget is None:
         budget = float(rates.agg(total("recent_spend")).first()[0])
@@ -65,7 +67,7 @@ def contact_plan(
         .fillna(0, ["days_in_quarter", "days_in_year", "pace", "spend"])
         .join(rates, "channel")
         .withColumn("uplift", uplift)
-        .withColumn("gain", F.col("uplift") * value_per_order_day(histories) * margin - F.col("cost"))
+        .withColumn("gain", F.col("uplift") * order_margin - F.col("cost"))
         .where(F.col("gain") > 0)
         .select("account_id", "channel", "rep_id", "uplift", "minutes", "cost", "gain")
     )
@@ -100,17 +102,26 @@ def channel_rates(attempts: DataFrame, campaigns: DataFrame, as_of: date) -> Dat
     made = attempts.where(through("started_at", as_of)).select(
         "attempt_id", "account_id", "campaign_id", "channel", "started_at", "duration_s"
     )
-    contacted = F.count_distinct("campaign_id", "account_id")
     seconds = or_zero("duration_s").cast("long") + 60 * CALL_OVERHEAD_MINUTES
     recent = F.to_date("started_at") >= window_start(as_of, 30)
-    return (
+    effort = (
         made.distinct()
-        .join(priced, "campaign_id")
+        .groupBy("campaign_id", "channel")
+        .agg(
+            F.count_distinct("account_id").alias("contacted"),
+            F.count("*").alias("tries"),
+            F.count_if(recent).alias("recent_tries"),
+            total(seconds, F.col("channel") == "phone").alias("seconds"),
+        )
+    )
+    price, contacted = F.col("attempt_cost"), total("contacted")
+    return (
+        effort.join(priced, "campaign_id")
         .groupBy("channel")
         .agg(
-            ratio(total("attempt_cost"), contacted).cast("decimal(19,4)").alias("cost"),
-            ratio(total(seconds, F.col("channel") == "phone"), 60 * contacted).alias("minutes"),
-            total("attempt_cost", recent).alias("recent_spend"),
+            ratio(total(price * F.col("tries")), contacted).cast("decimal(19,4)").alias("cost"),
+            ratio(total("seconds"), 60 * contacted).alias("minutes"),
+            total(price * F.col("recent_tries")).alias("recent_spend"),
         )
     )
 

@@ -74,7 +74,7 @@ def product_recommendations(
 
 
 def _shelves(purchases: DataFrame, products: DataFrame) -> DataFrame:
-    """Every product's `place` and share of lines, on its category's shelf and on the overall one."""
+    """Every product's `place` and share of lines, on its category's shelf and the overall one."""
     sold = purchases.groupBy("product_id").agg(F.sum("lines").alias("sold"))
     both = F.array(
         F.struct(F.lit(False).alias("overall"), "category"),

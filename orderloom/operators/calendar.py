@@ -27,7 +27,8 @@ def first_day(rows: DataFrame, time: str) -> DataFrame:
 def each_day(starts: DataFrame, last: date) -> DataFrame:
     """Repeat each row for every `day` from its `first_day` through `last`."""
     offsets = _count_up(starts, F.datediff(F.lit(last), "first_day"))
-    return offsets.withColumn("day", F.date_add("first_day", "_offset")).drop("first_day", "_offset")
+    day = F.date_add("first_day", "_offset")
+    return offsets.withColumn("day", day).drop("first_day", "_offset")
 
 
 def each_month(starts: DataFrame, last: date) -> DataFrame:
@@ -37,9 +38,7 @@ def each_month(starts: DataFrame, last: date) -> DataFrame:
     return offsets.withColumn("month", month).drop("first_day", "_offset")
 
 
-def levels(
-    spans: DataFrame, calendar: DataFrame, period: str, amounts: Sequence[str]
-) -> DataFrame:
+def levels(spans: DataFrame, calendar: DataFrame, period: str, amounts: Sequence[str]) -> DataFrame:
     """For each calendar row, the sums of `amounts` over the spans that cover its period.
 
     A span covers the periods from its `start` up to, but without, its `end`, which is null while

@@ -6,10 +6,11 @@ out, whatever its size.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.columns import or_zero
+from orderloom.operators.joins import salted_join
 from orderloom.session import shuffle_partitions
 from orderloom.sources.workspace import materialize, materialize_measuring
 
@@ -28,8 +29,31 @@ def frequent_pairs(items: DataFrame, min_baskets: int, block_items: int = BLOCK_
       never expanded; they only add to the counts of the pairs found in the others.
     * Any other large basket is cut into blocks of about `block_items` that many tasks share.
     """
-    counts, items = _frequent_items(items, min_baskets)
-    return _count_pairs(items, counts, min_baskets, block_items)
+    counts = materialize(items.groupBy("item").count().where(F.col("count") >= min_baskets))
+    items = items.join(counts, "item", "left_semi")
+    sizes = items.groupBy("basket").agg(F.ceil(F.count("*") / block_items).alias("blocks"))
+    large, tally = materialize_measuring(sizes.where(F.col("blocks") > 1), baskets=F.count("*"))
+    spared = min(tally["baskets"], min_baskets - 1, MAX_SET_ASIDE)
+    largest = large.orderBy(F.desc("blocks"), "basket").take(spared)
+    set_aside = F.col("basket").isin([row.basket for row in largest])
+
+    if tally["baskets"] > spared:
+        meetings = _block_by_block(items.where(~set_aside), large)
+    else:
+        meetings = _within(items.where(~set_aside).groupBy("basket").agg(_content()))
+    memberships = items.where(set_aside).groupBy("item").agg(F.collect_list("basket"))
+    about = counts.join(memberships, "item", "left")
+    in_both = or_zero(F.array_size(F.array_intersect("aside_a", "aside_b")))
+    return (
+        meetings.groupBy("item_a", "item_b")
+        .count()
+        .where(F.col("count") >= min_baskets - spared)
+        .join(about.toDF("item_a", "baskets_a", "aside_a"), "item_a")
+        .join(about.toDF("item_b", "baskets_b", "aside_b"), "item_b")
+        .withColumn("baskets", F.col("count") + in_both)
+        .where(F.col("baskets") >= min_baskets)
+        .select("item_a", "item_b", "baskets", "baskets_a", "baskets_b")
+    )
 
 
 def frequent_sets(items: DataFrame, min_baskets: int) -> DataFrame:
@@ -40,18 +64,20 @@ def frequent_sets(items: DataFrame, min_baskets: int) -> DataFrame:
     into one with a weight. All of it is rows that Spark can spread and spill, where an FP-tree
     would have to fit in one task's memory. A tail holds at most the items of the frequent pairs.
     """
-    counts, items = _frequent_items(items, min_baskets)
-    pairs = _count_pairs(items, counts, min_baskets, BLOCK_ITEMS)
+    pairs = frequent_pairs(items, min_baskets)
     found = materialize(
         pairs.select(F.array("item_a").alias("prefix"), F.col("item_b").alias("item"), "baskets")
     )
     paired = found.select(F.explode(F.array_append("prefix", F.col("item"))).alias("item"))
-    branches = _branch(
+    baskets = materialize(
         items.join(materialize(paired.distinct()), "item", "left_semi")
         .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("tail"))
-        .select(F.slice("tail", 1, 0).alias("prefix"), "tail", F.lit(1).alias("weight"))
+        .agg(_content().alias("tail"))
+        .where(F.size("tail") > 2)
+        .groupBy("tail")
+        .agg(F.count("*").alias("weight"))
     )
+    branches = _branch(baskets.withColumn("prefix", F.slice("tail", 1, 0)))
     results = [found]
     while True:
         projected, tally = materialize_measuring(_prune(branches, found), rows=F.count("*"))
@@ -70,47 +96,28 @@ def frequent_sets(items: DataFrame, min_baskets: int) -> DataFrame:
     )
 
 
-def _frequent_items(items: DataFrame, min_baskets: int) -> tuple[DataFrame, DataFrame]:
-    counts = materialize(items.groupBy("item").count().where(F.col("count") >= min_baskets))
-    return counts, items.join(counts, "item", "left_semi")
-
+def _content() -> Column:
+    return F.sort_array(F.collect_list("item")).alias("content")
 
-def _count_pairs(
-    items: DataFrame, counts: DataFrame, min_baskets: int, block_items: int
-) -> DataFrame:
-    sizes = items.groupBy("basket").agg(F.ceil(F.count("*") / block_items).alias("blocks"))
-    large = materialize(sizes.where(F.col("blocks") > 1))
-    largest = large.orderBy(F.desc("blocks"), "basket").take(min(min_baskets - 1, MAX_SET_ASIDE))
-    set_aside = F.col("basket").isin([row.basket for row in largest])
 
-    memberships = items.where(set_aside).groupBy("item").agg(F.collect_list("basket"))
-    about = counts.join(memberships, "item", "left")
-    in_both = or_zero(F.array_size(F.array_intersect("aside_a", "aside_b")))
-    return (
-        _co_occurrences(items.where(~set_aside), large)
-        .groupBy("item_a", "item_b")
-        .count()
-        .where(F.col("count") >= min_baskets - len(largest))
-        .join(about.toDF("item_a", "baskets_a", "aside_a"), "item_a")
-        .join(about.toDF("item_b", "baskets_b", "aside_b"), "item_b")
-        .withColumn("baskets", F.col("count") + in_both)
-        .where(F.col("baskets") >= min_baskets)
-        .select("item_a", "item_b", "baskets", "baskets_a", "baskets_b")
-    )
+def _within(blocks: DataFrame) -> DataFrame:
+    """The (item_a, item_b) meetings inside each block. They are counted before any shuffle."""
+    placed = blocks.select("content", F.posexplode("content").alias("place", "item_a"))
+    later = F.slice("content", F.col("place") + 2, F.size("content"))
+    return placed.select("item_a", F.explode(later).alias("item_b"))
 
 
-def _co_occurrences(items: DataFrame, large: DataFrame) -> DataFrame:
-    """One (item_a, item_b) row per shared basket, to be counted before any shuffle."""
+def _block_by_block(items: DataFrame, large: DataFrame) -> DataFrame:
+    """All meetings, with each of the `large` baskets cut into its number of `blocks`."""
     block = F.pmod(F.xxhash64("item"), F.coalesce("blocks", F.lit(1))).alias("block")
-    content = F.sort_array(F.collect_list("item")).alias("content")
-
-    blocks = items.join(large, "basket", "left").groupBy("basket", block).agg(content)
-    later = F.slice("content", F.col("place") + 2, F.size("content"))
-    inside = blocks.select("content", F.posexplode("content").alias("place", "item_a")).select(
-        "item_a", F.explode(later).alias("item_b")
+    blocks = materialize(
+        items.join(large, "basket", "left")
+        .select("basket", "blocks", block, "item")
+        .repartition("basket", "block")
+        .groupBy("basket", "blocks", "block")
+        .agg(_content())
     )
-
-    split = items.join(large, "basket").groupBy("basket", block).agg(content)
+    split = blocks.where(F.col("blocks") > 1).drop("blocks")
     across = (
         split.withColumn("other", F.explode(F.sequence(F.lit(0), "block")))
         .where(F.col("other") < F.col("block"))
@@ -120,7 +127,7 @@ def _co_occurrences(items: DataFrame, large: DataFrame) -> DataFrame:
         .select("one", F.explode("other_content").alias("two"))
         .select(F.least("one", "two"), F.greatest("one", "two"))
     )
-    return inside.union(across)
+    return _within(blocks).union(across)
 
 
 def _branch(projected: DataFrame) -> DataFrame:
@@ -138,11 +145,10 @@ def _branch(projected: DataFrame) -> DataFrame:
 
 def _prune(branches: DataFrame, found: DataFrame) -> DataFrame:
     """Keep the branches that can still grow into a frequent set larger than those `found`."""
-    extensions = found.groupBy("prefix").agg(F.sort_array(F.collect_list("item")).alias("frequent"))
+    extensions = found.groupBy("prefix").agg(_content().alias("frequent"))
     growing = materialize(extensions.where(F.size("frequent") > 1))
     return (
-        branches.where(F.size("tail") > 1)
-        .join(growing, "prefix")
+        salted_join(branches.where(F.size("tail") > 1), growing, "prefix")
         .withColumn("tail", F.sort_array(F.array_intersect("frequent", "tail")))
         .groupBy("prefix", "tail")
         .agg(F.sum("weight").alias("weight"))

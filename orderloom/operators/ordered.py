@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.columns import ColumnOrName, or_zero
 from orderloom.operators.skew import hot_groups
+from orderloom.session import shuffle_partitions
 from orderloom.sources.workspace import materialize
 
 Step = Callable[[DataFrame], DataFrame]
@@ -147,7 +148,8 @@ def _across_seams(
         at_seams = sliced.join(F.broadcast(ends), "_slice").where(at_an_end)
     summaries = at_seams.groupBy("_slice", "_group").agg(*summary)
     corrections = summaries.select("_slice", "_group", carried.alias("_carried"))
-    return sliced.join(F.broadcast(corrections), ["_slice", "_group"], "left")
+    one_per_task = sliced.repartitionById(shuffle_partitions(sliced.sparkSession), "_slice")
+    return one_per_task.join(F.broadcast(corrections), ["_slice", "_group"], "left")
 
 
 def _preceding(window: WindowSpec) -> WindowSpec:

@@ -25,9 +25,20 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
     fraction = min(1.0, SAMPLED_PER_HOT_GROUP / min_rows)
     most = 2 * shuffle_partitions(spark)
-    group = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    # The casts make the test hold for the other side of a join too, should its types be narrower.
+    types = dict(rows.dtypes)
+    group = F.xxhash64(*[F.col(key).cast(types[key]) for key in keys])
     counts = rows.select(group.alias("group")).sample(fraction, seed=1).rollup("group").count()
     sizes = dict(counts.orderBy(F.desc("count")).take(most + 1))
     limit = max(sizes.pop(None, 0) / most, min_rows * fraction)
     hot = [name for name, size in sizes.items() if size > limit]
     return group.isin(hot) if hot else None
+
+
+def thin_hot_copies(rows: DataFrame) -> DataFrame:
+    """Keep just one of a row that is repeated often enough to swamp a task.
+
+    For work that copies do not affect, this is far cheaper than making all rows distinct.
+    """
+    hot = hot_groups(rows, rows.columns)
+    return rows if hot is None else rows.where(~hot).union(rows.where(hot).distinct())

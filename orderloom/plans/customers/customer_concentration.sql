@@ -6,8 +6,8 @@ WITH buyers AS (
 ),
 placed AS (
     SELECT spent,
-           ceil(100 * row_number() OVER (ORDER BY spent DESC, account_id) / count(*) OVER ())::BIGINT
-               AS top_percent
+           ceil(100 * row_number() OVER (ORDER BY spent DESC, account_id)
+               / count(*) OVER ())::BIGINT AS top_percent
     FROM buyers
 )
 SELECT top_percent, count(*) AS buyers, sum(spent)::DOUBLE AS booked,

@@ -16,7 +16,7 @@ MIN_ORDER_DATES = 3
 
 
 def order_rhythm(as_of: date) -> list[Column]:
-    """Aggregates over a buyer's distinct `order_date` rows, for `is_overdue` to judge."""
+    """Aggregates over a buyer's distinct `order_date` rows, for `mean_gap` and `is_overdue`."""
     return [
         F.count("*").alias("order_dates"),
         F.max("order_date").alias("last_order_date"),
@@ -30,10 +30,11 @@ def mean_gap() -> Column:
     return ratio("span_days", F.col("order_dates") - 1)
 
 
-def is_overdue(min_dates: int = MIN_ORDER_DATES) -> Column:
-    """Whether a regular buyer has been silent for longer than their mean gap between orders."""
-    silence_over_all_gaps = F.col("days_since") * (F.col("order_dates") - 1)
-    return (F.col("order_dates") >= min_dates) & (silence_over_all_gaps > F.col("span_days"))
+def is_overdue(min_dates: int = MIN_ORDER_DATES, gaps: int = 1) -> Column:
+    """Whether a regular buyer has been silent for over `gaps` times their mean gap."""
+    # Multiplied out, so that the comparison is exact.
+    too_long = F.col("days_since") * (F.col("order_dates") - 1) > F.col("span_days") * gaps
+    return (F.col("order_dates") >= min_dates) & too_long
 
 
 def repurchase_due(

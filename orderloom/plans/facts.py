@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.columns import filled, or_zero, total
 from orderloom.functions.dates import age, midnight, through
 from orderloom.functions.money import hundredths, net
+from orderloom.operators.skew import hot_groups
 
 
 def dated_orders(
@@ -51,16 +52,23 @@ def buyer_totals(headers: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def lines_of(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Only the lines of the given orders, so that a short period spares the rest all later work.
-
-    They are spread evenly afterwards, which leaves Spark free to split a huge order in this join.
-    """
-    return lines.join(orders, "order_id", "left_semi").hint("rebalance")
+def distinct_lines(lines: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Order lines without their repeated rows, with `net` and `returned`.
 
+    As a rule the lines are shuffled once, by order, which serves both to drop the copies and for
+    the join or sum by order that follows. If an order is too large for one task, through its lines
+    or their copies, the copies are instead dropped ahead of a shuffle by line.
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Order lines without their repeated rows, with `net` and `returned`."""
+    `among` keeps only the lines of those orders, and spares the others all of this.
+    """
+    balanced = hot_groups(lines, ["order_id"]) is None
+    if among is not None:
+        lines = lines.join(among, "order_id", "left_semi")
+    if balanced:
+        lines = lines.repartition("order_id")
+    elif among is not None:
+        # With nothing relying on the join's partitioning, Spark is free to split the hot order.
+        lines = lines.hint("rebalance")
     return (
         lines.withColumn("returned", F.col("return_flag").eqNullSafe("R"))
         .dropDuplicates(["order_id", "line_no"])
@@ -68,19 +76,18 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def sales_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
+def sales_lines(lines: DataFrame, orders: DataFrame, *, few_orders: bool = False) -> DataFrame:
     """The distinct lines of the given orders, each with its order's columns.
 
-    Copies are dropped before the join, where that happens ahead of the shuffle: a line repeated
-    a billion times then never piles up in one task.
+    `few_orders` says that these are a small part of all orders, as those of one quarter are.
     """
-    return distinct_lines(lines).join(orders, "order_id")
+    return distinct_lines(lines, orders if few_orders else None).join(orders, "order_id")
 
 
-def order_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Those of the orders that have lines, with their `lines`, `returned_lines` and `net`."""
+def order_sales(lines: DataFrame, orders: DataFrame, *, few_orders: bool = False) -> DataFrame:
+    """`sales_lines` summed per order into `lines`, `returned_lines` and `net`."""
     return (
-        distinct_lines(lines)
+        distinct_lines(lines, orders if few_orders else None)
         .groupBy("order_id")
         .agg(
             F.count("*").alias("lines"),

@@ -110,7 +110,6 @@ def replenishment_due(
     """
     lines, headers = read_tables(spark, data, "order_lines", "order_headers")
     kept = filled("product_id") & (F.col("quantity") > 0) & ~F.col("returned")
-    still_a_habit = F.col("days_since") * (F.col("order_dates") - 1) <= F.col("span_days") * max_gaps
     return (
         sales_lines(lines, customer_orders(headers, last=as_of))
         .where(kept)
@@ -118,7 +117,7 @@ def replenishment_due(
         .agg(F.sum("quantity").alias("units"))
         .groupBy("account_id", "product_id")
         .agg(*order_rhythm(as_of), ratio(F.sum("units"), F.count("*")).alias("usual_units"))
-        .where(is_overdue(min_dates) & still_a_habit)
+        .where(is_overdue(min_dates) & ~is_overdue(min_dates, max_gaps))
         .withColumn("mean_gap_days", mean_gap())
         .drop("span_days")
     )

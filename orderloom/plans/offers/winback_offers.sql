@@ -9,7 +9,8 @@ used AS (
     WHERE order_date <= '2025-06-30' AND category IS NOT NULL
 ),
 active AS (
-    SELECT account_id FROM order_headers WHERE ordered_at::DATE BETWEEN '2025-04-02' AND '2025-06-30'
+    SELECT account_id FROM order_headers
+    WHERE ordered_at::DATE BETWEEN '2025-04-02' AND '2025-06-30'
 ),
 targets AS (
     SELECT account_id, category

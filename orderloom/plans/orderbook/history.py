@@ -33,12 +33,12 @@ def status_periods(headers: DataFrame, changes: DataFrame, snapshot_day: date) -
 
     # Most of the book never changes, and so needs no sorting.
     changed = materialize(later.select("order_id").distinct())
-    untouched = opening.join(changed, "order_id", "left_anti").drop("change_id")
+    untouched = opening.join(changed, "order_id", "left_anti")
     touched = opening.join(changed, "order_id", "left_semi").union(later)
     versions = materialize(latest(touched, ["order_id", "valid_from"], ["change_id"]))
 
     in_sequence = carry_over(versions, ["order_id"], ["valid_from"], F.col("state"), "before")
-    starts = in_sequence.where(~F.col("state").eqNullSafe(F.col("before"))).drop("before", "change_id")
+    starts = in_sequence.where(~F.col("state").eqNullSafe(F.col("before")))
     periods = carry_over(
         starts, ["order_id"], ["valid_from"], F.col("valid_from"), "valid_to", backward=True
     )

@@ -75,9 +75,9 @@ def campaign_attribution(
     )
     reached = F.col("outcome").isin(*REACHED_OUTCOMES).alias("reached")
     made = materialize(
-        attempts.join(campaigns, "campaign_id", "left_semi")
-        .select("attempt_id", "account_id", "campaign_id", "started_at", reached)
+        attempts.select("attempt_id", "account_id", "campaign_id", "started_at", reached)
         .distinct()
+        .join(campaigns.select("campaign_id"), "campaign_id")
     )
     credited = asof_join(
         customer_orders(headers).select("order_id", "account_id", "ordered_at", "total"),

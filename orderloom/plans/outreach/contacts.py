@@ -91,11 +91,11 @@ def contact_pressure(
     Campaigns and sellers each see only their own attempts, so customers get pestered unnoticed.
     `recent_attempts` counts those of all of them, on any channel, in the `days` that end that day.
     """
-    trailing = Window.partitionBy("account_id").orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
+    by_day = Window.partitionBy("account_id").orderBy(F.unix_date("day"))
     return (
         read_table(spark, data, "contact_attempts")
         .groupBy("account_id", F.to_date("started_at").alias("day"))
         .agg(F.count_distinct("attempt_id").alias("attempts"))
-        .withColumn("recent_attempts", F.sum("attempts").over(trailing))
+        .withColumn("recent_attempts", F.sum("attempts").over(by_day.rangeBetween(1 - days, 0)))
         .where(F.col("recent_attempts") > max_attempts)
     )

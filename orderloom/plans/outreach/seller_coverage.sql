@@ -10,7 +10,8 @@ WITH portfolio AS (
     WHERE created_on <= '2025-06-30'
 )
 SELECT rep_id, count(*) AS accounts, count(*) FILTER (tried) AS contacted,
-       count(*) FILTER (bought) AS ordering, count(*) FILTER (NOT tried AND NOT bought) AS neglected,
+       count(*) FILTER (bought) AS ordering,
+       count(*) FILTER (NOT tried AND NOT bought) AS neglected,
        coalesce(sum(spent) FILTER (NOT tried AND NOT bought), 0)::DOUBLE AS neglected_booked
 FROM portfolio
 GROUP BY rep_id

@@ -7,6 +7,8 @@ WITH sold AS (
     GROUP BY l_partkey
 )
 SELECT partkey,
-       CASE WHEN lately AND earlier THEN 'kept' WHEN lately THEN 'added' ELSE 'dropped' END AS change
+       CASE WHEN lately AND earlier THEN 'kept'
+            WHEN lately THEN 'added'
+            ELSE 'dropped' END AS change
 FROM sold
 WHERE lately OR earlier

@@ -14,13 +14,13 @@ from orderloom.plans.facts import (
     dated_orders,
     ledger_lines,
     ledger_orders,
-    lines_of,
     sales_lines,
     with_account,
     with_product,
 )
 from orderloom.plans.rules import AS_OF, LEDGER_AS_OF, WINDOW_DAYS
 from orderloom.sources.tables import Data, read_tables
+from orderloom.sources.workspace import materialize
 
 
 def top_products(
@@ -41,9 +41,9 @@ def top_products(
         spark, data, "order_lines", "order_headers", "accounts", "products"
     )
     recent = dated_orders(headers, first=window_start(as_of, days), last=as_of)
-    grouped = with_account(recent.select("order_id", "account_id"), accounts, by)
+    grouped = materialize(with_account(recent.select("order_id", "account_id"), accounts, by))
     sold = (
-        sales_lines(lines_of(lines, recent).where(filled("product_id")), grouped)
+        sales_lines(lines.where(filled("product_id")), grouped, few_orders=True)
         .groupBy(by, "product_id")
         .agg(F.sum("net").alias("net"))
     )
@@ -117,7 +117,7 @@ def price_volume_bridge(
     before = during("ordered_at", year_before(first), year_before(last))
     orders = headers.where(before | after)
     sold = (
-        sales_lines(lines_of(lines, orders).where(filled("product_id")), orders)
+        sales_lines(lines.where(filled("product_id")), orders, few_orders=True)
         .groupBy("product_id")
         .agg(
             total("net", before).alias("net_before"),

@@ -22,7 +22,7 @@ compared AS (
     JOIN daily past
       ON past.region = today.region AND today.day - past.day IN (7, 14, 21, 28, 35, 42, 49, 56)
 ),
-judged AS (
+assessed AS (
     SELECT region, day, booked, usual, median(abs(earlier - usual)) AS spread
     FROM compared
     GROUP BY ALL
@@ -30,5 +30,5 @@ judged AS (
 )
 SELECT region, day, booked::DOUBLE AS booked, usual::DOUBLE AS usual, spread::DOUBLE AS spread,
        (booked - usual) / spread AS score
-FROM judged
+FROM assessed
 WHERE spread > 0 AND abs(booked - usual) > 5 * spread AND 4 * abs(booked - usual) > abs(usual)

@@ -9,7 +9,7 @@ from orderloom.functions.columns import filled, ratio, total
 from orderloom.functions.dates import window_start
 from orderloom.functions.money import money_as_double
 from orderloom.operators.graph import ancestors, parent_links
-from orderloom.plans.facts import dated_orders, lines_of, order_sales
+from orderloom.plans.facts import dated_orders, order_sales
 from orderloom.plans.rules import AS_OF, WINDOW_DAYS
 from orderloom.sources.tables import Data, read_tables
 
@@ -24,7 +24,7 @@ def seller_scorecard(
     lines, headers, reps = read_tables(spark, data, "order_lines", "order_headers", "reps")
     recent = dated_orders(headers, first=window_start(as_of, days), last=as_of)
     scores = (
-        order_sales(lines_of(lines, recent), recent.where(filled("rep_id")))
+        order_sales(lines, recent.where(filled("rep_id")), few_orders=True)
         .groupBy("rep_id")
         .agg(
             F.sum("net").alias("net"),

@@ -12,6 +12,7 @@ from orderloom.functions.money import money_as_double
 from orderloom.operators.asof import asof_join
 from orderloom.operators.joins import salted_join
 from orderloom.operators.ordered import running_sums
+from orderloom.operators.skew import thin_hot_copies
 from orderloom.plans.rules import TOUCH_TYPES
 from orderloom.sources.tables import Data, read_table
 from orderloom.sources.workspace import materialize
@@ -36,6 +37,7 @@ def conversion_funnel(
     come strictly after the one before, and at most `within` after the start.
     """
     events = read_table(spark, data, "shop_events").where(filled("account_id"))
+    events = thin_hot_copies(events.select("account_id", "event_type", "event_time"))
     time = F.col("event_time")
 
     def times_of(step: str) -> DataFrame:
@@ -45,7 +47,7 @@ def conversion_funnel(
     reached = [materialize(starters.withColumn("deadline", F.col("reached_at") + F.lit(within)))]
     for step in steps[1:]:
         reached.append(
-            salted_join(times_of(step).distinct(), reached[-1], "account_id")
+            salted_join(times_of(step), reached[-1], "account_id")
             .where((time > F.col("reached_at")) & (time <= F.col("deadline")))
             .groupBy("account_id", "deadline")
             .agg(F.min(time).alias("reached_at"))

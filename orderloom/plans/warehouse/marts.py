@@ -14,7 +14,6 @@ from orderloom.plans.facts import (
     classified,
     customer_orders,
     dated_orders,
-    lines_of,
     order_sales,
     sales_lines,
     with_account,
@@ -58,7 +57,7 @@ def sales_fact_build(
         spark, data, "order_lines", "order_headers", "accounts", "products", "reps"
     )
     folder = output_folder(spark, out, "sales_fact_build")
-    orphans = lines.join(headers, "order_id", "left_anti").distinct()
+    orphans = lines.join(headers, "order_id", "left_anti").hint("rebalance").distinct()
     StoredTable(spark, f"{folder}/quarantine").replace(orphans)
 
     orders = with_account(
@@ -71,12 +70,11 @@ def sales_fact_build(
     return money_as_double(published.where(F.col("order_month") <= as_of).drop("order_month"))
 
 
-def monthly_report(lines: DataFrame, orders: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The `lines`, `orders` and `net` of the given orders per month and region."""
+def monthly_report(sales: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The `lines`, `orders` and `net` of `order_sales` per month and region."""
     sums = [F.sum(name).alias(name) for name in ("lines", "orders", "net")]
     per_account = (
-        order_sales(lines, orders)
-        .withColumn("orders", F.lit(1))
+        sales.withColumn("orders", F.lit(1))
         .groupBy(month_of("order_date").alias("month"), "account_id")
         .agg(*sums)
     )
@@ -101,11 +99,11 @@ def monthly_report_publish(
     folder = f"{output_folder(spark, out, 'monthly_report_publish')}/monthly_report"
     if not files.exists(spark, f"{folder}/_closed"):
         at_closing = lines.where(F.col("posted_on") <= closed_on)
-        all_months = dated_orders(headers, last=as_of)
-        write_report(monthly_report(at_closing, all_months, accounts), folder, "month")
+        all_months = order_sales(at_closing, dated_orders(headers, last=as_of))
+        write_report(monthly_report(all_months, accounts), folder, "month")
         files.write_text(spark, f"{folder}/_closed", closed_on.isoformat())
     open_months = dated_orders(headers, first=closed_on.replace(day=1), last=as_of)
-    restated = monthly_report(lines_of(lines, open_months), open_months, accounts)
+    restated = monthly_report(order_sales(lines, open_months, few_orders=True), accounts)
     return money_as_double(write_report(restated, folder, "month"))
 
 

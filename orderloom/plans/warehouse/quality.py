@@ -84,7 +84,7 @@ def feed_delays(spark: SparkSession, data: Data, *, max_delay: timedelta = MAX_D
         read_table(spark, data, feed)
         .groupBy(key, "received_at", (F.col("received_at") - F.col(happened)).alias("delay"))
         .agg((F.count("*") - 1).alias("copies"))
-        .select(F.lit(feed).alias("feed"), month_of("received_at").alias("month"), "delay", "copies")
+        .withColumns({"feed": F.lit(feed), "month": month_of("received_at")})
         for feed, (key, happened) in FEEDS.items()
     ]
     delay = F.col("delay")

@@ -14,13 +14,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
-
-
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder and its parents, if need be."""
-    system, location = locate(spark, folder)
-    system.mkdirs(location)
+    # The JVM hands over the whole listing as "{path,path}"; asking for each name in turn is slow.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    _, *entries = listing.split(f"{system.makeQualified(location)}/")
+    return sorted(entry[:-1] for entry in entries)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

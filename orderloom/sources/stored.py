@@ -3,10 +3,11 @@
 import json
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,24 +17,36 @@ from orderloom.sources import files
 from orderloom.sources.workspace import materialize
 
 
+class Receipt(NamedTuple):
+    """A finished write. These are the parts of its file's name; the file holds schema and key."""
+
+    number: str
+    mode: str
+    folder: str
+    batch: str
+
+    @property
+    def file_name(self) -> str:
+        return quote("-".join(self), safe="")
+
+
 class StoredTable:
-    """Parquet folders, and a receipt per finished write that lists the folders in force.
+    """A Parquet folder per write, and a receipt for each write that finished.
 
     A write fills a new folder and only then files its receipt, so a job that stops halfway leaves
-    the previous content readable. Receipts are named after their batch. A batch that has one is
-    not written again, and the write returns False, which makes retries harmless.
+    the previous content readable. Receipts name their batch. A batch that has one is not written
+    again, and the write returns False, which makes retries harmless.
 
     A table without a key grows by `append`; one with a key changes by `upsert`. One job writes a
     table at a time. Nothing is ever deleted: `obsolete_folders` says what retention may remove.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), max_patches: int = 16
-    ):
+    max_folders = 16
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self.key = list(key)
-        self.max_patches = max_patches
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -41,30 +54,32 @@ class StoredTable:
 
     def batches(self) -> list[str]:
         """The names of the finished batches, oldest first."""
-        return list(self._receipts())
+        return [receipt.batch for receipt in self._receipts() if receipt.batch]
 
     def has(self, batch: str) -> bool:
         """Whether the named batch has been written."""
-        return batch in self._receipts()
+        return batch in self.batches()
 
     def read(self) -> DataFrame:
         """The content as of now. Later writes do not change the returned rows."""
-        receipt = self._receipt()
-        base, *patches = receipt["folders"]
-        if not receipt["key"] or not patches:
-            return self._scan(receipt, base, *patches)
+        if not self.exists():
+            raise FileNotFoundError(f"no table has been stored at {self.path}")
+        base, *patches = self._in_force()
+        schema, key = self._layout(base)
+        if not key or not patches:
+            return self._scan(schema, base, *patches)
         layers = [
-            self._scan(receipt, patch).withColumn("_layer", F.lit(number))
-            for number, patch in enumerate(patches)
+            self._scan(schema, patch).withColumn("_layer", F.lit(patch.number)) for patch in patches
         ]
-        patched = latest(reduce(DataFrame.union, layers), receipt["key"], ["_layer"])
-        rest = lacking_key(self._scan(receipt, base), self._scan(receipt, *patches), receipt["key"])
-        return rest.unionByName(patched.drop("_layer"))
+        patched = latest(reduce(DataFrame.union, layers), key, ["_layer"]).drop("_layer")
+        unchanged = lacking_key(self._scan(schema, base), self._scan(schema, *patches), key)
+        return unchanged.union(patched)
 
     def written_by(self, batch: str) -> DataFrame:
         """The rows that one finished batch wrote."""
-        receipt = self._receipt(batch)
-        return self._scan(receipt, receipt["folders"][-1])
+        (receipt,) = [receipt for receipt in self._receipts() if receipt.batch == batch]
+        schema, _ = self._layout(receipt)
+        return self._scan(schema, receipt)
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in `rows`, which must have the table's columns."""
@@ -82,58 +97,62 @@ class StoredTable:
         wins = F.col("_version").isNull() | (F.struct(*version) > F.col("_version"))
         return offered.join(rivals, self.key, "left").where(wins).drop("_version")
 
-    def replace(self, rows: DataFrame, batch: str | None = None) -> bool:
+    def replace(self, rows: DataFrame, batch: str = "") -> bool:
         """Make `rows` the whole content."""
-        return self._write(rows, batch, keep=[])
+        return self._write(rows, "replace", batch)
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> bool:
-        """Add rows."""
-        return self._write(rows, batch, keep=self._folders())
+    def append(self, rows: DataFrame, batch: str = "") -> bool:
+        """Add rows, converted to the table's column types."""
+        if not self.exists():
+            return self.replace(rows, batch)
+        schema, _ = self._layout(self._in_force()[0])
+        return self._write(rows.to(schema), "add", batch)
 
-    def upsert(self, rows: DataFrame, batch: str | None = None) -> bool:
+    def upsert(self, rows: DataFrame, batch: str = "") -> bool:
         """Insert rows, at most one per key, in place of the stored rows with the same keys.
 
-        Only the given rows are written, as a patch that `read` lays over the rest. Once there are
-        `max_patches` patches they are folded in, so reading stays cheap.
+        Only the given rows are written, as a patch that `read` lays over the rest.
         """
-        if len(self._folders()) > self.max_patches:
-            self.replace(self.read())
+        self.compact()
         return self.append(rows, batch)
 
+    def compact(self, keep: Column | None = None) -> None:
+        """Once the table reads over `max_folders` folders, rewrite the rows to `keep` as one."""
+        if len(self._in_force()) > self.max_folders:
+            self.replace(self.read() if keep is None else self.read().where(keep))
+
     def obsolete_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes, which the table does not read."""
         present = set(files.list_names(self.spark, f"{self.path}/data"))
-        return [f"{self.path}/data/{name}" for name in sorted(present - set(self._folders()))]
+        unused = present - {receipt.folder for receipt in self._in_force()}
+        return [f"{self.path}/data/{name}" for name in sorted(unused)]
 
-    def _write(self, rows: DataFrame, batch: str | None, keep: list[str]) -> bool:
-        finished = self._receipts()
-        if batch in finished:
+    def _write(self, rows: DataFrame, mode: str, batch: str) -> bool:
+        if self.has(batch):
             return False
-        name = uuid4().hex
-        folder = f"{self.path}/data/{name}"
+        receipt = Receipt(f"{len(self._receipts()):010d}", mode, uuid4().hex, batch)
+        folder = f"{self.path}/data/{receipt.folder}"
         rows.write.parquet(folder)
-        receipt = {"schema": rows.schema.jsonValue(), "key": self.key, "folders": [*keep, name]}
-        files.write_text(self.spark, f"{folder}/_receipt", json.dumps(receipt))
-        filed_as = f"{len(finished):010d}-{quote(batch or name, safe='')}"
-        files.rename(self.spark, f"{folder}/_receipt", f"{self.path}/receipts/{filed_as}")
+        layout = {"schema": rows.schema.toNullable().jsonValue(), "key": self.key}
+        files.write_text(self.spark, f"{folder}/_receipt", json.dumps(layout))
+        files.rename(self.spark, f"{folder}/_receipt", f"{self.path}/receipts/{receipt.file_name}")
         return True
 
-    def _scan(self, receipt: dict, *folders: str) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(receipt["schema"]))
-        return reader.parquet(*[f"{self.path}/data/{name}" for name in folders])
-
-    def _receipts(self) -> dict[str, str]:
-        """The receipts' file names by batch, oldest first."""
+    def _receipts(self) -> list[Receipt]:
         names = files.list_names(self.spark, f"{self.path}/receipts")
-        return {unquote(name.split("-", 1)[1]): name for name in names}
+        return [Receipt(*unquote(name).split("-", 3)) for name in names]
 
-    def _receipt(self, batch: str | None = None) -> dict:
-        """The receipt of a batch, or else the latest."""
+    def _in_force(self) -> list[Receipt]:
+        """The last write of the whole content, and those since."""
         receipts = self._receipts()
-        if not receipts:
-            raise FileNotFoundError(f"no table has been stored at {self.path}")
-        name = receipts[batch] if batch else max(receipts.values())
-        return json.loads(files.read_text(self.spark, f"{self.path}/receipts/{name}"))
+        wholes = [place for place, receipt in enumerate(receipts) if receipt.mode == "replace"]
+        return receipts[max(wholes, default=0) :]
+
+    def _layout(self, receipt: Receipt) -> tuple[StructType, list[str]]:
+        text = files.read_text(self.spark, f"{self.path}/receipts/{receipt.file_name}")
+        layout = json.loads(text)
+        return StructType.fromJson(layout["schema"]), layout["key"]
 
-    def _folders(self) -> list[str]:
-        return self._receipt()["folders"] if self.exists() else []
+    def _scan(self, schema: StructType, *receipts: Receipt) -> DataFrame:
+        folders = [f"{self.path}/data/{receipt.folder}" for receipt in receipts]
+        return self.spark.read.schema(schema).parquet(*folders)

@@ -2,9 +2,8 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.columns import filled
 from orderloom.functions.money import money_as_double
@@ -27,7 +26,10 @@ def cart_feed(events: DataFrame) -> DataFrame:
 
 
 def cart_watch(
-    spark: SparkSession, folder: str, patience: timedelta = ONE_DAY, max_delay: timedelta = MAX_DELAY
+    spark: SparkSession,
+    folder: str,
+    patience: timedelta = ONE_DAY,
+    max_delay: timedelta = MAX_DELAY,
 ) -> WaitingRoom:
     """Started on a `cart_feed`, it stores the carts that no purchase settles within `patience`."""
 
@@ -80,7 +82,8 @@ def conversion_watch(
     """Started on `conversion_feeds`, it stores the purchases that follow a conversation."""
 
     def converted(due: DataFrame, context: DataFrame) -> DataFrame:
-        bought, credit = ["event_id", "account_id", "value"], ["attempt_id", "campaign_id", "rep_id"]
+        bought = ["event_id", "account_id", "value"]
+        credit = ["attempt_id", "campaign_id", "rep_id"]
         credited = asof_join(
             due.where(filled("event_id")).select(*bought, "happened_at"),
             context.where(filled("attempt_id")).select(*credit, "account_id", "happened_at"),
@@ -93,7 +96,7 @@ def conversion_watch(
         )
         return credited.where(filled("match")).select(*bought, "match.*").drop("happened_at")
 
-    return WaitingRoom(spark, folder, converted, look_back=within, max_delay=max_delay)
+    return WaitingRoom(spark, folder, converted, feeds=2, look_back=within, max_delay=max_delay)
 
 
 def live_contact_conversions(
@@ -116,14 +119,11 @@ def live_contact_conversions(
     return _replayed(watch, conversion_feeds(events, attempts), deliveries)
 
 
-def _times(happened: str) -> list:
+def _times(happened: str) -> list[Column]:
     return [F.col(happened).alias("happened_at"), F.col("received_at")]
 
 
 def _replayed(watch: WaitingRoom, feeds: list[DataFrame], deliveries: int) -> DataFrame:
-    def start(*streams: DataFrame) -> list[StreamingQuery]:
-        return [watch.start(streams)]
-
-    replay(feeds, watch.folder, start, deliveries)
+    replay(feeds, watch.folder, watch.start, deliveries)
     watch.close()
     return money_as_double(watch.results.read())

@@ -2,7 +2,6 @@
 
 import json
 from collections.abc import Callable, Sequence
-from functools import reduce
 from itertools import pairwise
 from uuid import uuid4
 
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.dates import half_open
+from orderloom.operators.skew import thin_hot_copies
 from orderloom.sources import files
 
 DELIVERIES = 3
@@ -24,13 +24,16 @@ def replay(
 ) -> None:
     """Feed tables to the queries that `start` makes of one stream per table.
 
-    The span of `received_at` is cut into even deliveries. Each is put in the tables' inboxes as a
-    whole, in as many files as it takes, and the queries are then resumed from their checkpoints
-    until they have caught up. A replay that was stopped goes on with the next delivery.
+    The tables are cut into deliveries at the same times of arrival, which split the first table
+    evenly. Each delivery is put in the inboxes as a whole, in as many files as it takes, and the
+    queries are then resumed from their checkpoints until they have caught up. A replay that was
+    stopped goes on where it left off.
     """
     spark = tables[0].sparkSession
     inboxes = [f"{folder}/inbox-{number}" for number in range(len(tables))]
-    cuts = _cuts(tables, f"{folder}/deliveries.json", deliveries)
+    # A stream drops copies only after its shuffle, which a flood of them in one batch would stall.
+    tables = [thin_hot_copies(table) for table in tables]
+    cuts = _cuts(tables[0], f"{folder}/deliveries.json", deliveries)
     for number, (since, until) in enumerate(pairwise([None, *cuts, None])):
         streams = []
         for table, inbox in zip(tables, inboxes):
@@ -58,14 +61,13 @@ def run_to_end(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def _cuts(tables: Sequence[DataFrame], path: str, deliveries: int) -> list[str]:
+def _cuts(table: DataFrame, path: str, deliveries: int) -> list[str]:
     """The times between deliveries. They are fixed on the first run, so a resumed one agrees."""
-    spark = tables[0].sparkSession
+    spark = table.sparkSession
     if not files.exists(spark, path):
-        arrivals = reduce(DataFrame.union, [table.select("received_at") for table in tables])
-        first, last = arrivals.agg(F.min("received_at"), F.max("received_at")).first()
-        steps = range(1, deliveries) if first else []
-        cuts = [(first + (last - first) * step / deliveries).isoformat() for step in steps]
+        shares = [step / deliveries for step in range(deliveries)]
+        starts = table.agg(F.percentile_approx("received_at", shares, 100)).first()[0] or []
+        cuts = [start.isoformat() for start in sorted(set(starts[1:]))]
         draft = f"{path}.{uuid4().hex}"
         files.write_text(spark, draft, json.dumps(cuts))
         files.rename(spark, draft, path)

@@ -28,7 +28,9 @@ QUARTER_HOUR = timedelta(minutes=15)
 DAY = timedelta(days=1)
 
 
-def windowed_sales(purchases: DataFrame, size: timedelta, slide: timedelta, *keys: str) -> DataFrame:
+def windowed_sales(
+    purchases: DataFrame, size: timedelta, slide: timedelta, *keys: str
+) -> DataFrame:
     """The `purchases` and `revenue` of `timely_events` per window and keys."""
     return (
         purchases.groupBy(F.window("instant", duration(size), duration(slide)), *keys)
@@ -82,9 +84,10 @@ def live_sales(
     A redelivered event counts once. Purchases that arrive more than `max_delay` late, or dated
     after their arrival, go to a side table and leave the hours alone.
     """
+    events = read_table(spark, data, "shop_events")
     folder = output_folder(spark, out, "live_sales")
     start = partial(start_sales, folder=folder, size=size, max_delay=max_delay)
-    replay([read_table(spark, data, "shop_events").where(_is_purchase())], folder, start, deliveries)
+    replay([events.where(_is_purchase())], folder, start, deliveries)
     return money_as_double(StoredTable(spark, f"{folder}/windows").read())
 
 

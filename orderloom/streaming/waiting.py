@@ -5,7 +5,7 @@ task, which a single busy account is enough to stall. Here the recent rows wait
 instead, and those whose wait is over are decided by an ordinary batch plan.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial, reduce
@@ -17,7 +17,6 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.functions.dates import half_open
 from orderloom.plans.rules import MAX_DELAY
 from orderloom.sources.stored import StoredTable
-from orderloom.sources.workspace import materialize
 from orderloom.streaming.feeds import on_time, start_stream
 
 
@@ -25,14 +24,15 @@ from orderloom.streaming.feeds import on_time, start_stream
 class WaitingRoom:
     """Decides each on-time row of some feeds once, in the light of the rows around it.
 
-    `decide(due, context)` gets the rows whose wait is over, and rows that include all those from
-    `look_back` before to `look_ahead` after each. What it returns is added to the table `results`.
-    Feeds have the columns `happened_at` and `received_at`, and copies of a row count once.
+    `decide(due, context)` gets the distinct rows whose wait is over, and the rows from `look_back`
+    before them to `look_ahead` after them, among which there may be copies. What it returns is
+    added to the table `results`. Every feed has the columns `happened_at` and `received_at`.
     """
 
     spark: SparkSession
     folder: str
     decide: Callable[[DataFrame, DataFrame], DataFrame]
+    feeds: int = 1
     look_back: timedelta = timedelta(0)
     look_ahead: timedelta = timedelta(0)
     max_delay: timedelta = MAX_DELAY
@@ -44,39 +44,47 @@ class WaitingRoom:
 
     @property
     def waiting(self) -> StoredTable:
-        """The rows that are undecided, or that an undecided or future row may still need."""
+        """The recent rows. Those that nothing needs any more are dropped now and then."""
         return StoredTable(self.spark, f"{self.folder}/waiting")
 
-    def start(self, feeds: Sequence[DataFrame], every: timedelta | None = None) -> StreamingQuery:
+    def start(self, *feeds: DataFrame, every: timedelta | None = None) -> list[StreamingQuery]:
         """Follow the feeds. Rows are decided as fast as the slowest feed allows."""
-        numbered = [feed.withColumn("feed", F.lit(number)) for number, feed in enumerate(feeds)]
+        numbered = [
+            feed.withColumn("feed", F.lit(number))
+            for number, feed in zip(range(self.feeds), feeds, strict=True)
+        ]
         merged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)
         timely = merged.where(on_time("happened_at", self.max_delay))
-        admit = partial(self._admit, feeds=len(feeds))
-        return start_stream(timely, f"{self.folder}/checkpoint", admit, every=every)
+        return [start_stream(timely, f"{self.folder}/checkpoint", self._admit, every=every)]
 
     def close(self) -> None:
         """The feeds have ended: decide all the rows that still wait."""
         rows = self.waiting.read()
-        self.results.append(self.decide(rows.where(~F.col("decided")), rows), "end-of-feed")
-
-    def _admit(self, arrived: DataFrame, batch: str, feeds: int) -> bool:
-        if self.waiting.has(batch):
-            return False
-        earlier = self.waiting.read().drop("decided") if self.waiting.exists() else arrived.limit(0)
-        rows = materialize(earlier.unionByName(arrived).distinct())
-        since, until = self._complete_until(earlier, feeds), self._complete_until(rows, feeds)
-        decided = half_open("happened_at", None, until) if until else F.lit(False)
-        due = rows.where(decided & half_open("happened_at", since, None))
-        # The results go first: a retry can work them out again only while `waiting` is unchanged.
-        self.results.append(self.decide(due, rows), batch)
-        needed = rows.where(half_open("happened_at", until and until - self.look_back, None))
-        return self.waiting.replace(needed.withColumn("decided", decided), batch)
-
-    def _complete_until(self, rows: DataFrame, feeds: int) -> datetime | None:
+        self._settle(rows, self._complete_until(rows), None, "end-of-feed")
+
+    def _admit(self, arrived: DataFrame, batch: str) -> bool:
+        is_new = self.waiting.append(arrived.withColumn("batch", F.lit(batch)), batch)
+        rows = self.waiting.read()
+        until = self._complete_until(rows)
+        if until:
+            since = self._complete_until(rows.where(F.col("batch") != batch))
+            self._settle(rows, since, until, batch)
+            self.waiting.compact(keep=half_open("happened_at", until - self.look_back, None))
+        return is_new
+
+    def _settle(
+        self, rows: DataFrame, since: datetime | None, until: datetime | None, batch: str
+    ) -> None:
+        due = rows.where(half_open("happened_at", since, until)).drop("batch").distinct()
+        context = rows.where(half_open("happened_at", since and since - self.look_back, None))
+        self.results.append(self.decide(due, context), batch)
+
+    def _complete_until(self, rows: DataFrame) -> datetime | None:
         """The time before which rows have all their context; None until every feed has a row.
 
         Each feed's last arrival is always too recent to be dropped, so `waiting` keeps the clocks.
         """
-        clocks = [row[1] for row in rows.groupBy("feed").agg(F.max("received_at")).collect()]
-        return min(clocks) - self.max_delay - self.look_ahead if len(clocks) == feeds else None
+        clocks = [clock for _, clock in rows.groupBy("feed").agg(F.max("received_at")).collect()]
+        if len(clocks) < self.feeds:
+            return None
+        return min(clocks) - self.max_delay - self.look_ahead

@@ -5,9 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from orderloom.operators.skew import MIN_HOT_ROWS_SETTING
 from orderloom.session import build_session, overridden
 from tests.odd_data import OddData, write_tables
+from tests.tables import SPREAD
 
 QUICK_START_JVM = [
     "-XX:TieredStopAtLevel=1",
@@ -37,13 +37,7 @@ def spark():
 
 @pytest.fixture
 def spread(spark):
-    """Treat a few rows like a large table: over several partitions, with hot groups split."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "5",
-        MIN_HOT_ROWS_SETTING: "1",
-    }
-    with overridden(spark, settings):
+    with overridden(spark, SPREAD):
         yield
 
 

@@ -33,6 +33,8 @@ ARROW_TYPES = {
 TICK, HOUR, DAY = timedelta(microseconds=1), timedelta(hours=1), timedelta(days=1)
 EDGE_AGES = [-1, 0, 0, 6, 7, 29, 30, 59, 60, 61, 89, 90, 91, 179, 180, 364, 365, 400, 455, 456]
 AWKWARD_TEXT = ["", " ", " a ", 'say "hi"', "a,b", "a\nb", "a\r\nb", "\r", "\\N", "\\", "é😀", "#"]
+NAMES = ["Mara Tolvan", "MARA TOLVAN", "Mára Tovlan", "Ko Li", "-"]
+DATES = ["2025-06-01"] * 6 + ["2024-02-29", "2025-02-29", "2025-6-1", "01/06/2025"]
 MONEY = ["0.00", "10.00", "10.00", "10.01", "25.50", "99.99", "-10.00", "1234.56"]
 CHANNELS = ["phone", "phone", "email", "sms", "Phone"]
 REGIONS = ["NORTH", "NORTH", "SOUTH", "north", "EAST", None]
@@ -104,7 +106,7 @@ class OddData(random.Random):
             parent = account - 1 if account < 22 else self.pick(None, None, 1)
             yield (
                 account,
-                self.pick("Mara Tolvan", "MARA TOLVAN", "Mára Tovlan", "Ko Li", "-", f"No {account}"),
+                self.pick(*NAMES, f"No {account}"),
                 self.pick(mailbox, f" {mailbox.upper()} ", "É@x", "é@x", "n/a", "", None),
                 self.pick(number, f"({number[:3]}) {number[3:]}", "0000000", "555123", None),
                 self.pick("RETAIL", "TRADE", "trade", None),
@@ -165,7 +167,7 @@ class OddData(random.Random):
         for record in range(1, 301):
             ref = self.pick("A1", " A1 ", "a1", f"B{record % 50}", f"C{record}", f"D{record}", "")
             buyer = self.choice(AWKWARD_TEXT)
-            day = self.pick(*["2025-06-01"] * 6, "2024-02-29", "2025-02-29", "2025-6-1", "01/06/2025")
+            day = self.choice(DATES)
             amount = self.pick(*MONEY, "7", "1.5", "1.234", "1,5", "+1", "1e3", "9" * 13, "9" * 14)
             fields = {"order_ref": ref, "buyer": buyer, "order_date": day, "total": amount}
             file_format = self.pick("csv", "json")
@@ -229,7 +231,8 @@ class OddData(random.Random):
 
     def orders(self):
         for order in range(1, 301):
-            time = self.pick(None, datetime(2001, 4, 1, 2, 30), *[self.aged(datetime(2001, 6, 30))] * 18)
+            usual = [self.aged(datetime(2001, 6, 30))] * 18
+            time = self.pick(None, datetime(2001, 4, 1, 2, 30), *usual)
             priority = self.pick(None, *AWKWARD_TEXT)
             yield order, self.key(60), self.choice(STATUSES), self.price(), time, priority
 

@@ -117,12 +117,12 @@ def lookalike_quality(result: pd.DataFrame, folder: str, every: int = 1) -> floa
         GROUP BY ALL""")
     profiles = counts.df().pivot(index="account_id", columns="brand").fillna(0)
     unit = profiles.div(np.linalg.norm(profiles, axis=1), axis=0)
-    judged = unit.iloc[::every]
-    found = result[result.account_id.isin(judged.index)]
+    checked = unit.iloc[::every]
+    found = result[result.account_id.isin(checked.index)]
     true = (unit.loc[found.account_id].to_numpy() * unit.loc[found.neighbour_id].to_numpy()).sum(1)
     assert len(result) == 5 * len(unit)
     assert np.allclose(found.similarity, true)
-    best = np.sort(judged.to_numpy() @ unit.to_numpy().T, axis=1)[:, -6:-1]
+    best = np.sort(checked.to_numpy() @ unit.to_numpy().T, axis=1)[:, -6:-1]
     return found.similarity.sum() / best.sum()
 
 

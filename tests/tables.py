@@ -8,11 +8,19 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.operators.skew import MIN_HOT_ROWS_SETTING
 from orderloom.sources import files
 from orderloom.sources.schemas import SCHEMAS
 from orderloom.sources.tables import read_table
 from tests.odd_data import arrow_schema
 
+# Settings that treat a few rows like a large table: over several partitions, with hot groups split.
+SPREAD = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "5",
+    MIN_HOT_ROWS_SETTING: "1",
+}
+
 
 def frames(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """All tables of a folder, by name."""
@@ -28,12 +36,13 @@ def table(spark: SparkSession, name: str, columns: str, *rows: tuple) -> DataFra
 def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
     """A few rows with any schema."""
     names = [field.split()[0] for field in schema.split(", ")]
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(names, row)) for row in rows]), schema)
+    named = [dict(zip(names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named), schema)
 
 
 @contextmanager
 def stopped_before_filing(receipt: str) -> Iterator[None]:
-    """Expect the block to die once a write's data is out but its receipt, so named, is not filed."""
+    """Make the block die after a write's data is out, just before the named receipt is filed."""
     rename = files.rename
 
     def failing(spark: SparkSession, source: str, target: str) -> None:

@@ -74,7 +74,8 @@ def test_the_control_group_is_an_exact_unbiased_tenth(spark, spread, request, da
 
 def test_the_control_group_depends_on_the_seed_and_not_on_the_layout(spark, small):
     def held_out(accounts, **options):
-        return set(holdout_sample(spark, {"accounts": accounts}, **options).where("holdout").collect())
+        drawn = holdout_sample(spark, {"accounts": accounts}, **options)
+        return set(drawn.where("holdout").collect())
 
     accounts = read_table(spark, small, "accounts")
     assert held_out(accounts.repartition(5)) == held_out(accounts) != held_out(accounts, seed=2)

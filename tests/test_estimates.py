@@ -91,4 +91,5 @@ def test_popular_products_are_all_found(spark, folder):
     assert {key for key, (views, week) in exact.items() if views >= 0.005 * week} <= found.keys()
     for key, (estimate, week_views) in found.items():
         views, week = exact[key]
-        assert week_views == week and views >= 0.004 * week and abs(estimate - views) <= 0.001 * week
+        assert week_views == week and views >= 0.004 * week
+        assert abs(estimate - views) <= 0.001 * week

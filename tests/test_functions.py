@@ -29,7 +29,8 @@ def test_instants_ignore_the_session_zone(spark):
     times = [skipped, repeated, datetime(1969, 12, 31, 23, 59, 59, 999999)]
     instant = to_instant("time")
     rows = frame(spark, "time TIMESTAMP_NTZ", [(time,) for time in times])
-    for time, seconds, back in rows.select("time", F.unix_seconds(instant), to_wall_clock(instant)).collect():
+    converted = rows.select("time", F.unix_seconds(instant), to_wall_clock(instant))
+    for time, seconds, back in converted.collect():
         assert (seconds, back) == (time.replace(tzinfo=timezone.utc).timestamp() // 1, time)
 
 

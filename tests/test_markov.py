@@ -56,6 +56,7 @@ def test_removal_effects(spark, spread, request, data):
 
 
 def test_without_a_won_journey_there_are_no_effects(spark):
-    rows = [(1, 1, "purchase", datetime(2025, 6, 1), None), (2, 1, "view", datetime(2025, 6, 2), "ads")]
+    time = datetime(2025, 6, 1)
+    rows = [(1, 1, "purchase", time, None), (2, 1, "view", time, "ads")]
     events = table(spark, "shop_events", "event_id account_id event_type event_time source", *rows)
     assert markov_attribution(spark, {"shop_events": events}).collect() == [("ads", 1, None, None)]

@@ -97,7 +97,7 @@ def test_clusters_are_tighter_than_any_cut_into_fifths(spark, small):
         ("contact_response", "2025-06-20", ["reached"], "probability > 0 AND probability < 1"),
     ],
 )
-def test_predictions_ignore_the_future_and_the_layout(spark, odd, name, known_until, outcomes, bounds):
+def test_predictions_ignore_future_and_layout(spark, odd, name, known_until, outcomes, bounds):
     tables = frames(spark, odd)
     hidden_outcome = F.expr("if(started_at >= '2025-04-01', left(outcome, 0), outcome)")
     blinded = {
@@ -144,11 +144,13 @@ def test_the_contact_plan_spends_its_budget_within_every_limit(spark, small):
     everything = contact_plan(spark, small, budget=float("inf"), seller_minutes=10).toPandas()
     budget = everything.cost.sum().item() / 2
     plan = contact_plan(spark, small, budget=budget, seller_minutes=10).toPandas()
-    assert broken_limits(plan, small) == []
-    assert plan.account_id.is_unique and (plan.expected_gain > 0).all()
+    assert set(everything.channel) == {"phone", "email", "sms"}
+    for contacts in (everything, plan):
+        assert broken_limits(contacts, small) == []
+        assert contacts.account_id.is_unique and (contacts.expected_gain > 0).all()
+        assert (contacts.groupby("rep_id").minutes.sum() <= 10).all()
     assert budget - everything.cost.max() < plan.cost.sum() <= budget
     assert plan.expected_gain.sum() > everything.expected_gain.sum() / 2
-    assert 0 < plan.groupby("rep_id").minutes.sum().max() <= 10
 
 
 def test_the_contact_plan_keeps_its_limits_on_odd_rows(spark, odd):

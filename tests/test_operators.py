@@ -69,8 +69,8 @@ def test_carry_over_passes_through_slices_without_a_value(spark, keyed, backward
         beyond = [m for m in marks if (m > n if backward else m < n)]
         return min(beyond, key=lambda m: abs(m - n), default=None)
 
-    mark = F.when(F.col("id") % 37 == 0, F.col("id"))
-    result = carry_over(frame(spark, KEYED, keyed), ["key"], ["id"], mark, "mark", backward=backward)
+    rows, mark = frame(spark, KEYED, keyed), F.when(F.col("id") % 37 == 0, F.col("id"))
+    result = carry_over(rows, ["key"], ["id"], mark, "mark", backward=backward)
     assert_same_rows(result.collect(), [(*row, nearest(*row[:2])) for row in keyed])
 
 
@@ -95,15 +95,18 @@ def test_salted_join_equals_a_plain_one(spark, keyed, how):
 def test_asof_join(spark, draw, strict, forward):
     def timed(count):
         keys = ["hot"] * 5 + ["a", "b", "c", None]
-        return [(draw.choice(keys), datetime(2025, 3, 9, draw.randrange(24)), n) for n in range(count)]
+        times = [datetime(2025, 3, 9, hour) for hour in range(24)]
+        return [(draw.choice(keys), draw.choice(times), n) for n in range(count)]
 
     def match(key, time):
-        ahead = [((at - time if forward else time - at), -n) for other, at, n in right if other == key]
+        sign = 1 if forward else -1
+        ahead = [((at - time) * sign, -n) for other, at, n in right if other == key]
         near = [found for found in ahead if timedelta(hours=strict) <= found[0] <= within]
         return -min(near)[1] if near and key else None
 
     left, right, within = timed(120), timed(50) * 2, timedelta(hours=2)
-    sides = [frame(spark, "key STRING, at TIMESTAMP_NTZ, id BIGINT", rows) for rows in (left, right)]
+    schema = "key STRING, at TIMESTAMP_NTZ, id BIGINT"
+    sides = [frame(spark, schema, rows) for rows in (left, right)]
     result = asof_join(
         *sides, ["key"], "at", "at", prefer="id", strict=strict, forward=forward, within=within
     )
@@ -168,7 +171,9 @@ def test_frequent_pairs_with_baskets_split_and_set_aside(spark, draw, min_basket
     baskets = [sorted(draw.sample(range(40), size)) for size in sizes]
     singles = Counter(item for basket in baskets for item in basket)
     pairs = Counter(pair for basket in baskets for pair in combinations(basket, 2))
-    expected = [(a, b, n, singles[a], singles[b]) for (a, b), n in pairs.items() if n >= min_baskets]
+    expected = [
+        (a, b, n, singles[a], singles[b]) for (a, b), n in pairs.items() if n >= min_baskets
+    ]
     result = frequent_pairs(basket_items(spark, baskets), min_baskets, block_items=4)
     assert_same_rows(result.collect(), expected)
 
@@ -176,7 +181,7 @@ def test_frequent_pairs_with_baskets_split_and_set_aside(spark, draw, min_basket
 def test_frequent_sets(spark, draw):
     baskets = [sorted(draw.sample(range(9), draw.randint(1, 6))) for _ in range(60)]
     subsets = Counter(
-        subset for basket in baskets for size in range(2, 7) for subset in combinations(basket, size)
+        part for basket in baskets for size in range(2, 7) for part in combinations(basket, size)
     )
     expected = [(list(subset), count) for subset, count in subsets.items() if count >= 3]
     assert max(len(subset) for subset, _ in expected) >= 5
@@ -222,17 +227,18 @@ def test_cosine_neighbours(spark, count):
 
 @pytest.mark.parametrize("budget", [0, 60, 10_000])
 def test_choice_within_budget_is_within_one_option_of_the_best(spark, draw, budget):
-    options = [(n, way, draw.randint(0, 6), draw.uniform(-2, 9)) for n in range(40) for way in "abc"]
-    best_by_cost = {0: 0.0}
+    ways = product(range(40), "abc")
+    options = [(n, way, draw.randint(0, 6), draw.uniform(-2, 9)) for n, way in ways]
+    best_for = {0: 0.0}
     for n in range(40):
-        for spent, gained in list(best_by_cost.items()):
+        for spent, gained in list(best_for.items()):
             for _, _, cost, gain in options[3 * n : 3 * n + 3]:
                 if spent + cost <= budget:
-                    best_by_cost[spent + cost] = max(best_by_cost.get(spent + cost, 0), gained + gain)
+                    best_for[spent + cost] = max(best_for.get(spent + cost, 0), gained + gain)
 
     rows = frame(spark, "id BIGINT, way STRING, cost BIGINT, gain DOUBLE", options)
     chosen = choose_within_budget(rows, "id", "way", budget).collect()
-    shortfall = max(best_by_cost.values()) - sum(row.gain for row in chosen)
+    shortfall = max(best_for.values()) - sum(row.gain for row in chosen)
     assert len({row.id for row in chosen}) == len(chosen)
     assert sum(row.cost for row in chosen) <= budget
     assert shortfall < (9 if budget == 60 else 1e-9)

@@ -46,7 +46,8 @@ def test_large_tables_need_no_broadcast_nested_loop_or_python(plan_of, name):
 
 
 def test_filters_reach_the_scan(plan_of):
-    pushed = " ".join(re.findall(r"PushedFilters: \[(.*?)\], ReadSchema", plan_of("open_sales_summary")))
+    plan = plan_of("open_sales_summary")
+    pushed = " ".join(re.findall(r"PushedFilters: \[(.*?)\], ReadSchema", plan))
     for wanted in ("GreaterThanOrEqual(o_orderdate", "LessThan(o_orderdate", "In(o_orderstatus"):
         assert wanted in pushed
 

@@ -1,27 +1,52 @@
-"""Every job against its plain SQL: on typical data, on data full of edge cases, and on none."""
+"""Every job against its plain SQL: on typical data, on data full of edge cases, and on none.
+
+A job on so few rows leaves most cores idle, so the selected cases run side by side.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from orderloom.catalog import JOBS, plain_sql
 from tests.compare import assert_matches_sql
+from tests.tables import SPREAD
 
 STATED = [name for name, job in JOBS.items() if plain_sql(job)]
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_matches_sql_on_typical_data(spark, small, name):
-    assert assert_matches_sql(JOBS[name](spark, small), plain_sql(JOBS[name]), small) > 0
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_matches_sql_on_odd_rows_and_hot_keys(spark, odd, spread, name):
-    assert assert_matches_sql(JOBS[name](spark, odd), plain_sql(JOBS[name]), odd) > 0
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_copes_with_empty_tables(spark, empty, name):
-    result = JOBS[name](spark, empty)
-    if name in STATED:
-        assert_matches_sql(result, plain_sql(JOBS[name]), empty)
-    else:
-        assert result.collect() == []
+CASES = [(name, data) for data in ("small", "odd") for name in STATED]
+CASES += [(name, "empty") for name in JOBS]
+
+# The typical data is run with Spark's own defaults in place of the recommended settings.
+SPARK_DEFAULTS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    ),
+}
+SETTINGS = {"small": SPARK_DEFAULTS, "odd": SPREAD, "empty": {}}
+
+
+@pytest.fixture(scope="module")
+def checked_rows(request, spark, small, odd, empty):
+    """For each case, a future of the number of rows that the job gave and its SQL confirmed."""
+    folders = {"small": small, "odd": odd, "empty": empty}
+
+    def check(name: str, data: str) -> int:
+        session = spark.newSession()
+        for setting, value in SETTINGS[data].items():
+            session.conf.set(setting, value)
+        result, sql = JOBS[name](session, folders[data]), plain_sql(JOBS[name])
+        return assert_matches_sql(result, sql, folders[data]) if sql else len(result.collect())
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {item.name: pool.submit(check, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name, data", CASES)
+def test_job_matches_its_sql(request, checked_rows, name, data):
+    rows = checked_rows[request.node.name].result()
+    if data != "empty":
+        assert rows > 0
+    elif name not in STATED:
+        assert rows == 0

@@ -36,7 +36,8 @@ def test_export_and_load_keep_every_value(spark, tmp_path_factory, file_format,
 
 
 def test_csv_keeps_every_short_text_of_special_characters(spark, tmp_path):
-    special = ["".join(text) for length in range(4) for text in product('"\0,\\\r\n a', repeat=length)]
+    letters = '"\0,\\\r\n a'
+    special = ["".join(text) for length in range(4) for text in product(letters, repeat=length)]
     rows = [(number, text, None, None, text) for number, text in enumerate(special)]
     export_table(frame(spark, SCHEMA, rows), f"{tmp_path}/rows", "csv")
     assert_same_rows(load_table(spark, f"{tmp_path}/rows", SCHEMA, "csv").collect(), rows)
@@ -71,8 +72,9 @@ def test_an_unknown_format_is_refused(spark, tmp_path):
         export_table(spark.range(1), str(tmp_path), "orc")
 
 
-def test_upserts_replace_by_key_also_after_folding(spark, tmp_path):
-    table, expected = StoredTable(spark, str(tmp_path), key=["key"], max_patches=2), {}
+def test_upserts_replace_by_key_also_after_folding(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(StoredTable, "max_folders", 2)
+    table, expected = StoredTable(spark, str(tmp_path), key=["key"]), {}
     for value, keys in enumerate([["a", None], ["b"], [None, "b"], ["a"], ["c", None]]):
         table.upsert(frame(spark, PAIRS, [(key, value) for key in keys]), f"day/{value}")
         expected |= dict.fromkeys(keys, value)

@@ -47,7 +47,7 @@ class Shop:
         ("live_top_products", "leaderboard"),
         ("shopping_sessions", "sessions"),
         ("live_open_orders", "book"),
-        ("live_abandoned_carts", "waiting"),
+        ("live_abandoned_carts", "results"),
         ("live_contact_conversions", "waiting"),
     ],
 )
@@ -74,8 +74,9 @@ def test_a_running_stream_ignores_redeliveries_and_keeps_rows_at_the_limit(spark
     shop, first = Shop(spark, tmp_path), (1, "purchase", 0, 0)
     events = shop.send(first, (2, "purchase", 2, 2))
     queries = start_sales(events, str(tmp_path), every=timedelta(milliseconds=100))
+    deliveries = [[first, (3, "purchase", 0, 2)], [(4, "purchase", 90, 90)], [first], [first]]
     try:
-        for delivery in [(first, (3, "purchase", 0, 2)), [(4, "purchase", 90, 90)], [first], [first]]:
+        for delivery in deliveries:
             queries[0].processAllAvailable()
             shop.send(*delivery)
         for query in queries:
@@ -97,14 +98,15 @@ def test_an_event_out_of_order_joins_two_open_sessions(spark, tmp_path):
     assert open_sessions(spark, folder).collect() == [(1, shop.at(9), shop.at(9), 1, 0)]
 
 
-def test_a_cart_becomes_a_lead_only_when_no_purchase_can_still_arrive(spark, tmp_path):
+def test_a_cart_becomes_a_lead_only_when_no_purchase_can_still_arrive(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(StoredTable, "max_folders", 1)
     shop, watch = Shop(spark, tmp_path), cart_watch(spark, str(tmp_path))
 
     def leads_after(*events):
-        run_to_end([watch.start([cart_feed(shop.send(*events))])])
+        run_to_end(watch.start(cart_feed(shop.send(*events))))
         return sorted(row.event_id for row in watch.results.read().collect())
 
     assert leads_after((1, "cart", 0, 0), (2, "cart", 26, 26)) == []
     assert leads_after((3, "purchase", 24, 26), (4, "cart", 53, 53)) == [2]
     assert leads_after((2, "cart", 26, 26), (4, "cart", 53, 53)) == [2]
-    assert [row.event_id for row in watch.waiting.read().collect()] == [4]
+    assert {row.event_id for row in watch.waiting.read().collect()} == {4}
