@@ -46,13 +46,17 @@ def fit_glm(
         examples=F.count("*"),
         lowest=F.min("label"),
         highest=F.max("label"),
+        heaviest=F.max("weight"),
     )
     if seen["lowest"] == seen["highest"]:
         return F.lit(_constant(seen["lowest"] or 0.0, seen["examples"], family))
 
+    # MLlib starts from a guess that grows extreme with the weights, and from there it can diverge.
+    relative_weight = F.col("weight") / seen["heaviest"]
+    prepared = {"features": array_to_vector(F.col("features")), "weight": relative_weight}
     model = GeneralizedLinearRegression(
         family=family, weightCol="weight", regParam=ridge / seen["examples"], tol=1e-4
-    ).fit(training.withColumn("features", array_to_vector(F.col("features"))))
+    ).fit(training.withColumns(prepared))
     intercept, *slopes = [
         round(float(number), COEFFICIENT_DECIMALS)
         for number in (model.intercept, *model.coefficients)

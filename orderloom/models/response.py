@@ -15,6 +15,9 @@ from orderloom.plans.rules import REACHED_OUTCOMES
 from orderloom.sources.tables import Data, read_tables
 from orderloom.sources.workspace import materialize
 
+# An account's own record counts for half once it holds this many attempts.
+PRIOR_TRIES = 5
+
 # An effect is a small difference between two noisy groups, so it is shrunk far more than a level.
 UPLIFT_RIDGE = 2000.0
 
@@ -51,14 +54,16 @@ def contact_response(
     channels, segments = indicators(training, "channel"), indicators(training, "segment")
     lateness = (F.col("hour") - 13) / 4
     call = (F.col("channel") == "phone").cast("double")
+    tries = F.col("hits") + F.col("misses") + PRIOR_TRIES
     features = [
         *channels,
         *[channel * lateness for channel in channels],
         *[call * segment for segment in segments],
         *[call * segment * lateness for segment in segments],
         call * lateness * lateness,
-        F.log1p("hits"),
-        F.log1p("misses"),
+        # The account's own share of hits, and how far a record of its length is to be trusted.
+        F.col("hits") / tries,
+        PRIOR_TRIES / tries,
     ]
     probability = fit_glm(training, features, "reached", "binomial", weight=F.col("count"))
     scored = described.where(F.col("period") == first_scored)

@@ -1,6 +1,7 @@
 """The models: accuracy on held-out time, and independence from what they must not know."""
 
 from datetime import date
+from math import exp
 
 import pandas as pd
 import pytest
@@ -11,11 +12,24 @@ from orderloom.models.clusters import customer_clusters
 from orderloom.models.customers import customer_value_forecast, lapse_risk
 from orderloom.models.demand import demand_forecast
 from orderloom.models.planning import contact_plan
+from orderloom.models.regression import fit_glm
 from orderloom.models.response import campaign_uplift, contact_response
 from orderloom.models.tastes import lookalike_accounts, product_recommendations
 from tests import scoring
 from tests.compare import assert_same_rows, database
-from tests.tables import frames
+from tests.tables import frame, frames
+
+
+def test_a_logistic_fit_holds_with_very_uneven_weights(spark):
+    def chance(x: int) -> float:
+        return 1 / (1 + exp(1 - 0.5 * x))
+
+    cells = [(x, True, 10.0 ** (2 * x + 4) * chance(x)) for x in range(5)]
+    cells += [(x, False, 10.0 ** (2 * x + 4) * (1 - chance(x))) for x in range(5)]
+    examples = frame(spark, "x BIGINT, hit BOOLEAN, times DOUBLE", cells)
+    fitted = fit_glm(examples, [F.col("x")], "hit", "binomial", weight=F.col("times"), ridge=1e-6)
+    for x, estimate in examples.select("x", fitted).collect():
+        assert estimate == pytest.approx(chance(x), abs=0.01)
 
 
 def test_lapse_risk_ranks_better_than_recency(spark, small):
