@@ -15,6 +15,9 @@ from orderloom.plans.rules import AS_OF
 from orderloom.sources.tables import Data, read_tables
 from orderloom.sources.workspace import materialize
 
+# Products are ranked on one shelf per category, named by its hash, and all together on this one.
+OVERALL_SHELF = 0
+
 
 def lookalike_accounts(
     spark: SparkSession, data: Data, *, as_of: date = AS_OF, k: int = 5
@@ -51,16 +54,17 @@ def product_recommendations(
     )
     shelves = _shelves(purchases, products)
     tastes = materialize(
-        purchases.join(shelves, "product_id")
+        purchases.repartition("account_id")
+        .join(shelves, "product_id")
         .groupBy("account_id", "shelf")
         .agg(F.sum("lines").alias("lines"), F.collect_list("place").alias("owned"))
         .select("account_id", "shelf", "lines", first_free_places("owned", k).alias("places"))
     )
     prior = _prior_lines(tastes)
 
-    # The score is a sum of two terms: own lines on the category's shelf, and the prior's on the
-    # overall one. A product found only on the overall shelf has no own lines or cannot win.
-    own_lines = F.when(~F.col("shelf.overall"), F.col("lines")).otherwise(0)
+    # A product found only on the overall shelf is scored without the customer's own lines. Either
+    # there are none in its category, or `k` others of that category are ahead of it anyway.
+    own_lines = F.when(F.col("shelf") != OVERALL_SHELF, F.col("lines")).otherwise(0)
     evidence = own_lines * F.col("share_of_shelf") + prior * F.col("share_overall")
     scored = (
         tastes.withColumn("all_lines", F.max("lines").over(Window.partitionBy("account_id")))
@@ -76,10 +80,7 @@ def product_recommendations(
 def _shelves(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Every product's `place` and share of lines, on its category's shelf and the overall one."""
     sold = purchases.groupBy("product_id").agg(F.sum("lines").alias("sold"))
-    both = F.array(
-        F.struct(F.lit(False).alias("overall"), "category"),
-        F.struct(F.lit(True).alias("overall"), F.lit(None).alias("category")),
-    )
+    both = F.array(F.xxhash64("category"), F.lit(OVERALL_SHELF))
     # One line is added to each product, so that those never sold keep a small chance.
     stocked = products.join(sold, "product_id", "left").select(
         "product_id", (or_zero("sold") + 1).alias("sold"), F.explode(both).alias("shelf")
@@ -103,7 +104,7 @@ def _prior_lines(tastes: DataFrame) -> float:
 
     It compares how often two lines of one customer share a category with how often any two do.
     """
-    by_category = tastes.where(~F.col("shelf.overall"))
+    by_category = tastes.where(F.col("shelf") != OVERALL_SHELF)
     lines = F.col("lines").cast("double")
     agreement = ratio(F.sum(lines * (lines - 1)), F.sum(lines) * (F.sum(lines) - 1))
     personal = by_category.groupBy("account_id").agg(agreement.alias("agreement"))

@@ -1,9 +1,10 @@
 """Repeated sign-ups that only their names give away."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import email_key, name_key, phone_key
+from orderloom.session import shuffle_partitions
 from orderloom.sources.tables import Data, read_table
 from orderloom.sources.workspace import materialize
 
@@ -25,7 +26,9 @@ def fuzzy_account_matching(
     letter out, and only the oldest account of each such file is kept.
     """
     accounts = materialize(
-        read_table(spark, data, "accounts").select(
+        read_table(spark, data, "accounts")
+        .repartition(shuffle_partitions(spark), "account_id")
+        .select(
             "account_id",
             "account_name",
             "territory",
@@ -34,13 +37,9 @@ def fuzzy_account_matching(
             F.array_compact(F.array(email_key("email"), phone_key("phone"))).alias("details"),
         )
     )
-    filed = (
-        accounts.where(F.col("name") != "")
-        .withColumn("block", F.xxhash64("territory", F.regexp_replace("name", r"\p{L}", "")))
-        .withColumn("spelling", F.explode(_spellings(F.col("name"), min_letters)))
-        .select("account_id", "created_on", F.xxhash64("block", "spelling").alias("spelling"))
-    )
-    shared = materialize(filed.groupBy("spelling").count().where(F.col("count") > 1))
+    filed = _spellings(accounts, min_letters)
+    several = (F.min("account_id") < F.max("account_id")).alias("several")
+    shared = materialize(filed.groupBy("spelling").agg(several).where("several"))
     similar = materialize(filed.join(shared, "spelling", "left_semi"))
     elders = materialize(
         similar.groupBy("spelling").agg(F.min(F.struct("created_on", "account_id")).alias("elder"))
@@ -70,9 +69,15 @@ def fuzzy_account_matching(
     )
 
 
-def _spellings(name: Column, min_letters: int) -> Column:
-    """The name whole and, if it is long enough, with each of its letters left out in turn."""
-    length = F.length(name)
+def _spellings(accounts: DataFrame, min_letters: int) -> DataFrame:
+    """Each name whole and with each letter left out in turn, hashed with territory and digits."""
+    length = F.length("name")
     # Leaving out the place after the last letter gives the whole name.
     places = F.sequence(F.when(length >= min_letters, 1).otherwise(length + 1), length + 1)
-    return F.array_distinct(F.transform(places, lambda place: F.overlay(name, F.lit(""), place, 1)))
+    spelling = F.xxhash64("block", F.overlay("name", F.lit(""), "place", 1)).alias("spelling")
+    return (
+        accounts.where(length > 0)
+        .withColumn("block", F.xxhash64("territory", F.regexp_replace("name", r"\p{L}+", "")))
+        .withColumn("place", F.explode(places))
+        .select("account_id", "created_on", spelling)
+    )

@@ -5,10 +5,10 @@ The results are lazy and wide. Spark reads only the columns that a job goes on t
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.columns import filled, or_zero, total
+from orderloom.functions.columns import all_of, filled, or_zero, total
 from orderloom.functions.dates import age, midnight, through
 from orderloom.functions.money import hundredths, net
 from orderloom.operators.skew import hot_groups
@@ -52,28 +52,31 @@ def buyer_totals(headers: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def distinct_lines(lines: DataFrame, among: DataFrame | None = None) -> DataFrame:
-    """Order lines without their repeated rows, with `net` and `returned`.
+def once_per_order(lines: DataFrame, key: str, among: DataFrame | None = None) -> DataFrame:
+    """One of the rows for each order and value of `key`.
 
-    As a rule the lines are shuffled once, by order, which serves both to drop the copies and for
-    the join or sum by order that follows. If an order is too large for one task, through its lines
-    or their copies, the copies are instead dropped ahead of a shuffle by line.
+    As a rule the lines are shuffled and sorted once, by order, which serves both to drop repeats
+    and for the join or sum by order that follows. If an order is too large for one task, through
+    its lines or their copies, repeats are instead dropped ahead of a shuffle by order and key.
 
     `among` keeps only the lines of those orders, and spares the others all of this.
     """
     balanced = hot_groups(lines, ["order_id"]) is None
     if among is not None:
         lines = lines.join(among, "order_id", "left_semi")
-    if balanced:
-        lines = lines.repartition("order_id")
-    elif among is not None:
+    if not balanced:
         # With nothing relying on the join's partitioning, Spark is free to split the hot order.
-        lines = lines.hint("rebalance")
-    return (
-        lines.withColumn("returned", F.col("return_flag").eqNullSafe("R"))
-        .dropDuplicates(["order_id", "line_no"])
-        .withColumn("net", net("amount", "discount"))
-    )
+        spread = lines if among is None else lines.hint("rebalance")
+        return spread.dropDuplicates(["order_id", key])
+    in_turn = Window.partitionBy("order_id").orderBy(key)
+    repeat = all_of(F.lag(name).over(in_turn).eqNullSafe(F.col(name)) for name in ("order_id", key))
+    return lines.withColumn("_repeat", repeat).where(~F.col("_repeat")).drop("_repeat")
+
+
+def distinct_lines(lines: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Order lines without their repeated rows, with `net` and `returned`."""
+    flagged = lines.withColumn("returned", F.col("return_flag").eqNullSafe("R"))
+    return once_per_order(flagged, "line_no", among).withColumn("net", net("amount", "discount"))
 
 
 def sales_lines(lines: DataFrame, orders: DataFrame, *, few_orders: bool = False) -> DataFrame:

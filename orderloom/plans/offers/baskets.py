@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.columns import filled, ratio, total
 from orderloom.operators.itemsets import frequent_pairs, frequent_sets
-from orderloom.plans.facts import classified, customer_orders, dated_orders
+from orderloom.plans.facts import classified, customer_orders, dated_orders, once_per_order
 from orderloom.plans.rules import AS_OF
 from orderloom.sources.tables import Data, read_tables
 from orderloom.sources.workspace import materialize
@@ -21,8 +21,7 @@ def product_baskets(lines: DataFrame, headers: DataFrame, as_of: date) -> tuple[
     An order with only free-text lines is a basket too, though it has no items.
     """
     items = materialize(
-        lines.select("order_id", "product_id")
-        .distinct()
+        once_per_order(lines, "product_id")
         .join(dated_orders(headers, last=as_of), "order_id")
         .select(F.col("order_id").alias("basket"), F.col("product_id").alias("item"))
     )

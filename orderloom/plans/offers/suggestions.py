@@ -13,7 +13,13 @@ from orderloom.operators.itemsets import frequent_pairs
 from orderloom.operators.ordered import number_rows
 from orderloom.operators.ranking import best, first_free_places
 from orderloom.plans.customers.retention import MIN_ORDER_DATES, is_overdue, mean_gap, order_rhythm
-from orderloom.plans.facts import classified, customer_orders, dated_orders, sales_lines
+from orderloom.plans.facts import (
+    classified,
+    customer_orders,
+    dated_orders,
+    once_per_order,
+    sales_lines,
+)
 from orderloom.plans.offers.baskets import MIN_ORDERS
 from orderloom.plans.rules import AS_OF, WINDOW_DAYS
 from orderloom.sources.tables import Data, read_tables
@@ -35,9 +41,7 @@ def cross_sell(
     """
     lines, headers, products = read_tables(spark, data, "order_lines", "order_headers", "products")
     ordered = materialize(
-        classified(lines, products, "brand")
-        .select("order_id", "brand")
-        .distinct()
+        once_per_order(classified(lines, products, "brand"), "brand")
         .join(dated_orders(headers, last=as_of), "order_id")
         .select(F.col("order_id").alias("basket"), F.col("brand").alias("item"), "account_id")
     )

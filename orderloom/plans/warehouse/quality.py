@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.columns import filled, or_zero, total
 from orderloom.functions.dates import month_of, seconds
-from orderloom.functions.money import money_as_double, net
+from orderloom.functions.money import money_as_double
 from orderloom.operators.ordered import carry_over
 from orderloom.operators.quantiles import discrete_quantile, ranked_counts
-from orderloom.plans.facts import dated_orders
+from orderloom.plans.facts import dated_orders, distinct_lines
 from orderloom.plans.rules import MAX_DELAY
 from orderloom.sources.tables import Data, read_table, read_tables
 
@@ -114,17 +114,14 @@ def _line_findings(
     lines: DataFrame, headers: DataFrame, products: DataFrame, tolerance_cents: int
 ) -> DataFrame:
     """One row with a column for each rule on lines, from a single pass over them."""
-    gross = net("amount", "discount") * (1 + or_zero("tax").cast("decimal(3,2)"))
+    gross = F.col("net") * (1 + or_zero("tax").cast("decimal(3,2)"))
     catalogue = products.select("product_id", F.lit(True).alias("listed"))
-    audited = ["order_id", "line_no", "product_id", "amount", "discount", "tax", "shipped_on"]
     shipments = (
-        lines.groupBy(audited)
-        .count()
+        distinct_lines(lines)
         .join(catalogue, "product_id", "left")
         .groupBy("order_id", "shipped_on")
         .agg(
             F.count("*").alias("lines"),
-            F.sum(F.col("count") - 1).alias("surplus"),
             F.count_if(filled("product_id") & ~filled("listed")).alias("unlisted"),
             F.sum(gross).alias("gross"),
         )
@@ -133,23 +130,19 @@ def _line_findings(
         shipments.join(dated_orders(headers), "order_id", "left")
         .groupBy("order_id", "order_date", "total")
         .agg(
-            *[F.sum(name).alias(name) for name in ("lines", "surplus", "unlisted", "gross")],
+            *[F.sum(name).alias(name) for name in ("lines", "unlisted", "gross")],
             total("lines", F.col("shipped_on") < F.col("order_date")).alias("early"),
         )
     )
     mismatch = F.abs(F.col("total") - F.col("gross")) * 100 > tolerance_cents
-    all_orders = headers.agg(F.count("*")).scalar()
-    return (
-        orders.agg(
-            total("surplus").alias("surplus_line_rows"),
-            total("lines", ~filled("order_date")).alias("line_without_order"),
-            total("unlisted").alias("unknown_product"),
-            total("early").alias("shipped_before_order"),
-            F.count_if(mismatch).alias("total_mismatch"),
-            F.count("order_date").alias("orders_with_lines"),
-        )
-        .withColumn("order_without_lines", all_orders - F.col("orders_with_lines"))
-        .drop("orders_with_lines")
+    line_rows, all_orders = lines.count(), headers.count()
+    return orders.agg(
+        (line_rows - total("lines")).alias("surplus_line_rows"),
+        total("lines", ~filled("order_date")).alias("line_without_order"),
+        (all_orders - F.count("order_date")).alias("order_without_lines"),
+        total("unlisted").alias("unknown_product"),
+        total("early").alias("shipped_before_order"),
+        F.count_if(mismatch).alias("total_mismatch"),
     )
 
 

@@ -3,22 +3,17 @@
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.dates import to_instant
-from orderloom.session import overridden
+from orderloom.session import is_local, overridden, shuffle_partitions
 from orderloom.sources.workspace import scratch_scope
 
 # Spark drops a row that lies exactly on the watermark, so the watermark trails a little further.
 WATERMARK_SLACK = timedelta(seconds=1)
 
-STREAM_SETTINGS = {
-    # Sessions are merged before the shuffle too, so one very busy account cannot swamp a task.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
-
 
 def on_time(time: str, max_delay: timedelta) -> Column:
     """Whether a row arrived within `max_delay` after its `time`, and not before it.
@@ -73,7 +68,19 @@ def start_stream(
         .foreachBatch(handle)
         .trigger(**trigger)
     )
-    # Updates are written as they happen, so a batch without rows would have nothing to add.
-    idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(mode != "update")}
-    with overridden(rows.sparkSession, {**STREAM_SETTINGS, **idle_batches}):
+    with overridden(rows.sparkSession, _stream_settings(rows.sparkSession, mode)):
         return writer.start()
+
+
+def _stream_settings(spark: SparkSession, mode: str) -> dict[str, str]:
+    settings = {
+        # Sessions are merged before the shuffle too, so one very busy account cannot swamp a task.
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+        # Updates are written as they happen, so a batch without rows would have nothing to add.
+        "spark.sql.streaming.noDataMicroBatches.enabled": str(mode != "update"),
+    }
+    if is_local(spark):
+        # Every partition saves its state after every batch, so more than one per core only costs.
+        partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    return settings
