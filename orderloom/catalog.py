@@ -29,6 +29,7 @@ AREAS: dict[str, list[Job]] = {
         fulfilment.stalled_orders,
         book.order_book_merge,
         history.order_status_history,
+        history.order_stage_durations,
         history.daily_open_book,
     ],
     "Reports": [
@@ -44,6 +45,7 @@ AREAS: dict[str, list[Job]] = {
         products.price_volume_bridge,
         sellers.seller_scorecard,
         sellers.team_rollup,
+        sellers.discount_leakage,
     ],
     "Customers": [
         activity.active_customers,

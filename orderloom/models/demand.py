@@ -17,6 +17,9 @@ from orderloom.sources.workspace import materialize, materialize_measuring
 
 DAYS_PER_YEAR = 365.25
 
+# The curve is learned from this many years, since growth long ago says little about today's.
+CURVE_YEARS = 2
+
 # Waves per year that make up the seasonal curve.
 HARMONICS = (1, 2)
 
@@ -54,9 +57,10 @@ def demand_forecast(
     )
     curve = F.lit(1.0)
     if span["years"] >= 1:
-        whole_weeks = series.where((years < 0) & (F.col("week") >= F.col("launched")))
+        whole_weeks = series.where(F.col("week") >= F.col("launched"))
+        examples = whole_weeks.where((years >= -CURVE_YEARS) & (years < 0))
         waves = [wave(years * tau * harmonic) for harmonic in HARMONICS for wave in (F.sin, F.cos)]
-        curve = fit_glm(whole_weeks, [years, *waves], "actual", "poisson")
+        curve = fit_glm(examples, [years, *waves], "actual", "poisson")
 
     def recent(units: Column) -> Column:
         weight = F.when(years < 0, F.pow(F.lit(2.0), years / LEVEL_HALF_LIFE_YEARS))

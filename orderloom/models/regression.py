@@ -14,6 +14,9 @@ from orderloom.sources.workspace import materialize_measuring
 # decimals of each coefficient gives the same model on every run.
 COEFFICIENT_DECIMALS = 6
 
+# However many examples there are, this much penalty keeps overlapping features solvable.
+MIN_PENALTY = 1e-6
+
 # Only the most common values of a category get a coefficient; the rest share the baseline.
 MAX_LEVELS = 16
 
@@ -54,9 +57,11 @@ def fit_glm(
     # MLlib starts from a guess that grows extreme with the weights, and from there it can diverge.
     relative_weight = F.col("weight") / seen["heaviest"]
     prepared = {"features": array_to_vector(F.col("features")), "weight": relative_weight}
-    model = GeneralizedLinearRegression(
-        family=family, weightCol="weight", regParam=ridge / seen["examples"], tol=1e-4
-    ).fit(training.withColumns(prepared))
+    penalty = max(ridge / seen["examples"], MIN_PENALTY)
+    regression = GeneralizedLinearRegression(
+        family=family, weightCol="weight", regParam=penalty, tol=1e-4
+    )
+    model = regression.fit(training.withColumns(prepared))
     intercept, *slopes = [
         round(float(number), COEFFICIENT_DECIMALS)
         for number in (model.intercept, *model.coefficients)

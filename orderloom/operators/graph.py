@@ -7,7 +7,7 @@ costs at most one pass, and adaptive execution can split a hub that many rows po
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.sources.workspace import materialize, materialize_measuring
@@ -110,7 +110,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbour(edges: DataFrame, seed: int) -> DataFrame:
-    def luck(node):
+    def luck(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     lower = F.when(luck("a") <= luck("b"), F.col("a")).otherwise(F.col("b"))

@@ -14,7 +14,10 @@ from orderloom.operators.joins import salted_join
 from orderloom.session import shuffle_partitions
 from orderloom.sources.workspace import materialize, materialize_measuring
 
+# A basket of more items than this is large.
 BLOCK_ITEMS = 256
+
+# Each item carries the list of the set-aside baskets that hold it, so there must be few of them.
 MAX_SET_ASIDE = 64
 
 

@@ -1,8 +1,10 @@
 """Approximate nearest neighbours of sparse vectors, by cosine, at a cost linear in their number."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.columns import quotient
@@ -33,7 +35,7 @@ def cosine_neighbours(
     coordinate = F.struct(F.xxhash64("feature").alias("feature"), "weight")
     vectors = entries.groupBy("id").agg(F.collect_list(coordinate).alias("vector"))
 
-    def emphasis(entry):
+    def emphasis(entry: Column) -> Column:
         luck = F.xxhash64("ordering", entry["feature"])
         favour = F.exp(luck / 2.0**63 * FAVOUR)
         return F.struct((-entry["weight"] * favour).alias("strength"), luck.alias("luck"))
@@ -63,7 +65,7 @@ def cosine_neighbours(
     return nearest.select("id", "rank", "neighbour", "similarity")
 
 
-def _block_search(k: int):
+def _block_search(k: int) -> Callable[[pa.Table], pa.Table]:
     # A nested function is sent to the executors whole, so they need not have this package.
     def search(block: pa.Table) -> pa.Table:
         block = block.sort_by("id")

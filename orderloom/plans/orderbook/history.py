@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.columns import filled, total
-from orderloom.functions.dates import midnight, through
+from orderloom.functions.dates import midnight, seconds, through
 from orderloom.functions.money import money_as_double
 from orderloom.operators.calendar import each_day, levels, listed
 from orderloom.operators.ordered import carry_over
+from orderloom.operators.quantiles import discrete_quantile, ranked_values
 from orderloom.operators.ranking import latest
 from orderloom.plans.orderbook.book import VERSION, change_versions, is_open, snapshot_versions
 from orderloom.plans.orderbook.open_orders import age_buckets
@@ -24,7 +25,7 @@ SNAPSHOT_DAY = date(2025, 8, 1)
 
 
 def status_periods(headers: DataFrame, changes: DataFrame, snapshot_day: date) -> DataFrame:
-    """Each order's unbroken runs of one `state`, from `valid_from` until `valid_to`."""
+    """Each order's runs of one `state`, from `valid_from` until `valid_to` and `next_state`."""
     start = midnight(snapshot_day)
     state = F.when(F.col("deleted"), "deleted").otherwise(F.coalesce("status", F.lit("unknown")))
     shape = ["order_id", F.coalesce("changed_at", start).alias("valid_from"), state.alias("state")]
@@ -39,11 +40,10 @@ def status_periods(headers: DataFrame, changes: DataFrame, snapshot_day: date) -
 
     in_sequence = carry_over(versions, ["order_id"], ["valid_from"], F.col("state"), "before")
     starts = in_sequence.where(~F.col("state").eqNullSafe(F.col("before")))
-    periods = carry_over(
-        starts, ["order_id"], ["valid_from"], F.col("valid_from"), "valid_to", backward=True
-    )
+    handover = F.struct(F.col("valid_from").alias("valid_to"), F.col("state").alias("next_state"))
+    periods = carry_over(starts, ["order_id"], ["valid_from"], handover, "end", backward=True)
     return periods.unionByName(untouched, allowMissingColumns=True).select(
-        "order_id", "valid_from", "valid_to", "state"
+        "order_id", "valid_from", "end.valid_to", "state", "end.next_state"
     )
 
 
@@ -58,10 +58,36 @@ def order_status_history(
     """
     headers, changes = read_tables(spark, data, "order_headers", "order_changes")
     history = StoredTable(spark, f"{output_folder(spark, out, 'order_status_history')}/history")
-    history.replace(status_periods(headers, changes, snapshot_day))
+    history.replace(status_periods(headers, changes, snapshot_day).drop("next_state"))
     return history.read()
 
 
+def order_stage_durations(
+    spark: SparkSession, data: Data, *, snapshot_day: date = SNAPSHOT_DAY
+) -> DataFrame:
+    """Where orders go from each status and after how many hours, which shows the slow stages.
+
+    Only finished periods count, and not those that were already running at the snapshot, since
+    their start is unknown. A started hour counts as a whole one.
+    """
+    headers, changes = read_tables(spark, data, "order_headers", "order_changes")
+    hours = F.ceil(seconds(F.col("valid_to") - F.col("valid_from")) / 3600).cast("long")
+    moves = (
+        status_periods(headers, changes, snapshot_day)
+        .where(filled("valid_to") & (F.col("valid_from") > midnight(snapshot_day)))
+        .select("state", "next_state", hours.alias("hours"))
+    )
+    return (
+        ranked_values(moves, ["state", "next_state"], "hours")
+        .groupBy("state", "next_state")
+        .agg(
+            total("count").alias("moves"),
+            discrete_quantile("hours", 50).alias("median_hours"),
+            discrete_quantile("hours", 90).alias("p90_hours"),
+        )
+    )
+
+
 def daily_open_book(
     spark: SparkSession,
     data: Data,

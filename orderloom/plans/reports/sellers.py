@@ -2,14 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.columns import filled, ratio, total
 from orderloom.functions.dates import window_start
 from orderloom.functions.money import money_as_double
 from orderloom.operators.graph import ancestors, parent_links
-from orderloom.plans.facts import dated_orders, order_sales
+from orderloom.plans.facts import dated_orders, order_sales, sales_lines
 from orderloom.plans.rules import AS_OF, WINDOW_DAYS
 from orderloom.sources.tables import Data, read_tables
 
@@ -73,3 +73,29 @@ def team_rollup(
         .withColumnRenamed("ancestor", "rep_id")
         .fillna(0)
     )
+
+
+def discount_leakage(
+    spark: SparkSession, data: Data, *, as_of: date = AS_OF, days: int = WINDOW_DAYS
+) -> DataFrame:
+    """How much more discount each seller gave lately than is usual for the products they sold.
+
+    `expected` is what their lines would have got at each product's overall rate, so nobody is
+    blamed for selling what everyone discounts. `excess` is what they `granted` beyond that. Credits
+    and free-text lines are left out; orders without a seller form a row of their own.
+    """
+    lines, headers = read_tables(spark, data, "order_lines", "order_headers")
+    recent = dated_orders(headers, first=window_start(as_of, days), last=as_of)
+    priced = lines.where(filled("product_id") & (F.col("amount") > 0))
+    all_sellers = Window.partitionBy("product_id")
+    usual_rate = ratio(F.sum("granted").over(all_sellers), F.sum("gross").over(all_sellers))
+    return (
+        sales_lines(priced, recent, few_orders=True)
+        .groupBy("product_id", "rep_id")
+        .agg(F.sum("amount").alias("gross"), F.sum(F.col("amount") - F.col("net")).alias("granted"))
+        .withColumn("expected", F.col("gross") * usual_rate)
+        .groupBy("rep_id")
+        .agg(*[F.sum(name).alias(name) for name in ("gross", "granted", "expected")])
+        .withColumn("excess", F.col("granted") - F.col("expected"))
+        .transform(money_as_double)
+    )

@@ -3,6 +3,7 @@
 import json
 from collections.abc import Callable, Sequence
 from itertools import pairwise
+from math import ceil
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -11,10 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.dates import half_open
 from orderloom.operators.skew import thin_hot_copies
+from orderloom.session import shuffle_partitions
 from orderloom.sources import files
 
 DELIVERIES = 3
 
+# A stream holds state for all the rows of a batch, so a large table takes more deliveries.
+MAX_ROWS_PER_PARTITION = 1_000_000
+
 
 def replay(
     tables: Sequence[DataFrame],
@@ -24,10 +29,10 @@ def replay(
 ) -> None:
     """Feed tables to the queries that `start` makes of one stream per table.
 
-    The tables are cut into deliveries at the same times of arrival, which split the first table
-    evenly. Each delivery is put in the inboxes as a whole, in as many files as it takes, and the
-    queries are then resumed from their checkpoints until they have caught up. A replay that was
-    stopped goes on where it left off.
+    The tables are cut at the same times of arrival, which split the first one into at least
+    `deliveries` even parts. Each delivery is put in the inboxes as a whole, in as many files as it
+    takes, and the queries are then resumed from their checkpoints until they have caught up. A
+    replay that was stopped goes on where it left off.
     """
     spark = tables[0].sparkSession
     inboxes = [f"{folder}/inbox-{number}" for number in range(len(tables))]
@@ -65,8 +70,11 @@ def _cuts(table: DataFrame, path: str, deliveries: int) -> list[str]:
     """The times between deliveries. They are fixed on the first run, so a resumed one agrees."""
     spark = table.sparkSession
     if not files.exists(spark, path):
+        most_rows = MAX_ROWS_PER_PARTITION * shuffle_partitions(spark)
+        deliveries = max(deliveries, ceil(table.count() / most_rows))
         shares = [step / deliveries for step in range(deliveries)]
-        starts = table.agg(F.percentile_approx("received_at", shares, 100)).first()[0] or []
+        quantiles = F.percentile_approx("received_at", shares, accuracy=20 * deliveries)
+        starts = table.agg(quantiles).first()[0] or []
         cuts = [start.isoformat() for start in sorted(set(starts[1:]))]
         draft = f"{path}.{uuid4().hex}"
         files.write_text(spark, draft, json.dumps(cuts))

@@ -58,7 +58,7 @@ class WaitingRoom:
         return [start_stream(timely, f"{self.folder}/checkpoint", self._admit, every=every)]
 
     def close(self) -> None:
-        """The feeds have ended: decide all the rows that still wait."""
+        """Decide all the rows that still wait, once the feeds have ended for good."""
         rows = self.waiting.read()
         self._settle(rows, self._complete_until(rows), None, "end-of-feed")
 
