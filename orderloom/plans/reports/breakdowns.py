@@ -60,13 +60,14 @@ def sales_pivot(
     Whatever falls in none of the listed segments goes to `other`, so a row adds up to its year.
     """
     lineitem, orders, customer = read_tables(spark, data, "lineitem", "orders", "customer")
-    heading = F.when(F.col("segment").isin(*segments), F.lower("segment")).otherwise("other")
+    heading = F.when(F.col("segment").isin(*segments), F.col("segment")).otherwise("other")
     return (
         ledger_lines(lineitem, _with_customer(orders, customer, as_of).withColumn("cell", heading))
         .groupBy(F.year("order_date").cast("long").alias("order_year"))
-        .pivot("cell", [*map(str.lower, segments), "other"])
+        .pivot("cell", [*segments, "other"])
         .agg(F.sum("net").cast("double"))
         .fillna(0.0)
+        .withColumnsRenamed({segment: segment.lower() for segment in segments})
     )
 
 
