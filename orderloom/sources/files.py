@@ -14,10 +14,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = locate(spark, folder)
     if not system.exists(location):
         return []
-    # The JVM hands over the whole listing as "{path,path}"; asking for each name in turn is slow.
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    if not len(paths):
+        return []
+    # The JVM hands over the whole listing as "{path,path}"; asking for each name in turn is slow.
     listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
-    _, *entries = listing.split(f"{system.makeQualified(location)}/")
+    _, *entries = listing.split(f"{paths[0].getParent()}/")
     return sorted(entry[:-1] for entry in entries)
 
 

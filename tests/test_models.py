@@ -168,6 +168,10 @@ def test_the_contact_plan_spends_its_budget_within_every_limit(spark, small):
 
 
 def test_the_contact_plan_keeps_its_limits_on_odd_rows(spark, odd):
-    plan = contact_plan(spark, odd, budget=3.0).toPandas()
+    tables = frames(spark, odd)
+    # With only accounts that never order held out, targeting looks worth its cost.
+    members = tables["campaign_members"].withColumn("holdout", F.col("account_id") > 52)
+    plan = contact_plan(spark, {**tables, "campaign_members": members}, budget=3.0).toPandas()
+    assert len(plan) > 0
     assert broken_limits(plan, odd) == []
     assert plan.account_id.is_unique and plan.cost.sum() <= 3

@@ -95,6 +95,13 @@ def test_a_batch_is_written_once_and_a_stopped_one_not_at_all(spark, tmp_path):
     assert (before.count(), table.read().count(), table.batches()) == (1, 2, ["first", "second"])
 
 
+def test_awkward_folder_and_batch_names_are_kept_apart(spark, tmp_path):
+    table, batches = StoredTable(spark, f"{tmp_path}/my tables, é"), ["a-1", "a,1", "a/1:}", "a%2F"]
+    for batch in batches * 2:
+        table.append(spark.range(1), batch)
+    assert (table.batches(), table.read().count()) == (batches, 4)
+
+
 def test_scratch_goes_to_the_shared_folder_and_only_its_own_is_removed(spark):
     def files_of(rows):
         return [Path(urlparse(name).path) for name in rows.inputFiles()]
