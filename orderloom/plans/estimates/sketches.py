@@ -8,12 +8,13 @@ from collections.abc import Sequence
 from datetime import date
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.columns import filled, or_zero
 from orderloom.functions.dates import month_of, week_of
 from orderloom.operators.calendar import each_day, first_day
+from orderloom.operators.ordered import number_rows
 from orderloom.plans.facts import classified, customer_orders, dated_orders
 from orderloom.plans.rules import AS_OF
 from orderloom.session import shuffle_partitions
@@ -103,13 +104,13 @@ def approx_buyer_overlap(spark: SparkSession, data: Data, *, as_of: date = AS_OF
     their buyers.
     """
     lines, headers, products = read_tables(spark, data, "order_lines", "order_headers", "products")
-    audiences = materialize(
+    sketches = (
         classified(lines, products, "category")
         .join(customer_orders(headers, last=as_of), "order_id")
         .groupBy("category")
         .agg(F.theta_sketch_agg("account_id", THETA_PRECISION).alias("sketch"))
-        .withColumn("place", F.row_number().over(Window.orderBy("category")))
     )
+    audiences = materialize(number_rows(sketches, [], ["category"]).drop("group_size"))
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", THETA_PRECISION))
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     return (
