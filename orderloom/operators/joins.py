@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.columns import all_of
@@ -36,6 +36,16 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 
+def with_group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """Add aggregates of its group to each row with a key, without a task for the whole group.
+
+    The key is passed on as an aggregate. That makes Spark shuffle the totals afresh, and only
+    then can adaptive execution split a hot key in the join.
+    """
+    groups = rows.groupBy(F.col(key).alias("_key")).agg(F.max(key).alias(key), *totals)
+    return rows.join(groups.drop("_key"), key)
+
+
 def _filter_by_key(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     wanted = others.select(*[F.col(name).alias(f"_key_{name}") for name in keys])
     same = all_of(F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in keys)

@@ -1,7 +1,7 @@
 """Working space on the storage that the whole cluster shares."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -61,15 +61,23 @@ def materialize_measuring(rows: DataFrame, /, **measures: Column) -> tuple[DataF
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """On leaving the block, remove the folders that `materialize` created within it.
 
-    Results that were computed in the block must have been written or collected by then.
+    Results that were computed in the block must have been written or collected by then, or passed
+    to the function that the block is given, which stores rows for the enclosing scope.
     """
+    enclosing = _scratch_made.get([])
     made: list[str] = []
+
+    def keep(rows: DataFrame) -> DataFrame:
+        stored = materialize(rows)
+        enclosing.append(made.pop())
+        return stored
+
     token = _scratch_made.set(made)
     try:
-        yield
+        yield keep
     finally:
         _scratch_made.reset(token)
         for path in made:
