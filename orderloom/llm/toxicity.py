@@ -8,8 +8,8 @@ any sentence is:
 
 Training maximises the likelihood of the document labels under that formula, which leaves the model
 to work out which sentences are to blame. Weights are never negative, so padding an insult with
-harmless words does not hide it. The leak accounts for toxic documents in which nothing is
-recognised; without it, that doubt would be spread over sentences and add up in long clean texts.
+harmless words does not hide it. A sentence without evidence scores exactly 0, so no doubt adds up in
+long clean texts, and the leak accounts for toxic documents in which nothing is recognised.
 """
 
 from collections.abc import Iterator
@@ -42,12 +42,16 @@ MAX_SENTENCE_WORDS = 64
 # The most that one sentence can prove. Were it 1, a well-known insult would explain its document
 # in full, and the rarer ones beside it would never be learned.
 CONVICTION = 0.7
+# A sentence scores about one half once the weights of its features add up to this.
+EVEN_ODDS_EVIDENCE = 8.0
+# The logit of the leak stays below this, so that a text is never toxic without evidence.
+MAX_LEAK = -1.0
 
 # Only features that are this much more common in toxic documents, by a G-test, can earn a weight.
 MIN_EVIDENCE = 15.0
 MIN_LIFT = 3.0
 TALLY_BITS = 22
-SPARSITY = 0.03
+SPARSITY = 0.06
 STEPS = 300
 STEP_SIZE = 0.3
 
@@ -71,11 +75,10 @@ class _Sentences(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights for a few features, and the logits of an empty sentence and of the leak."""
+    """Weights for a few features, and the logit of the leak."""
 
     features: np.ndarray
     weights: np.ndarray
-    bias: float
     leak: float
 
     def judge(self, text: Column, threshold: float = 0.5) -> Column:
@@ -91,7 +94,7 @@ class ToxicityModel:
         places = pc.index_in(sentences.features, pa.array(self.features)).fill_null(-1).to_numpy()
         holders, found = _occurrences(sentences, places >= 0)
         evidence = np.bincount(holders, self.weights[places[found]], len(sentences.firsts))
-        chances = _sigmoid(self.bias + evidence)
+        chances = _sentence_scores(evidence)
         hazards = np.bincount(sentences.texts, _hazard(CONVICTION * chances), len(texts))
         scores = -np.expm1(-hazards - _hazard(_sigmoid(self.leak)))
         offending = np.flatnonzero(chances >= threshold)
@@ -178,7 +181,7 @@ def _character_ranges(sentences: _Sentences, chosen: np.ndarray) -> list[np.ndar
 
 def _fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     if toxic.all() or not toxic.any():
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -np.inf, -np.log(len(toxic) + 2))
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), MAX_LEAK)
     telling = _telling_cells(texts, toxic)
     holders, features, bags = [], [], []
     for rows in chunk_slices(texts):
@@ -189,8 +192,8 @@ def _fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
         bags.append(sentences.texts + rows.start)
     features, columns = np.unique(np.concatenate(features), return_inverse=True)
     values = _maximise_likelihood(np.concatenate(holders), columns, np.concatenate(bags), toxic)
-    used = np.flatnonzero(values[:-2])
-    return ToxicityModel(features[used], values[used], *values[-2:].tolist())
+    used = np.flatnonzero(values[:-1])
+    return ToxicityModel(features[used], values[used], values[-1].item())
 
 
 def _cells(features: np.ndarray) -> np.ndarray:
@@ -222,34 +225,36 @@ def _telling_cells(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
 def _maximise_likelihood(
     holders: np.ndarray, columns: np.ndarray, bags: np.ndarray, toxic: np.ndarray
 ) -> np.ndarray:
-    """The weights, the bias and the leak, by Adam steps projected onto non-negative weights.
+    """The weights and then the leak, by Adam steps projected onto non-negative weights.
 
     Sentence `holders[i]` has feature `columns[i]`, and sentence j is in document `bags[j]`.
     """
-    # A document's sentences without any feature are all alike, and enter as one with a count.
     marked, holders = np.unique(holders, return_inverse=True)
-    plain = np.bincount(np.delete(bags, marked), minlength=len(toxic))
-    counts = np.concatenate([np.ones(len(marked)), plain])
-    bags = np.concatenate([bags[marked], np.arange(len(toxic))])
-    values = np.append(np.zeros(columns.max(initial=-1) + 1), [-5.0, -5.0])
+    bags = bags[marked]
+    values = np.append(np.zeros(columns.max(initial=-1) + 1), -EVEN_ODDS_EVIDENCE)
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(STEPS):
-        chances = _sigmoid(values[-2] + np.bincount(holders, values[columns], len(bags)))
-        leak, effects = _sigmoid(values[-1]), CONVICTION * chances
-        hazards = _hazard(leak) + np.bincount(bags, counts * _hazard(effects))
+        evidence, leak = np.bincount(holders, values[columns]), _sigmoid(values[-1])
+        chances = _sentence_scores(evidence)
+        hazards = _hazard(leak) + np.bincount(bags, _hazard(CONVICTION * chances), len(toxic))
         # The loss is -log(1 - exp(-hazard)) for a toxic document, and the hazard for a clean one.
         by_hazard = np.where(toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
-        by_logit = by_hazard[bags] * counts * effects * (1 - chances) / (1 - effects)
-        gradient = SPARSITY + np.append(
-            np.bincount(columns, by_logit[holders]), [by_logit.sum(), by_hazard.sum() * leak]
-        )
+        by_chance = by_hazard[bags] * CONVICTION / (1 - CONVICTION * chances)
+        by_evidence = by_chance * (1 - chances) * _sigmoid(evidence - EVEN_ODDS_EVIDENCE)
+        by_weight = SPARSITY + np.bincount(columns, by_evidence[holders])
+        gradient = np.append(by_weight, by_hazard.sum() * leak)
         mean += 0.2 * (gradient - mean)
         square += 0.1 * (gradient**2 - square)
         values -= STEP_SIZE * (1 - step / STEPS) * mean / np.sqrt(square + 1e-12)
-        values[:-2] = np.maximum(values[:-2], 0)
+        values = np.append(np.maximum(values[:-1], 0), min(values[-1], MAX_LEAK))
     return values
 
 
+def _sentence_scores(evidence: np.ndarray) -> np.ndarray:
+    """A logistic curve, rescaled to start at 0."""
+    return _sigmoid(evidence - EVEN_ODDS_EVIDENCE) * -np.expm1(-evidence)
+
+
 def _hazard(chances: np.ndarray | float) -> np.ndarray:
     """The scale on which a noisy-or is a sum."""
     return -np.log1p(-chances)
