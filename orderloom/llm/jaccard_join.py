@@ -44,7 +44,7 @@ LINK_PAIRS = "left_id long, right_id long, similarity double"
 
 @dataclass(frozen=True)
 class JaccardJoin:
-    """The shingles' `width` in words, the similarity `threshold`, and how the search is laid out."""
+    """The shingles' `width` in words, the similarity `threshold`, and the search's layout."""
 
     width: int = 5
     threshold: float = 0.8
@@ -181,9 +181,10 @@ def _reaches(shared: Column | np.ndarray, sizes: Column | np.ndarray, share: Fra
 
 def _camps(neighbours: DataFrame, join: JaccardJoin) -> DataFrame:
     """Each text's `camp`, in which a core and the rest count apart, and that camp's totals."""
-    weight = F.least(F.greatest(F.size("shingles"), F.lit(LEAST_WEIGHT)), F.lit(join.block_shingles))
+    size = F.greatest(F.size("shingles"), F.lit(LEAST_WEIGHT))
+    weight = F.least(size, F.lit(join.block_shingles)).alias("weight")
     camp = F.xxhash64("leader", "core").alias("camp")
-    placed = materialize(neighbours.select("text_id", "copies", "core", camp, weight.alias("weight")))
+    placed = materialize(neighbours.select("text_id", "copies", "core", camp, weight))
     return materialize(
         with_group_totals(
             placed,
@@ -236,8 +237,8 @@ def _verified(tile: pa.Table, join: JaccardJoin) -> tuple[np.ndarray, np.ndarray
     if not eligible.any():
         return left[:0], right[:0], np.zeros(0)
     labels = flat_bytes(tile["labels"].combine_chunks())[0].reshape(len(tile), -1, DEPTH)
-    candidates = np.nonzero(join.forest.climb(labels[left], labels[right], eligible, join.threshold))
-    left, right = left[candidates[0]], right[candidates[1]]
+    met = join.forest.climb(labels[left], labels[right], eligible, join.threshold)
+    left, right = (side[places] for side, places in zip((left, right), np.nonzero(met)))
     shared, both = overlaps(sets, left, right), sizes[left] + sizes[right]
     linked = _reaches(shared, both, join.share)
     return left[linked], right[linked], (shared / (both - shared))[linked]
@@ -250,7 +251,7 @@ def _link_pairs(tile: pa.Table, join: JaccardJoin) -> pa.Table:
 
 
 def _link_counts(tile: pa.Table, join: JaccardJoin) -> pa.Table:
-    """Per linked text: the documents it is linked to, and the least id it leads to, in this tile."""
+    """Per linked text of a tile: how many documents it links to, and the least id it leads to."""
     tile = tile.sort_by("text_id")
     left, right, _ = _verified(tile, join)
     ends, others = np.concatenate([left, right]), np.concatenate([right, left])

@@ -102,7 +102,7 @@ def _phrase_places(phrases: Mapping[str, str]) -> Column:
 
 
 def _half_blocks(stride: int, vocabulary: list[str]) -> Column:
-    """The distinct template words among each `stride` words. No other word can add to an overlap."""
+    """The distinct template words among each `stride` words; no others can add to an overlap."""
 
     def half(start: Column) -> Column:
         known = F.filter(F.slice("words", start, stride), lambda word: word.isin(vocabulary))
@@ -113,7 +113,7 @@ def _half_blocks(stride: int, vocabulary: list[str]) -> Column:
 
 
 def _commonest_first(scanned: DataFrame, vocabulary: list[str]) -> list[str]:
-    """The templates' words by their frequency in the whole corpus. That bounds what is collected."""
+    """The templates' words, which bound what is collected, by their frequency in the corpus."""
     words = scanned.select(F.explode(F.flatten("halves")).alias("word"))
     counts = dict(words.groupBy("word").count().collect())
     return sorted(vocabulary, key=lambda word: -counts.get(word, 0))

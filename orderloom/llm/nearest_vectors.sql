@@ -14,7 +14,7 @@ scores AS (
     GROUP BY ALL
 )
 SELECT query_id,
-       CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS INTEGER) AS rank,
+       row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank,
        vec_id,
        score
 FROM scores

@@ -124,7 +124,8 @@ class OpenSequences:
 
     def _add_to_last_class(self, piece: Piece) -> Iterator[list[Piece]]:
         last = self.rule.classes
-        if sum(held.length for held in self._open.get(last, ())) > self.rule.capacity - piece.length:
+        filled = sum(held.length for held in self._open.get(last, ()))
+        if filled + piece.length > self.rule.capacity:
             yield self._open.pop(last)
         self._open.setdefault(last, []).append(piece)
 

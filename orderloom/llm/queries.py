@@ -93,7 +93,7 @@ def stored_tokens(spark: SparkSession, data: Data, *, out: str | None = None) ->
 
 
 def benchmark_leaks(spark: SparkSession, data: Data) -> DataFrame:
-    """Each document that holds a benchmark item, with the item and the share of it that is there."""
+    """Each document that holds a benchmark item, with the item and the share of it found there."""
     return find_leaks(read_corpus(spark, data, "documents"), read_corpus(spark, data, "benchmark"))
 
 
@@ -122,7 +122,7 @@ def license_findings(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data: Data) -> DataFrame:
-    """Pack the corpus into sequences of 1024 tokens, each document ended by id 0: a row per piece."""
+    """Pack the corpus into sequences of 1024 tokens, each document ended by id 0; report pieces."""
     sequences = pack_sequences(read_corpus(spark, data, "documents"), end_id=0)
     return piece_report(sequences).drop("token_ids")
 
@@ -158,6 +158,6 @@ def document_languages(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, data: Data) -> DataFrame:
-    """Each document's class of near copies and its number of links, at 80 percent of 5-word runs."""
+    """Each document's class of near copies and its links, at 0.8 similarity of five-word runs."""
     classes = similarity_classes(read_corpus(spark, data, "documents"))
     return classes.select("doc_id", "class_id", "n_links")

@@ -35,5 +35,5 @@ def read_corpus(spark: SparkSession, data: Data, name: str) -> DataFrame:
 
 
 def in_fold(fold: int, *, of: int) -> Column:
-    """Whether a row's `doc_id` falls in one of `of` fixed, even parts, by the CRC-32 of its digits."""
+    """Whether `doc_id` falls in a given one of some fixed, even parts, by its digits' CRC-32."""
     return F.crc32(F.col("doc_id").cast("string")) % of == fold

@@ -82,7 +82,8 @@ def read_token_files(spark: SparkSession, folder: str, *, doc_id: int | None = N
     """
     manifest = task_files.read_manifest(spark, folder, MANIFEST)
     if doc_id is not None:
-        manifest = manifest.where(F.lit(doc_id).between(F.col("first_doc_id"), F.col("last_doc_id")))
+        within = F.lit(doc_id).between(F.col("first_doc_id"), F.col("last_doc_id"))
+        manifest = manifest.where(within)
     count, tokens = manifest.agg(F.count("*"), total("tokens")).first()
     read = partial(_read_files, folder=files.full_uri(spark, folder), doc_id=doc_id)
     return map_batches(deal_reads(manifest, count, 4 * tokens), read, DOCUMENTS)

@@ -126,7 +126,9 @@ def _bytes_per_token(tokenizer: Tokenizer) -> np.ndarray | None:
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and vocabulary.keys() >= set(ByteLevel.alphabet())
     )
-    return np.bincount([*vocabulary.values()], [*map(len, vocabulary)]).astype(int) if plain else None
+    if not plain:
+        return None
+    return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
 
 
 def _word_ends(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:

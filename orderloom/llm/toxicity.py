@@ -8,8 +8,8 @@ any sentence is:
 
 Training maximises the likelihood of the document labels under that formula, which leaves the model
 to work out which sentences are to blame. Weights are never negative, so padding an insult with
-harmless words does not hide it. A sentence without evidence scores exactly 0, so no doubt adds up in
-long clean texts, and the leak accounts for toxic documents in which nothing is recognised.
+harmless words does not hide it. A sentence without evidence scores exactly 0, so no doubt adds up
+in long clean texts, and the leak accounts for toxic documents in which nothing is recognised.
 """
 
 from collections.abc import Iterator
@@ -98,9 +98,8 @@ class ToxicityModel:
         hazards = np.bincount(sentences.texts, _hazard(CONVICTION * chances), len(texts))
         scores = -np.expm1(-hazards - _hazard(_sigmoid(self.leak)))
         offending = np.flatnonzero(chances >= threshold)
-        located = pa.StructArray.from_arrays(
-            [*_character_ranges(sentences, offending), chances[offending]], ["start", "end", "score"]
-        )
+        columns = [*_character_ranges(sentences, offending), chances[offending]]
+        located = pa.StructArray.from_arrays(columns, ["start", "end", "score"])
         bounds = bounds_of(np.bincount(sentences.texts[offending], minlength=len(texts)))
         return pa.StructArray.from_arrays(
             [scores, pa.ListArray.from_arrays(bounds, located)], ["score", "offending"]

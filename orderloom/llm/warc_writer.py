@@ -19,7 +19,9 @@ from orderloom.sources.workspace import materialize
 
 ARCHIVES = "path string, length long"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+HTTP_HEADER = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 # The reserved characters of a URI, and the sign that starts an escape.
 URI_PUNCTUATION = ":/?#[]@!$&'()*+,;=%"
 
@@ -33,7 +35,7 @@ def write_warc(
     gzip_level: int | None = 1,
     file_bytes: int = 1 << 30,
 ) -> DataFrame:
-    """Write a record per (page_id, url, html) row to a new folder; returns each file's path, length.
+    """Write a record per (page_id, url, html) row to a new folder, and list (path, length) files.
 
     The payload is the HTML in UTF-8, and empty for null. Of equal payloads with `revisit_bytes` or
     more, the page with the largest id is the response, and the others are revisits that refer to

@@ -16,7 +16,7 @@ CLASHING = """
 ODD_TEXTS = [None, "", " \n\t", "?!... ---", "a", "\x00", "Ünïcödé İK", "漢字かな交じり文。", "🙂" * 40]
 
 
-def rows_of(spark: SparkSession, schema: dict[str, pa.DataType], rows: Iterable[tuple]) -> DataFrame:
+def rows_of(spark: SparkSession, schema: dict[str, pa.DataType], rows: Iterable) -> DataFrame:
     """A table of these rows, with a further column under each of the CLASHING names."""
     named = [dict(zip(schema, row, strict=True)) for row in rows]
     table = pa.Table.from_pylist(named, pa.schema(schema))

@@ -59,7 +59,8 @@ def test_classes_and_link_counts(spark, spread, texts, join):
 def test_pairs_and_membership_lose_no_link(spark, texts):
     firsts = {}
     text_ids = {doc_id: firsts.setdefault(shingles(text), doc_id) for doc_id, text in texts.items()}
-    pairs, members = similar_pairs(documents(spark, texts.items()), JaccardJoin(block_shingles=9000))
+    docs = documents(spark, texts.items())
+    pairs, members = similar_pairs(docs, JaccardJoin(block_shingles=9000))
     assert dict(members.collect()) == text_ids
     assert sorted(pairs.collect()) == list(links_of({n: texts[n] for n in firsts.values()}))
 

@@ -1,4 +1,4 @@
-"""Licence scans against hand-counted phrases, and against trying every block with every template."""
+"""Licence scans against hand-counted phrases, and against trying each block with each template."""
 
 import random
 import re
@@ -17,7 +17,7 @@ def split(text):
 
 
 def test_phrases_and_labels(spark):
-    wrapped = "/* This is free and\n * unencumbered software, released into the\n * public domain */"
+    wrapped = "/* This is free and\n * unencumbered software, released into the\n * public domain"
     rows = [
         (1, "The MIT_License; an apache\nLICENSE, and the mit license"),
         (2, "general public license"),

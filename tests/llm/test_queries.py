@@ -55,7 +55,8 @@ def test_token_digests(spark, small, texts, ids_of):
     pieces = queries.packed_pieces(spark, small).collect()
     for piece in pieces:
         assert piece.ids_crc32 == crc32([*ids[piece.doc_id], 0][piece.start :][: piece.length])
-    assert sum(piece.length for piece in pieces) == start == sum(len(own) + 1 for own in ids.values())
+    assert start == sum(len(own) + 1 for own in ids.values())
+    assert start == sum(piece.length for piece in pieces)
     assert start > 0.98 * 1024 * len({piece.sequence_id for piece in pieces})
 
 

@@ -27,7 +27,8 @@ def brute_force(rows, window=100):
             if content[start : start + window] in seen:
                 removed[start : start + window] = b"\1" * window
             seen.add(content[start : start + window])
-        runs = [list(run) for gone, run in groupby(range(len(content)), removed.__getitem__) if gone]
+        runs = groupby(range(len(content)), removed.__getitem__)
+        runs = [list(run) for gone, run in runs if gone]
         kept = bytes(byte for byte, gone in zip(content, removed) if not gone)
         results[doc_id] = len(content), [(run[0], run[-1] + 1) for run in runs], kept
     return results

@@ -26,7 +26,8 @@ def encoder(request, vocabularies):
 
 def assert_encodes_like_the_library(encoder, texts):
     tokens, bounds = encoder.encode(pa.array(texts, pa.string()))
-    expected = [encoder.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    library = encoder.tokenizer
+    expected = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
     assert [own.tolist() for own in np.split(tokens, bounds[1:-1])] == expected
 
 

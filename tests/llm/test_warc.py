@@ -52,7 +52,7 @@ def test_plain_files_roll_over_and_revisits_name_their_response(spark, tmp_path)
 
 @pytest.mark.parametrize("split_bytes", [97, 10**6])
 def test_magic_inside_payloads_is_rejected(spark, tmp_path, split_bytes):
-    # Made-up traps: whole archives, a false record that ends where a true one starts, false lengths.
+    # Made-up traps: whole archives, a false record that leads to a true one, and false lengths.
     blocks = [
         b"".join(resource(f"inner {n}", b"z" * 40) for n in range(12)),
         b"".join(resource(f"inner {n}", b"z" * 40, 6) for n in range(6)),
