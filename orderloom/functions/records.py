@@ -34,7 +34,7 @@ def csv_record(payload: Column, fields: Sequence[str]) -> Column:
 
 def json_record(payload: Column, fields: Sequence[str]) -> Column:
     """A struct of strings from one JSON object; null unless each field is text, null or absent."""
-    schema = ", ".join([*(f"{name} VARIANT" for name in fields), "_broken STRING"])
+    schema = ", ".join([*(f"`{name}` VARIANT" for name in fields), "_broken STRING"])
 
     def checked(members: Column) -> Column:
         textual = all_of(

@@ -11,9 +11,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.columns import quotient
 from orderloom.functions.money import money_as_double
 from orderloom.sources.batches import arrival_batches
-from orderloom.sources.stored import StoredTable
+from orderloom.sources.stored import Partitioning, StoredTable
 from orderloom.sources.tables import Data, read_tables
 from orderloom.sources.workspace import output_folder
 
@@ -22,6 +23,11 @@ ORDER_COLUMNS = ("order_id", "account_id", "rep_id", "channel", "ordered_at", "s
 # Both are null for a snapshot row, which every change therefore outranks.
 VERSION = ("changed_at", "change_id")
 
+# Changes mostly concern recent orders, so the book is partitioned by ranges of ids. The ranges wrap
+# around, which bounds the partitions however the ids are spread.
+IDS_PER_RANGE = 1 << 20
+RANGES = 1024
+
 
 def snapshot_versions(headers: DataFrame) -> DataFrame:
     """The snapshot's orders, shaped like `change_versions`."""
@@ -45,7 +51,8 @@ def is_open(open_statuses: Sequence[str]) -> Column:
 
 def stored_book(headers: DataFrame, path: str) -> StoredTable:
     """The book at `path`, which starts from the snapshot the first time that it is asked for."""
-    book = StoredTable(headers.sparkSession, path, key=["order_id"])
+    by_id = Partitioning("id_range", F.pmod(quotient("order_id", IDS_PER_RANGE), F.lit(RANGES)))
+    book = StoredTable(headers.sparkSession, path, ["order_id"], by_id)
     book.replace(snapshot_versions(headers), "snapshot")
     return book
 
@@ -77,6 +84,7 @@ def order_book_merge(
     """
     headers, changes = read_tables(spark, data, "order_headers", "order_changes")
     book = stored_book(headers, f"{output_folder(spark, out, 'order_book_merge')}/book")
-    for batch, arrived in arrival_batches(changes, "received_at", batch_cuts).items():
+    batches = arrival_batches(changes, ["change_id"], "received_at", batch_cuts)
+    for batch, arrived in batches.items():
         merge_changes(book, arrived, batch)
     return money_as_double(current_orders(book))

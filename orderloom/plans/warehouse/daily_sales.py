@@ -6,10 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.dates import month_of
 from orderloom.functions.money import money_as_double
 from orderloom.plans.facts import dated_orders, sales_lines, with_product
 from orderloom.sources.batches import arrival_batches
-from orderloom.sources.stored import StoredTable
+from orderloom.sources.stored import Partitioning, StoredTable
 from orderloom.sources.tables import Data, read_tables
 from orderloom.sources.workspace import materialize, output_folder
 
@@ -21,20 +22,21 @@ class DailySales:
 
     A batch is first journalled and then added to the days that it touches. Both tables record
     their finished batches, so a run that stopped between the two steps is made good by the next.
+    Both are partitioned by order month, and a batch reads only the months of its own orders.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.journal = StoredTable(spark, f"{folder}/journal")
-        self.daily = StoredTable(spark, f"{folder}/daily_sales", key=DAILY_KEY)
+        by_month = Partitioning("order_month", month_of("order_date"))
+        self.journal = StoredTable(spark, f"{folder}/journal", partition=by_month)
+        self.daily = StoredTable(spark, f"{folder}/daily_sales", DAILY_KEY, by_month)
 
     def load(self, lines: DataFrame, batch: str) -> None:
         """Take in distinct sales lines with their category. Lines counted before add nothing."""
+        self._post_latest()
         if not self.journal.has(batch):
+            self.journal.compact()
             self.journal.append(self._unseen(lines), batch)
-        posted = set(self.daily.batches())
-        for journalled in self.journal.batches():
-            if journalled not in posted:
-                self._post(journalled)
+            self._post_latest()
 
     def _unseen(self, lines: DataFrame) -> DataFrame:
         """The new lines, marked `counted` where their order already counts for their category."""
@@ -43,7 +45,7 @@ class DailySales:
             return lines.withColumn("counted", F.lit(False))
         lines = materialize(lines)
         # Only the journal's rows for this batch's orders go any further than the scan.
-        journal = materialize(self.journal.read().join(lines, "order_id", "left_semi"))
+        journal = materialize(self.journal.beside(lines).join(lines, "order_id", "left_semi"))
         cell = F.struct("order_id", "category").alias("cell")
         counted = journal.select(cell, F.lit(True).alias("counted")).distinct()
         return (
@@ -54,9 +56,12 @@ class DailySales:
             .fillna(False, "counted")
         )
 
-    def _post(self, batch: str) -> None:
+    def _post_latest(self) -> None:
+        batch = self.journal.last_batch()
+        if not batch or self.daily.has(batch):
+            return
         new_order = F.when(~F.col("counted"), F.col("order_id"))
-        additions = materialize(
+        additions = (
             self.journal.written_by(batch)
             .groupBy(DAILY_KEY)
             .agg(
@@ -66,9 +71,7 @@ class DailySales:
                 F.sum("net").alias("net"),
             )
         )
-        so_far = self.daily.matching(additions)
-        sums = [F.sum(name).alias(name) for name in ("lines", "orders", "units", "net")]
-        self.daily.upsert(additions.unionByName(so_far).groupBy(DAILY_KEY).agg(*sums), batch)
+        self.daily.accumulate(additions, batch)
 
 
 def daily_sales_refresh(
@@ -86,8 +89,8 @@ def daily_sales_refresh(
     """
     lines, headers, products = read_tables(spark, data, "order_lines", "order_headers", "products")
     sales = DailySales(spark, output_folder(spark, out, "daily_sales_refresh"))
-    batches = arrival_batches(lines, "posted_on", batch_cuts) or {"empty": lines}
-    for batch, posted in batches.items():
+    batches = arrival_batches(lines, ["order_id", "line_no"], "posted_on", batch_cuts)
+    for batch, posted in (batches or {"empty": lines}).items():
         dated = sales_lines(posted, dated_orders(headers))
         sales.load(with_product(dated, products, "category"), batch)
     return money_as_double(sales.daily.read())

@@ -10,19 +10,22 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import half_open
 
 
-def arrival_batches(rows: DataFrame, arrived: str, cuts: Sequence[date]) -> dict[str, DataFrame]:
+def arrival_batches(
+    rows: DataFrame, ids: Sequence[str], arrived: str, cuts: Sequence[date]
+) -> dict[str, DataFrame]:
     """The rows before the first cut, between each two, and from the last on, if there are any.
 
-    A batch's name holds its bounds and its size. Should more rows turn up within the same bounds,
-    the name changes, so a job that skips finished batches takes that one up again.
+    A batch's name holds its bounds and a digest of its rows' `ids`, in any order. Other rows within
+    the same bounds give another name, so a job that skips finished batches takes them up.
     """
     ranges = {
         f"{since or 'start'}_{until or 'end'}": half_open(arrived, since, until)
         for since, until in pairwise([None, *sorted(cuts), None])
     }
-    sizes = rows.agg(*[F.count_if(within) for within in ranges.values()]).first()
+    mark = F.xxhash64(*ids).cast("decimal(28,0)")
+    digests = rows.agg(*[F.sum(F.when(within, mark)) for within in ranges.values()]).first()
     return {
-        f"{bounds}_{size}_rows": rows.where(within)
-        for (bounds, within), size in zip(ranges.items(), sizes)
-        if size
+        f"{bounds}_{int(digest) % 2**64:016x}": rows.where(within)
+        for (bounds, within), digest in zip(ranges.items(), digests)
+        if digest is not None
     }

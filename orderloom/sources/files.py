@@ -54,6 +54,12 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, unless they are there."""
+    system, location = locate(spark, path)
+    system.mkdirs(location)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a finished file or folder its final name; fails if that name is taken."""
     system, origin = locate(spark, source)

@@ -3,8 +3,11 @@
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderloom.functions.records import json_record
+
 FILE_FORMATS = ("csv", "json", "parquet")
 
 _EXPORT_TIME = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -48,12 +51,17 @@ def load_table(
     """Read a file or folder with a declared schema, failing on any malformed record.
 
     Spark parses only the columns that a query uses, so a bad value elsewhere would go unnoticed.
-    Text formats are therefore parsed in full once, here; `verify=False` saves that pass.
+    It also makes the best of some broken records. Text formats are therefore parsed in full and
+    checked as raw text, here; `verify=False` saves those two passes.
     """
     _check_format(file_format)
     rows = spark.read.schema(schema).load(path, file_format, **_READ_OPTIONS[file_format])
     if verify and file_format != "parquet":
         rows.write.save(format="noop", mode="append")
+        raw = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"))
+        faults = _open_quotes(raw) if file_format == "csv" else _stray_json(raw, rows)
+        if fault := faults.first():
+            raise ValueError(f"MALFORMED {file_format} in {fault.file}: {fault.problem}")
     return rows
 
 
@@ -63,6 +71,20 @@ def export_table(rows: DataFrame, path: str, file_format: str = "parquet") -> No
     rows.write.save(path, file_format, **_WRITE_OPTIONS[file_format])
 
 
+def _open_quotes(raw: DataFrame) -> DataFrame:
+    """The CSV files in which a quote is never closed, and so would swallow the rows after it."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    counted = raw.groupBy("file").agg(F.sum(quotes).alias("quotes"))
+    return counted.where(F.col("quotes") % 2 == 1).withColumn("problem", F.lit("unclosed quote"))
+
+
+def _stray_json(raw: DataFrame, rows: DataFrame) -> DataFrame:
+    """By file, a line that is not exactly one object with text or null in the text columns."""
+    line, texts = F.col("value"), [name for name, kind in rows.dtypes if kind == "string"]
+    stray = raw.where(line.rlike(r"\S") & json_record(line, texts).isNull())
+    return stray.groupBy("file").agg(F.min(F.left(line, F.lit(200))).alias("problem"))
+
+
 def _check_format(file_format: str) -> None:
     if file_format not in FILE_FORMATS:
         raise ValueError(f"unknown file format {file_format!r}; expected one of {FILE_FORMATS}")

@@ -36,6 +36,9 @@ SALES_SCHEMAS = {
         started_at TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ, duration_s INT, outcome STRING,
         callback_at TIMESTAMP_NTZ, note STRING""",
     "consent_log": "account_id BIGINT, channel STRING, allowed BOOLEAN, recorded_at TIMESTAMP_NTZ",
+    "product_costs": "product_id BIGINT, valid_from DATE, unit_cost DECIMAL(15,2)",
+    "rep_quotas": """
+        quota_id BIGINT, rep_id BIGINT, month DATE, account_id BIGINT, amount DECIMAL(15,2)""",
 }
 
 # The wholesale ledger: a star schema in the style of TPC-H, with money held as doubles.

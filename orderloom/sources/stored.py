@@ -1,10 +1,9 @@
 """Tables that incremental and streaming jobs update, one all-or-nothing batch at a time."""
 
 import json
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,84 +13,103 @@ from pyspark.sql.types import StructType
 from orderloom.operators.joins import having_key, lacking_key
 from orderloom.operators.ranking import latest
 from orderloom.sources import files
-from orderloom.sources.workspace import materialize
+from orderloom.sources.workspace import materialize_measuring
+
+
+class Partitioning(NamedTuple):
+    """A name for a table's subfolders, and the date or number, never null, that picks a row's."""
+
+    name: str
+    value: Column
 
 
 class Receipt(NamedTuple):
-    """A finished write. These are the parts of its file's name; the file holds schema and key."""
+    """A finished write and the table that it left: by partition, its folders from old to new."""
 
-    number: str
-    mode: str
-    folder: str
     batch: str
-
-    @property
-    def file_name(self) -> str:
-        return quote("-".join(self), safe="")
+    schema: dict
+    key: list[str]
+    partition: str | None
+    folders: dict[str, list[str]]
+    written: list[str]
 
 
 class StoredTable:
-    """A Parquet folder per write, and a receipt for each write that finished.
+    """A Parquet folder per write, and a numbered receipt for each write that finished.
 
     A write fills a new folder and only then files its receipt, so a job that stops halfway leaves
     the previous content readable. Receipts name their batch. A batch that has one is not written
     again, and the write returns False, which makes retries harmless.
 
-    A table without a key grows by `append`; one with a key changes by `upsert`. One job writes a
-    table at a time. Nothing is ever deleted: `obsolete_folders` says what retention may remove.
+    A table without a key grows by `append`; one with a key changes by `upsert`. With a `partition`,
+    which the key must determine, a batch reads and rewrites only the partitions of its own rows.
+    No step lists past batches. One job writes a table at a time. Nothing is ever deleted:
+    `obsolete_folders` says what retention may remove.
     """
 
     max_folders = 16
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        partition: Partitioning | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.key = list(key)
+        self.partition = partition
+        self._receipts = 0
+        self._last: Receipt | None = None
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._receipts())
+        return self._latest() is not None
 
     def batches(self) -> list[str]:
-        """The names of the finished batches, oldest first."""
-        return [receipt.batch for receipt in self._receipts() if receipt.batch]
+        """The names of all finished batches, oldest first. This is for audits, and not for jobs."""
+        self._latest()
+        return [batch for number in range(self._receipts) if (batch := self._receipt(number).batch)]
+
+    def last_batch(self) -> str:
+        """The name of the latest write, or '' if it had none."""
+        return self._last.batch if self.exists() else ""
 
     def has(self, batch: str) -> bool:
         """Whether the named batch has been written."""
-        return batch in self.batches()
+        return bool(batch) and self._receipt_of(batch) is not None
 
-    def read(self) -> DataFrame:
-        """The content as of now. Later writes do not change the returned rows."""
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The content as of now, or some partitions of it. Later writes do not change the rows."""
         if not self.exists():
             raise FileNotFoundError(f"no table has been stored at {self.path}")
-        base, *patches = self._in_force()
-        schema, key = self._layout(base)
+        folders, key = self._last.folders, self._last.key
+        stacks = [folders[name] for name in folders if partitions is None or name in partitions]
+        patches = [folder for stack in stacks for folder in stack[1:]]
         if not key or not patches:
-            return self._scan(schema, base, *patches)
-        layers = [
-            self._scan(schema, patch).withColumn("_layer", F.lit(patch.number)) for patch in patches
-        ]
-        patched = latest(reduce(DataFrame.union, layers), key, ["_layer"]).drop("_layer")
-        unchanged = lacking_key(self._scan(schema, base), self._scan(schema, *patches), key)
-        return unchanged.union(patched)
+            return self._scan([folder for stack in stacks for folder in stack])
+        layered = self._scan(patches).withColumn("_layer", F.col("_metadata.file_path"))
+        unchanged = lacking_key(self._scan([stack[0] for stack in stacks]), layered, key)
+        return unchanged.union(latest(layered, key, ["_layer"]).drop("_layer"))
+
+    def beside(self, rows: DataFrame) -> DataFrame:
+        """The stored partitions into which `rows` fall."""
+        return self.read(rows.agg(self._partitions()).first()[0] if self.partition else None)
 
     def written_by(self, batch: str) -> DataFrame:
         """The rows that one finished batch wrote."""
-        (receipt,) = [receipt for receipt in self._receipts() if receipt.batch == batch]
-        schema, _ = self._layout(receipt)
-        return self._scan(schema, receipt)
-
-    def matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in `rows`, which must have the table's columns."""
-        return having_key(self.read(), rows, self.key) if self.exists() else rows.limit(0)
+        return self._scan(self._receipt_of(batch).written)
 
     def newer(self, rows: DataFrame, version: Sequence[str]) -> DataFrame:
         """Each key's latest row, if its `version` columns rank above the stored row's.
 
         The struct `replaced` holds that stored row, and is null for a new key.
         """
-        offered = materialize(latest(rows, self.key, version))
-        rivals = self.matching(offered).select(
+        offered = latest(rows, self.key, version)
+        offered, seen = materialize_measuring(offered, at=self._partitions())
+        stored = self.read(seen["at"]) if self.exists() else offered.limit(0)
+        rivals = having_key(stored, offered, self.key).select(
             *self.key, F.struct("*").alias("replaced"), F.struct(*version).alias("_version")
         )
         wins = F.col("_version").isNull() | (F.struct(*version) > F.col("_version"))
@@ -99,14 +117,16 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, batch: str = "") -> bool:
         """Make `rows` the whole content."""
-        return self._write(rows, "replace", batch)
+        return self._write(rows, batch, {})
 
     def append(self, rows: DataFrame, batch: str = "") -> bool:
         """Add rows, converted to the table's column types."""
         if not self.exists():
             return self.replace(rows, batch)
-        schema, _ = self._layout(self._in_force()[0])
-        return self._write(rows.to(schema), "add", batch)
+        if self._last.partition != (self.partition and self.partition.name):
+            raise ValueError(f"the table at {self.path} is partitioned by {self._last.partition}")
+        typed = rows.to(StructType.fromJson(self._last.schema))
+        return self._write(typed, batch, self._last.folders)
 
     def upsert(self, rows: DataFrame, batch: str = "") -> bool:
         """Insert rows, at most one per key, in place of the stored rows with the same keys.
@@ -116,43 +136,88 @@ class StoredTable:
         self.compact()
         return self.append(rows, batch)
 
+    def accumulate(self, amounts: DataFrame, batch: str) -> bool:
+        """Add each column of `amounts` other than the key to the stored row of that key."""
+        if self.has(batch):
+            return False
+        if self.exists():
+            amounts, seen = materialize_measuring(amounts, at=self._partitions())
+            amounts = amounts.unionByName(having_key(self.read(seen["at"]), amounts, self.key))
+        sums = [F.sum(name).alias(name) for name in amounts.columns if name not in self.key]
+        return self.upsert(amounts.groupBy(self.key).agg(*sums), batch)
+
     def compact(self, keep: Column | None = None) -> None:
-        """Once the table reads over `max_folders` folders, rewrite the rows to `keep` as one."""
-        if len(self._in_force()) > self.max_folders:
-            self.replace(self.read() if keep is None else self.read().where(keep))
+        """Rewrite each partition of over `max_folders` folders as one, with the rows to `keep`."""
+        folders = self._last.folders if self.exists() else {}
+        tidy = {name: stack for name, stack in folders.items() if len(stack) <= self.max_folders}
+        if len(tidy) < len(folders):
+            rows = self.read(folders.keys() - tidy.keys())
+            self._write(rows if keep is None else rows.where(keep), "", tidy)
 
     def obsolete_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes, which the table does not read."""
-        present = set(files.list_names(self.spark, f"{self.path}/data"))
-        unused = present - {receipt.folder for receipt in self._in_force()}
-        return [f"{self.path}/data/{name}" for name in sorted(unused)]
+        stacks = self._last.folders.values() if self.exists() else []
+        used = {folder.partition("/")[0] for stack in stacks for folder in stack}
+        present = files.list_names(self.spark, f"{self.path}/data")
+        return [f"{self.path}/data/{name}" for name in present if name not in used]
+
+    def _partitions(self) -> Column:
+        return F.collect_set(self.partition.value.cast("string") if self.partition else F.lit(""))
 
-    def _write(self, rows: DataFrame, mode: str, batch: str) -> bool:
+    def _write(self, rows: DataFrame, batch: str, kept: dict[str, list[str]]) -> bool:
         if self.has(batch):
             return False
-        receipt = Receipt(f"{len(self._receipts()):010d}", mode, uuid4().hex, batch)
-        folder = f"{self.path}/data/{receipt.folder}"
-        rows.write.parquet(folder)
-        layout = {"schema": rows.schema.toNullable().jsonValue(), "key": self.key}
-        files.write_text(self.spark, f"{folder}/_receipt", json.dumps(layout))
-        files.rename(self.spark, f"{folder}/_receipt", f"{self.path}/receipts/{receipt.file_name}")
+        # A batch is indexed by its name just before it stops being the latest.
+        if previous := self.last_batch():
+            files.make_folder(self.spark, f"{self._index(previous)}/{self._receipts - 1}")
+        folder = f"{self._receipts:010d}-{uuid4().hex}"
+        written = self._save(rows, folder)
+        folders = kept | {name: [*kept.get(name, []), new] for name, new in written.items()}
+        schema = rows.schema.toNullable().jsonValue()
+        partition = self.partition and self.partition.name
+        receipt = Receipt(batch, schema, self.key, partition, folders, list(written.values()))
+        draft = f"{self.path}/data/{folder}/_receipt"
+        files.write_text(self.spark, draft, json.dumps(receipt._asdict()))
+        files.rename(self.spark, draft, self._receipt_path(self._receipts))
         return True
 
-    def _receipts(self) -> list[Receipt]:
-        names = files.list_names(self.spark, f"{self.path}/receipts")
-        return [Receipt(*unquote(name).split("-", 3)) for name in names]
-
-    def _in_force(self) -> list[Receipt]:
-        """The last write of the whole content, and those since."""
-        receipts = self._receipts()
-        wholes = [place for place, receipt in enumerate(receipts) if receipt.mode == "replace"]
-        return receipts[max(wholes, default=0) :]
-
-    def _layout(self, receipt: Receipt) -> tuple[StructType, list[str]]:
-        text = files.read_text(self.spark, f"{self.path}/receipts/{receipt.file_name}")
-        layout = json.loads(text)
-        return StructType.fromJson(layout["schema"]), layout["key"]
-
-    def _scan(self, schema: StructType, *receipts: Receipt) -> DataFrame:
-        folders = [f"{self.path}/data/{receipt.folder}" for receipt in receipts]
-        return self.spark.read.schema(schema).parquet(*folders)
+    def _save(self, rows: DataFrame, folder: str) -> dict[str, str]:
+        path = f"{self.path}/data/{folder}"
+        if not self.partition:
+            rows.write.parquet(path)
+            return {"": folder}
+        name, value = self.partition
+        rows.withColumn(name, value).hint("rebalance", name).write.parquet(path, partitionBy=name)
+        parts = [part for part in files.list_names(self.spark, path) if part.startswith(name)]
+        return {part.removeprefix(f"{name}="): f"{folder}/{part}" for part in parts}
+
+    def _latest(self) -> Receipt | None:
+        """Catch up with receipts filed since the last look, in doubling steps."""
+        known, step = self._receipts, 1
+        while step:
+            if files.exists(self.spark, self._receipt_path(self._receipts + step - 1)):
+                self._receipts, step = self._receipts + step, step * 2
+            else:
+                step //= 2
+        if self._receipts > known:
+            self._last = self._receipt(self._receipts - 1)
+        return self._last
+
+    def _receipt_of(self, batch: str) -> Receipt | None:
+        if self.last_batch() == batch:
+            return self._last
+        numbers = files.list_names(self.spark, self._index(batch))
+        return self._receipt(int(numbers[0])) if numbers else None
+
+    def _receipt(self, number: int) -> Receipt:
+        return Receipt(**json.loads(files.read_text(self.spark, self._receipt_path(number))))
+
+    def _receipt_path(self, number: int) -> str:
+        return f"{self.path}/receipts/{number:010d}"
+
+    def _index(self, batch: str) -> str:
+        return f"{self.path}/batches/{quote(batch, safe='')}"
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(self._last.schema))
+        return reader.parquet(*[f"{self.path}/data/{folder}" for folder in folders])

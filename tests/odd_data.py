@@ -61,12 +61,16 @@ class OddData(random.Random):
 
     def tables(self) -> dict[str, list[dict]]:
         """All tables, by name."""
-        drawn = {name: list(getattr(self, name)()) for name in SCHEMAS if hasattr(self, name)}
+        finance = ["product_costs", "rep_quotas"]
+        drawn = {name: list(getattr(self, name)()) for name in SCHEMAS if name not in finance}
         repeated = ["order_lines", "order_changes", "shop_events", "campaign_members"]
         for name in [*repeated, "contact_attempts", "consent_log", "lineitem"]:
             drawn[name] += self.choices(drawn[name], k=40) + drawn[name][:1] * 60
         for rows in drawn.values():
             self.shuffle(rows)
+        for name in finance:
+            rows = list(getattr(self, name)())
+            drawn[name] = self.choices(rows, k=20) + rows
         return {
             name: [dict(zip(arrow_schema(name).names, row)) for row in rows]
             for name, rows in drawn.items()
@@ -150,7 +154,8 @@ class OddData(random.Random):
                 yield (
                     *(order, line, self.key(24), self.pick(-2, 0, 1, 1, 3, 12), self.money(False)),
                     *(self.choice(rates), self.choice(rates), self.pick("R", "N", "r", None)),
-                    *(shipped_on if self.random() < 0.9 else None, self.choice(posted), None),
+                    *(shipped_on if self.random() < 0.9 else None, self.choice(posted)),
+                    "call back" if (order + line) % 3 == 0 else None,
                 )
 
     def order_changes(self):
@@ -214,6 +219,16 @@ class OddData(random.Random):
             account = self.key(30, nullable=False)
             yield account, self.choice(CHANNELS), self.pick(True, False), self.recent()
 
+    def product_costs(self):
+        for product in range(1, 27):
+            days = {self.aged(datetime(2025, 6, 30)).date() for _ in range(product % 5)}
+            for day in sorted(days, reverse=True):
+                yield product, day, self.money(False)
+
+    def rep_quotas(self):
+        for quota in range(1, 201):
+            yield quota, self.key(12, False), date(2025, self.randint(1, 8), 1), None, self.money()
+
     def region(self):
         return [(1, "AFRICA"), (2, "ASIA")]
 

@@ -4,15 +4,18 @@ from datetime import datetime
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from orderloom.session import overridden
+from orderloom.sources import files
 from orderloom.sources.formats import FILE_FORMATS, export_table, load_table
-from orderloom.sources.stored import StoredTable
+from orderloom.sources.stored import Partitioning, StoredTable
 from orderloom.sources.workspace import materialize, scratch_scope, shared_folder
 from tests.compare import assert_same_rows
 from tests.odd_data import AWKWARD_TEXT
@@ -57,6 +60,13 @@ def test_csv_keeps_every_short_text_of_special_characters(spark, tmp_path):
         ("json", '{"key": "a", "value": "seven"}\n'),
         ("json", '{"key": "a", "value": 99999999999999999999}\n'),
         ("json", '{"key": "a", "val\n'),
+        ("json", '{"key": "a", "value": 1}{"key": "b", "value": 2}\n'),
+        ("json", '{"key": "a", "value": 1} garbage\n'),
+        ("json", '{"key": "a", "value": 1}\n[]\n'),
+        ("json", '[{"key": "a", "value": 1}]\n'),
+        ("json", '[{"key": "a", "value": 1}, {"key": "b", "value": 2}]\n'),
+        ("json", '{"key": {"nested": 1}, "value": 1}\n'),
+        ("json", "null\n"),
     ],
 )
 def test_a_malformed_record_fails_the_load(spark, tmp_path, file_format, content):
@@ -65,6 +75,13 @@ def test_a_malformed_record_fails_the_load(spark, tmp_path, file_format, content
         load_table(spark, str(tmp_path), PAIRS, file_format)
 
 
+def test_a_quote_left_open_in_the_last_column_fails_the_load(spark, tmp_path):
+    # Broken on purpose: the quote would swallow the two rows after it.
+    (tmp_path / "rows").write_text('value,key\n1,"a\n2,b\n3,c\n')
+    with pytest.raises(ValueError, match="unclosed quote"):
+        load_table(spark, str(tmp_path), "value BIGINT, key STRING", "csv")
+
+
 def test_an_unknown_format_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="unknown file format"):
         load_table(spark, str(tmp_path), PAIRS, "xml")
@@ -83,12 +100,38 @@ def test_upserts_replace_by_key_also_after_folding(spark, tmp_path, monkeypatch)
     assert table.written_by("day/1").collect() == [("b", 1)]
 
 
+def test_a_batch_reads_and_compacts_only_its_own_partition(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(StoredTable, "max_folders", 1)
+    table = StoredTable(spark, str(tmp_path), ["key"], Partitioning("size", F.length("key")))
+    table.replace(frame(spark, PAIRS, [("a", 0), ("b", 0), ("cc", 0)]))
+    untouched = table.read(["2"]).inputFiles()
+    for value in (1, 2, 3):
+        winners = table.newer(frame(spark, PAIRS, [("a", value)]), ["value"])
+        assert not set(untouched) & set(winners.inputFiles())
+        table.upsert(winners.drop("replaced"))
+    assert table.read(["2"]).inputFiles() == untouched and table.read(["9"]).count() == 0
+    assert_same_rows(table.read().collect(), [("a", 3), ("b", 0), ("cc", 0)])
+    with pytest.raises(ValueError, match="partitioned by size"):
+        StoredTable(spark, str(tmp_path), ["key"]).upsert(table.read())
+
+
+def test_the_work_of_filing_a_batch_does_not_grow_with_past_batches(spark, tmp_path):
+    table, rows, calls = StoredTable(spark, str(tmp_path)), spark.range(1).coalesce(1), []
+    for number in range(8):
+        with mock.patch.object(files, "locate", wraps=files.locate) as locate:
+            table.replace(rows, f"batch {number}")
+        calls.append([call.args[1] for call in locate.call_args_list])
+    assert len({len(paths) for paths in calls[1:]}) == 1
+    assert not [path for path in calls[-1] if path.endswith(("/receipts", "/batches", "/data"))]
+    assert StoredTable(spark, str(tmp_path)).has("batch 2")
+
+
 def test_a_batch_is_written_once_and_a_stopped_one_not_at_all(spark, tmp_path):
     table, rows = StoredTable(spark, str(tmp_path)), frame(spark, PAIRS, [("a", 1)])
     with pytest.raises(FileNotFoundError):
         table.read()
     assert [table.append(rows, "first"), table.append(rows, "first")] == [True, False]
-    with stopped_before_filing("second"):
+    with stopped_before_filing("receipts/0000000001"):
         table.append(rows, "second")
     before = table.read()
     table.append(rows, "second")
@@ -115,6 +158,14 @@ def test_scratch_goes_to_the_shared_folder_and_only_its_own_is_removed(spark):
     assert all(path.exists() for path in kept)
 
 
+def test_a_scope_hands_its_result_to_the_enclosing_one(spark):
+    with scratch_scope(spark):
+        with scratch_scope(spark) as keep:
+            result = keep(materialize(spark.range(3)))
+        assert result.count() == 3
+    assert not any(Path(urlparse(name).path).exists() for name in result.inputFiles())
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
