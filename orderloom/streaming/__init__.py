@@ -2,7 +2,7 @@
 
 Each stream comes in two forms. `start_*` attaches it to any streaming DataFrame and returns the
 running query. The job function replays a stored table through that same stream, which backfills
-its tables, and returns their final content.
+its tables, and returns their final content. A rerun with the same `out` adds the newer rows.
 
 A feed must deliver its rows in the order of `received_at`. It may deliver any of them again.
 """

@@ -59,7 +59,7 @@ def live_abandoned_carts(
 
     A lead is stored once, as soon as no on-time purchase could still settle it. One purchase
     settles all the carts of that product before it. Carts still waiting when the feed ends count
-    as abandoned.
+    as abandoned, until a later run brings their purchase.
     """
     folder = output_folder(spark, out, "live_abandoned_carts")
     watch = cart_watch(spark, folder, patience, max_delay)
@@ -125,5 +125,4 @@ def _times(happened: str) -> list[Column]:
 
 def _replayed(watch: WaitingRoom, feeds: list[DataFrame], deliveries: int) -> DataFrame:
     replay(feeds, watch.folder, watch.start, deliveries)
-    watch.close()
-    return money_as_double(watch.results.read())
+    return money_as_double(watch.outcome())

@@ -1,24 +1,26 @@
 """Backfilling a stream from stored tables, in the order in which their rows first arrived."""
 
-import json
 from collections.abc import Callable, Sequence
-from itertools import pairwise
+from datetime import timedelta
 from math import ceil
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.functions.dates import half_open
 from orderloom.operators.skew import thin_hot_copies
 from orderloom.session import shuffle_partitions
 from orderloom.sources import files
+from orderloom.sources.workspace import materialize_measuring
 
 DELIVERIES = 3
+POLL = timedelta(milliseconds=20)
 
-# A stream holds state for all the rows of a batch, so a large table takes more deliveries.
+# A stream holds state for all the rows of a batch, so a large table takes more deliveries. They are
+# cut on a grid of quantiles of the time of arrival.
 MAX_ROWS_PER_PARTITION = 1_000_000
+QUANTILES = 720
 
 
 def replay(
@@ -27,24 +29,41 @@ def replay(
     start: Callable[..., Sequence[StreamingQuery]],
     deliveries: int = DELIVERIES,
 ) -> None:
-    """Feed tables to the queries that `start` makes of one stream per table.
+    """Feed tables to the queries that `start(*streams, every=...)` makes of one stream per table.
 
-    The tables are cut at the same times of arrival, which split the first one into at least
-    `deliveries` even parts. Each delivery is put in the inboxes as a whole, in as many files as it
-    takes, and the queries are then resumed from their checkpoints until they have caught up. A
-    replay that was stopped goes on where it left off.
+    Each table has an id as its first column, and an inbox that keeps what was delivered. The rows
+    that the inboxes lack are cut at the same times of arrival, which split those of the first table
+    into at least `deliveries` even parts. Each part is delivered as a whole, and the queries catch
+    up with it before the next. A later replay into the same folder thus goes on where a stopped one
+    left off, or adds the rows that have arrived since.
     """
     spark = tables[0].sparkSession
     inboxes = [f"{folder}/inbox-{number}" for number in range(len(tables))]
     # A stream drops copies only after its shuffle, which a flood of them in one batch would stall.
-    tables = [thin_hot_copies(table) for table in tables]
-    cuts = _cuts(tables[0], f"{folder}/deliveries.json", deliveries)
-    for number, (since, until) in enumerate(pairwise([None, *cuts, None])):
-        streams = []
-        for table, inbox in zip(tables, inboxes):
-            deliver(table.where(half_open("received_at", since, until)), inbox, f"{number:06d}")
-            streams.append(spark.readStream.schema(table.schema).parquet(f"{inbox}/ready/*"))
-        run_to_end(start(*streams))
+    tables = [thin_hot_copies(_undelivered(*pair)) for pair in zip(tables, inboxes)]
+    turn, run = _turn(tables[0], deliveries), uuid4().hex
+    streams, parcels = [], {}
+    for table, inbox in zip(tables, inboxes):
+        table.withColumn("turn", turn).write.parquet(f"{inbox}/drafts/{run}", partitionBy="turn")
+        names = [name for name in files.list_names(spark, f"{inbox}/drafts/{run}") if "=" in name]
+        for name in names:
+            parcels.setdefault(int(name.removeprefix("turn=")), []).append(inbox)
+        if not names:
+            # Even a feed without rows makes a batch, so that the stream's tables come to exist.
+            deliver(table, inbox, "empty")
+        streams.append(spark.readStream.schema(table.schema).parquet(f"{inbox}/ready/*"))
+
+    queries = start(*streams, every=POLL)
+    try:
+        for number, recipients in sorted(parcels.items()) or [(0, [])]:
+            for inbox in recipients:
+                draft = f"{inbox}/drafts/{run}/turn={number}"
+                files.rename(spark, draft, f"{inbox}/ready/{run}-{number}")
+            for query in queries:
+                query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
 
 
 def deliver(rows: DataFrame, inbox: str, name: str) -> None:
@@ -66,17 +85,32 @@ def run_to_end(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def _cuts(table: DataFrame, path: str, deliveries: int) -> list[str]:
-    """The times between deliveries. They are fixed on the first run, so a resumed one agrees."""
+def _undelivered(table: DataFrame, inbox: str) -> DataFrame:
+    """The rows whose id the inbox lacks. None may have arrived before the last delivered one."""
     spark = table.sparkSession
-    if not files.exists(spark, path):
-        most_rows = MAX_ROWS_PER_PARTITION * shuffle_partitions(spark)
-        deliveries = max(deliveries, ceil(table.count() / most_rows))
-        shares = [step / deliveries for step in range(deliveries)]
-        quantiles = F.percentile_approx("received_at", shares, accuracy=20 * deliveries)
-        starts = table.agg(quantiles).first()[0] or []
-        cuts = [start.isoformat() for start in sorted(set(starts[1:]))]
-        draft = f"{path}.{uuid4().hex}"
-        files.write_text(spark, draft, json.dumps(cuts))
-        files.rename(spark, draft, path)
-    return json.loads(files.read_text(spark, path))
+    if not files.list_names(spark, f"{inbox}/ready"):
+        return table
+    delivered = spark.read.schema(table.schema).parquet(f"{inbox}/ready/*")
+    arrival = F.col("received_at").cast("string")
+    fresh, seen = materialize_measuring(
+        table.join(delivered, table.columns[0], "left_anti"), first=F.min(arrival)
+    )
+    (last,) = delivered.agg(F.max(arrival)).first()
+    if seen["first"] and last and seen["first"] < last:
+        raise ValueError(
+            f"new rows arrived from {seen['first']} on, but the stream has already passed {last};"
+            " replay all rows into a new folder"
+        )
+    return fresh
+
+
+def _turn(table: DataFrame, deliveries: int) -> Column:
+    """The number of a row's delivery."""
+    grid = F.expr(f"array({', '.join(f'{step / QUANTILES}D' for step in range(QUANTILES))})")
+    quantiles = F.percentile_approx("received_at", grid, QUANTILES).cast("array<string>")
+    rows, starts = table.agg(F.count("*"), quantiles).first()
+    most_rows = MAX_ROWS_PER_PARTITION * shuffle_partitions(table.sparkSession)
+    parts = max(deliveries, ceil(rows / most_rows)) if rows else 0
+    cuts = sorted({starts[QUANTILES * part // parts] for part in range(1, parts)})
+    times = F.lit(cuts).cast("array<timestamp_ntz>")
+    return F.size(F.filter(times, lambda cut: cut <= F.col("received_at")))

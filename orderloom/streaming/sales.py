@@ -1,7 +1,7 @@
 """The web shop's purchases, counted as they happen.
 
-These streams run in update mode: a window is stored as soon as it has a purchase, and restated
-with each further one. The watermark only tells Spark when it may forget the window.
+A window is stored as soon as it has a purchase, and restated with each further one. The watermark
+only tells Spark what it may forget. The stored tables are partitioned by month.
 """
 
 from datetime import timedelta
@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.columns import filled, total
-from orderloom.functions.dates import to_wall_clock
+from orderloom.functions.dates import month_of, to_wall_clock
 from orderloom.functions.money import money_as_double
 from orderloom.operators.ranking import top_k
 from orderloom.plans.facts import with_account, with_product
 from orderloom.plans.rules import MAX_DELAY
-from orderloom.sources.stored import StoredTable
+from orderloom.sources.stored import Partitioning, StoredTable
 from orderloom.sources.tables import Data, read_table, read_tables
-from orderloom.sources.workspace import output_folder
+from orderloom.sources.workspace import materialize, output_folder
 from orderloom.streaming.feeds import duration, on_time, start_stream, timely_events
 from orderloom.streaming.replay import DELIVERIES, replay
 
@@ -55,8 +55,8 @@ def start_sales(
 ) -> list[StreamingQuery]:
     """Keep the table `windows` current, and put purchases that are not on time in `untimely`."""
     spark = events.sparkSession
-    windows = StoredTable(spark, f"{folder}/windows", key=["window_start"])
-    untimely = StoredTable(spark, f"{folder}/untimely", key=["event_id"])
+    windows = StoredTable(spark, f"{folder}/windows", ["window_start"], _by_month("window_start"))
+    untimely = StoredTable(spark, f"{folder}/untimely", ["event_id"], _by_month("received_at"))
 
     def set_aside(batch: DataFrame, name: str) -> bool:
         return untimely.upsert(batch.distinct(), name)
@@ -101,11 +101,23 @@ def start_regional_sales(
     max_delay: timedelta = MAX_DELAY,
     every: timedelta | None = None,
 ) -> list[StreamingQuery]:
-    """Keep the table `windows` of each region's sliding sales current."""
-    windows = StoredTable(events.sparkSession, f"{folder}/windows", key=["window_start", "region"])
+    """Keep the table `windows` of each region's sliding sales current.
+
+    Spark cannot split a hot join key inside a stateful stream. So each batch is first summed per
+    account and window, and regions are looked up for those sums: the busiest account, and all
+    guests together, then weigh no more than one row per window.
+    """
+    key = ["window_start", "window_end", "region"]
+    windows = StoredTable(events.sparkSession, f"{folder}/windows", key, _by_month("window_start"))
+
+    def add(arrived: DataFrame, batch: str) -> bool:
+        sales = materialize(windowed_sales(arrived, size, slide, "account_id"))
+        buyers = accounts.join(sales, "account_id", "left_semi")
+        windows.accumulate(with_account(sales, buyers, "region").drop("account_id"), batch)
+        return True
+
     purchases = timely_events(events.where(_is_purchase()), max_delay, "account_id", "value")
-    sales = windowed_sales(with_account(purchases, accounts, "region"), size, slide, "region")
-    return [start_stream(sales, f"{folder}/checkpoint", windows.upsert, mode="update", every=every)]
+    return [start_stream(purchases, f"{folder}/checkpoint", add, mode="update", every=every)]
 
 
 def live_sales_sliding(
@@ -125,9 +137,9 @@ def live_sales_sliding(
     events, accounts = read_tables(spark, data, "shop_events", "accounts")
     folder = output_folder(spark, out, "live_sales_sliding")
 
-    def start(stream: DataFrame) -> list[StreamingQuery]:
+    def start(stream: DataFrame, every: timedelta) -> list[StreamingQuery]:
         return start_regional_sales(
-            stream, accounts, folder, size=size, slide=slide, max_delay=max_delay
+            stream, accounts, folder, size=size, slide=slide, max_delay=max_delay, every=every
         )
 
     replay([events.where(_is_purchase()).drop("props")], folder, start, deliveries)
@@ -148,13 +160,13 @@ def start_leaderboard(
     All totals are kept because a refund can pull a leader below a product that did not change.
     """
     spark = events.sparkSession
-    totals = StoredTable(spark, f"{folder}/totals", key=["day", "product_id"])
-    leaderboard = StoredTable(spark, f"{folder}/leaderboard", key=["day", "rank"])
+    totals = StoredTable(spark, f"{folder}/totals", ["day", "product_id"], _by_month("day"))
+    leaderboard = StoredTable(spark, f"{folder}/leaderboard", ["day", "rank"], _by_month("day"))
 
     def rerank(changed: DataFrame, batch: str) -> bool:
         is_new = totals.upsert(changed, batch)
         days = totals.written_by(batch).select("day").distinct()
-        contenders = totals.read().join(days, "day")
+        contenders = totals.beside(days).join(days, "day")
         leaders = top_k(contenders, ["day"], [F.desc("revenue"), "product_id"], k)
         named = with_product(leaders, products, "product_name")
         leaderboard.upsert(
@@ -190,5 +202,9 @@ def live_top_products(
     return money_as_double(StoredTable(spark, f"{folder}/leaderboard").read())
 
 
+def _by_month(time: str) -> Partitioning:
+    return Partitioning("month", month_of(time))
+
+
 def _is_purchase() -> Column:
     return F.col("event_type") == "purchase"

@@ -69,12 +69,12 @@ def shopping_sessions(
     """Stream customers' on-time shop events into stored sessions, with size and purchase value.
 
     A pause of more than `gap` ends a session, and an event that arrives out of order may join two.
-    When the feed ends, the sessions still open are stored as they stand.
+    The sessions still open at the end are kept in a table of their own, which each run replaces.
     """
     events = read_table(spark, data, "shop_events").drop("product_id", "source", "props")
     folder = output_folder(spark, out, "shopping_sessions")
     start = partial(start_sessions, folder=folder, gap=gap, max_delay=max_delay)
-    replay([events], folder, start, deliveries)
-    table = StoredTable(spark, f"{folder}/sessions")
-    table.append(open_sessions(spark, folder), "end-of-feed")
-    return money_as_double(table.read())
+    replay([events.where(filled("account_id"))], folder, start, deliveries)
+    closed, unfinished = (StoredTable(spark, f"{folder}/{name}") for name in ("sessions", "open"))
+    unfinished.replace(open_sessions(spark, folder))
+    return money_as_double(closed.read().union(unfinished.read()))

@@ -57,10 +57,16 @@ class WaitingRoom:
         timely = merged.where(on_time("happened_at", self.max_delay))
         return [start_stream(timely, f"{self.folder}/checkpoint", self._admit, every=every)]
 
-    def close(self) -> None:
-        """Decide all the rows that still wait, once the feeds have ended for good."""
+    def outcome(self) -> DataFrame:
+        """The `results`, and what the rows that still wait would give if the feeds ended now.
+
+        The latter replace the table `provisional`, so the feeds can go on afterwards.
+        """
         rows = self.waiting.read()
-        self._settle(rows, self._complete_until(rows), None, "end-of-feed")
+        provisional = StoredTable(self.spark, f"{self.folder}/provisional")
+        provisional.replace(self._decided(rows, self._complete_until(rows), None))
+        tables = [table.read() for table in (self.results, provisional) if table.exists()]
+        return reduce(DataFrame.union, tables)
 
     def _admit(self, arrived: DataFrame, batch: str) -> bool:
         is_new = self.waiting.append(arrived.withColumn("batch", F.lit(batch)), batch)
@@ -68,16 +74,16 @@ class WaitingRoom:
         until = self._complete_until(rows)
         if until:
             since = self._complete_until(rows.where(F.col("batch") != batch))
-            self._settle(rows, since, until, batch)
+            self.results.append(self._decided(rows, since, until), batch)
             self.waiting.compact(keep=half_open("happened_at", until - self.look_back, None))
         return is_new
 
-    def _settle(
-        self, rows: DataFrame, since: datetime | None, until: datetime | None, batch: str
-    ) -> None:
+    def _decided(
+        self, rows: DataFrame, since: datetime | None, until: datetime | None
+    ) -> DataFrame:
         due = rows.where(half_open("happened_at", since, until)).drop("batch").distinct()
         context = rows.where(half_open("happened_at", since and since - self.look_back, None))
-        self.results.append(self.decide(due, context), batch)
+        return self.decide(due, context)
 
     def _complete_until(self, rows: DataFrame) -> datetime | None:
         """The time before which rows have all their context; None until every feed has a row.

@@ -2,18 +2,21 @@
 
 from datetime import datetime, timedelta
 from decimal import Decimal
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.catalog import JOBS, plain_sql
 from orderloom.sources.schemas import SCHEMAS
 from orderloom.sources.stored import StoredTable
+from orderloom.streaming import sales
 from orderloom.streaming.follow_ups import cart_feed, cart_watch
 from orderloom.streaming.replay import deliver, run_to_end
 from orderloom.streaming.sales import live_sales, start_sales
 from orderloom.streaming.sessions import open_sessions, start_sessions
 from tests.compare import assert_matches_sql
-from tests.tables import stopped_before_filing, table
+from tests.tables import frames, stopped_before_filing, table
 
 START = datetime(2025, 6, 1)
 
@@ -39,6 +42,17 @@ class Shop:
         return START + timedelta(hours=hours)
 
 
+def arrived_by_then(spark, folder: str) -> dict:
+    """The tables as they stood part-way, in the middle of the rows that arrived at one instant."""
+    tables = frames(spark, folder)
+    moments = {"shop_events": "06-29 02:00", "contact_attempts": "06-23", "order_changes": "09-01"}
+    for name, moment in moments.items():
+        arrival, row_id = F.col("received_at"), F.col(tables[name].columns[0])
+        at_once = (arrival == f"2025-{moment}") & (row_id % 2 == 0)
+        tables[name] = tables[name].where((arrival < f"2025-{moment}") | at_once)
+    return tables
+
+
 @pytest.mark.parametrize(
     "name, last_table",
     [
@@ -51,15 +65,46 @@ class Shop:
         ("live_contact_conversions", "waiting"),
     ],
 )
-def test_a_stop_in_the_middle_of_a_batch_changes_nothing(spark, odd, tmp_path, name, last_table):
+def test_a_stop_and_a_run_on_more_rows_equal_one_run(spark, odd, tmp_path, name, last_table):
     job, options = JOBS[name], {"out": str(tmp_path), "deliveries": 2}
     with stopped_before_filing(f"/{last_table}/receipts/0000000001"):
-        job(spark, odd, **options)
+        job(spark, arrived_by_then(spark, odd), **options)
+    assert job(spark, arrived_by_then(spark, odd), **options).count() > 0
+    options["deliveries"] = 1
     assert_matches_sql(job(spark, odd, **options), plain_sql(job), odd)
     assert_matches_sql(job(spark, odd, **options), plain_sql(job), odd)
     assert spark.streams.active == []
 
 
+def test_new_rows_from_before_the_streams_position_are_refused(spark, odd, tmp_path):
+    events = frames(spark, odd)["shop_events"].where("event_id < 400")
+    live_sales(spark, {"shop_events": events}, out=str(tmp_path), deliveries=1)
+    with pytest.raises(ValueError, match="has already passed"):
+        live_sales(spark, odd, out=str(tmp_path))
+
+
+def test_a_busy_account_and_the_guests_enter_the_region_lookup_once_per_window(spark, odd):
+    purchases = spark.range(3000).selectExpr(
+        "id AS event_id",
+        "CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id + 1 END AS account_id",
+        "'purchase' AS event_type",
+        "TIMESTAMP_NTZ '2025-06-01 12:00:00' AS event_time",
+        "event_time AS received_at",
+        "2.50 AS value",
+    )
+    tables = {**frames(spark, odd), "shop_events": purchases}
+    with_account, busiest = sales.with_account, []
+
+    def watched(rows, *lookup):
+        busiest.append(rows.groupBy("account_id").count().agg(F.max("count")).first()[0])
+        return with_account(rows, *lookup)
+
+    with mock.patch.object(sales, "with_account", watched):
+        windows = sales.live_sales_sliding(spark, tables, deliveries=1)
+    assert busiest == [4]
+    assert windows.agg(F.sum("purchases"), F.sum("revenue")).first() == (4 * 3000, 4 * 7500)
+
+
 def test_untimely_purchases_are_set_aside_once(spark, odd, tmp_path):
     live_sales(spark, odd, out=str(tmp_path), deliveries=1)
     untimely = """
