@@ -2,19 +2,18 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.columns import filled
-from orderloom.operators.ordered import carry_over
+from orderloom.functions.columns import filled, ratio, total
+from orderloom.operators.matrices import invert
+from orderloom.operators.ordered import carry_over, number_rows
 from orderloom.plans.rules import TOUCH_TYPES
 from orderloom.sources.tables import Data, read_table
-from orderloom.sources.workspace import materialize
+from orderloom.sources.workspace import materialize, materialize_measuring
 
-# The chain is a square matrix over the sources, and is solved in memory.
-MAX_SOURCES = 2048
+# The chain's states: these two, and then the sources. Whatever leaves it otherwise is lost.
+START, WON = 0, 1
 
 
 def journey_steps(events: DataFrame, touch_types: Sequence[str]) -> DataFrame:
@@ -45,43 +44,47 @@ def markov_attribution(
     A customer's touches up to each purchase are a journey that is won; those after the last one
     are a journey that is lost. Their steps give a Markov chain, in which `removal_effect` is the
     share of wins that pass through the source. `credit_share` scales the effects to add up to 1.
+
+    Removing a source loses exactly the wins of the journeys that reach it. So one matrix, of the
+    expected visits to each state from each other, answers for all the sources at once.
     """
     steps = materialize(journey_steps(read_table(spark, data, "shop_events"), touch_types))
-    visited = steps.where(filled("target")).select("target").distinct()
-    sources = sorted(row.target for row in visited.take(MAX_SOURCES + 1))
-    if len(sources) > MAX_SOURCES:
-        raise ValueError(f"over {MAX_SOURCES} traffic sources; group them into channels first")
-
-    state = {source: number for number, source in enumerate([None, *sources])}
-    counts = np.zeros((len(state), len(state)), dtype=np.int64)
-    for origin, target, count in steps.collect():
-        counts[state[origin], state[target]] = count
-    effects = removal_effects(counts)
-    return spark.createDataFrame(
-        pa.table(
-            {
-                "source": pa.array(sources, pa.string()),
-                "touches": counts[:, 1:].sum(axis=0),
-                "removal_effect": pa.array(effects, from_pandas=True),
-                "credit_share": pa.array(effects / effects.sum(), from_pandas=True),
-            }
-        )
+    visited = steps.where(filled("target")).groupBy(F.col("target").alias("source"))
+    numbered = number_rows(visited.agg(total("count").alias("touches")), [], ["source"])
+    sources, seen = materialize_measuring(
+        numbered.select("source", "touches", (F.col("position") + WON).alias("state")),
+        sources=F.count("*"),
     )
+    visits = invert(_identity_less_chain(steps, sources), seen["sources"] + 2)
 
+    i, j, value = F.col("i"), F.col("j"), F.col("value")
+    reaches = ratio(total(value, (i == START) & (j != WON)), total(value, i == j))
+    won_through = (
+        visits.where((i == START) | (j == WON) | (i == j))
+        .groupBy(F.when(j == WON, i).otherwise(j).alias("state"))
+        .agg((reaches * total(value, j == WON)).alias("won"))
+    )
+    won_through, sums = materialize_measuring(
+        won_through,
+        overall=total("won", F.col("state") == START),
+        by_sources=total("won", F.col("state") > WON),
+    )
+    return sources.join(won_through, "state").select(
+        "source",
+        "touches",
+        ratio("won", F.lit(sums["overall"])).alias("removal_effect"),
+        ratio("won", F.lit(sums["by_sources"])).alias("credit_share"),
+    )
 
-def removal_effects(counts: np.ndarray) -> np.ndarray:
-    """Each source's removal effect, or NaN if no journey is won.
 
-    `counts[i, j]` is the number of steps from source i to source j, where row 0 stands for the
-    start and column 0 for a purchase. Removing a source loses exactly the wins of the journeys
-    that reach it, so one inverse answers for all the sources.
-    """
-    touches = counts[:, 1:].sum(axis=0)
-    if not counts[1:, 0].any():
-        return np.full(len(touches), np.nan)
-    onward = counts[1:] / touches[:, None]
-    visits = np.linalg.inv(np.eye(len(touches)) - onward[:, 1:])
-    first_touch = counts[0, 1:] / counts[0, 1:].sum()
-    wins_from = visits @ onward[:, 0]
-    reaches = first_touch @ visits / visits.diagonal()
-    return reaches * wins_from / (first_touch @ wins_from)
+def _identity_less_chain(steps: DataFrame, sources: DataFrame) -> DataFrame:
+    """The (i, j, value) entries of the identity matrix less the transition probabilities."""
+    journeys = steps.agg(total("count", ~filled("origin"))).scalar()
+    moves = (
+        steps.join(sources.toDF("origin", "leaving", "i"), "origin", "left")
+        .join(sources.select("source", "state").toDF("target", "j"), "target", "left")
+        .fillna({"i": START, "j": WON})
+        .select("i", "j", (-ratio("count", F.coalesce("leaving", journeys))).alias("value"))
+    )
+    states = sources.select("state").union(steps.sparkSession.range(START, WON + 1, 1, 1))
+    return moves.union(states.select("state", "state", F.lit(1.0)))

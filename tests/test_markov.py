@@ -4,11 +4,13 @@ from collections import Counter
 from datetime import datetime
 from itertools import pairwise
 
+import numpy as np
 import pytest
 
+from orderloom.operators.matrices import invert
 from orderloom.plans.shop.markov import markov_attribution
 from tests.compare import assert_same_rows, database
-from tests.tables import table
+from tests.tables import frame, table
 
 START, WON, LOST = object(), object(), object()
 
@@ -55,6 +57,32 @@ def test_removal_effects(spark, spread, request, data):
     assert_same_rows(markov_attribution(spark, folder).collect(), expected)
 
 
+def test_thousands_of_sources(spark):
+    # Customer n sees a source of their own and then one of three hubs. Those of hub 0 all buy,
+    # those of hub 1 half, and those of hub 2 never, so half of all journeys are won.
+    count, time = 2400, datetime(2025, 6, 1)
+    rows = [(3 * n, n, "view", time, f"own {n}") for n in range(count)]
+    rows += [(3 * n + 1, n, "click", time, f"hub {n % 3}") for n in range(count)]
+    rows += [(3 * n + 2, n, "purchase", time, None) for n in range(count) if n % 6 in (0, 1, 3)]
+    events = table(spark, "shop_events", "event_id account_id event_type event_time source", *rows)
+    effects = {f"hub {hub}": (count // 3, (2 - hub) / 3) for hub in range(3)}
+    effects |= {f"own {n}": (1, (2 - n % 3) / count) for n in range(count)}
+    assert_same_rows(
+        markov_attribution(spark, {"shop_events": events}).collect(),
+        [(source, touches, effect, effect / 2) for source, (touches, effect) in effects.items()],
+    )
+
+
+def test_a_tiled_inverse_equals_the_plain_one(spark):
+    chance = np.random.default_rng(0)
+    matrix = chance.normal(size=(23, 23)) * (chance.random((23, 23)) < 0.08) + 9 * np.eye(23)
+    cells = [(i, j, matrix[i, j].item()) for i, j in np.argwhere(matrix).tolist()]
+    inverse = np.zeros_like(matrix)
+    for i, j, value in invert(frame(spark, "i LONG, j LONG, value DOUBLE", cells), 23, 6).collect():
+        inverse[i, j] = value
+    assert inverse == pytest.approx(np.linalg.inv(matrix))
+
+
 def test_without_a_won_journey_there_are_no_effects(spark):
     time = datetime(2025, 6, 1)
     rows = [(1, 1, "purchase", time, None), (2, 1, "view", time, "ads")]
