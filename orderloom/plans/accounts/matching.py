@@ -1,83 +1,140 @@
 """Repeated sign-ups that only their names give away."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.columns import all_of, or_zero, ratio
 from orderloom.functions.text import email_key, name_key, phone_key
+from orderloom.operators.joins import with_group_totals
 from orderloom.session import shuffle_partitions
 from orderloom.sources.tables import Data, read_table
-from orderloom.sources.workspace import materialize
+from orderloom.sources.workspace import materialize, materialize_measuring
 
 # In a shorter name one letter too often makes a different person.
 MIN_LETTERS_FOR_TYPOS = 8
+DETAILS = ("email", "phone")
 
 
 def fuzzy_account_matching(
-    spark: SparkSession, data: Data, *, min_letters: int = MIN_LETTERS_FOR_TYPOS
+    spark: SparkSession,
+    data: Data,
+    *,
+    min_letters: int = MIN_LETTERS_FOR_TYPOS,
+    max_namesakes: float = 0.05,
 ) -> DataFrame:
     """Accounts that are probably an older account's customer, yet share no email or phone with it.
 
     Two accounts of one territory match if their names agree but for case, accents, punctuation and
-    one slip: a letter added, missing, wrong or out of place. Digits must agree, since they tell
-    branches apart. Each account is reported once, against the oldest that it matches, with the
-    `similarity` of the two names from 0 to 1.
+    one slip: a letter added, missing, wrong, or swapped with the next. A slip counts only where the
+    longer name has `min_letters`. Digits must agree, since they tell branches apart. Each account
+    is reported once, against the oldest that it matches, with the names' `similarity` from 0 to 1.
 
-    Names are not compared in pairs. Each is filed under itself and under every way of leaving one
-    letter out, and only the oldest account of each such file is kept.
+    A common name proves little. `namesakes` is how many strangers of that name the territory should
+    hold, going by the other territories, and names above `max_namesakes` are not matched.
+
+    Names are not compared in pairs. Each is filed under keys that two names share only if they
+    match, and a file of any size is represented by at most five of its oldest accounts.
     """
-    accounts = materialize(
-        read_table(spark, data, "accounts")
-        .repartition(shuffle_partitions(spark), "account_id")
-        .select(
-            "account_id",
-            "account_name",
-            "territory",
-            "created_on",
-            name_key("account_name").alias("name"),
-            F.array_compact(F.array(email_key("email"), phone_key("phone"))).alias("details"),
-        )
-    )
-    filed = _spellings(accounts, min_letters)
-    several = (F.min("account_id") < F.max("account_id")).alias("several")
-    shared = materialize(filed.groupBy("spelling").agg(several).where("several"))
-    similar = materialize(filed.join(shared, "spelling", "left_semi"))
-    elders = materialize(
-        similar.groupBy("spelling").agg(F.min(F.struct("created_on", "account_id")).alias("elder"))
+    accounts = _with_namesakes(read_table(spark, data, "accounts"))
+    rare = accounts.where(F.col("namesakes") <= max_namesakes)
+    signup = F.struct("created_on", "account_id", *DETAILS).alias("signup")
+    # The keys are counted without the details, which only the few shared ones go on to need.
+    shared = with_group_totals(_keys(rare, min_letters), "key", F.count("*").alias("holders"))
+    filed = materialize(
+        shared.where(F.col("holders") > 1).join(rare, "account_id").select("key", signup)
     )
+    apart = all_of(_differ(f"signup.{name}", f"elder.{name}") for name in DETAILS)
     matches = (
-        similar.join(elders, "spelling")
-        .groupBy("account_id")
+        filed.join(_elders(filed), "key")
+        .where(apart & (F.col("elder") < F.col("signup")))
+        .groupBy("signup.account_id")
         .agg(F.min("elder")["account_id"].alias("match_id"))
-        .where(F.col("match_id") != F.col("account_id"))
     )
     others = accounts.select(F.col("account_id").alias("match_id"), F.struct("*").alias("match"))
-    # Names that share a spelling are at most two edits apart; -1 means a clash of hashes.
-    edits = F.levenshtein("name", "match.name", 2)
     longer = F.greatest(F.length("name"), F.length("match.name"))
     return (
         matches.join(accounts, "account_id")
         .join(others, "match_id")
-        .where((edits >= 0) & ~F.arrays_overlap("details", "match.details"))
         .select(
             "account_id",
             "match_id",
             "territory",
             "account_name",
             F.col("match.account_name").alias("match_name"),
-            (1 - edits / longer).alias("similarity"),
+            (1 - (F.col("name") != F.col("match.name")).cast("int") / longer).alias("similarity"),
+            "namesakes",
         )
     )
 
 
-def _spellings(accounts: DataFrame, min_letters: int) -> DataFrame:
-    """Each name whole and with each letter left out in turn, hashed with territory and digits."""
-    length = F.length("name")
-    # Leaving out the place after the last letter gives the whole name.
-    places = F.sequence(F.when(length >= min_letters, 1).otherwise(length + 1), length + 1)
-    spelling = F.xxhash64("block", F.overlay("name", F.lit(""), "place", 1)).alias("spelling")
+def _with_namesakes(accounts: DataFrame) -> DataFrame:
+    """The accounts that have a comparable `name`, with comparable details and their `namesakes`."""
+    named, seen = materialize_measuring(
+        accounts.repartition(shuffle_partitions(accounts.sparkSession), "account_id").select(
+            "account_id",
+            "account_name",
+            "territory",
+            "created_on",
+            F.xxhash64("territory").alias("area"),
+            name_key("account_name").alias("name"),
+            email_key("email").alias("email"),
+            phone_key("phone").alias("phone"),
+        ),
+        accounts=F.count("*"),
+    )
+    local = materialize(named.groupBy("name", "area").agg(F.count("*").alias("here")))
+    bearers = with_group_totals(local, "name", F.sum("here").alias("anywhere"))
+    sized = bearers.join(local.groupBy("area").agg(F.sum("here").alias("residents")), "area")
+    # One bearer elsewhere may be the same customer after a move.
+    strangers = F.greatest(F.col("anywhere") - F.col("here") - 1, F.lit(0))
+    expected = strangers * or_zero(ratio("residents", seen["accounts"] - F.col("residents")))
+    rates = sized.select("name", "area", expected.alias("namesakes"))
+    return materialize(named.where(F.col("name") != "").join(rates, ["name", "area"]))
+
+
+def _keys(accounts: DataFrame, min_letters: int) -> DataFrame:
+    """Each name as it is, with a blank at or before each place, and with each pair unordered."""
+    length, place = F.length("name"), F.col("place")
+    pair, is_long = F.substring("name", place, 2), length >= min_letters
+    unordered = F.concat(F.lit("~"), F.least(pair, F.reverse(pair)))
+    forms = F.array(
+        F.when(place == 1, F.col("name")),
+        F.when(is_long & (place <= length), F.overlay("name", F.lit("?"), place, 1)),
+        F.when(length + 1 >= min_letters, F.overlay("name", F.lit("?"), place, 0)),
+        F.when(is_long & (place < length), F.overlay("name", unordered, place, 2)),
+    )
     return (
-        accounts.where(length > 0)
-        .withColumn("block", F.xxhash64("territory", F.regexp_replace("name", r"\p{L}+", "")))
-        .withColumn("place", F.explode(places))
-        .select("account_id", "created_on", spelling)
+        accounts.withColumn("block", F.xxhash64("area", F.regexp_replace("name", r"\p{L}+", "")))
+        .withColumn("place", F.explode(F.sequence(F.lit(1), length + 1)))
+        .withColumn("form", F.explode(forms))
+        .where(F.col("form").isNotNull())
+        .select("account_id", F.xxhash64("block", "form").alias("key"))
     )
+
+
+def _elders(filed: DataFrame) -> DataFrame:
+    """Per key, sign-ups among which is the oldest that avoids any given email and phone.
+
+    They are the oldest of all, the oldest without its email or without its phone, and for each of
+    those two the oldest that also lacks its other detail.
+    """
+    oldest = F.min("signup").alias("elder")
+    found = materialize(filed.groupBy("key").agg(oldest))
+    elders = found
+    found = found.withColumns({name: F.lit(None).cast("string") for name in DETAILS})
+    further = [
+        F.struct(*DETAILS).withField(name, F.coalesce(name, f"elder.{name}")) for name in DETAILS
+    ]
+    allowed = all_of(_differ(f"signup.{name}", name) for name in DETAILS)
+    for _ in DETAILS:
+        barred = found.select("key", F.inline(F.array(*further)))
+        found = materialize(
+            filed.join(barred, "key").where(allowed).groupBy("key", *DETAILS).agg(oldest)
+        )
+        elders = elders.union(found.select("key", "elder"))
+    return elders
+
+
+def _differ(one: str, other: str) -> Column:
+    """True unless both details are known and equal."""
+    return F.coalesce(F.col(one) != F.col(other), F.lit(True))

@@ -1,5 +1,7 @@
 """Matching accounts by name, and drawing control groups from them."""
 
+import random
+import string
 from datetime import date
 from math import sqrt
 
@@ -35,11 +37,58 @@ def test_names_match_through_one_slip_within_a_territory(spark):
     rows = [(account, *person, date(2020, 1, account)) for account, person in people.items()]
     accounts = table(spark, "accounts", "account_id account_name territory email created_on", *rows)
     found = fuzzy_account_matching(spark, {"accounts": accounts}).collect()
-    assert {row.account_id: row.match_id for row in found} == {2: 1, 3: 1, 4: 1, 5: 1, 13: 11}
-    assert {row.account_id for row in found if row.similarity == 1} == {2, 13}
+    # Account 6 shares its email with 1, so the oldest that it can be reported against is 2.
+    assert dict(row[:2] for row in found) == {2: 1, 3: 1, 4: 1, 5: 1, 6: 2, 13: 11}
+    assert {row.account_id for row in found if row.similarity == 1} == {2, 6, 13}
     assert all(0.8 < row.similarity <= 1 for row in found)
 
 
+def matches_among(spark, people: list[tuple]) -> dict[int, int]:
+    """The matches among (name, territory, email, phone) accounts, numbered from the oldest on."""
+    rows = [(account, *person, date(2020, 1, 1)) for account, person in enumerate(people)]
+    columns = "account_id account_name territory email phone created_on"
+    found = fuzzy_account_matching(spark, {"accounts": table(spark, "accounts", columns, *rows)})
+    return dict(found.select("account_id", "match_id").collect())
+
+
+def test_the_oldest_eligible_account_is_found_and_two_slips_are_too_many(spark):
+    # Made up for the test.
+    people = [
+        ("Mara Tolvan", "T", "x@shop.example", None),
+        ("Mara Tolvine", "T", "y@shop.example", None),
+        ("Mara Tolvin", "T", "x@shop.example", None),
+        ("Anna Berger", "T", None, None),
+        ("Ann Bergner", "T", None, None),
+    ]
+    chance, expected = random.Random(0), {2: 1}
+    emails, phones = ["a@x", "a@x", "a@x", "b@x", None], ["5550001"] * 3 + ["5550002", None]
+    for account in range(len(people), 600):
+        name, details = f"Branch {account % 60}", (chance.choice(emails), chance.choice(phones))
+        for elder, (their_name, _, *theirs) in enumerate(people):
+            if their_name == name and not set(details) & set(theirs) - {None}:
+                expected.setdefault(account, elder)
+        people.append((name, "T", *details))
+    assert matches_among(spark, people) == expected
+
+
+def test_planted_duplicates_are_told_from_many_namesakes(spark):
+    chance = random.Random(0)
+
+    def made_up_name() -> str:
+        return "".join(chance.choices(string.ascii_lowercase, k=12))
+
+    common = [made_up_name() for _ in range(20)]
+    names = [made_up_name() for _ in range(2000)] + chance.choices(common, k=2000)
+    people = [(name, f"T{chance.randrange(25)}", None, None) for name in names]
+    planted = {}
+    for original in range(200):
+        (name, *rest), at = people[original], chance.randrange(11)
+        slip = chance.choice([name[at], f"x{name[at + 1]}", name[at + 1] + name[at]])
+        planted[len(people)] = original
+        people.append((name[:at] + slip + name[at + 2 :], *rest))
+    assert matches_among(spark, people) == planted
+
+
 def test_names_find_the_duplicates_whose_shared_email_is_hidden(spark, medium):
     hidden = {name: F.lit(None).cast("string") for name in ("email", "phone")}
     accounts = read_table(spark, medium, "accounts").withColumns(hidden)
