@@ -1,17 +1,19 @@
 """Scoring the items that go with those someone already has."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.columns import quotient, total
-from orderloom.operators.ordered import number_rows
 from orderloom.operators.ranking import top_k
 from orderloom.session import shuffle_partitions
-from orderloom.sources.workspace import materialize
+from orderloom.sources.workspace import materialize, materialize_measuring
 
 # The columns of the weight matrix that travel together in one row.
 BLOCK_WIDTH = 32
 
+# Items are numbered within shelves of about this many, so that no task has to sort them all.
+SHELF_ITEMS = 100_000
+
 # An item's weight with itself, low enough that no sum of counts makes up for it.
 ALREADY_OWNED = -(2**62)
 
@@ -26,15 +28,20 @@ def best_companions(owned: DataFrame, pairs: DataFrame, k: int) -> DataFrame:
     This is a sparse matrix product. With `BLOCK_WIDTH` weights to a row, the join and the sum
     handle that many times fewer rows than with one row per pair.
     """
-    pairs = materialize(pairs.select("item_a", "item_b", "baskets"))
+    pairs, seen = materialize_measuring(
+        pairs.select("item_a", "item_b", "baskets"),
+        items=F.approx_count_distinct("item_a") + F.approx_count_distinct("item_b"),
+    )
     weights = pairs.toDF("item", "companion", "weight")
     weights = weights.union(pairs.select("item_b", "item_a", "baskets"))
-    numbered = number_rows(weights.select("companion").distinct(), [], ["companion"])
-    columns = materialize(numbered.select("companion", "position"))
+    shelf = F.pmod(F.xxhash64("companion"), F.lit(seen["items"] // SHELF_ITEMS + 1))
+    place = F.row_number().over(Window.partitionBy(shelf).orderBy("companion")) - 1
+    companions = weights.select("companion").distinct()
+    columns = materialize(companions.withColumn("position", F.shiftleft(shelf, 32) + place))
 
     slots = [f"slot_{slot}" for slot in range(BLOCK_WIDTH)]
     slot_of = F.col("position") % BLOCK_WIDTH
-    matrix = materialize(
+    matrix = (
         weights.union(columns.select("companion", "companion", F.lit(ALREADY_OWNED)))
         .join(columns, "companion")
         .groupBy("item", quotient("position", BLOCK_WIDTH).alias("block"))
@@ -53,7 +60,7 @@ def best_companions(owned: DataFrame, pairs: DataFrame, k: int) -> DataFrame:
         .select("owner", F.inline(F.slice(F.sort_array(F.array(*entries)), 1, k)))
         .where(F.col("deficit") < 0)
     )
-    leaders = top_k(candidates, ["owner"], ["deficit", "position"], k).join(columns, "position")
+    leaders = top_k(candidates.join(columns, "position"), ["owner"], ["deficit", "companion"], k)
     return leaders.select(
         "owner", "rank", F.col("companion").alias("item"), (-F.col("deficit")).alias("score")
     )

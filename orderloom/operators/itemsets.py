@@ -1,7 +1,7 @@
 """Exact counts of the items that share baskets.
 
-Both operators take distinct (basket, item) rows without nulls. No basket is cut short or left
-out, whatever its size.
+Unless they say otherwise, the operators take distinct (basket, item) rows without nulls. No basket
+is cut short or left out, whatever its size.
 """
 
 from functools import reduce
@@ -59,6 +59,18 @@ def frequent_pairs(items: DataFrame, min_baskets: int, block_items: int = BLOCK_
     )
 
 
+def pairs_in_baskets(baskets: DataFrame, min_baskets: int, largest: int) -> DataFrame:
+    """(item_a, item_b, baskets) as in `frequent_pairs`, from each `basket`'s sorted `content`.
+
+    If even the `largest` basket fits one block, the pairs can be counted straight away.
+    """
+    if largest > BLOCK_ITEMS:
+        items = baskets.select("basket", F.explode("content").alias("item"))
+        return frequent_pairs(items, min_baskets).select("item_a", "item_b", "baskets")
+    counted = _within(baskets).groupBy("item_a", "item_b").agg(F.count("*").alias("baskets"))
+    return counted.where(F.col("baskets") >= min_baskets)
+
+
 def frequent_sets(items: DataFrame, min_baskets: int) -> DataFrame:
     """Every sorted array of two or more `items` that at least `min_baskets` `baskets` hold.
 

@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.columns import filled, ratio
+from orderloom.functions.columns import filled, or_zero, ratio
 from orderloom.functions.dates import window_start
 from orderloom.functions.money import money_as_double
 from orderloom.operators.companions import best_companions
-from orderloom.operators.itemsets import frequent_pairs
+from orderloom.operators.itemsets import pairs_in_baskets
 from orderloom.operators.ordered import number_rows
 from orderloom.operators.ranking import best, first_free_places
 from orderloom.plans.customers.retention import MIN_ORDER_DATES, is_overdue, mean_gap, order_rhythm
@@ -17,13 +17,12 @@ from orderloom.plans.facts import (
     classified,
     customer_orders,
     dated_orders,
-    once_per_order,
     sales_lines,
 )
 from orderloom.plans.offers.baskets import MIN_ORDERS
 from orderloom.plans.rules import AS_OF, WINDOW_DAYS
 from orderloom.sources.tables import Data, read_tables
-from orderloom.sources.workspace import materialize
+from orderloom.sources.workspace import materialize, materialize_measuring
 
 
 def cross_sell(
@@ -40,14 +39,17 @@ def cross_sell(
     brands. Two brands that share fewer than `min_orders` count as unrelated.
     """
     lines, headers, products = read_tables(spark, data, "order_lines", "order_headers", "products")
-    ordered = materialize(
-        once_per_order(classified(lines, products, "brand"), "brand")
+    baskets, seen = materialize_measuring(
+        classified(lines, products, "brand")
+        .groupBy("order_id")
+        .agg(F.sort_array(F.collect_set("brand")).alias("content"))
         .join(dated_orders(headers, last=as_of), "order_id")
-        .select(F.col("order_id").alias("basket"), F.col("brand").alias("item"), "account_id")
+        .select(F.col("order_id").alias("basket"), "content", F.col("account_id").alias("owner")),
+        largest=or_zero(F.max(F.size("content"))),
     )
-    pairs = frequent_pairs(ordered.drop("account_id"), min_orders)
-    owned = ordered.where(filled("account_id")).select("account_id", "item").distinct()
-    suggested = best_companions(owned.withColumnRenamed("account_id", "owner"), pairs, k)
+    pairs = pairs_in_baskets(baskets, min_orders, seen["largest"])
+    owned = baskets.where(filled("owner")).select("owner", F.explode("content").alias("item"))
+    suggested = best_companions(owned.distinct(), pairs, k)
     return suggested.toDF("account_id", "rank", "brand", "score")
 
 
