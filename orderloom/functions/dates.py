@@ -73,6 +73,12 @@ def month_ends(as_of: date, count: int) -> list[date]:
     return ends
 
 
+def quarter_of(day: date) -> tuple[date, date]:
+    """The first and the last day of a day's calendar quarter."""
+    first = date(day.year, day.month - (day.month - 1) % 3, 1)
+    return first, (first + timedelta(days=92)).replace(day=1) - timedelta(days=1)
+
+
 def seconds(interval: Column) -> Column:
     """The difference of two times as an exact number of seconds."""
     return interval.cast("decimal(18,6)")
