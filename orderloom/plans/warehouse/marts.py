@@ -22,9 +22,9 @@ from orderloom.plans.facts import (
 from orderloom.plans.rules import AS_OF, OPEN_STATUSES
 from orderloom.sources import files
 from orderloom.sources.publish import write_report
-from orderloom.sources.stored import StoredTable
+from orderloom.sources.stored import Partitioning, StoredTable
 from orderloom.sources.tables import Data, read_tables
-from orderloom.sources.workspace import output_folder
+from orderloom.sources.workspace import materialize, output_folder
 
 FACT_COLUMNS = (
     "order_id",
@@ -52,22 +52,26 @@ def sales_fact_build(
 
     The table is partitioned by order month. An unknown id leaves its attributes null and never
     costs a line. Lines without an order cannot be dated, and go to a quarantine table instead.
+    Each run replaces both tables as a whole.
     """
     lines, headers, accounts, products, reps = read_tables(
         spark, data, "order_lines", "order_headers", "accounts", "products", "reps"
     )
     folder = output_folder(spark, out, "sales_fact_build")
-    orphans = lines.join(headers, "order_id", "left_anti").hint("rebalance").distinct()
+    # Found on the key alone, the few unknown ids can be broadcast, and no other remark is shuffled.
+    ordered = lines.select("order_id").distinct()
+    unknown = materialize(ordered.join(headers, "order_id", "left_anti"))
+    orphans = lines.join(unknown, "order_id", "left_semi").distinct()
     StoredTable(spark, f"{folder}/quarantine").replace(orphans)
 
     orders = with_account(
         dated_orders(headers, last=as_of), accounts, "segment", "region", "territory"
     ).join(reps.select("rep_id", "rep_name"), "rep_id", "left")
-    facts = with_product(sales_lines(lines, orders), products, "brand", "category").select(
-        *FACT_COLUMNS, month_of("order_date").alias("order_month")
-    )
-    published = write_report(facts, f"{folder}/sales_facts", "order_month")
-    return money_as_double(published.where(F.col("order_month") <= as_of).drop("order_month"))
+    facts = with_product(sales_lines(lines, orders), products, "brand", "category")
+    by_month = Partitioning("order_month", month_of("order_date"))
+    table = StoredTable(spark, f"{folder}/sales_facts", partition=by_month)
+    table.replace(facts.select(*FACT_COLUMNS))
+    return money_as_double(table.read())
 
 
 def monthly_report(sales: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -93,15 +97,20 @@ def monthly_report_publish(
 
     `closed_on` is the day on which the books of all earlier months closed. An empty folder first
     gets every month as it stood on that day. The months that are still open are then restated with
-    everything posted since, and the files of the closed ones are not touched again.
+    everything posted since, and the files of the closed ones are not touched again. A later
+    `closed_on` closes further months as they stood on that day; an earlier one is refused.
     """
     lines, headers, accounts = read_tables(spark, data, "order_lines", "order_headers", "accounts")
     folder = f"{output_folder(spark, out, 'monthly_report_publish')}/monthly_report"
-    if not files.exists(spark, f"{folder}/_closed"):
+    closings = [date.fromisoformat(day) for day in files.list_names(spark, f"{folder}/_closings")]
+    if closings and closed_on < closings[-1]:
+        raise ValueError(f"the books were closed on {closings[-1]}, and cannot be reopened")
+    if closed_on not in closings:
+        first_open = closings[-1].replace(day=1) if closings else None
         at_closing = lines.where(F.col("posted_on") <= closed_on)
-        all_months = order_sales(at_closing, dated_orders(headers, last=as_of))
-        write_report(monthly_report(all_months, accounts), folder, "month")
-        files.write_text(spark, f"{folder}/_closed", closed_on.isoformat())
+        sales = order_sales(at_closing, dated_orders(headers, first=first_open, last=as_of))
+        write_report(monthly_report(sales, accounts), folder, "month")
+        files.make_folder(spark, f"{folder}/_closings/{closed_on}")
     open_months = dated_orders(headers, first=closed_on.replace(day=1), last=as_of)
     restated = monthly_report(order_sales(lines, open_months, few_orders=True), accounts)
     return money_as_double(write_report(restated, folder, "month"))

@@ -3,10 +3,18 @@
 from datetime import date
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderloom.catalog import plain_sql
-from orderloom.plans.orderbook.book import current_orders, merge_changes, order_book_merge
+from orderloom.plans.finance.quotas import commission_run
+from orderloom.plans.orderbook.book import (
+    IDS_PER_RANGE,
+    current_orders,
+    merge_changes,
+    order_book_merge,
+    stored_book,
+)
 from orderloom.plans.outreach.leads import call_list_publish
 from orderloom.plans.warehouse.daily_sales import daily_sales_refresh
 from orderloom.plans.warehouse.marts import (
@@ -14,6 +22,7 @@ from orderloom.plans.warehouse.marts import (
     monthly_report_publish,
     sales_fact_build,
 )
+from orderloom.plans.warehouse.retention import PURGED_TABLES, retention_purge
 from orderloom.sources.stored import StoredTable
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.tables import frames, stopped_before_filing
@@ -23,11 +32,14 @@ def partition_files(folder: Path) -> dict[str, set[str]]:
     return {part.name: {file.name for file in part.iterdir()} for part in folder.glob("*=*")}
 
 
-def test_facts_are_partitioned_by_month_and_orphans_quarantined(spark, odd, tmp_path):
-    sales_fact_build(spark, odd, out=str(tmp_path))
+def test_facts_are_rebuilt_whole_by_month_and_orphans_quarantined(spark, odd, tmp_path):
+    tables = frames(spark, odd)
+    long_ago = F.col("ordered_at") - F.expr("INTERVAL 5 YEARS")
+    redated = tables["order_headers"].withColumn("ordered_at", long_ago)
+    sales_fact_build(spark, {**tables, "order_headers": redated}, out=str(tmp_path))
     again = sales_fact_build(spark, odd, out=str(tmp_path))
     assert_matches_sql(again, plain_sql(sales_fact_build), odd)
-    assert "order_month=2025-06-01" in partition_files(tmp_path / "sales_fact_build/sales_facts")
+    assert "order_month=2025-06-01" in {Path(file).parent.name for file in again.inputFiles()}
     quarantine = StoredTable(spark, f"{tmp_path}/sales_fact_build/quarantine").read()
     orphans = "SELECT DISTINCT * FROM order_lines ANTI JOIN order_headers USING (order_id)"
     assert assert_matches_sql(quarantine, orphans, odd) > 0
@@ -43,6 +55,20 @@ def test_a_rerun_leaves_closed_months_untouched(spark, odd, tmp_path):
     assert_matches_sql(again, plain_sql(monthly_report_publish), odd)
 
 
+def test_a_later_closing_day_closes_the_next_month_in_full(spark, odd, tmp_path):
+    def publish(posted_by: str, closed_on: date, out: str | None = str(tmp_path)):
+        tables = frames(spark, odd)
+        tables["order_lines"] = tables["order_lines"].where(F.col("posted_on") <= posted_by)
+        return monthly_report_publish(spark, tables, out=out, closed_on=closed_on).collect()
+
+    may, june = date(2025, 5, 1), date(2025, 6, 10)
+    closed = [row for row in publish("2025-05-20", date(2025, 5, 10)) if row.month < may]
+    fresh = [row for row in publish("2025-12-31", june, out=None) if row.month >= may]
+    assert_same_rows(publish("2025-12-31", june), closed + fresh)
+    with pytest.raises(ValueError, match="cannot be reopened"):
+        publish("2025-12-31", date(2025, 5, 10))
+
+
 def test_a_call_list_replaces_only_its_own_date_even_when_empty(spark, odd, tmp_path):
     out, tables = str(tmp_path), frames(spark, odd)
     earlier = call_list_publish(spark, tables, out=out, as_of=date(2025, 6, 1)).count()
@@ -61,8 +87,8 @@ def test_a_rerun_replaces_the_profiles(spark, odd, tmp_path):
 
 def test_the_book_survives_a_stop_and_repeated_batches(spark, odd, tmp_path):
     out, tables = str(tmp_path), frames(spark, odd)
-    book = StoredTable(spark, f"{out}/order_book_merge/book", key=["order_id"])
-    with stopped_before_filing("2025-09-01_2025-10-01"):
+    book = stored_book(tables["order_headers"], f"{out}/order_book_merge/book")
+    with stopped_before_filing("book/receipts/0000000002"):
         order_book_merge(spark, odd, out=out)
     august = tables["order_changes"].where(F.col("received_at") < "2025-09-01")
     so_far = order_book_merge(spark, {**tables, "order_changes": august})
@@ -74,6 +100,61 @@ def test_the_book_survives_a_stop_and_repeated_batches(spark, odd, tmp_path):
     assert book.written_by("august once more").count() == 0
 
 
+def test_two_different_extracts_of_equal_size_both_apply(spark, odd, tmp_path):
+    def merged(first: int, last: int, out: str | None):
+        tables = frames(spark, odd)
+        extract = tables["order_changes"].where(F.col("change_id").between(first, last)).distinct()
+        return order_book_merge(spark, {**tables, "order_changes": extract}, out=out, batch_cuts=())
+
+    merged(1, 100, str(tmp_path))
+    assert_same_rows(merged(101, 200, str(tmp_path)).collect(), merged(1, 200, None).collect())
+
+
+def test_a_change_to_one_order_needs_only_its_own_range_of_the_book(spark, odd, tmp_path):
+    spaced = F.col("order_id") * (IDS_PER_RANGE // 100)
+    tables = frames(spark, odd)
+    book = stored_book(tables["order_headers"].withColumn("order_id", spaced), str(tmp_path))
+    # The other ranges are made unreadable on purpose.
+    others = list(tmp_path.glob("data/*/id_range=[1-9]/*.parquet"))
+    for file in others:
+        file.write_text("not to be read")
+    change = tables["order_changes"].where("order_id = 1").withColumn("order_id", spaced)
+    merge_changes(book, change, "one order")
+    (written,) = book.written_by("one order").inputFiles()
+    assert len(others) == 3 and "/id_range=0/" in written
+
+
+def test_commissions_are_closed_once_however_often_the_run_stops(spark, odd, tmp_path):
+    out, ledger = str(tmp_path), StoredTable(spark, f"{tmp_path}/commission_run/ledger-2025")
+    commission_run(spark, odd, out=out, as_of=date(2025, 3, 30))
+    closed = ledger.read().inputFiles()
+    assert ledger.batches() == ["2025-01-01", "2025-02-01"]
+    with stopped_before_filing("receipts/0000000004"):
+        commission_run(spark, odd, out=out)
+    for _ in range(2):
+        assert_matches_sql(commission_run(spark, odd, out=out), plain_sql(commission_run), odd)
+    assert set(closed) < set(ledger.read().inputFiles())
+
+
+def test_a_purge_resumes_logs_its_erasures_and_leaves_nothing_to_purge(spark, small, tmp_path):
+    def stored(run: str, name: str):
+        return StoredTable(spark, f"{tmp_path}/{run}/retention_purge/{name}").read()
+
+    tables = frames(spark, small)
+    with stopped_before_filing("shop_events/receipts"):
+        retention_purge(spark, tables, out=f"{tmp_path}/first")
+    result = retention_purge(spark, tables, out=f"{tmp_path}/first")
+    copies = {name: stored("first", name) for name in PURGED_TABLES}
+    for name, _, rows in stored("first", "erasures").collect():
+        assert copies[name].dtypes == tables[name].dtypes
+        assert tables[name].exceptAll(copies[name]).count() == rows
+    assert stored("first", "erased_accounts").count() == result.where("erased").count() > 0
+
+    again = retention_purge(spark, tables | copies, out=f"{tmp_path}/second")
+    assert_same_rows(again.collect(), result.collect())
+    assert {row.rows for row in stored("second", "erasures").collect()} == {0}
+
+
 def test_daily_sales_resume_and_restate_only_the_days_touched(spark, odd, tmp_path):
     out, tables = str(tmp_path), frames(spark, odd)
     daily = StoredTable(spark, f"{out}/daily_sales_refresh/daily_sales")
