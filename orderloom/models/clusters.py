@@ -1,6 +1,7 @@
 """Customer segments that come from the data rather than from fixed thresholds."""
 
 from datetime import date
+from math import ceil
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -16,11 +17,7 @@ from orderloom.sources.workspace import materialize, materialize_measuring
 
 MEASURES = ("recency_days", "orders", "booked")
 
-# The centres are fitted to a grid of this many cells per standard deviation. The finer grids
-# serve where outliers squeeze nearly all points into too few cells.
-CELLS_PER_UNIT = (16, 256, 4096, 65536)
-MIN_CELLS_PER_CLUSTER = 10
-GRID_PARTITIONS = 8
+POINTS_PER_TASK = 250_000
 
 
 def customer_clusters(
@@ -59,20 +56,16 @@ def _standardised(rows: DataFrame, values: list[Column]) -> list[Column]:
 def _centres(rows: DataFrame, point: list[Column], clusters: int, seed: int) -> list[list[float]]:
     """The k-means centres of the points, ordered by their last coordinate.
 
-    Points are first counted per cell of a fine grid, in one pass. The iterations then run on the
-    weighted cells, whose number depends on the range of the values and not on that of the buyers.
-    A fixed arrangement of the cells makes the seeded start the same for any layout of the input.
+    Every distinct point enters, weighted by its buyers. Their arrangement depends on the points
+    alone, which makes the seeded start the same for any layout of the input.
     """
-    for fineness in CELLS_PER_UNIT:
-        cell = F.array(*[F.rint(value * fineness) / fineness for value in point]).alias("cell")
-        cells, grid = materialize_measuring(rows.groupBy(cell).count(), cells=F.count("*"))
-        if grid["cells"] >= MIN_CELLS_PER_CLUSTER * clusters:
-            break
-    if grid["cells"] <= 1:
+    distinct = rows.groupBy(F.array(*point).alias("point")).count()
+    points, seen = materialize_measuring(distinct, points=F.count("*"))
+    if seen["points"] <= 1:
         return [[0.0] * len(point)]
-    arranged = cells.repartition(GRID_PARTITIONS, "cell").sortWithinPartitions("cell")
+    dealt = points.repartition(ceil(seen["points"] / POINTS_PER_TASK), "point")
     model = KMeans(k=clusters, seed=seed, weightCol="count", maxIter=50, tol=1e-2).fit(
-        arranged.withColumn("features", array_to_vector(F.col("cell")))
+        dealt.sortWithinPartitions("point").withColumn("features", array_to_vector(F.col("point")))
     )
     centres = [centre.round(COEFFICIENT_DECIMALS).tolist() for centre in model.clusterCenters()]
     return sorted(centres, key=lambda centre: centre[::-1])

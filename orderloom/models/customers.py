@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.models.history import account_snapshots, history_features, value_per_order_day
-from orderloom.models.regression import fit_glm, indicators
+from orderloom.models.levels import fit_levels
+from orderloom.models.regression import fit_glm
 from orderloom.plans.facts import customer_orders, order_days, with_account
 from orderloom.plans.rules import WINDOW_DAYS
 from orderloom.sources.tables import Data, read_tables
@@ -26,7 +27,7 @@ def lapse_risk(
     snapshots = _snapshots(spark, data, cutoff, days).where(F.col("recency") < YEAR_DAYS)
     past, present = _split(snapshots, cutoff)
     lapsed = F.col("next_days") == 0
-    risk = fit_glm(past, _features(past, cutoff), lapsed, "binomial")
+    risk = fit_glm(past, _features(cutoff), lapsed, "binomial")
     return present.select("account_id", risk.alias("risk"), lapsed.alias("lapsed"))
 
 
@@ -39,7 +40,7 @@ def customer_value_forecast(
     history, times what the account tends to book on such a day.
     """
     past, present = _split(_snapshots(spark, data, cutoff, days), cutoff)
-    expected_days = fit_glm(past, _features(past, cutoff), "next_days", "poisson")
+    expected_days = fit_glm(past, _features(cutoff), "next_days", "poisson")
     predicted = F.least(expected_days, F.lit(days)) * value_per_order_day(present)
     actual = F.col("next_booked").cast("double")
     return present.select("account_id", predicted.alias("predicted"), actual.alias("actual"))
@@ -55,9 +56,13 @@ def _snapshots(spark: SparkSession, data: Data, cutoff: date, horizon: int) -> D
 
 
 def _split(snapshots: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
-    return snapshots.where(F.col("cutoff") < cutoff), snapshots.where(F.col("cutoff") == cutoff)
+    """The past and present snapshots, with how much more than usual the segment goes on to buy."""
+    is_past = F.col("cutoff") < cutoff
+    levels = fit_levels(snapshots.where(is_past), {"by_segment": ["segment"]}, F.log1p("next_days"))
+    described = levels.add_to(snapshots)
+    return described.where(is_past), described.where(~is_past)
 
 
-def _features(examples: DataFrame, cutoff: date) -> list[Column]:
+def _features(cutoff: date) -> list[Column]:
     same_season = F.datediff(F.lit(cutoff), "cutoff").isin(0, YEAR_DAYS)
-    return [*history_features(), *indicators(examples, "segment"), same_season]
+    return [*history_features(), F.col("by_segment"), same_season]

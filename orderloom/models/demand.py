@@ -17,8 +17,11 @@ from orderloom.sources.workspace import materialize, materialize_measuring
 
 DAYS_PER_YEAR = 365.25
 
-# The curve is learned from this many years, since growth long ago says little about today's.
-CURVE_YEARS = 2
+# A week counts half as much towards the curve after this long: old growth says less about today's.
+CURVE_HALF_LIFE_YEARS = 1.0
+
+# The penalty on the curve after one year of history. It falls with the fourth power of the span.
+CURVE_PENALTY = 0.002
 
 # Waves per year that make up the seasonal curve.
 HARMONICS = (1, 2)
@@ -34,7 +37,7 @@ def demand_forecast(
 
     One Poisson regression learns the trend and yearly season from all categories together, since
     a single one is too noisy to show them. A category's forecast is that curve times its own
-    recent level against it. With less than a year of history the curve is flat.
+    recent level against it. All weeks count, and the shorter the history, the flatter the curve.
     """
     if first_week.weekday():
         raise ValueError(f"first_week must be a Monday, got {first_week}")
@@ -53,14 +56,15 @@ def demand_forecast(
         .withColumnRenamed("day", "week")
         .join(sold, ["category", "week"], "left")
         .withColumn("actual", or_zero("actual")),
-        years=or_zero(-F.min(years)),
+        years=F.coalesce(-F.min(years), F.lit(1.0)),
+        weeks=F.count_if(years < 0),
     )
-    curve = F.lit(1.0)
-    if span["years"] >= 1:
-        whole_weeks = series.where(F.col("week") >= F.col("launched"))
-        examples = whole_weeks.where((years >= -CURVE_YEARS) & (years < 0))
-        waves = [wave(years * tau * harmonic) for harmonic in HARMONICS for wave in (F.sin, F.cos)]
-        curve = fit_glm(examples, [years, *waves], "actual", "poisson")
+    examples = series.where((F.col("week") >= F.col("launched")) & (years < 0))
+    waves = [wave(years * tau * harmonic) for harmonic in HARMONICS for wave in (F.sin, F.cos)]
+    fading = F.pow(F.lit(2.0), years / CURVE_HALF_LIFE_YEARS)
+    ridge = span["weeks"] * CURVE_PENALTY / span["years"] ** 4
+    fitted = fit_glm(examples, [years, *waves], "actual", "poisson", weight=fading, ridge=ridge)
+    curve = F.when(fitted > 0, fitted).otherwise(1.0)
 
     def recent(units: Column) -> Column:
         weight = F.when(years < 0, F.pow(F.lit(2.0), years / LEVEL_HALF_LIFE_YEARS))

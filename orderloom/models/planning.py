@@ -12,19 +12,24 @@ from orderloom.functions.text import email_key, phone_key
 from orderloom.models.history import account_snapshots, value_per_order_day
 from orderloom.models.response import fit_uplift, member_histories
 from orderloom.models.tastes import product_recommendations
-from orderloom.operators.knapsack import choose_within_budget
-from orderloom.operators.ranking import top_k
-from orderloom.plans.facts import customer_orders, order_days, working_reps
+from orderloom.operators.knapsack import choose_within_limits
+from orderloom.operators.ranking import best
+from orderloom.plans.facts import customer_orders, order_days, with_product, working_reps
 from orderloom.plans.outreach.campaigns import RESPONSE_DAYS
 from orderloom.plans.outreach.consent import CONSENT_KEY, refusals
 from orderloom.plans.outreach.leads import recently_contacted
 from orderloom.plans.rules import AS_OF
 from orderloom.sources.tables import Data, read_tables
-from orderloom.sources.workspace import materialize
+from orderloom.sources.workspace import materialize, materialize_measuring
 
 # Preparing, dialling and noting down take this long for each call, answered or not.
 CALL_OVERHEAD_MINUTES = 2
 
+# An offer must be among this many products that the customer is most likely to want.
+PLAUSIBLE_OFFERS = 5
+
+PLAN_COLUMNS = "account_id channel rep_id product_id offer_value uplift minutes cost".split()
+
 
 def contact_plan(
     spark: SparkSession,
@@ -38,58 +43,46 @@ def contact_plan(
     """Choose whom to contact after `as_of`, on which channel and with which product on offer.
 
     An option's `expected_gain` is its learned `uplift` in the chance of an order, times the margin
-    on the account's usual order, less what the channel has cost per customer in past campaigns.
+    on that order, less what the channel has cost per customer in past campaigns. The order is the
+    account's usual one plus the `offer_value`: the offer's price times the chance that it is taken.
     The plan seeks the highest total gain under these limits:
 
     * One contact per account, on a channel that it has an address for and has not refused.
-    * None for accounts contacted in the last week, or in a running campaign's control group.
+    * None for accounts contacted in the last week, or in a running campaign's control group. A
+      campaign without an end is still running.
     * Calls are made by the account's own working seller, in at most `seller_minutes` each.
     * The cost stays within `budget`, by default what campaigns cost in the last 30 days.
 
-    The offer is the account's top recommendation; prospects get the one recommended most often.
+    Of its top recommendations, an account is offered the most valuable one. Prospects get the offer
+    that is worth most to all buyers together.
     """
     accounts, headers = read_tables(spark, data, "accounts", "order_headers")
     campaigns, members, attempts = read_tables(
         spark, data, "campaigns", "campaign_members", "contact_attempts"
     )
     finished = campaigns.where(F.col("starts_on") <= window_start(as_of, RESPONSE_DAYS))
-    uplift = fit_uplift(member_histories(members, finished, headers, accounts, RESPONSE_DAYS))
+    with_uplift = fit_uplift(member_histories(members, finished, headers, accounts, RESPONSE_DAYS))
     days = order_days(customer_orders(headers, last=as_of))
     histories = materialize(account_snapshots(days, [as_of], 0))
-    order_margin = value_per_order_day(histories) * margin
+    order_margin = (value_per_order_day(histories) + F.col("offer_value")) * margin
     rates = materialize(channel_rates(attempts, campaigns, as_of))
     if budget is None:
         budget = float(rates.agg(total("recent_spend")).first()[0])
 
     options = materialize(
-        open_channels(spark, data, as_of)
+        _with_offers(open_channels(spark, data, as_of), data, as_of)
         .join(histories, "account_id", "left")
         .fillna(0, ["days_in_quarter", "days_in_year", "pace", "spend"])
         .join(rates, "channel")
-        .withColumn("uplift", uplift)
+        .transform(with_uplift)
         .withColumn("gain", F.col("uplift") * order_margin - F.col("cost"))
         .where(F.col("gain") > 0)
-        .select("account_id", "channel", "rep_id", "uplift", "minutes", "cost", "gain")
+        .select(*PLAN_COLUMNS, "gain")
     )
     call_minutes = rates.agg(F.max("minutes")).first()[0] or CALL_OVERHEAD_MINUTES
-    feasible = _within_sellers_time(options, int(seller_minutes // call_minutes))
-    chosen = choose_within_budget(feasible, "account_id", "channel", budget)
-
-    offers = materialize(product_recommendations(spark, data, cutoff=as_of, k=1))
-    favourite = offers.groupBy("product_id").count().orderBy(F.desc("count"), "product_id")
-    default_offer = favourite.limit(1).select(F.col("product_id").alias("favourite")).scalar()
-    return money_as_double(
-        chosen.join(offers, "account_id", "left").select(
-            "account_id",
-            "channel",
-            "rep_id",
-            F.coalesce("product_id", default_offer).alias("product_id"),
-            "uplift",
-            "minutes",
-            "cost",
-            F.col("gain").alias("expected_gain"),
-        )
-    )
+    calls = int(seller_minutes // call_minutes)
+    chosen = choose_within_limits(options, "account_id", "channel", budget, "rep_id", calls)
+    return money_as_double(chosen.withColumnRenamed("gain", "expected_gain"))
 
 
 def channel_rates(attempts: DataFrame, campaigns: DataFrame, as_of: date) -> DataFrame:
@@ -132,7 +125,8 @@ def open_channels(spark: SparkSession, data: Data, as_of: date) -> DataFrame:
         spark, data, "accounts", "reps", "campaigns", "campaign_members"
     )
     attempts, consent = read_tables(spark, data, "contact_attempts", "consent_log")
-    measured_until = F.greatest("ends_on", F.date_add("starts_on", RESPONSE_DAYS - 1))
+    ends_on = F.coalesce("ends_on", F.lit(date.max))
+    measured_until = F.greatest(ends_on, F.date_add("starts_on", RESPONSE_DAYS - 1))
     running = campaigns.where((F.col("starts_on") <= as_of) & (measured_until > as_of))
     controls = members.where("holdout").join(running, "campaign_id").select("account_id").distinct()
     callers = working_reps(reps, as_of).select("rep_id", F.col("rep_id").alias("caller"))
@@ -155,11 +149,21 @@ def open_channels(spark: SparkSession, data: Data, as_of: date) -> DataFrame:
     )
 
 
-def _within_sellers_time(options: DataFrame, calls_per_seller: int) -> DataFrame:
-    """Keep for each seller only the calls that gain most over the account's best message."""
-    messages = options.where(F.col("channel") != "phone")
-    fallback = messages.groupBy("account_id").agg(F.max("gain").alias("fallback"))
-    calls = options.where(F.col("channel") == "phone").join(fallback, "account_id", "left")
-    advantage = F.col("gain") - or_zero("fallback")
-    kept = top_k(calls, ["rep_id"], [advantage.desc(), "account_id"], calls_per_seller)
-    return messages.unionByName(kept.select(*options.columns))
+def _with_offers(rows: DataFrame, data: Data, as_of: date) -> DataFrame:
+    """Add the `product_id` to offer each row's account, and its `offer_value`."""
+    spark = rows.sparkSession
+    (products,) = read_tables(spark, data, "products")
+    plausible = product_recommendations(spark, data, cutoff=as_of, k=PLAUSIBLE_OFFERS)
+    value = (F.col("score") * F.greatest("list_price", F.lit(0))).cast("decimal(19,6)")
+    valued = with_product(plausible, products, "list_price").withColumn("offer_value", value)
+    best_first = [F.desc("offer_value"), "product_id"]
+    offers = best(valued, ["account_id"], best_first)
+    offers, seen = materialize_measuring(offers, buyers=F.count("*"))
+    overall = offers.groupBy("product_id").agg(F.sum("offer_value").alias("offer_value"))
+    favourite, worth = overall.orderBy(*best_first).first() or (None, 0)
+    return rows.join(offers, "account_id", "left").withColumns(
+        {
+            "product_id": F.coalesce("product_id", F.lit(favourite)),
+            "offer_value": F.coalesce("offer_value", F.lit(float(worth) / (seen["buyers"] or 1))),
+        }
+    )

@@ -1,14 +1,16 @@
 """How customers respond to being contacted."""
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.columns import filled, or_zero
+from orderloom.functions.columns import filled, or_zero, quotient
 from orderloom.functions.dates import month_of
 from orderloom.models.history import history_aggregates, history_features
-from orderloom.models.regression import clipped, fit_glm, indicators
+from orderloom.models.levels import fit_levels
+from orderloom.models.regression import clipped, fit_glm
 from orderloom.plans.facts import customer_orders, order_days, with_account
 from orderloom.plans.outreach.campaigns import RESPONSE_DAYS, campaign_lists, responded
 from orderloom.plans.rules import REACHED_OUTCOMES
@@ -20,6 +22,7 @@ PRIOR_TRIES = 5
 
 # An effect is a small difference between two noisy groups, so it is shrunk far more than a level.
 UPLIFT_RIDGE = 2000.0
+UPLIFT_PRIOR_MEMBERS = 2000.0
 
 
 def contact_response(
@@ -51,22 +54,23 @@ def contact_response(
         .groupBy("channel", "segment", "hour", "hits", "misses", "reached")
         .count()
     )
-    channels, segments = indicators(training, "channel"), indicators(training, "segment")
-    lateness = (F.col("hour") - 13) / 4
-    call = (F.col("channel") == "phone").cast("double")
+    settings = {
+        "by_channel": ["channel"],
+        "by_hour": ["channel", "hour"],
+        "by_segment": ["channel", "segment", quotient("hour", 4)],
+    }
+    levels = fit_levels(training, settings, "reached", weight=F.col("count"), prior=100)
     tries = F.col("hits") + F.col("misses") + PRIOR_TRIES
     features = [
-        *channels,
-        *[channel * lateness for channel in channels],
-        *[call * segment for segment in segments],
-        *[call * segment * lateness for segment in segments],
-        call * lateness * lateness,
+        # The effects are small shares, which the penalty would otherwise all but suppress.
+        *[F.col(name) * 10 for name in settings],
         # The account's own share of hits, and how far a record of its length is to be trusted.
         F.col("hits") / tries,
         PRIOR_TRIES / tries,
     ]
-    probability = fit_glm(training, features, "reached", "binomial", weight=F.col("count"))
-    scored = described.where(F.col("period") == first_scored)
+    examples = levels.add_to(training)
+    probability = fit_glm(examples, features, "reached", "binomial", weight=F.col("count"))
+    scored = levels.add_to(described.where(F.col("period") == first_scored))
     return scored.select("attempt_id", probability.alias("probability"), "reached")
 
 
@@ -83,28 +87,35 @@ def member_histories(
     return materialize(with_account(histories, accounts, "segment"))
 
 
-def fit_uplift(examples: DataFrame) -> Column:
+def fit_uplift(examples: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """Learn from `member_histories` how much targeting raises the chance of buying.
 
     This is the R-learner (Nie and Wager, Biometrika 2021). A first model predicts buying without
     knowing who was targeted. What it leaves unexplained, set against the luck of the draw, is then
     regressed on the features, which takes most of the noise out of comparing the two groups.
+    The function returned adds `uplift` to rows with a history, a segment and a channel.
     """
-    kinds = [*indicators(examples, "segment"), *indicators(examples, "channel")]
+    members, held = examples.agg(F.count("*"), F.count_if("holdout")).first()
+    if held in (0, members):
+        return lambda rows: rows.withColumn("uplift", F.lit(0.0))
+
+    kinds = {"by_segment": ["segment"], "by_channel": ["channel"]}
+    buyers = fit_levels(examples, kinds, "bought").add_to(examples)
     prospect = F.col("recency").isNull()
     history = [or_zero(feature) for feature in history_features()]
-    expected = fit_glm(examples, [*kinds, prospect, *history], "bought", "binomial")
+    expected = fit_glm(buyers, [*map(F.col, kinds), prospect, *history], "bought", "binomial")
 
-    members, held = examples.agg(F.count("*"), F.count_if("holdout")).first()
-    if held in (0, members):
-        return F.lit(0.0)
-    luck = held / members - F.col("holdout").cast("double")
+    share = held / members
+    luck = share - F.col("holdout").cast("double")
+    weight = luck * luck / (share * (1 - share))
     surprise = F.col("bought").cast("double") - expected
-    features = [*kinds, prospect, or_zero(F.log1p(F.col("recency") / 30)), F.log1p("days_in_year")]
-    effect = fit_glm(
-        examples, features, surprise / luck, "gaussian", weight=luck * luck, ridge=UPLIFT_RIDGE
-    )
-    return clipped(effect, -1.0, 1.0)
+    observed = materialize(buyers.withColumn("effect", surprise / luck).drop(*kinds))
+    features = [prospect, or_zero(F.log1p(F.col("recency") / 30)), F.log1p("days_in_year")]
+    effect = fit_glm(observed, features, "effect", "gaussian", weight=weight, ridge=UPLIFT_RIDGE)
+    rest = F.col("effect") - effect
+    levels = fit_levels(observed, kinds, rest, weight=weight, prior=UPLIFT_PRIOR_MEMBERS)
+    uplift = clipped(sum(map(F.col, kinds), effect), -1.0, 1.0)
+    return lambda rows: levels.add_to(rows).withColumn("uplift", uplift).drop(*kinds)
 
 
 def campaign_uplift(
@@ -125,10 +136,9 @@ def campaign_uplift(
         raise ValueError("the training campaigns' outcomes must be complete before scoring starts")
     tables = read_tables(spark, data, "campaign_members", "campaigns", "order_headers", "accounts")
     members = member_histories(*tables, days)
-    uplift = fit_uplift(members.where(F.col("starts_on") < trained_before))
-    return members.where(F.col("starts_on") >= first_scored).select(
-        "campaign_id", "account_id", uplift.alias("uplift"), "holdout", "bought"
-    )
+    with_uplift = fit_uplift(members.where(F.col("starts_on") < trained_before))
+    scored = with_uplift(members.where(F.col("starts_on") >= first_scored))
+    return scored.select("campaign_id", "account_id", "uplift", "holdout", "bought")
 
 
 def _track_records(attempts: DataFrame, accounts: DataFrame) -> DataFrame:

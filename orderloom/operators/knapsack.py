@@ -3,9 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.columns import or_zero, ratio
+from orderloom.functions.columns import filled, or_zero, ratio, total
 from orderloom.operators.ordered import running_sums
-from orderloom.operators.ranking import latest
+from orderloom.operators.ranking import latest, top_k
+
+# The search for the budget's price: powers of two in this range, on a grid that each pass refines.
+PRICE_EXPONENTS = (-10.0, 20.0)
+PRICES_PER_PASS = 9
+PRICE_PASSES = 3
 
 
 def choose_within_budget(options: DataFrame, group: str, option: str, budget: float) -> DataFrame:
@@ -22,6 +27,57 @@ def choose_within_budget(options: DataFrame, group: str, option: str, budget: fl
     return latest(affordable, [group], ["cost"]).select(*options.columns)
 
 
+def choose_within_limits(
+    options: DataFrame, group: str, option: str, budget: float, holder: str, places: int
+) -> DataFrame:
+    """`choose_within_budget`, where an option with a `holder` also takes one of its few `places`.
+
+    A group may have one such option. Both limits are weighed together by Lagrangian relaxation:
+    once money has a price, the best plan is plain to see (`_plans`), and no plan that costs as
+    little gains more. The lowest price is sought at which that plan keeps the budget. It decides
+    who gets the places, and what is left of the budget is then spent as well as it can be.
+    """
+    low, high = PRICE_EXPONENTS
+    for _ in range(PRICE_PASSES):
+        step = (high - low) / (PRICES_PER_PASS + 1)
+        trials = [low + step * number for number in range(1, PRICES_PER_PASS + 1)]
+        fallbacks, placed = _plans(options, group, holder, places, trials)
+        upgrades = placed.where(F.col("advantage") > 0).select("exponent", "extra")
+        spending = fallbacks.select("exponent", "fallback_cost").union(upgrades).groupBy("exponent")
+        costs = spending.agg(total("fallback_cost")).collect()
+        low = max((exponent for exponent, cost in costs if cost > budget), default=low)
+        high = low + step
+    _, placed = _plans(options, group, holder, places, [high])
+    granted = options.where(filled(holder)).join(placed, group, "left_semi")
+    allowed = options.where(~filled(holder)).unionByName(granted)
+    return choose_within_budget(allowed, group, option, budget)
+
+
+def _plans(
+    options: DataFrame, group: str, holder: str, places: int, exponents: list[float]
+) -> tuple[DataFrame, DataFrame]:
+    """At each price, every group's best option without a holder, and the groups that get a place.
+
+    Those are the ones whose held option has the greatest `advantage` over that fallback.
+    """
+    worth = F.col("gain") - F.pow(2.0, "exponent") * F.col("cost")
+    free, held = ~filled(holder) & (worth > 0), filled(holder)
+    fallbacks = (
+        options.repartition(group)
+        .withColumn("exponent", F.explode(F.lit(exponents)))
+        .groupBy(group, "exponent")
+        .agg(
+            F.max(holder).alias(holder),
+            or_zero(F.max_by("cost", F.when(free, worth))).alias("fallback_cost"),
+            total("cost", held).alias("held_cost"),
+            (total(worth, held) - or_zero(F.max(F.when(free, worth)))).alias("advantage"),
+        )
+        .withColumn("extra", F.col("held_cost") - F.col("fallback_cost"))
+    )
+    best_first = [F.desc("advantage"), group]
+    return fallbacks, top_k(fallbacks.where(held), ["exponent", holder], best_first, places)
+
+
 def _steps(options: DataFrame, group: str, option: str) -> DataFrame:
     """The options on each group's upper convex hull, with their `_extra` cost and its `_rate`."""
     by_cost = Window.partitionBy(group).orderBy("cost", F.desc("gain"), option)

@@ -1,6 +1,8 @@
 """The models: accuracy on held-out time, and independence from what they must not know."""
 
+import random
 from datetime import date
+from itertools import product
 from math import exp
 
 import pandas as pd
@@ -14,9 +16,12 @@ from orderloom.models.demand import demand_forecast
 from orderloom.models.planning import contact_plan
 from orderloom.models.regression import fit_glm
 from orderloom.models.response import campaign_uplift, contact_response
+from orderloom.models.shipping import shipment_forecast
 from orderloom.models.tastes import lookalike_accounts, product_recommendations
+from orderloom.operators.knapsack import choose_within_limits
 from tests import scoring
-from tests.compare import assert_same_rows, database
+from tests.compare import assert_matches_sql, assert_same_rows, database
+from tests.odd_data import OddData, write_tables
 from tests.tables import frame, frames
 
 
@@ -39,6 +44,29 @@ def test_lapse_risk_ranks_better_than_recency(spark, small):
     assert result.risk.mean() == pytest.approx(result.lapsed.mean(), abs=0.1)
 
 
+def luck(*names: str):
+    """A repeatable random number from 0 to 1 for each value of these SQL expressions."""
+    return F.expr(f"pmod(xxhash64({', '.join(names)}), 100000) / 100000")
+
+
+def test_the_rarest_of_forty_segments_gets_its_own_effect(spark):
+    segment = F.expr("if(account_id < 40, 'rare', concat('common ', account_id % 39))")
+    accounts = spark.range(4000).toDF("account_id").withColumn("segment", segment)
+    first, last = (F.lit(day).cast("timestamp_ntz") for day in ("2023-06-15", "2025-03-15"))
+    months = F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))
+    headers = (
+        accounts.withColumn("ordered_at", F.explode(months))
+        .where(luck("account_id", "ordered_at") < F.when(segment == "rare", 0.6).otherwise(0.15))
+        .select("account_id", "ordered_at", F.expr("10.00 AS total"))
+    )
+    # Two newcomers with the same single order differ in their segment alone.
+    twins = frame(spark, "account_id BIGINT, segment STRING", [(-1, "rare"), (-2, "common 9")])
+    first_orders = twins.selectExpr("account_id", "TIMESTAMP_NTZ '2025-03-15'", "10.00")
+    tables = {"accounts": accounts.union(twins), "order_headers": headers.union(first_orders)}
+    risks = dict(lapse_risk(spark, tables).where("account_id < 0").drop("lapsed").collect())
+    assert risks[-1] < risks[-2] - 0.2
+
+
 def test_value_forecast_beats_repeating_the_last_half_year(spark, small):
     result = customer_value_forecast(spark, small).toPandas()
     learned, naive = scoring.value_errors(result, small, date(2024, 12, 31))
@@ -56,6 +84,73 @@ def test_members_with_more_uplift_show_more_lift(spark, medium):
     assert upper > lower
 
 
+def test_on_many_independent_members_the_upper_half_leads_clearly(spark):
+    # Targeting raises the chance of an order from 20 percent by 0 to 9 points, by segment.
+    people = spark.range(120_000).selectExpr("id AS account_id", "id % 2 AS campaign_id")
+    traits = {"kind": F.expr("account_id DIV 2 % 4"), "holdout": luck("account_id") < 0.2}
+    people = people.withColumns(traits)
+    starts = [(0, "sms", date(2024, 9, 1)), (1, "sms", date(2025, 3, 1))]
+    campaigns = frame(spark, "campaign_id BIGINT, channel STRING, starts_on DATE", starts)
+    buyers = people.where(luck("1", "account_id") < F.expr("0.2 + if(holdout, 0, kind * 0.03)"))
+    tables = {
+        "accounts": people.selectExpr("account_id", "string(kind) AS segment"),
+        "campaigns": campaigns,
+        "campaign_members": people.select("campaign_id", "account_id", "holdout"),
+        "order_headers": buyers.join(campaigns, "campaign_id").selectExpr(
+            "account_id", "CAST(starts_on AS TIMESTAMP_NTZ) AS ordered_at", "10.00 AS total"
+        ),
+    }
+    result = campaign_uplift(spark, tables).toPandas()
+    upper, lower = scoring.observed_lifts(result)
+    assert len(result) == 60_000 and upper - lower >= 0.03
+
+
+def test_the_curve_learns_from_old_weeks_and_stays_flat_on_few(spark):
+    def forecast(weeks: int, units: str) -> list[float]:
+        sold = spark.range(1, weeks + 1).selectExpr(
+            "id AS order_id", "TIMESTAMP_NTZ '2025-03-31' - id * INTERVAL 7 DAYS AS ordered_at"
+        )
+        constant = ["1 line_no", "1 product_id", "1 amount", "0 discount", "'N' return_flag"]
+        tables = {
+            "order_headers": sold,
+            "order_lines": sold.selectExpr("order_id", f"{units} AS quantity", *constant),
+            "products": frame(spark, "product_id BIGINT, category STRING", [(1, "tools")]),
+        }
+        return [row.forecast for row in demand_forecast(spark, tables).orderBy("week").collect()]
+
+    assert forecast(160, "if(order_id > 110, 10, 100)")[-1] > 102
+    assert forecast(8, "140 - 10 * order_id") == pytest.approx([100] * 13, rel=0.1)
+
+
+def test_shipment_chances_beat_the_true_shares_by_age(spark, medium):
+    ages = spark.read.parquet(f"{medium}/order_headers.parquet").selectExpr(
+        "order_id", "least(datediff(DATE '2025-06-30', ordered_at) DIV 30, 3) AS age"
+    )
+    result = shipment_forecast(spark, medium).join(ages, "order_id").toPandas()
+    shares = result.groupby(["horizon_days", "age"]).shipped.transform("mean")
+    learned = ((result.probability - result.shipped) ** 2).mean()
+    assert learned < 0.9 * (shares * (1 - shares)).mean()
+    chances = result.set_index(["order_id", "line_no", "horizon_days"]).probability.unstack()
+    assert len(chances) >= 2000 and ((chances[3] <= chances[7]) & (chances[7] <= chances[30])).all()
+
+
+def test_shipment_chances_cover_the_waiting_lines_and_ignore_the_future(spark, odd):
+    waiting = """
+        SELECT DISTINCT order_id, line_no, horizon_days,
+               coalesce(shipped_on <= DATE '2025-06-30' + horizon_days, false) AS shipped
+        FROM order_lines JOIN order_headers USING (order_id), unnest([3, 7, 30]) h (horizon_days)
+        WHERE ordered_at < '2025-07-01' AND coalesce(shipped_on > '2025-06-30', true)"""
+    tables = frames(spark, odd)
+    full = shipment_forecast(spark, tables).where("probability BETWEEN 0 AND 1")
+    assert assert_matches_sql(full.drop("probability"), waiting, odd) > 0
+    known = F.expr("if(shipped_on <= '2025-06-30', shipped_on, NULL)")
+    lines = tables["order_lines"].withColumns({"shipped_on": known, "return_flag": F.lit("R")})
+    headers = tables["order_headers"].where("ordered_at < '2025-07-01'").drop("status")
+    tables |= {"order_lines": lines.repartition(3), "order_headers": headers}
+    blind = shipment_forecast(spark, tables)
+    assert_same_rows(blind.drop("shipped").collect(), full.drop("shipped").collect())
+
+
 def test_demand_forecast_beats_the_last_quarters_mean(spark, medium):
     result = demand_forecast(spark, medium).toPandas()
     learned, naive = scoring.demand_errors(result, medium, date(2025, 3, 31))
@@ -143,7 +238,7 @@ def broken_limits(plan: pd.DataFrame, folder: str) -> list[tuple]:
         UNION ALL
         SELECT 'held out', account_id
         FROM plan JOIN campaign_members USING (account_id) JOIN campaigns USING (campaign_id)
-        WHERE holdout AND starts_on <= '2025-06-30' AND ends_on > '2025-06-30'
+        WHERE holdout AND starts_on <= '2025-06-30' AND (ends_on > '2025-06-30' OR ends_on IS NULL)
         UNION ALL
         SELECT 'no address', account_id FROM plan JOIN accounts USING (account_id)
         WHERE if(channel = 'email', email LIKE '%@%', regexp_matches(phone, '[1-9]')) IS NOT TRUE
@@ -167,11 +262,40 @@ def test_the_contact_plan_spends_its_budget_within_every_limit(spark, small):
     assert plan.expected_gain.sum() > everything.expected_gain.sum() / 2
 
 
-def test_the_contact_plan_keeps_its_limits_on_odd_rows(spark, odd):
+def test_the_choice_under_both_limits_against_trying_every_plan(spark):
+    # Each of two sellers has time for one call. The calls that gain most also cost far the most.
+    chance, budget, menus = random.Random(0), 8, []
+    for account in range(8):
+        call = (20, 30.0) if account < 2 else (2, chance.uniform(14, 20))
+        message = (1, chance.uniform(1, 3))
+        options = [(account, "phone", account % 2, *call), (account, "sms", None, *message)]
+        menus.append([*options, None])
+
+    def gain(plan) -> float:
+        taken = [option for option in plan if option]
+        callers = [option[2] for option in taken if option[2] is not None]
+        allowed = len(callers) == len(set(callers)) and sum(option[3] for option in taken) <= budget
+        return sum(option[4] for option in taken) if allowed else 0
+
+    schema = "account BIGINT, channel STRING, rep BIGINT, cost BIGINT, gain DOUBLE"
+    options = frame(spark, schema, [option for menu in menus for option in menu if option])
+    chosen = choose_within_limits(options, "account", "channel", budget, "rep", 1).collect()
+    assert gain(chosen) == pytest.approx(max(map(gain, product(*menus))))
+
+
+def test_the_contact_plan_keeps_its_limits_on_odd_rows(spark, tmp_path):
+    rows = OddData(1).tables()
+    # With only accounts that never order held out, targeting looks worth its cost. No campaign
+    # here has an end, so all of those accounts are still protected.
+    for member in rows["campaign_members"]:
+        member["holdout"] = member["account_id"] > 52
+    odd = write_tables(tmp_path, **rows)
     tables = frames(spark, odd)
-    # With only accounts that never order held out, targeting looks worth its cost.
-    members = tables["campaign_members"].withColumn("holdout", F.col("account_id") > 52)
-    plan = contact_plan(spark, {**tables, "campaign_members": members}, budget=3.0).toPandas()
+    plan = contact_plan(spark, tables, budget=3.0).toPandas()
     assert len(plan) > 0
     assert broken_limits(plan, odd) == []
     assert plan.account_id.is_unique and plan.cost.sum() <= 3
+
+    tables["products"] = tables["products"].withColumn("list_price", F.col("list_price") * 0)
+    worthless_offers = contact_plan(spark, tables, budget=3.0).toPandas()
+    assert worthless_offers.expected_gain.sum() < plan.expected_gain.sum()
