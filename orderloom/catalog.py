@@ -6,16 +6,18 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from orderloom.models import clusters, customers, demand, planning, response, tastes
+from orderloom.models import clusters, customers, demand, planning, response, shipping, tastes
 from orderloom.plans.accounts import groups, matching
 from orderloom.plans.customers import activity, retention, value
 from orderloom.plans.estimates import sketches
+from orderloom.plans.finance import profitability, quotas
 from orderloom.plans.offers import baskets, suggestions
 from orderloom.plans.orderbook import book, fulfilment, history, open_orders
 from orderloom.plans.outreach import campaigns, consent, contacts, leads
 from orderloom.plans.reports import breakdowns, products, sellers, trends
 from orderloom.plans.shop import journeys, markov
 from orderloom.plans.warehouse import daily_sales, intake, marts, quality
+from orderloom.plans.warehouse.retention import retention_purge
 from orderloom.streaming import follow_ups, order_totals, sales, sessions
 
 Job = Callable[..., DataFrame]
@@ -59,6 +61,11 @@ AREAS: dict[str, list[Job]] = {
         value.customer_concentration,
         value.revenue_bridge,
     ],
+    "Finance": [
+        quotas.quota_attainment,
+        quotas.commission_run,
+        profitability.customer_profitability,
+    ],
     "Accounts": [
         groups.account_groups,
         groups.duplicate_accounts,
@@ -101,6 +108,7 @@ AREAS: dict[str, list[Job]] = {
         marts.monthly_report_publish,
         marts.customer_profile,
         daily_sales.daily_sales_refresh,
+        retention_purge,
     ],
     "Estimates": [
         sketches.approx_active_customers,
@@ -118,6 +126,7 @@ AREAS: dict[str, list[Job]] = {
         tastes.lookalike_accounts,
         demand.demand_forecast,
         demand.discount_response,
+        shipping.shipment_forecast,
         planning.contact_plan,
     ],
     "Streams": [
