@@ -4,7 +4,7 @@ import argparse
 import inspect
 import re
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 from types import NoneType, UnionType
 from typing import get_args, get_origin
@@ -18,29 +18,28 @@ DEFAULT_JOB = "open_sales_summary"
 DURATION_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run one job on a data folder, and show or save its result."""
     arguments = list(sys.argv[1:] if arguments is None else arguments)
-    if arguments and arguments[0] not in (*JOBS, "-h", "--help"):
+    if DEFAULT_JOB in jobs and arguments and arguments[0] not in (*jobs, "-h", "--help"):
         arguments.insert(0, DEFAULT_JOB)
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, save, file_format, show = (options.pop(name) for name in ("job", "save", "format", "show"))
     spark = build_session()
     with scratch_scope(spark):
-        result = JOBS[job](spark, **options)
+        result = jobs[job](spark, **options)
         if save:
             export_table(result, save, file_format)
         else:
             result.orderBy(*result.columns).show(show, truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(
-        prog="orderloom", description=f"Run a sales analytics job; by default {DEFAULT_JOB}."
-    )
+    usual = f"; by default {DEFAULT_JOB}" if DEFAULT_JOB in jobs else ""
+    parser = argparse.ArgumentParser(prog="orderloom", description=f"Run a job{usual}.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
