@@ -7,7 +7,8 @@ is missed with a chance of at most 1 - `Forest.recall`, far less if it lies abov
 2. Texts that share no node of the forest, at the depth that the recall calls for, are done.
 3. Each other text joins the camp of its best-connected neighbour, the leader. Jaccard distance is
    a metric, so the texts within half the allowed distance of their leader, the camp's core, are all
-   linked to each other. A tight group of any size thus costs one comparison per text.
+   linked to each other. A tight group of any size thus costs one comparison per text. Where only
+   classes are wanted and no counts, the core is all the texts that are linked to the leader.
 4. Camps are cut into blocks of bounded size. Two blocks whose camps share a node form a tile, in
    which one task climbs the forest's tries and verifies the candidates exactly. Each pair of texts
    lies in just one tile, which reports a row per text and not per pair.
@@ -61,30 +62,32 @@ class JaccardJoin:
         return Fraction(self.threshold).limit_denominator(10**6)
 
 
-def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
+def similarity_classes(
+    docs: DataFrame, join: JaccardJoin = JaccardJoin(), *, count_links: bool = True
+) -> DataFrame:
     """(doc_id, text_id, class_id, n_links) for each document.
 
     `text_id` is the smallest id with the same shingles, `class_id` the smallest that links lead to,
     and `n_links` counts the other documents linked directly, copies included. Short, empty and null
     texts are linked only to their copies (see `shingle_sets`). An id that repeats gets one row, for
-    whichever of its texts hashes lowest.
+    whichever of its texts hashes lowest. Without `count_links` there is no `n_links`, and the same
+    classes take fewer comparisons.
     """
     with working_space(docs.sparkSession) as keep:
         members, texts = _distinct_texts(docs, join)
         nodes, neighbours = _neighbours(docs, texts, join)
-        camps = _camps(_in_core(neighbours, join), join)
-        cores = camps.where("core").select(
-            "text_id", F.col("eldest").alias("root"), F.col("camp_copies") - F.col("copies")
-        )
+        core_share = (1 + join.share) / 2 if count_links else join.share
+        camps = _camps(_in_core(neighbours, core_share), join)
         tiles = _search(nodes, neighbours, camps, partial(_link_counts, join=join), LINK_COUNTS)
-        classes = _classes(materialize(tiles.union(cores)))
+        classes = _classes(materialize(tiles.union(_core_reports(camps))))
         results = texts.join(classes, "text_id", "left").select(
             "fingerprint",
             "text_id",
             F.coalesce("class_id", "text_id").alias("class_id"),
             (or_zero("links") + F.col("copies") - 1).alias("n_links"),
         )
-        return keep(members.join(results, "fingerprint").drop("fingerprint"))
+        classed = members.join(results, "fingerprint").drop("fingerprint")
+        return keep(classed if count_links else classed.drop("n_links"))
 
 
 def similar_pairs(
@@ -105,8 +108,8 @@ def similar_pairs(
 
 def without_near_copies(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """The rows, with all their columns, that have the smallest id of their class."""
-    later = similarity_classes(docs, join).where(F.col("doc_id") != F.col("class_id"))
-    return without_documents(docs, later)
+    classes = similarity_classes(docs, join, count_links=False)
+    return without_documents(docs, classes.where(F.col("doc_id") != F.col("class_id")))
 
 
 def _distinct_texts(docs: DataFrame, join: JaccardJoin) -> tuple[DataFrame, DataFrame]:
@@ -165,13 +168,18 @@ def _neighbours(
     )
 
 
-def _in_core(neighbours: DataFrame, join: JaccardJoin) -> DataFrame:
+def _in_core(neighbours: DataFrame, share: Fraction) -> DataFrame:
     leaders = neighbours.select("text_id", "shingles").toDF("leader", "centre")
     shared = F.size(F.array_intersect("shingles", "centre")).cast("long")
     sizes = F.size("shingles").cast("long") + F.size("centre")
-    return neighbours.join(leaders, "leader").withColumn(
-        "core", _reaches(shared, sizes, (1 + join.share) / 2)
-    )
+    return neighbours.join(leaders, "leader").withColumn("core", _reaches(shared, sizes, share))
+
+
+def _core_reports(camps: DataFrame) -> DataFrame:
+    """What a tile would report on each core, and a row that ties the core's leader to it."""
+    cores = camps.where("core").withColumn("root", F.least("eldest", "leader"))
+    leaders = cores.where(F.col("text_id") == F.col("eldest")).select("leader", "root", F.lit(0))
+    return cores.select("text_id", "root", F.col("camp_copies") - F.col("copies")).union(leaders)
 
 
 def _reaches(shared: Column | np.ndarray, sizes: Column | np.ndarray, share: Fraction):
@@ -184,7 +192,7 @@ def _camps(neighbours: DataFrame, join: JaccardJoin) -> DataFrame:
     size = F.greatest(F.size("shingles"), F.lit(LEAST_WEIGHT))
     weight = F.least(size, F.lit(join.block_shingles)).alias("weight")
     camp = F.xxhash64("leader", "core").alias("camp")
-    placed = materialize(neighbours.select("text_id", "copies", "core", camp, weight))
+    placed = materialize(neighbours.select("text_id", "copies", "leader", "core", camp, weight))
     return materialize(
         with_group_totals(
             placed,

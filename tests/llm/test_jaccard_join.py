@@ -51,9 +51,11 @@ def test_classes_and_link_counts(spark, spread, texts, join):
         counts[a], counts[b] = counts[a] + 1, counts[b] + 1
         low, high = sorted((classes[a], classes[b]))
         classes = {doc_id: low if name == high else name for doc_id, name in classes.items()}
-    found = similarity_classes(documents(spark, [*texts.items(), *texts.items()]), join)
+    docs = documents(spark, [*texts.items(), *texts.items()])
     expected = [(doc_id, classes[doc_id], counts[doc_id]) for doc_id in texts]
-    assert sorted(found.drop("text_id").collect()) == expected
+    assert sorted(similarity_classes(docs, join).drop("text_id").collect()) == expected
+    uncounted = similarity_classes(docs, join, count_links=False)
+    assert dict(uncounted.drop("text_id").collect()) == classes
 
 
 def test_pairs_and_membership_lose_no_link(spark, texts):
