@@ -4,9 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderloom.sources import files
-from orderloom.sources.formats import load_table
 from orderloom.sources.tables import Data
 
 CORPUS_SCHEMAS = {
@@ -14,7 +14,7 @@ CORPUS_SCHEMAS = {
     "labels": "doc_id BIGINT, quality INT, toxic INT",
     "benchmark": "item_id BIGINT, text STRING",
     "pages": "page_id BIGINT, url STRING, html STRING",
-    "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT",
+    "embeddings": "vec_id BIGINT, embedding ARRAY<DOUBLE>, label INT",
 }
 
 # Spark gives a task at least 4 MB of a file. Of text, a quarter of that is already seconds of work.
@@ -23,11 +23,16 @@ LEAST_TASK_BYTES = 1 << 20
 
 
 def read_corpus(spark: SparkSession, data: Data, name: str) -> DataFrame:
-    """One whole table. If it is too small for Spark to split it over the cores, it is dealt out."""
+    """One whole table, with those of its declared columns that it has, in their declared types.
+
+    A table that is too small for Spark to split over the cores is dealt out to them.
+    """
     if isinstance(data, Mapping):
         return data[name]
     path = f"{data}/{name}.parquet"
-    rows = load_table(spark, path, CORPUS_SCHEMAS[name])
+    rows, declared = spark.read.parquet(path), StructType.fromDDL(CORPUS_SCHEMAS[name])
+    present = [field for field in declared if field.name in rows.columns]
+    rows = rows.select([F.col(field.name).cast(field.dataType) for field in present])
     size, cores = files.total_bytes(spark, path), spark.sparkContext.defaultParallelism
     if 2 * LEAST_TASK_BYTES <= size < cores * SPARK_SPLIT_BYTES:
         return rows.repartition(min(cores, size // LEAST_TASK_BYTES), rows.columns[0])

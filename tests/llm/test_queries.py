@@ -12,6 +12,7 @@ from orderloom.llm import queries
 from orderloom.llm.tables import CORPUS_SCHEMAS
 from tests.llm.corpora import shingles
 from tests.llm.test_substring_dedup import brute_force
+from tests.test_recovery import losing_shuffle_output
 
 
 @pytest.fixture(scope="module")
@@ -35,8 +36,10 @@ def test_job_matches_its_sql(spark, small, database, job):
     assert found.sort_by(order).to_pylist() == expected.sort_by(order).to_pylist()
 
 
-def test_repeated_passages(spark, small, texts):
-    assert sorted(queries.repeated_passages(spark, small).collect()) == [
+def test_repeated_passages_while_shuffle_output_gets_lost(spark, small, texts):
+    with losing_shuffle_output(spark, every_seconds=0.3):
+        found = queries.repeated_passages(spark, small).collect()
+    assert sorted(found) == [
         (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
         for doc_id, (size, spans, kept) in brute_force(texts).items()
     ]

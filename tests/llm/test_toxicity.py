@@ -23,7 +23,7 @@ def labelled_text(doc_id: int) -> tuple[str, list[str]]:
     sentences = [prose(chance.random(), 8) for _ in range(chance.randint(2, 30))]
     places = sorted(chance.sample(range(len(sentences)), 1 + doc_id % 2)) if doc_id % 3 == 0 else []
     for place in places:
-        sentences[place] += f" {chance.choice(INSULTS).title()} {prose(place, 2)}"
+        sentences[place] += f" {chance.choice(INSULTS).title()} {prose(chance.random(), 2)}"
     return ". ".join(sentences), [sentences[place] for place in places]
 
 
