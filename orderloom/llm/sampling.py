@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.llm.documents import texts_by_id
-from orderloom.operators.joins import with_group_totals
+from orderloom.sources.workspace import materialize
 
 # No single text may take up more than this share of the sample's bytes.
 LARGEST_SHARE = 1 / 16
@@ -29,8 +29,10 @@ def training_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> p
     """
     known = labels.select(F.col("doc_id").cast("long"), "label").dropna()
     luck = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / (1 << 52)
+    # Once stored, the few label sizes are known to be small, so no row is shuffled by its label.
+    sizes = materialize(known.groupBy("label").agg(F.count("*").alias("peers")))
     drawn = (
-        with_group_totals(known, "label", F.count("*").alias("peers"))
+        known.join(sizes, "label")
         .select("doc_id", "label", (luck * F.col("peers")).alias("turn"))
         .where(F.col("turn") <= bound.rows)
         .distinct()
