@@ -8,10 +8,11 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from orderloom.session import is_local
+from orderloom.session import is_local, overridden
 from orderloom.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scratch_made: ContextVar[list[str]] = ContextVar("scratch_made")
 
@@ -44,11 +45,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     That cuts the lineage and survives the loss of executors. It also gives Spark the rows' true
     size, so later joins broadcast them if, and only if, they are below its broadcast threshold.
+    The folder lasts until the `scratch_scope` around the call ends, or else the application.
     """
     spark = rows.sparkSession
     path = fresh_folder(spark, "scratch")
     rows.write.parquet(path)
-    _scratch_made.get([]).append(path)
+    _hand_over(spark, path, _scratch_made.get(None))
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -67,12 +69,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
     Results that were computed in the block must have been written or collected by then, or passed
     to the function that the block is given, which stores rows for the enclosing scope.
     """
-    enclosing = _scratch_made.get([])
+    enclosing = _scratch_made.get(None)
     made: list[str] = []
 
     def keep(rows: DataFrame) -> DataFrame:
         stored = materialize(rows)
-        enclosing.append(made.pop())
+        _hand_over(spark, made.pop(), enclosing)
         return stored
 
     token = _scratch_made.set(made)
@@ -83,3 +85,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
         for path in made:
             system, folder = files.locate(spark, path)
             system.delete(folder, True)
+
+
+@contextmanager
+def working_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `scratch_scope` in which each step's shuffle files go as soon as its rows are stored."""
+    with overridden(spark, RELEASE_SHUFFLES), scratch_scope(spark) as keep:
+        yield keep
+
+
+def _hand_over(spark: SparkSession, made: str, scope: list[str] | None) -> None:
+    if scope is None:
+        system, folder = files.locate(spark, made)
+        system.deleteOnExit(folder)
+    else:
+        scope.append(made)
