@@ -9,6 +9,8 @@ import pyarrow as pa
 CHUNK_BYTES = 1 << 19
 # What a row costs besides its bytes. This also bounds the rows of a chunk.
 ROW_BYTES = 64
+# How far to look for a good place at which to cut a long text.
+CUT_REACH = 1 << 12
 
 # The constants of the SplitMix64 generator.
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
@@ -46,6 +48,22 @@ def chunks(
             yield batch[part]
 
 
+def stretches(texts: pa.Array) -> Iterator[pa.Array]:
+    """A chunk of texts in portions of bounded size, which bounds the memory for a very long text.
+
+    Each portion has a row for every text, holding the part of it that falls there. Only the last
+    text of a chunk can be long. It is cut after a line if possible, else after a word.
+    """
+    data, bounds = flat_bytes(texts)
+    cuts = [0]
+    for limit in range(bounds[-2] + CHUNK_BYTES, len(data), CHUNK_BYTES):
+        nearby = data[limit - CUT_REACH : limit]
+        merit = (nearby & 0xC0 != 0x80)[1:] + 2 * (nearby == ord(" "))[:-1]
+        cuts.append(limit - CUT_REACH + 1 + np.argmax(merit + 4 * (nearby == ord("\n"))[:-1]))
+    for start, end in pairwise([*cuts, len(data)]):
+        yield binary_array(data[start:end], np.clip(bounds, start, end) - start).view(pa.string())
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where things of these lengths start when laid end to end, and where the last one ends."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))

@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.columns import quotient, total
 from orderloom.llm.documents import text_or_empty, texts_by_id, without_documents
-from orderloom.llm.runtime import working_space
-from orderloom.sources.workspace import materialize, materialize_measuring
+from orderloom.sources.workspace import materialize, materialize_measuring, working_space
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 PARTITIONS_PER_DOUBLING = 4

@@ -29,12 +29,12 @@ from orderloom.functions.columns import or_zero
 from orderloom.llm.buffers import binary_array, flat_bytes
 from orderloom.llm.documents import texts_by_id, without_documents
 from orderloom.llm.lsh_forest import DEPTH, Forest
-from orderloom.llm.runtime import map_groups, map_texts, working_space
+from orderloom.llm.runtime import map_groups, map_texts
 from orderloom.llm.shingles import Sets, overlaps, shingle_sets
 from orderloom.operators.graph import connected_components
 from orderloom.operators.joins import with_group_totals
 from orderloom.operators.ranking import best
-from orderloom.sources.workspace import materialize
+from orderloom.sources.workspace import materialize, working_space
 
 # A text weighs at least this many shingles, which bounds the texts in a block as well.
 LEAST_WEIGHT = 512

@@ -8,6 +8,7 @@ A text's features are the hashed byte n-grams of all of it.
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 from typing import NamedTuple
 
@@ -25,6 +26,7 @@ from orderloom.llm.buffers import (
     octets,
     ranges,
     run_starts,
+    stretches,
 )
 from orderloom.llm.runtime import map_texts
 from orderloom.llm.sampling import SampleBound, training_sample
@@ -58,6 +60,9 @@ CONFIDENCE_SLOPE = 4.0
 
 VERDICT = "struct<lang string, family string, score double>"
 
+# Sorted keys, each a row followed by a feature, and how often each occurs.
+_Counts = tuple[np.ndarray, np.ndarray]
+
 
 class _Vectors(NamedTuple):
     """Sparse rows, none of them empty. Row i has the entries from `bounds[i]` to the next."""
@@ -168,7 +173,14 @@ def _has_letter(texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def _vectorise(texts: pa.Array) -> _Vectors:
     """For one chunk of texts, the square roots of their n-grams' shares: vectors of length 1."""
     spaced = pc.binary_join_element_wise(" ", pc.utf8_lower(texts.fill_null("")), " ", "")
-    data, bounds = flat_bytes(spaced)
+    keys, counts = reduce(_add_counts, map(_count_grams, stretches(spaced)))
+    entries = np.searchsorted(keys, np.arange(len(texts) + 1, dtype=np.uint32) << FEATURE_BITS)
+    totals = np.repeat(np.add.reduceat(counts, entries[:-1]), np.diff(entries))
+    return _Vectors(entries, keys.astype(np.uint16), np.sqrt(counts / totals))
+
+
+def _count_grams(texts: pa.Array) -> _Counts:
+    data, bounds = flat_bytes(texts)
     eights = octets(data)[:-1].copy()
     rows = np.repeat(np.arange(len(texts), dtype=np.uint32) << FEATURE_BITS, np.diff(bounds))
     beyond = np.uint32(len(texts) << FEATURE_BITS)
@@ -181,10 +193,13 @@ def _vectorise(texts: pa.Array) -> _Vectors:
     keys = np.sort(keys, axis=None)
     keys = keys[: np.searchsorted(keys, beyond)]
     firsts = run_starts(keys)
-    counts, keys = np.diff(firsts, append=len(keys)).astype(np.float32), keys[firsts]
-    entries = np.searchsorted(keys, np.arange(len(texts) + 1, dtype=np.uint32) << FEATURE_BITS)
-    totals = np.repeat(np.add.reduceat(counts, entries[:-1]), np.diff(entries))
-    return _Vectors(entries, keys.astype(np.uint16), np.sqrt(counts / totals))
+    return keys[firsts], np.diff(firsts, append=len(keys)).astype(np.float32)
+
+
+def _add_counts(some: _Counts, more: _Counts) -> _Counts:
+    keys, counts = map(np.concatenate, zip(some, more))
+    keys, places = np.unique(keys, return_inverse=True)
+    return keys, np.bincount(places, counts).astype(np.float32)
 
 
 def _fit_machine(vectors: _Vectors, signs: np.ndarray) -> np.ndarray:

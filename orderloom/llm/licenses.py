@@ -26,8 +26,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.columns import all_of
 from orderloom.llm.documents import texts_by_id
 from orderloom.llm.license_templates import PHRASES, TEMPLATES
-from orderloom.llm.runtime import working_space
-from orderloom.sources.workspace import materialize
+from orderloom.sources.workspace import materialize, working_space
 
 # Once A to Z are lower-cased, everything in ASCII but letters and digits separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"

@@ -3,7 +3,6 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 from math import ceil
 from pathlib import Path
 from weakref import WeakSet
@@ -14,29 +13,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm.buffers import chunk_slices
-from orderloom.session import overridden
 from orderloom.sources import files
-from orderloom.sources.workspace import fresh_folder, scratch_scope
+from orderloom.sources.workspace import fresh_folder
 
 Batches = Iterator[pa.RecordBatch]
 
 # Spark's own limit of 64 MB suits narrow rows. Batches of text are copied several times over.
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = "8m"
-RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 TASK_BYTES = 128 << 20
 
 _PACKAGE = Path(__file__).parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-@contextmanager
-def working_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A `scratch_scope` in which each step's shuffle files go as soon as its rows are stored."""
-    with overridden(spark, RELEASE_SHUFFLES), scratch_scope(spark) as keep:
-        yield keep
-
-
 def map_batches(rows: DataFrame, transform: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Pass each partition through `transform` as a stream of Arrow batches."""
     _prepare(rows.sparkSession)

@@ -8,11 +8,13 @@ import pyarrow as pa
 from orderloom.llm.buffers import (
     GOLDEN_GAMMA,
     bounds_of,
+    flat_bytes,
     hash_slices,
     mix,
     owners,
     ranges,
     run_starts,
+    stretches,
 )
 from orderloom.llm.words import split_words
 
@@ -47,15 +49,17 @@ def shingle_sets(texts: pa.Array, width: int) -> Sets:
     A text with fewer words has one shingle of them all. One without any, be it null, empty or just
     punctuation, has one that stands for its characters, so it equals only the same text.
     """
-    words = split_words(texts)
-    counts = words.per_text
+    counts, spelled = np.zeros(len(texts), np.int64), []
+    for words in map(split_words, stretches(texts)):
+        counts += words.per_text
+        spelled.append(hash_slices(words.data, words.starts, words.lengths))
     # Zeros pad each text to at least a shingle's width.
     slots = bounds_of(np.maximum(counts, width))
     hashes = np.zeros(slots[-1], np.uint64)
-    hashes[ranges(slots[:-1], counts)] = hash_slices(words.data, words.starts, words.lengths)
-    lengths = np.diff(words.text_bounds)
-    signs = np.flatnonzero((counts == 0) & (lengths > 0))
-    hashes[slots[signs]] = hash_slices(words.data, words.text_bounds[signs], lengths[signs])
+    hashes[ranges(slots[:-1], counts)] = np.concatenate(spelled)
+    data, edges = flat_bytes(texts)
+    wordless = np.flatnonzero((counts == 0) & (np.diff(edges) > 0))
+    hashes[slots[wordless]] = hash_slices(data, edges[wordless], np.diff(edges)[wordless])
 
     rolled = np.zeros(len(hashes) - width + 1, np.uint64)
     for step in range(width):

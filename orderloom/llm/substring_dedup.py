@@ -39,9 +39,9 @@ from orderloom.llm.buffers import (
     run_starts,
 )
 from orderloom.llm.documents import text_or_empty, texts_by_id
-from orderloom.llm.runtime import Batches, map_batches, map_texts, working_space
+from orderloom.llm.runtime import Batches, map_batches, map_texts
 from orderloom.llm.suffix_array import permuted_common_prefixes, suffix_array
-from orderloom.sources.workspace import materialize, materialize_measuring
+from orderloom.sources.workspace import materialize, materialize_measuring, working_space
 
 # Long texts are worked on in overlapping pieces of this size.
 PIECE_BYTES = 1 << 18

@@ -27,11 +27,11 @@ from orderloom.llm import task_files
 from orderloom.llm.buffers import binary_array, bounds_of, run_starts
 from orderloom.llm.documents import texts_by_id
 from orderloom.llm.elias_fano import EliasFano
-from orderloom.llm.runtime import Batches, deal_reads, map_batches, working_space
+from orderloom.llm.runtime import Batches, deal_reads, map_batches
 from orderloom.llm.tokenizer import Encoded, encode_documents, encoder_for, share_vocabulary
 from orderloom.operators.ordered import running_sums
 from orderloom.sources import files
-from orderloom.sources.workspace import materialize
+from orderloom.sources.workspace import materialize, working_space
 
 # The first doc_id, the bytes of the two Elias-Fano parts, the bytes per id, and MAGIC.
 FOOTER = struct.Struct("<qIIB8s")

@@ -31,6 +31,7 @@ from orderloom.llm.buffers import (
     owners,
     ranges,
     run_starts,
+    stretches,
 )
 from orderloom.llm.runtime import map_texts
 from orderloom.llm.sampling import SampleBound, training_sample
@@ -90,20 +91,29 @@ class ToxicityModel:
         return map_texts(lambda texts: self._judge(texts, threshold), VERDICT, text)
 
     def _judge(self, texts: pa.Array, threshold: float) -> pa.Array:
-        sentences = _split_sentences(texts)
+        hazards = np.full(len(texts), _hazard(_sigmoid(self.leak)))
+        characters, offences = np.zeros(len(texts), np.int64), []
+        for portion in stretches(texts):
+            sentences = _split_sentences(portion)
+            chances = self._score(sentences)
+            hazards += np.bincount(sentences.texts, _hazard(CONVICTION * chances), len(texts))
+            offending = np.flatnonzero(chances >= threshold)
+            rows = sentences.texts[offending]
+            edges = [edge + characters[rows] for edge in _character_ranges(sentences, offending)]
+            offences.append((rows, *edges, chances[offending]))
+            characters += pc.utf8_length(portion).to_numpy()
+        rows, *columns = map(np.concatenate, zip(*offences))
+        located = pa.ListArray.from_arrays(
+            bounds_of(np.bincount(rows, minlength=len(texts))),
+            pa.StructArray.from_arrays(columns, ["start", "end", "score"]),
+        )
+        return pa.StructArray.from_arrays([-np.expm1(-hazards), located], ["score", "offending"])
+
+    def _score(self, sentences: _Sentences) -> np.ndarray:
         places = pc.index_in(sentences.features, pa.array(self.features)).fill_null(-1).to_numpy()
         holders, found = _occurrences(sentences, places >= 0)
         evidence = np.bincount(holders, self.weights[places[found]], len(sentences.firsts))
-        chances = _sentence_scores(evidence)
-        hazards = np.bincount(sentences.texts, _hazard(CONVICTION * chances), len(texts))
-        scores = -np.expm1(-hazards - _hazard(_sigmoid(self.leak)))
-        offending = np.flatnonzero(chances >= threshold)
-        columns = [*_character_ranges(sentences, offending), chances[offending]]
-        located = pa.StructArray.from_arrays(columns, ["start", "end", "score"])
-        bounds = bounds_of(np.bincount(sentences.texts[offending], minlength=len(texts)))
-        return pa.StructArray.from_arrays(
-            [scores, pa.ListArray.from_arrays(bounds, located)], ["score", "offending"]
-        )
+        return _sentence_scores(evidence)
 
 
 def fit_toxicity(

@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from orderloom.functions.columns import total
 from orderloom.llm import task_files
-from orderloom.llm.runtime import Batches, deal_reads, map_batches, working_space
+from orderloom.llm.runtime import Batches, deal_reads, map_batches
 from orderloom.llm.warc_records import (
     GZIP_MAGIC,
     PLAIN_MAGIC,
@@ -34,7 +34,7 @@ from orderloom.llm.warc_records import (
     read_record,
     skip_record,
 )
-from orderloom.sources.workspace import materialize
+from orderloom.sources.workspace import materialize, working_space
 
 RECORDS = pa.schema(
     {

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from orderloom.llm import task_files
 from orderloom.llm.documents import text_or_empty
-from orderloom.llm.runtime import Batches, map_batches, working_space
+from orderloom.llm.runtime import Batches, map_batches
 from orderloom.llm.warc_records import record_bytes
-from orderloom.sources.workspace import materialize
+from orderloom.sources.workspace import materialize, working_space
 
 ARCHIVES = "path string, length long"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"

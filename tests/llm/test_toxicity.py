@@ -54,8 +54,10 @@ def test_unseen_documents_are_classed_and_their_sentences_located(spark, model):
 def test_length_neither_makes_nor_hides_toxicity(spark, model):
     clean = ". ".join(prose(n, 8) for n in range(4000))
     unbroken = clean.replace(".", "")
-    scores = [v.score for v in verdicts(spark, model, [clean, unbroken, f"{clean * 4} grobnik"])]
-    assert max(scores[:2]) < 0.5 <= scores[2]
+    long = f"{clean * 6}. You grobnik"
+    *harmless, verdict = verdicts(spark, model, [clean, unbroken, "漢" * 400_000, long])
+    assert max(other.score for other in harmless) < 0.5 <= verdict.score
+    assert [long[found.start : found.end] for found in verdict.offending] == ["You grobnik"]
 
 
 def test_odd_texts_score_low(spark, model):
