@@ -21,6 +21,7 @@ def asof_join(
     strict: bool = False,
     forward: bool = False,
     within: timedelta | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Every left row, with the latest right row at or before its time as the struct `match`.
 
@@ -32,6 +33,7 @@ def asof_join(
 
     Both tables are merged into one timeline and the match is carried along it, so no pairs are
     formed and the cost is one sort, however the rows are spread over keys and time.
+    For `like`, see `orderloom.operators.ordered`.
     """
     sign = -1 if forward else 1
     preference = F.lit(0) if prefer is None else column(prefer)
@@ -51,9 +53,8 @@ def asof_join(
     )
     timeline = seekers.unionByName(candidates, allowMissingColumns=True)
     order = ["_time", "_turn", "_tie"]
-    matched = carry_over(
-        timeline, keys, order, F.col("_candidate"), "match", backward=forward, keep_copies=False
-    )
+    options = {"backward": forward, "keep_copies": False, "like": like}
+    matched = carry_over(timeline, keys, order, F.col("_candidate"), "match", **options)
     distance = F.abs(F.col("_time") - F.col("match")[right_time])
     near = distance.isNotNull() if within is None else distance <= F.lit(within)
     return matched.where(F.col("_turn") != 0).select(

@@ -1,6 +1,6 @@
 """Scoring the items that go with those someone already has."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.columns import quotient, total
@@ -35,9 +35,12 @@ def best_companions(owned: DataFrame, pairs: DataFrame, k: int) -> DataFrame:
     weights = pairs.toDF("item", "companion", "weight")
     weights = weights.union(pairs.select("item_b", "item_a", "baskets"))
     shelf = F.pmod(F.xxhash64("companion"), F.lit(seen["items"] // SHELF_ITEMS + 1))
-    place = F.row_number().over(Window.partitionBy(shelf).orderBy("companion")) - 1
-    companions = weights.select("companion").distinct()
-    columns = materialize(companions.withColumn("position", F.shiftleft(shelf, 32) + place))
+    columns = materialize(
+        weights.groupBy(shelf.alias("shelf"))
+        .agg(F.sort_array(F.collect_set("companion")).alias("companions"))
+        .select("shelf", F.posexplode("companions").alias("place", "companion"))
+        .select("companion", (F.shiftleft("shelf", 32) + F.col("place")).alias("position"))
+    )
 
     slots = [f"slot_{slot}" for slot in range(BLOCK_WIDTH)]
     slot_of = F.col("position") % BLOCK_WIDTH

@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 from orderloom.functions.columns import all_of
 from orderloom.operators.skew import hot_groups
 from orderloom.session import shuffle_partitions
+from orderloom.sources.workspace import materialize_measuring
+
+# As many ids as make a broadcast of some tens of megabytes.
+MAX_BROADCAST_IDS = 2_000_000
+
+# Salts are hashed to partitions, and it takes several for each to fill them evenly.
+SALTS_PER_PARTITION = 8
 
 
 def having_key(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -20,6 +27,24 @@ def lacking_key(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Data
     return _filter_by_key(rows, others, keys, "left_anti")
 
 
+def having_rare_id(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows with one of a few `ids`. Unless those prove too many, no row is shuffled."""
+    ids, seen = materialize_measuring(ids, count=F.count("*"))
+    wanted = F.broadcast(ids) if seen["count"] <= MAX_BROADCAST_IDS else ids
+    return rows.join(wanted, ids.columns, "left_semi")
+
+
+def spread_lookup(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """A left join that spreads every key over the tasks, null too, without searching for hot ones.
+
+    Each fact gets a salt, and a lookup row is copied just for the salts that its facts have.
+    """
+    salts = F.lit(shuffle_partitions(facts.sparkSession) * SALTS_PER_PARTITION)
+    dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), salts))
+    copied = dealt.select(key, "_salt").distinct().join(lookup, key)
+    return dealt.join(copied, [key, "_salt"], "left").drop("_salt")
+
+
 def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """An inner or left join in which each hot key of `facts` is dealt over many tasks.
 

@@ -8,7 +8,8 @@ Only the first and last group of a slice can continue in another, so those corre
 most two rows per shuffle partition and are safe to broadcast.
 
 `few_groups=True` says that every group is large, as regions or segments are. All rows are then
-sliced without a search, and the input is computed once rather than two or three times.
+sliced without a search, and the input is computed once rather than two or three times. Otherwise
+`like` may name cheaper rows with the same hot groups, such as the base table, to search instead.
 
 `order` should break every tie: rows that tie cannot be told apart, and stay in one slice.
 """
@@ -33,6 +34,7 @@ def running_sums(
     amounts: dict[str, ColumnOrName],
     *,
     few_groups: bool = False,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Add two columns for each named amount.
 
@@ -63,14 +65,19 @@ def running_sums(
         mended = _across_seams(sliced, keys, shares, carried).withColumns(results)
         return mended.select(*rows.columns, *results)
 
-    return _by_size(rows, keys, few_groups, whole, in_slices)
+    return in_slices(rows) if few_groups else _by_size(rows, keys, like, whole, in_slices)
 
 
 def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], *, few_groups: bool = False
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    *,
+    few_groups: bool = False,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Add each row's `position` in its group, from 1, and the `group_size`."""
-    counted = running_sums(rows, keys, order, {"rows": F.lit(1)}, few_groups=few_groups)
+    counted = running_sums(rows, keys, order, {"rows": F.lit(1)}, few_groups=few_groups, like=like)
     return counted.select(
         *rows.columns,
         (F.col("rows_before") + 1).alias("position"),
@@ -87,6 +94,7 @@ def carry_over(
     *,
     backward: bool = False,
     keep_copies: bool = True,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Add, as `name`, the nearest non-null `value` among the group's earlier rows.
 
@@ -110,15 +118,15 @@ def carry_over(
         mended = _across_seams(sliced, keys, [closing], carried)
         return mended.select(*rows.columns, F.coalesce(local, "_carried").alias(name))
 
-    return _by_size(rows, keys, False, whole, in_slices)
+    return _by_size(rows, keys, like, whole, in_slices)
 
 
 def _by_size(
-    rows: DataFrame, keys: Sequence[str], few_groups: bool, whole: Step, in_slices: Step
+    rows: DataFrame, keys: Sequence[str], like: DataFrame | None, whole: Step, in_slices: Step
 ) -> DataFrame:
-    if few_groups or not keys:
+    if not keys:
         return in_slices(rows)
-    hot = hot_groups(rows, keys)
+    hot = hot_groups(rows if like is None else like, keys)
     if hot is None:
         return whole(rows)
     return whole(rows.where(~hot)).unionByName(in_slices(rows.where(hot)))

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.columns import or_zero, total
 from orderloom.session import shuffle_partitions
 
 # A group below this size is never worth splitting. The setting overrides it for a session.
@@ -29,12 +28,12 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     # The casts make the test hold for the other side of a join too, should its types be narrower.
     types = dict(rows.dtypes)
     group = F.xxhash64(*[F.col(key).cast(types[key]) for key in keys])
-    counts = rows.select(group.alias("group")).sample(fraction, seed=1).groupBy("group").count()
-    sampled, largest = counts.agg(total("count"), or_zero(F.max("count"))).first()
-    limit = max(sampled / most, min_rows * fraction)
-    if largest <= limit:
-        return None
-    return group.isin([row.group for row in counts.where(F.col("count") > limit).collect()])
+    sample = rows.select(group.alias("group")).sample(fraction, seed=1)
+    # The row of the grand total comes along, so one pass gives the sizes and what they are part of.
+    sizes = dict(sample.rollup("group").count().orderBy(F.desc("count")).take(most + 1))
+    limit = max(sizes.pop(None, 0) / most, min_rows * fraction)
+    hot = [name for name, size in sizes.items() if size > limit]
+    return group.isin(hot) if hot else None
 
 
 def thin_hot_copies(rows: DataFrame) -> DataFrame:

@@ -41,7 +41,9 @@ def status_periods(headers: DataFrame, changes: DataFrame, snapshot_day: date) -
     in_sequence = carry_over(versions, ["order_id"], ["valid_from"], F.col("state"), "before")
     starts = in_sequence.where(~F.col("state").eqNullSafe(F.col("before")))
     handover = F.struct(F.col("valid_from").alias("valid_to"), F.col("state").alias("next_state"))
-    periods = carry_over(starts, ["order_id"], ["valid_from"], handover, "end", backward=True)
+    periods = carry_over(
+        starts, ["order_id"], ["valid_from"], handover, "end", backward=True, like=versions
+    )
     return periods.unionByName(untouched, allowMissingColumns=True).select(
         "order_id", "valid_from", "end.valid_to", "state", "end.next_state"
     )

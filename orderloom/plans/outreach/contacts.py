@@ -19,14 +19,11 @@ def contact_yield(spark: SparkSession, data: Data) -> DataFrame:
     It shows when to call and when to give up. Tries are counted per account and campaign, across
     channels, and `accept_rate` is taken among those reached.
     """
-    attempts = (
-        read_table(spark, data, "contact_attempts")
-        .where(filled("campaign_id"))
-        .select("attempt_id", "account_id", "campaign_id", "channel", "started_at", "outcome")
-        .distinct()
-    )
+    made = read_table(spark, data, "contact_attempts").where(filled("campaign_id"))
+    member, turn = ["account_id", "campaign_id"], ["started_at", "attempt_id"]
+    attempts = made.select(*member, *turn, "channel", "outcome").distinct()
     return (
-        number_rows(attempts, ["account_id", "campaign_id"], ["started_at", "attempt_id"])
+        number_rows(attempts, member, turn, like=made)
         .groupBy(
             "channel",
             F.hour("started_at").cast("long").alias("start_hour"),
@@ -69,6 +66,7 @@ def callback_follow_up(
         "started_at",
         strict=True,
         forward=True,
+        like=attempts,
     )
     delay = F.col("match.started_at") - F.col("callback_at")
     verdict = (

@@ -85,6 +85,7 @@ def last_touch(
         prefer="event_id",
         strict=True,
         within=within,
+        like=events,
     )
     return credited.select(
         "event_id",

@@ -23,13 +23,11 @@ def journey_steps(events: DataFrame, touch_types: Sequence[str]) -> DataFrame:
     """
     is_touch = F.col("event_type").isin(*touch_types) & filled("source")
     target = F.when(is_touch, F.col("source")).alias("target")
-    stops = (
-        events.where(filled("account_id") & (is_touch | (F.col("event_type") == "purchase")))
-        .select("account_id", "event_time", "event_id", target)
-        .distinct()
-    )
+    visits = events.where(filled("account_id") & (is_touch | (F.col("event_type") == "purchase")))
+    order = ["event_time", "event_id"]
+    stops = visits.select("account_id", *order, target).distinct()
     return (
-        carry_over(stops, ["account_id"], ["event_time", "event_id"], F.struct("target"), "before")
+        carry_over(stops, ["account_id"], order, F.struct("target"), "before", like=visits)
         .groupBy(F.col("before.target").alias("origin"), "target")
         .count()
         .where(filled("origin") | filled("target"))

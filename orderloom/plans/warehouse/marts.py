@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.columns import filled, total
 from orderloom.functions.dates import during, month_of, through, window_start
 from orderloom.functions.money import money_as_double
+from orderloom.operators.joins import having_rare_id
 from orderloom.operators.ranking import best
 from orderloom.plans.facts import (
     classified,
@@ -24,7 +25,7 @@ from orderloom.sources import files
 from orderloom.sources.publish import write_report
 from orderloom.sources.stored import Partitioning, StoredTable
 from orderloom.sources.tables import Data, read_tables
-from orderloom.sources.workspace import materialize, output_folder
+from orderloom.sources.workspace import output_folder
 
 FACT_COLUMNS = (
     "order_id",
@@ -58,10 +59,9 @@ def sales_fact_build(
         spark, data, "order_lines", "order_headers", "accounts", "products", "reps"
     )
     folder = output_folder(spark, out, "sales_fact_build")
-    # Found on the key alone, the few unknown ids can be broadcast, and no other remark is shuffled.
-    ordered = lines.select("order_id").distinct()
-    unknown = materialize(ordered.join(headers, "order_id", "left_anti"))
-    orphans = lines.join(unknown, "order_id", "left_semi").distinct()
+    # Orphans are found on the key alone, so that no other line's long remark is shuffled.
+    unknown = lines.select("order_id").distinct().join(headers, "order_id", "left_anti")
+    orphans = having_rare_id(lines, unknown).distinct()
     StoredTable(spark, f"{folder}/quarantine").replace(orphans)
 
     orders = with_account(

@@ -14,8 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.functions.columns import filled, total
 from orderloom.functions.dates import month_of, to_wall_clock
 from orderloom.functions.money import money_as_double
+from orderloom.operators.joins import spread_lookup
 from orderloom.operators.ranking import top_k
-from orderloom.plans.facts import with_account, with_product
+from orderloom.plans.facts import with_product
 from orderloom.plans.rules import MAX_DELAY
 from orderloom.sources.stored import Partitioning, StoredTable
 from orderloom.sources.tables import Data, read_table, read_tables
@@ -103,17 +104,16 @@ def start_regional_sales(
 ) -> list[StreamingQuery]:
     """Keep the table `windows` of each region's sliding sales current.
 
-    Spark cannot split a hot join key inside a stateful stream. So each batch is first summed per
-    account and window, and regions are looked up for those sums: the busiest account, and all
-    guests together, then weigh no more than one row per window.
+    Spark cannot split a hot join key inside a stateful stream. So regions are looked up batch by
+    batch, with the busiest account and the guests dealt over all tasks.
     """
     key = ["window_start", "window_end", "region"]
     windows = StoredTable(events.sparkSession, f"{folder}/windows", key, _by_month("window_start"))
+    regions = accounts.select("account_id", "region")
 
     def add(arrived: DataFrame, batch: str) -> bool:
-        sales = materialize(windowed_sales(arrived, size, slide, "account_id"))
-        buyers = accounts.join(sales, "account_id", "left_semi")
-        windows.accumulate(with_account(sales, buyers, "region").drop("account_id"), batch)
+        located = spread_lookup(materialize(arrived), regions, "account_id")
+        windows.accumulate(windowed_sales(located, size, slide, "region"), batch)
         return True
 
     purchases = timely_events(events.where(_is_purchase()), max_delay, "account_id", "value")

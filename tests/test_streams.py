@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.catalog import JOBS, plain_sql
+from orderloom.session import overridden
 from orderloom.sources.schemas import SCHEMAS
 from orderloom.sources.stored import StoredTable
 from orderloom.streaming import sales
@@ -83,7 +84,7 @@ def test_new_rows_from_before_the_streams_position_are_refused(spark, odd, tmp_p
         live_sales(spark, odd, out=str(tmp_path))
 
 
-def test_a_busy_account_and_the_guests_enter_the_region_lookup_once_per_window(spark, odd):
+def test_a_busy_account_and_the_guests_are_dealt_evenly_in_the_region_lookup(spark, odd, spread):
     purchases = spark.range(3000).selectExpr(
         "id AS event_id",
         "CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id + 1 END AS account_id",
@@ -93,15 +94,16 @@ def test_a_busy_account_and_the_guests_enter_the_region_lookup_once_per_window(s
         "2.50 AS value",
     )
     tables = {**frames(spark, odd), "shop_events": purchases}
-    with_account, busiest = sales.with_account, []
+    windowed_sales, task_rows = sales.windowed_sales, []
 
-    def watched(rows, *lookup):
-        busiest.append(rows.groupBy("account_id").count().agg(F.max("count")).first()[0])
-        return with_account(rows, *lookup)
+    def watched(located, *windowing):
+        task_rows.extend(dict(located.groupBy(F.spark_partition_id()).count().collect()).values())
+        return windowed_sales(located, *windowing)
 
-    with mock.patch.object(sales, "with_account", watched):
+    no_broadcasts = overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcasts, mock.patch.object(sales, "windowed_sales", watched):
         windows = sales.live_sales_sliding(spark, tables, deliveries=1)
-    assert busiest == [4]
+    assert len(task_rows) == 5 and max(task_rows) < 900
     assert windows.agg(F.sum("purchases"), F.sum("revenue")).first() == (4 * 3000, 4 * 7500)
 
 
