@@ -123,10 +123,8 @@ class StoredTable:
         """Add rows, converted to the table's column types."""
         if not self.exists():
             return self.replace(rows, batch)
-        if self._last.partition != (self.partition and self.partition.name):
-            raise ValueError(f"the table at {self.path} is partitioned by {self._last.partition}")
         typed = rows.to(StructType.fromJson(self._last.schema))
-        return self._write(typed, batch, self._last.folders)
+        return self._write(typed, batch, self._folders_to_change())
 
     def upsert(self, rows: DataFrame, batch: str = "") -> bool:
         """Insert rows, at most one per key, in place of the stored rows with the same keys.
@@ -148,7 +146,7 @@ class StoredTable:
 
     def compact(self, keep: Column | None = None) -> None:
         """Rewrite each partition of over `max_folders` folders as one, with the rows to `keep`."""
-        folders = self._last.folders if self.exists() else {}
+        folders = self._folders_to_change() if self.exists() else {}
         tidy = {name: stack for name, stack in folders.items() if len(stack) <= self.max_folders}
         if len(tidy) < len(folders):
             rows = self.read(folders.keys() - tidy.keys())
@@ -161,6 +159,11 @@ class StoredTable:
         present = files.list_names(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in present if name not in used]
 
+    def _folders_to_change(self) -> dict[str, list[str]]:
+        if self._last.partition != (self.partition and self.partition.name):
+            raise ValueError(f"the table at {self.path} is partitioned by {self._last.partition}")
+        return self._last.folders
+
     def _partitions(self) -> Column:
         return F.collect_set(self.partition.value.cast("string") if self.partition else F.lit(""))
 
