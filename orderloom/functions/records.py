@@ -4,6 +4,7 @@ Spark's own readers make the best of a broken record: they close open quotes, pa
 ignore what follows an object. For orders that would be guesswork, so these give null instead.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -13,6 +14,7 @@ from orderloom.functions.columns import all_of
 
 # One RFC 4180 field, quoted or bare. Possessive repeats keep very long fields off the call stack.
 _CSV_FIELD = r'("(?:[^"]++|"")*+"|[^",\r\n]*+)'
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -49,6 +51,16 @@ def json_record(payload: Column, fields: Sequence[str]) -> Column:
     return F.when(_is_one_value(payload), record)
 
 
+def flat_json_pattern(unquoted: Sequence[str]) -> str:
+    """A quick pattern for one flat object whose members, but for the named ones, are text or null.
+
+    Of text that starts with valid JSON, what matches needs no closer look by `json_record`.
+    """
+    names = "|".join(map(re.escape, unquoted))
+    member = rf'"(?:{names})": ?[-+.\w]++|{_JSON_STRING}: ?(?:{_JSON_STRING}|null)'
+    return rf"\A\{{(?:(?:{member})(?:, ?)?)*+\}}\z"
+
+
 def _is_one_value(payload: Column) -> Column:
     """Whether JSON text fills exactly one place in an array, and leaves the array open."""
 

@@ -1,8 +1,10 @@
 """Getting files from outside into typed tables."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,10 +100,14 @@ def typed_table_load(
     """
     rows = read_table(spark, data, table)
     folder = output_folder(spark, out, "typed_table_load")
-    copies = []
-    for file_format in file_formats:
+
+    @inheritable_thread_target(spark)
+    def round_trip(file_format: str) -> DataFrame:
         path = f"{folder}/{table}.{file_format}"
         export_table(rows, path, file_format)
         loaded = load_table(spark, path, SCHEMAS[table], file_format)
-        copies.append(loaded.select(F.lit(file_format).alias("file_format"), "*"))
-    return reduce(DataFrame.union, copies)
+        return loaded.select(F.lit(file_format).alias("file_format"), "*")
+
+    # The formats do not depend on each other, so their jobs share the cluster.
+    with ThreadPoolExecutor() as pool:
+        return reduce(DataFrame.union, pool.map(round_trip, file_formats))

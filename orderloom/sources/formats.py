@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.functions.records import json_record
+from orderloom.functions.records import flat_json_pattern, json_record
 
 FILE_FORMATS = ("csv", "json", "parquet")
 
@@ -81,7 +81,8 @@ def _open_quotes(raw: DataFrame) -> DataFrame:
 def _stray_json(raw: DataFrame, rows: DataFrame) -> DataFrame:
     """By file, a line that is not exactly one object with text or null in the text columns."""
     line, texts = F.col("value"), [name for name, kind in rows.dtypes if kind == "string"]
-    stray = raw.where(line.rlike(r"\S") & json_record(line, texts).isNull())
+    plain = line.rlike(flat_json_pattern([name for name in rows.columns if name not in texts]))
+    stray = raw.where(F.when(~plain & line.rlike(r"\S"), json_record(line, texts).isNull()))
     return stray.groupBy("file").agg(F.min(F.left(line, F.lit(200))).alias("problem"))
 
 
