@@ -20,7 +20,7 @@ from orderloom.llm.runtime import Batches
 from orderloom.sources import files
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-ENCODE_BYTES = 1 << 22
+ENCODE_BYTES = 1 << 21
 
 # What one Python worker remembers.
 MEMO = pa.schema({"word": pa.string(), "ids": pa.binary()})
@@ -51,6 +51,8 @@ def encode_documents(batches: Batches, vocabulary: Broadcast, end_id: int) -> It
         tokens, bounds = encoder_for(vocabulary.value).encode(chunk["text"])
         ended = np.insert(tokens, bounds[1:], end_id)
         yield Encoded(chunk["doc_id"].to_numpy(), ended, bounds + np.arange(len(bounds)))
+        # Arrow would otherwise keep its working memory for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
 
 
 class Encoder:
