@@ -3,6 +3,7 @@
 Documents are rows with an integer `doc_id` and a `text`. Unless an operator says otherwise:
 
 - a null text counts as an empty one, and a text of any length is read whole;
+- where a text is read as characters, bytes that are not UTF-8 count as U+FFFD;
 - a row without an id is left out of reports, and passes unchanged through filters;
 - further columns are ignored by reports and kept by filters, whatever their names;
 - an empty table gives an empty result.

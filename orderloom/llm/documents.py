@@ -11,10 +11,11 @@ def text_or_empty(text: ColumnOrName = "text") -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def texts_by_id(docs: DataFrame) -> DataFrame:
-    """(doc_id, text) of the rows that have an id, neither of them null."""
+def texts_by_id(docs: DataFrame, *, as_stored: bool = False) -> DataFrame:
+    """(doc_id, text) of the rows with an id: never null, and valid UTF-8 unless `as_stored`."""
+    text = text_or_empty() if as_stored else F.make_valid_utf8(text_or_empty())
     identified = docs.where(F.col("doc_id").isNotNull())
-    return identified.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    return identified.select(F.col("doc_id").cast("long"), text.alias("text"))
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -113,7 +113,7 @@ class LanguageModel:
         A null text, one without a letter, and any text if no language was learned, is UNDETERMINED
         with no family and a score of 0. Exact ties go to the name that sorts first.
         """
-        return map_texts(self._identify, VERDICT, text)
+        return map_texts(self._identify, VERDICT, F.make_valid_utf8(text))
 
     def _identify(self, texts: pa.Array) -> pa.Array:
         languages = np.full(len(texts), UNDETERMINED, object)

@@ -62,7 +62,7 @@ def cut_repeats(docs: DataFrame, window: int = 100, *, crowd: int = 1024) -> Dat
     its text are one document, and each gets its result; different texts under one id are ordered
     by the window's start alone. `crowd` only steers the layout: see the module's description.
     """
-    marked = _with_spans(texts_by_id(docs), window, crowd)
+    marked = _with_spans(texts_by_id(docs, as_stored=True), window, crowd)
     content = F.col("doc.text").cast("binary")
     kept = map_texts(_kept_bytes, "binary", _if_cut(content), F.col("spans"))
     return marked.select(
@@ -101,7 +101,7 @@ def _version() -> Column:
 def _pieces(docs: DataFrame, window: int) -> DataFrame:
     last_start = F.octet_length("text").cast("long") - window
     offsets = F.when(last_start >= 0, F.sequence(F.lit(0), last_start, F.lit(PIECE_BYTES)))
-    whole = texts_by_id(docs).select(
+    whole = texts_by_id(docs, as_stored=True).select(
         "doc_id",
         _version().alias("version"),
         F.col("text").cast("binary").alias("content"),

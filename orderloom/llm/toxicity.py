@@ -14,6 +14,7 @@ in long clean texts, and the leak accounts for toxic documents in which nothing
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -88,7 +89,8 @@ class ToxicityModel:
         Those are the ones that reach `threshold` on their own, as character ranges [start, end)
         from their first word to their last. A null text or one without words scores the leak.
         """
-        return map_texts(lambda texts: self._judge(texts, threshold), VERDICT, text)
+        judge = partial(self._judge, threshold=threshold)
+        return map_texts(judge, VERDICT, F.make_valid_utf8(text))
 
     def _judge(self, texts: pa.Array, threshold: float) -> pa.Array:
         hazards = np.full(len(texts), _hazard(_sigmoid(self.leak)))

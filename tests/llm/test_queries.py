@@ -84,3 +84,14 @@ def test_held_out_languages(spark, small, database):
     truth = dict(database.sql("SELECT doc_id, lang FROM documents").fetchall())
     rows = queries.document_languages(spark, small).where("held_out").collect()
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows]) > 0.98
+
+
+@pytest.mark.parametrize(
+    "job",
+    [queries.repeated_passages, queries.packed_pieces, queries.document_languages],
+)
+def test_a_text_that_is_not_utf8_stops_no_job(spark, job):
+    # Corrupted on purpose: a character that is cut short, and a byte that UTF-8 never has.
+    broken = "concat('word ', id, CAST(X'E282' AS STRING), ' ', CAST(X'FF' AS STRING)) AS text"
+    docs = spark.range(4).selectExpr("id AS doc_id", broken, "'en' AS lang")
+    assert len(job(spark, {"documents": docs}).collect()) == 4
