@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from orderloom.sources.workspace import materialize, materialize_measuring
 
+PASSES_BY_ID = 2
+
 
 def parent_links(rows: DataFrame, node: str, parent: str) -> DataFrame:
     """A table's hierarchy as (node, parent), with null for a parent that the table lacks."""
@@ -85,7 +87,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named after one of its nodes. This is randomised contraction (Bögeholz, Brand
     and Todor, ICDE 2020): each pass merges every node into whichever of itself and its neighbours
     hashes lowest. Edges only ever get fewer, and a constant share of the nodes goes in each pass,
-    for long chains and large stars alike.
+    for long chains and large stars alike. The first PASSES_BY_ID go by the ids themselves, which at
+    once finishes the common case of stars around their smallest id.
     """
     merges = []
     for attempt in count():
@@ -111,7 +114,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _lowest_neighbour(edges: DataFrame, seed: int) -> DataFrame:
     def luck(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+        return F.col(node) if seed < PASSES_BY_ID else F.xxhash64(F.lit(seed), node)
 
     lower = F.when(luck("a") <= luck("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("offer"))
