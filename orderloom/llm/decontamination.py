@@ -8,6 +8,9 @@ partition gets MinHash signatures of its own length. They are bottom-k: a set's
 - An item partition's k is what a match may lack plus a few, so that a match must share those few.
 - A document partition's k is such that signatures of its largest sets reach, but for a chance of
   MISS_CHANCE, beyond the highest hash in any item's signature.
+- Stock wording that many items share, such as an instruction, would pair them all with every
+  document that has it. It enters a signature only if it is enough for a match on its own. No match
+  is lost by that, since the count holds for any k of an item's shingles.
 
 Pairs whose signatures share enough are candidates, and are verified on the shingles themselves.
 """
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.columns import quotient, total
 from orderloom.llm.documents import text_or_empty, texts_by_id, without_documents
+from orderloom.operators.joins import having_rare_id, with_group_totals
 from orderloom.sources.workspace import materialize, materialize_measuring, working_space
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -28,6 +32,8 @@ PARTITIONS_PER_DOUBLING = 4
 MISS_CHANCE = 1e-9
 # A candidate must share one more signature value for each so many shingles of the item.
 SHINGLES_PER_HIT = 16
+# A shingle that more items than this use is stock wording, and does not tell them apart.
+MOST_TELLING_USERS = 8
 # Items that take up no more than this, signatures and shingles together, are broadcast.
 BROADCAST_BYTES = 64 << 20
 
@@ -40,42 +46,19 @@ def find_leaks(
     Words are lower-cased runs of letters, digits and marks. A text of fewer than `width` words is
     one shingle, and such an item matches only a document that says just the same. Null texts
     and texts without words match nothing. Repeated rows count once, and where an id has several
-    texts the best match is reported. A null `item_id` is an id like any other.
+    texts the best match is reported. A null `item_id` is an id like any other, and a row with a
+    null `doc_id` is skipped. Other columns are ignored, and an empty side gives no rows.
 
     The corpus is scanned twice, and only candidates' ids are shuffled in the first pass. Against a
     benchmark too large to broadcast, signatures are shuffled too, and Spark splits common ones.
     """
-    if not 0 < threshold <= 1 or width < 1:
-        raise ValueError("threshold must be above 0 and at most 1, and width at least 1")
-    share = Fraction(str(threshold))
-    texts = texts_by_id(docs)
     with working_space(docs.sparkSession) as keep:
-        index, tally = materialize_measuring(
-            _item_index(items, width, share),
-            ceiling=F.max(F.array_max("signature")),
-            size=total("bytes"),
-        )
-        offer = F.broadcast if tally["size"] <= BROADCAST_BYTES else lambda rows: rows
-        probes = index.select("item", "hits_needed", F.explode("signature").alias("minimum"))
-        candidates = materialize(
-            _document_minima(texts, width, reach=(tally["ceiling"] or 0) / 2**64 + 0.5)
-            .join(offer(probes), "minimum")
-            .groupBy("doc_id", "item", "hits_needed")
-            .count()
-            .where(F.col("count") >= F.col("hits_needed"))
-            .groupBy("doc_id")
-            .agg(F.collect_list("item").alias("items"))
-        )
-        wanted = index.select("item", "item_id", "needed", F.col("shingles").alias("wanted"))
-        shared = F.size(F.array_intersect("shingles", "wanted"))
+        names = _worded(items).select("item", "item_id").distinct()
         return keep(
-            texts.join(candidates, "doc_id")
-            .select("doc_id", "items", _shingles(F.col("text"), width).alias("shingles"))
-            .withColumn("item", F.explode("items"))
-            .join(offer(wanted), "item")
-            .where(shared >= F.col("needed"))
+            _matches(docs, items, width, threshold)
+            .join(names, "item")
             .groupBy("doc_id", "item_id")
-            .agg(F.max(shared / F.size("wanted")).alias("containment"))
+            .agg(F.max("containment").alias("containment"))
         )
 
 
@@ -83,33 +66,103 @@ def without_leaks(
     docs: DataFrame, items: DataFrame, *, width: int = 5, threshold: float = 0.8
 ) -> DataFrame:
     """The rows, with all their columns, whose id `find_leaks` does not report."""
-    return without_documents(docs, find_leaks(docs, items, width=width, threshold=threshold))
+    with working_space(docs.sparkSession) as keep:
+        leaking = keep(_matches(docs, items, width, threshold).select("doc_id").distinct())
+    return without_documents(docs, leaking)
+
+
+def _matches(docs: DataFrame, items: DataFrame, width: int, threshold: float) -> DataFrame:
+    """(doc_id, item, containment) for each text of a document and each item that it holds."""
+    if not 0 < threshold <= 1 or width < 1:
+        raise ValueError("threshold must be above 0 and at most 1, and width at least 1")
+    index, tally = materialize_measuring(
+        _item_index(items, width, Fraction(str(threshold))),
+        ceiling=F.max(F.array_max("signature")),
+        size=total("bytes"),
+    )
+    small, texts = tally["size"] <= BROADCAST_BYTES, texts_by_id(docs)
+    probes = index.select("item", "hits_needed", F.explode("signature").alias("minimum"))
+    candidates = materialize(
+        _document_minima(texts, width, reach=(tally["ceiling"] or 0) / 2**64 + 0.5)
+        .join(F.broadcast(probes) if small else probes, "minimum")
+        .groupBy("doc_id", "item", "hits_needed")
+        .count()
+        .where(F.col("count") >= F.col("hits_needed"))
+        .select("doc_id", "item")
+    )
+    held = having_rare_id(texts, candidates.select("doc_id").distinct()).select(
+        "doc_id",
+        F.xxhash64("text").alias("version"),
+        _shingles(F.col("text"), width).alias("shingles"),
+    )
+    # An outer explode keeps Spark from computing the shingles again just to test for an empty set.
+    held = held.select("doc_id", "version", F.explode_outer("shingles").alias("shingle"))
+    if small:
+        known = index.select(F.explode("shingles").alias("shingle"))
+        held = held.join(F.broadcast(known), "shingle", "left_semi")
+    return _verified(candidates.join(index, "item"), held)
+
+
+def _verified(candidates: DataFrame, held: DataFrame) -> DataFrame:
+    """Count shared shingles by a join, so that a text is read once however many items it holds."""
+    size, shared = F.size("shingles").alias("size"), F.col("count")
+    wanted = candidates.select("doc_id", "item", "needed", size, "shingles")
+    return (
+        wanted.withColumn("shingle", F.explode("shingles"))
+        .join(held.distinct(), ["doc_id", "shingle"])
+        .groupBy("doc_id", "version", "item", "needed", "size")
+        .count()
+        .where(shared >= F.col("needed"))
+        .select("doc_id", "item", (shared / F.col("size")).alias("containment"))
+    )
+
+
+def _worded(items: DataFrame) -> DataFrame:
+    """The items that have words. Those with the same text are searched for as one `item`."""
+    text = F.make_valid_utf8(text_or_empty())
+    named = items.select("item_id", F.xxhash64(text).alias("item"), text.alias("text"))
+    return named.where(F.col("text").rlike(WORD))
 
 
 def _item_index(items: DataFrame, width: int, share: Fraction) -> DataFrame:
+    """Each distinct item's shingles and signature, and how many of either a match must have."""
+
     def least_overlap(size: Column) -> Column:
         return quotient(size.cast("long") * share.numerator - 1, share.denominator) + 1
 
+    wordings = _worded(items).select("item", "text").distinct()
     text, size = F.col("text"), F.size("shingles")
     largest = _partition_bound(size)
-    length = largest - least_overlap(largest) + 1 + quotient(largest, SHINGLES_PER_HIT)
+    usual = largest - least_overlap(largest) + 1 + quotient(largest, SHINGLES_PER_HIT)
+    length = F.greatest(F.least(usual, "telling"), size - least_overlap(size) + 1)
     return (
-        items.select("item_id", text_or_empty().alias("text"))
-        .where(text.rlike(WORD))
-        .distinct()
+        wordings.join(_telling_first(wordings, width), "item")
         .withColumn("shingles", _shingles(text, width))
         .select(
-            F.xxhash64("item_id", text).alias("item"),
-            "item_id",
+            "item",
             "shingles",
             least_overlap(size).alias("needed"),
-            F.slice(_sorted_hashes(text, width), 1, length.cast("int")).alias("signature"),
-            (F.least(length, size) - size + least_overlap(size)).alias("hits_needed"),
+            F.slice("hashes", 1, length.cast("int")).alias("signature"),
+            (length - size + least_overlap(size)).alias("hits_needed"),
             (F.octet_length(text).cast("long") * width + 64 * size.cast("long")).alias("bytes"),
         )
     )
 
 
+def _telling_first(wordings: DataFrame, width: int) -> DataFrame:
+    """Each item's `hashes`: its `telling` ones from the least up, and then the stock ones."""
+    uses = wordings.select("item", F.explode(_sorted_hashes(F.col("text"), width)).alias("hash"))
+    turn = F.struct(F.greatest("users", F.lit(MOST_TELLING_USERS)).alias("users"), "hash")
+    return (
+        with_group_totals(uses, "hash", F.count("*").alias("users"))
+        .groupBy("item")
+        .agg(
+            F.sort_array(F.collect_list(turn))["hash"].alias("hashes"),
+            F.count_if(F.col("users") <= MOST_TELLING_USERS).alias("telling"),
+        )
+    )
+
+
 def _document_minima(texts: DataFrame, width: int, reach: float) -> DataFrame:
     """Each document's signature, a row per value. `reach` is the share of hashes that items use.
 

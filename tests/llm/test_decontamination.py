@@ -1,6 +1,7 @@
 """Benchmark leaks against comparing every document with every item."""
 
 import random
+from fractions import Fraction
 
 import pyarrow as pa
 import pytest
@@ -12,6 +13,16 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, rows_of, shingles, wo
 ITEMS = {"item_id": pa.int64(), "text": pa.string()}
 
 
+def leaks_of(rows, items, threshold=0.8, width=5):
+    wanted = [(item_id, shingles(text, width)) for item_id, text in items]
+    return sorted(
+        (doc_id, item_id, len(own & item) / len(item))
+        for doc_id, own in ((doc_id, shingles(text, width)) for doc_id, text in rows)
+        for item_id, item in wanted
+        if len(own & item) / len(item) >= threshold
+    )
+
+
 @pytest.mark.parametrize("threshold, width, broadcast_bytes", [(0.8, 5, 2**20), (0.35, 3, 0)])
 def test_whole_and_partial_items_in_documents_of_all_sizes(
     spark, spread, monkeypatch, threshold, width, broadcast_bytes
@@ -25,16 +36,32 @@ def test_whole_and_partial_items_in_documents_of_all_sizes(
         part = item[: max(1, round(len(item) * chance.uniform(0.3, 1.2)))]
         padding = 40_000 if doc_id == 0 else chance.choice([0, 3, 50, 600])
         rows.append((doc_id, f"{prose(1000 + doc_id, padding)}\n{', '.join(part).upper()}!"))
-    wanted = [(item_id, shingles(text, width)) for item_id, text in items]
-    expected = [
-        (doc_id, item_id, len(own & item) / len(item))
-        for doc_id, own in ((doc_id, shingles(text, width)) for doc_id, text in rows)
-        for item_id, item in wanted
-        if len(own & item) / len(item) >= threshold
-    ]
+    expected = leaks_of(rows, items, threshold, width)
     docs, benchmark = documents(spark, rows + rows[-30:]), rows_of(spark, ITEMS, items + items[:3])
     found = find_leaks(docs, benchmark, width=width, threshold=threshold)
-    assert sorted(found.collect()) == sorted(expected) and 50 < len(expected) < 230
+    assert sorted(found.collect()) == expected and 50 < len(expected) < 230
+
+
+def test_a_shared_instruction_pairs_nothing_and_hides_no_leak(spark, spread):
+    instruction, passage = prose(1, 30), prose(2, 100)
+    asked = [(n, f"{instruction} {prose(100 + n, 8 + n % 20)}") for n in range(60)]
+    index = decontamination._item_index(rows_of(spark, ITEMS, asked), 5, Fraction(4, 5))
+    probes = [value for row in index.collect() for value in row.signature]
+    assert max(map(probes.count, probes)) <= decontamination.MOST_TELLING_USERS
+
+    items = asked + [(100 + n, f"{passage} {prose(200 + n, 18 + n)}") for n in range(12)]
+    rows = [(n, f"{prose(300 + n, 40)} {instruction}") for n in range(20)]
+    rows += [(50, passage), *((100 + n, text[: -3 * n - 1]) for n, (_, text) in enumerate(asked))]
+    found = find_leaks(documents(spark, rows), rows_of(spark, ITEMS, items)).collect()
+    assert sorted(found) == leaks_of(rows, items)
+    assert {item_id for doc_id, item_id, _ in found if doc_id <= 50} == set(range(100, 107))
+
+
+def test_a_page_with_the_whole_benchmark_and_items_that_are_copies(spark):
+    items = [(n, prose(min(n, 1000), 20)) for n in range(1500)]
+    rows = [(1, "\n".join(text for _, text in items)), (2, prose(1000, 90)), (2, prose(7, 17))]
+    found = find_leaks(documents(spark, rows), rows_of(spark, ITEMS, items))
+    assert sorted(found.collect()) == leaks_of(rows, items)
 
 
 def test_the_threshold_itself_short_items_and_odd_rows(spark):
