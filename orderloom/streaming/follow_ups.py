@@ -77,9 +77,16 @@ def conversion_feeds(events: DataFrame, attempts: DataFrame) -> list[DataFrame]:
 
 
 def conversion_watch(
-    spark: SparkSession, folder: str, within: timedelta = ONE_DAY, max_delay: timedelta = MAX_DELAY
+    spark: SparkSession,
+    folder: str,
+    within: timedelta = ONE_DAY,
+    max_delay: timedelta = MAX_DELAY,
+    max_lag: timedelta | None = None,
 ) -> WaitingRoom:
-    """Started on `conversion_feeds`, it stores the purchases that follow a conversation."""
+    """Started on `conversion_feeds`, it stores the purchases that follow a conversation.
+
+    Give live feeds a `max_lag`, or purchases will wait through every weekend without calls.
+    """
 
     def converted(due: DataFrame, context: DataFrame) -> DataFrame:
         bought = ["event_id", "account_id", "value"]
@@ -96,7 +103,9 @@ def conversion_watch(
         )
         return credited.where(filled("match")).select(*bought, "match.*").drop("happened_at")
 
-    return WaitingRoom(spark, folder, converted, feeds=2, look_back=within, max_delay=max_delay)
+    return WaitingRoom(
+        spark, folder, converted, feeds=2, look_back=within, max_delay=max_delay, max_lag=max_lag
+    )
 
 
 def live_contact_conversions(

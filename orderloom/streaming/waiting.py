@@ -27,6 +27,10 @@ class WaitingRoom:
     `decide(due, context)` gets the distinct rows whose wait is over, and the rows from `look_back`
     before them to `look_ahead` after them, among which there may be copies. What it returns is
     added to the table `results`. Every feed has the columns `happened_at` and `received_at`.
+
+    A feed that falls quiet may be idle or may be behind, so by default the others wait for it. With
+    `max_lag` it is taken to be at most that far behind the foremost one. Decisions then go on and
+    the waiting rows stay few. Should it lag more after all, its rows are listed in `overdue`.
     """
 
     spark: SparkSession
@@ -36,6 +40,7 @@ class WaitingRoom:
     look_back: timedelta = timedelta(0)
     look_ahead: timedelta = timedelta(0)
     max_delay: timedelta = MAX_DELAY
+    max_lag: timedelta | None = None
 
     @property
     def results(self) -> StoredTable:
@@ -47,8 +52,13 @@ class WaitingRoom:
         """The recent rows. Those that nothing needs any more are dropped now and then."""
         return StoredTable(self.spark, f"{self.folder}/waiting")
 
+    @property
+    def overdue(self) -> StoredTable:
+        """With `max_lag`: the rows, new or sent again, that came after decisions they bear on."""
+        return StoredTable(self.spark, f"{self.folder}/overdue")
+
     def start(self, *feeds: DataFrame, every: timedelta | None = None) -> list[StreamingQuery]:
-        """Follow the feeds. Rows are decided as fast as the slowest feed allows."""
+        """Follow the feeds. Rows are decided as fast as the slowest feed, or `max_lag`, allows."""
         numbered = [
             feed.withColumn("feed", F.lit(number))
             for number, feed in zip(range(self.feeds), feeds, strict=True)
@@ -75,6 +85,9 @@ class WaitingRoom:
         if until:
             since = self._complete_until(rows.where(F.col("batch") != batch))
             self.results.append(self._decided(rows, since, until), batch)
+            if self.max_lag is not None:
+                passed = F.col("happened_at") < str(since + self.look_ahead) if since else False
+                self.overdue.append(rows.where((F.col("batch") == batch) & passed), batch)
             self.waiting.compact(keep=half_open("happened_at", until - self.look_back, None))
         return is_new
 
@@ -86,11 +99,12 @@ class WaitingRoom:
         return self.decide(due, context)
 
     def _complete_until(self, rows: DataFrame) -> datetime | None:
-        """The time before which rows have all their context; None until every feed has a row.
+        """The time before which rows have all their context; None while no such time is known.
 
-        Each feed's last arrival is always too recent to be dropped, so `waiting` keeps the clocks.
+        The arrival that sets this time is too recent to be dropped, so `waiting` keeps the clock.
         """
         clocks = [clock for _, clock in rows.groupBy("feed").agg(F.max("received_at")).collect()]
-        if len(clocks) < self.feeds:
-            return None
-        return min(clocks) - self.max_delay - self.look_ahead
+        reached = [min(clocks)] if len(clocks) == self.feeds else []
+        if clocks and self.max_lag is not None:
+            reached.append(max(clocks) - self.max_lag)
+        return max(reached) - self.max_delay - self.look_ahead if reached else None

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.catalog import JOBS, plain_sql
+from orderloom.plans.rules import REACHED_OUTCOMES
 from orderloom.session import overridden
 from orderloom.sources.schemas import SCHEMAS
 from orderloom.sources.stored import StoredTable
 from orderloom.streaming import sales
-from orderloom.streaming.follow_ups import cart_feed, cart_watch
+from orderloom.streaming.follow_ups import cart_feed, cart_watch, conversion_feeds, conversion_watch
 from orderloom.streaming.replay import deliver, run_to_end
 from orderloom.streaming.sales import live_sales, start_sales
 from orderloom.streaming.sessions import open_sessions, start_sessions
@@ -157,3 +158,28 @@ def test_a_cart_becomes_a_lead_only_when_no_purchase_can_still_arrive(spark, tmp
     assert leads_after((3, "purchase", 24, 26), (4, "cart", 53, 53)) == [2]
     assert leads_after((2, "cart", 26, 26), (4, "cart", 53, 53)) == [2]
     assert {row.event_id for row in watch.waiting.read().collect()} == {4}
+
+
+def test_a_quiet_feed_holds_purchases_up_no_longer_than_its_lag(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(StoredTable, "max_folders", 1)
+    shop, inbox = Shop(spark, tmp_path), f"{tmp_path}/calls"
+    watch = conversion_watch(spark, str(tmp_path), max_lag=timedelta(hours=6))
+
+    def call(attempt: int, hours: float) -> None:
+        row = (attempt, 1, REACHED_OUTCOMES[0], shop.at(hours), shop.at(hours))
+        columns = "attempt_id account_id outcome started_at received_at"
+        deliver(table(spark, "contact_attempts", columns, row), inbox, str(attempt))
+
+    def credited_after(*events):
+        calls = spark.readStream.schema(SCHEMAS["contact_attempts"]).parquet(f"{inbox}/ready/*")
+        run_to_end(watch.start(*conversion_feeds(shop.send(*events), calls)))
+        return dict(watch.results.read().select("event_id", "attempt_id").collect())
+
+    call(70, 0)
+    assert credited_after((1, "purchase", 1, 1), (2, "purchase", 9, 9)) == {}
+    assert credited_after((3, "purchase", 60, 60)) == {1: 70, 2: 70}
+    assert [row.event_id for row in watch.waiting.read().collect()] == [3]
+    call(71, 5)
+    call(72, 55)
+    assert credited_after((4, "purchase", 99, 99)) == {1: 70, 2: 70, 3: 72}
+    assert [row.attempt_id for row in watch.overdue.read().collect()] == [71]
