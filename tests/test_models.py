@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.catalog import JOBS
-from orderloom.models.clusters import customer_clusters
+from orderloom.models.clusters import _centres, customer_clusters
 from orderloom.models.customers import customer_value_forecast, lapse_risk
 from orderloom.models.demand import demand_forecast
 from orderloom.models.planning import contact_plan
@@ -194,6 +194,12 @@ def test_clusters_are_tighter_than_any_cut_into_fifths(spark, small):
     assert at_home >= 0.9 and scatter < best_cut
 
 
+def test_centres_are_the_exact_means_of_their_buyers(spark):
+    buyers = frame(spark, "x DOUBLE", [(0.0011,)] * 3 + [(0.0051,), (9.0002,), (9.0006,)])
+    (low,), (high,) = _centres(buyers, [F.col("x")], clusters=2, seed=1)
+    assert (low, high) == pytest.approx((0.0021, 9.0004), abs=1e-6)
+
+
 @pytest.mark.parametrize(
     "name, known_until, outcomes, bounds",
     [

@@ -10,6 +10,7 @@ import pytest
 from orderloom.catalog import JOBS
 from orderloom.cli import build_parser, main
 from orderloom.session import overridden
+from orderloom.sources.stored import StoredTable
 from tests.tables import frames, table
 
 
@@ -58,6 +59,20 @@ def test_unused_columns_are_not_read_and_leaders_are_picked_before_the_shuffle(p
     assert re.search("WindowGroupLimit.*Partial", plan)
 
 
+def test_no_remarks_but_those_of_orphans_are_shuffled_for_the_facts(plan_of, monkeypatch):
+    replace = StoredTable.replace
+
+    def explained(table, rows):
+        rows.explain()
+        return replace(table, rows)
+
+    monkeypatch.setattr(StoredTable, "replace", explained)
+    orphans, facts = plan_of("sales_fact_build").split("== Physical Plan ==")[1:3]
+    below_the_filter = orphans.partition("BroadcastHashJoin")[2]
+    assert "remark" in below_the_filter and "hashpartitioning" not in below_the_filter
+    assert "order_lines" in facts and "remark" not in facts
+
+
 def test_the_flagship_takes_its_rules_as_parameters(spark, odd):
     rows = [
         (1, 1, "X", 10.005, datetime(2020, 1, 9)),
