@@ -1,51 +1,86 @@
 """The bounded sample of labelled texts on which a classifier is fitted."""
 
+from collections import Counter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderloom.llm.documents import texts_by_id
-from orderloom.sources.workspace import materialize
+from orderloom.operators.ranking import best
+from orderloom.sources.workspace import materialize, scratch_scope
 
-# No single text may take up more than this share of the sample's bytes.
-LARGEST_SHARE = 1 / 16
+DRAW_ORDER = ("turn", "label", "doc_id")
 
 
 class SampleBound(NamedTuple):
-    """The most rows, and the most bytes of text, that a training sample holds."""
+    """The most rows, and the most bytes of text, that a training sample holds.
+
+    A drawn text is passed over only if it no longer fits. A label that would be left without any
+    gets its shortest on top, so that none goes unlearned because its texts are long.
+    """
 
     rows: int = 6_000
     text_bytes: int = 12 << 20
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> pa.Table:
-    """Whole texts with their `label`, as evenly divided among the labels as their sizes allow.
+def draw_examples(
+    docs: DataFrame, labels: DataFrame, rows: int, content: Column, *, balanced: bool = True
+) -> DataFrame:
+    """(doc_id, label, turn, content) for at most `rows` of the labelled documents that exist.
 
-    `labels` has `doc_id` and `label`; rows with a null in either are skipped. The choice depends
-    only on the ids, so it is the same in every run. The ids are drawn first, and the corpus is then
-    scanned once without a shuffle.
+    `labels` has `doc_id` and `label`; rows with a null in either are skipped. `content` is what to
+    keep of a `text`, and `turn` the order of the draw, in which all labels come up equally often if
+    it is `balanced`. That depends only on the ids, so it is the same in every run. An id counts
+    once per label, with whichever of its texts hashes lowest. Only drawn texts are ever shuffled.
     """
-    known = labels.select(F.col("doc_id").cast("long"), "label").dropna()
-    luck = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / (1 << 52)
-    # Once stored, the few label sizes are known to be small, so no row is shuffled by its label.
-    sizes = materialize(known.groupBy("label").agg(F.count("*").alias("peers")))
-    drawn = (
-        known.join(sizes, "label")
-        .select("doc_id", "label", (luck * F.col("peers")).alias("turn"))
-        .where(F.col("turn") <= bound.rows)
-        .distinct()
-        .orderBy("turn", "label")
-        .limit(bound.rows)
+    texts = texts_by_id(docs)
+    named = labels.select(F.col("doc_id").cast("long"), "label").dropna().distinct()
+    known = materialize(named.join(texts.select("doc_id").distinct(), "doc_id"))
+    turn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / (1 << 52)
+    if balanced:
+        # Once stored, the few label sizes are known to be small, so no row is shuffled by label.
+        known = known.join(materialize(known.groupBy("label").count()), "label")
+    peers = F.col("count") if balanced else F.lit(known.count())
+    drawn = materialize(
+        known.select("doc_id", "label", (turn * peers).alias("turn"))
+        # About one id comes up per turn, so later turns are not needed to fill the sample.
+        .where(F.col("turn") <= 2 * rows + 64)
+        .orderBy(*DRAW_ORDER)
+        .limit(rows)
     )
-    size = F.octet_length("text") + 1
-    fitting = texts_by_id(docs).where(size <= bound.text_bytes * LARGEST_SHARE)
-    so_far = Window.orderBy("turn", "label", "text").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        fitting.join(F.broadcast(drawn), "doc_id")
-        .withColumns({"rows": F.count("*").over(so_far), "bytes": F.sum(size).over(so_far)})
-        .where((F.col("rows") <= bound.rows) & (F.col("bytes") <= bound.text_bytes))
-        .select("text", "label")
-        .toArrow()
+    fetched = texts.join(F.broadcast(drawn), "doc_id").select(
+        *drawn.columns, F.xxhash64("text").alias("version"), content.alias("content")
     )
+    return best(fetched, ["doc_id", "label"], ["version"]).drop("version")
+
+
+def training_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> pa.Table:
+    """Whole texts with their `label`, as evenly divided among the labels as their sizes allow.
+
+    The bytes are shared out on the drawn texts' lengths, before any text is collected.
+    """
+    spark = docs.sparkSession
+    with scratch_scope(spark):
+        examples = draw_examples(docs, labels, bound.rows, F.col("text"))
+        drawn = materialize(examples.withColumn("key", F.xxhash64("doc_id", "label")))
+        sizes = drawn.select(*DRAW_ORDER, "key", F.octet_length("content").alias("size"))
+        chosen = _fitting(sorted(sizes.collect()), bound.text_bytes)
+        keys = spark.createDataFrame(pa.table({"key": pa.array(chosen, pa.int64())}))
+        sample = drawn.join(F.broadcast(keys), "key", "left_semi").toArrow()
+    in_turn = sample.sort_by([(name, "ascending") for name in DRAW_ORDER])
+    return pa.table({"text": in_turn["content"], "label": in_turn["label"]})
+
+
+def _fitting(drawn: list[Row], text_bytes: int) -> set[int]:
+    """The keys to take: first each label fills its equal part of the bytes, then all the rest."""
+    shortest = {row.label: row.key for row in sorted(drawn, key=lambda row: -row.size)}
+    taken, spent, left = set(), Counter(), text_bytes
+    for allowance in (text_bytes // max(len(shortest), 1), text_bytes):
+        for row in drawn:
+            if row.key not in taken and row.size <= min(left, allowance - spent[row.label]):
+                taken.add(row.key)
+                spent[row.label] += row.size
+                left -= row.size
+    return taken | {key for label, key in shortest.items() if label not in spent}
