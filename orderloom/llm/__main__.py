@@ -14,6 +14,9 @@ CORPUS_JOBS = [
     queries.packed_pieces,
     queries.document_languages,
     queries.near_copies,
+    queries.infilled_texts,
+    queries.manifest_entries,
+    queries.quality_scores,
 ]
 
 if __name__ == "__main__":

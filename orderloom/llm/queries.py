@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from orderloom.functions.columns import or_zero
 from orderloom.llm.decontamination import find_leaks
 from orderloom.llm.documents import texts_by_id
+from orderloom.llm.infilling import fill_in_middle, restored
 from orderloom.llm.jaccard_join import similarity_classes
 from orderloom.llm.language import fit_languages
 from orderloom.llm.licenses import scan_licenses
+from orderloom.llm.manifest import build_manifest
 from orderloom.llm.packing import pack_sequences
+from orderloom.llm.quality import fit_quality
 from orderloom.llm.substring_dedup import cut_repeats
 from orderloom.llm.tables import in_fold, read_corpus
 from orderloom.llm.token_files import read_token_files, write_token_files
@@ -161,3 +164,35 @@ def near_copies(spark: SparkSession, data: Data) -> DataFrame:
     """Each document's class of near copies and its links, at 0.8 similarity of five-word runs."""
     classes = similarity_classes(read_corpus(spark, data, "documents"))
     return classes.select("doc_id", "class_id", "n_links")
+
+
+def infilled_texts(spark: SparkSession, data: Data) -> DataFrame:
+    """How each document is cut for filling in the middle, with digests of output and round trip."""
+    return fill_in_middle(read_corpus(spark, data, "documents")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored("output", "form"), 256).alias("restored_sha256"),
+    )
+
+
+def manifest_entries(spark: SparkSession, data: Data, *, revised: str | None = None) -> DataFrame:
+    """Each document's digest, with the proof that ties it to one root for the whole corpus.
+
+    `revised` may name the folder of a later copy of the corpus. Each document that differs there
+    gets the root that the corpus would have with just this change.
+    """
+    manifest = build_manifest(read_corpus(spark, data, "documents"))
+    return manifest.entries(read_corpus(spark, revised, "documents") if revised else None)
+
+
+def quality_scores(spark: SparkSession, data: Data) -> DataFrame:
+    """Each document's chance of good quality, learned from four fifths of the labels."""
+    docs, held_out = texts_by_id(read_corpus(spark, data, "documents")), in_fold(0, of=5)
+    model = fit_quality(docs, read_corpus(spark, data, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")))
+    scored = scored.toDF("doc_id", "held_out", "score")
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))

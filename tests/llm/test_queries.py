@@ -28,7 +28,9 @@ def texts(database):
     return database.sql("SELECT doc_id, text FROM documents ORDER BY doc_id").fetchall()
 
 
-@pytest.mark.parametrize("job", [queries.nearest_vectors, queries.archived_pages])
+@pytest.mark.parametrize(
+    "job", [queries.nearest_vectors, queries.archived_pages, queries.infilled_texts]
+)
 def test_job_matches_its_sql(spark, small, database, job):
     found, expected = job(spark, small).toArrow(), database.sql(plain_sql(job)).to_arrow_table()
     order = [(name, "ascending") for name in expected.column_names]
@@ -80,6 +82,13 @@ def test_held_out_toxicity(spark, medium):
     assert flagged[1] > 0.88 and flagged[0] < 0.01
 
 
+def test_held_out_quality(spark, medium):
+    labels = spark.read.parquet(f"{medium}/labels.parquet")
+    judged = queries.quality_scores(spark, medium).where("held_out").join(labels, "doc_id")
+    kept = dict(judged.groupBy("quality").avg("predicted").collect())
+    assert kept[1] > 0.99 and kept[0] < 0.3
+
+
 def test_held_out_languages(spark, small, database):
     truth = dict(database.sql("SELECT doc_id, lang FROM documents").fetchall())
     rows = queries.document_languages(spark, small).where("held_out").collect()
@@ -88,7 +97,12 @@ def test_held_out_languages(spark, small, database):
 
 @pytest.mark.parametrize(
     "job",
-    [queries.repeated_passages, queries.packed_pieces, queries.document_languages],
+    [
+        queries.repeated_passages,
+        queries.packed_pieces,
+        queries.document_languages,
+        queries.infilled_texts,
+    ],
 )
 def test_a_text_that_is_not_utf8_stops_no_job(spark, job):
     # Corrupted on purpose: a character that is cut short, and a byte that UTF-8 never has.
