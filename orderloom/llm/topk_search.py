@@ -5,6 +5,9 @@ The method is that of Fagin, Lotem and Naor, "Optimal Aggregation Algorithms for
 block, sorts the shard into a list per dimension, and reads the lists in step. What it has not read
 of a candidate lies between the last values read, which bounds the candidate's score from below and
 above. A query is done when no outsider's upper bound reaches the k-th best lower bound.
+
+Bounds are doubles. Only for pairs too large for those to be exact are they widened by what rounding
+can do, so an outlier slows nothing else. The remaining contenders are scored in whole numbers.
 """
 
 from collections.abc import Iterator
@@ -22,17 +25,26 @@ from orderloom.llm.runtime import map_groups
 from orderloom.operators.ranking import best, top_k
 from orderloom.sources.workspace import materialize_measuring
 
-# Any two vectors within this squared length have an inner product that fits a long.
-MAX_SQUARED_LENGTH = 2.0**62
+# A sum of whole numbers is exact while its terms' sizes add up to less than this.
+EXACT_IN_DOUBLES = 2.0**52
+EXACT_IN_LONGS = 2.0**62
 QUERIES_AT_ONCE = 64
+PAIRS_AT_ONCE = 1 << 14
+
+# `overflow` is 1 or -1 where a score lies above or below the range of a long, and is then null.
+SCORES = "query_id long, vec_id long, score long, overflow long"
 
 
 def quantize(vector: ColumnOrName, scale: int) -> Column:
-    """Each component x as floor(scale * x); null where x is null, not finite or beyond a long."""
+    """Each component x as the double floor(scale * x); null where x is null or not finite."""
 
     def component(value: Column) -> Column:
         scaled = value.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        return (
+            F.when(F.abs(scaled) < EXACT_IN_DOUBLES, F.floor(scaled).cast("double"))
+            .when(F.abs(scaled) < np.inf, scaled)
+            .when(F.abs(value) < np.inf, F.raise_error("a scaled component exceeds a double"))
+        )
 
     return F.transform(vector, component)
 
@@ -48,11 +60,12 @@ def top_inner_products(
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's `k` best candidates, or all if there are fewer.
 
-    Both sides have `vec_id` and an integer array `vector`. Ties go to the smaller id, and with
-    `skip_own` a query does not find the candidate that has its id. Shorter vectors, empty ones
-    included, count as padded with zeros. Rows that repeat an id count once, by their least vector.
-    A row takes no part if its id, its vector or a component is null, or if the vector is too long
-    for scores to fit a long. Other columns are ignored, and an empty side gives no rows.
+    Both sides have `vec_id` and a `vector` of whole numbers, as integers or both as doubles. Ties
+    go to the smaller id, and with `skip_own` a query does not find the candidate that has its id.
+    Shorter vectors, empty ones included, count as padded with zeros. Rows that repeat an id count
+    once, by their least vector. A row takes no part if its id, its vector or a component is null.
+    Components may be of any size; only a returned score that does not fit a long is an error.
+    Other columns are ignored, and an empty side gives no rows.
 
     Both sides are dealt by a hash of the id, so equal vectors do not crowd a task. A task holds
     about `shard_rows` candidates and `block_rows` queries, and passes on `k` rows per query.
@@ -71,28 +84,36 @@ def top_inner_products(
         offered.withColumn("asks", F.lit(False))
     )
     search = partial(_search_tile, k=k, skip_own=skip_own)
-    found = map_groups(tiles, ["shard", "block"], search, "query_id long, vec_id long, score long")
-    ranked = top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return ranked.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
+    found = map_groups(tiles, ["shard", "block"], search, SCORES)
+    ranked = top_k(found, ["query_id"], [F.desc("overflow"), F.desc("score"), "vec_id"], k)
+    score = F.coalesce("score", F.raise_error("one of the best scores does not fit a long"))
+    return ranked.select("query_id", F.col("rank").cast("int"), "vec_id", score.alias("score"))
 
 
 def narrow_down(queries: np.ndarray, vectors: np.ndarray, contenders: np.ndarray, k: int) -> int:
     """Strike from `contenders[query, vector]` all but each query's `k` best; ties keep the first.
 
-    Returns how many entries of each sorted list had to be read.
+    More stay only where scores are so large and so close that doubles cannot order them. Returns
+    how many entries of each sorted list had to be read.
     """
     count, read = len(vectors), 0
-    readings = _read_lists(vectors)
-    while len(undecided := np.flatnonzero(contenders.sum(axis=1) > k)):
+    readings, weights = _read_lists(vectors), np.abs(queries).sum(axis=1)
+    rounding = (vectors.shape[1] + 8) * np.finfo(float).eps
+    while read < count and len(undecided := np.flatnonzero(contenders.sum(axis=1) > k)):
         read, least, most = next(readings)
         # Scores are doubled to stay whole, and stretched so that the position can break ties.
         centres, radii = (least + most) * count, (most - least) * count
+        extents = (np.abs(centres) + radii).max(axis=1, initial=0)
         for asking in np.array_split(undecided, ceil(len(undecided) / QUERIES_AT_ONCE)):
             alive = np.flatnonzero(contenders[asking].any(axis=0))
             cells = np.ix_(asking, alive)
             running = contenders[cells]
             middle = queries[asking] @ centres[alive].T - alive
             doubt = np.abs(queries[asking]) @ radii[alive].T
+            if not weights[asking].max() * extents[alive].max() < EXACT_IN_DOUBLES:
+                sizes = np.outer(weights[asking], extents[alive])
+                doubt += np.where(sizes < EXACT_IN_DOUBLES, 0, sizes * rounding)
+                middle, doubt = np.nan_to_num(middle), np.where(np.isnan(doubt), np.inf, doubt)
             lower = np.where(running, middle - doubt, -np.inf)
             to_beat = np.partition(lower, -k, axis=1)[:, -k, None]
             contenders[cells] = running & (middle + doubt >= to_beat)
@@ -120,9 +141,10 @@ def _read_lists(vectors: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarr
 
 
 def _deal(rows: DataFrame, part_rows: int) -> tuple[DataFrame, int]:
-    typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    usable = typed.where(F.col("vec_id").isNotNull() & (squared <= MAX_SQUARED_LENGTH))
+    floating = dict(rows.dtypes)["vector"] in ("array<float>", "array<double>")
+    vector = F.col("vector").cast("array<double>" if floating else "array<long>")
+    typed = rows.select(F.col("vec_id").cast("long"), vector)
+    usable = typed.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x - x == 0))
     stored, tally = materialize_measuring(best(usable, ["vec_id"], ["vector"]), rows=F.count("*"))
     parts = max(1, ceil(tally["rows"] / part_rows))
     return stored.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts))), parts
@@ -131,19 +153,31 @@ def _deal(rows: DataFrame, part_rows: int) -> tuple[DataFrame, int]:
 def _search_tile(tile: pa.Table, k: int, skip_own: bool) -> pa.Table:
     tile = tile.sort_by("vec_id")
     ids, asks = tile["vec_id"].to_numpy(), tile["asks"].to_numpy()
-    matrix = _exact_matrix(tile["vector"].combine_chunks())
+    matrix = _padded(tile["vector"].combine_chunks())
     queries, vectors = matrix[asks], matrix[~asks]
     contenders = (ids[asks, None] != ids[~asks]) | (not skip_own)
-    narrow_down(queries, vectors, contenders, k)
-    asking, winners = np.nonzero(contenders)
-    scores = (queries[asking] * vectors[winners]).sum(axis=1).astype(np.int64)
-    return pa.table({"query_id": ids[asks][asking], "vec_id": ids[~asks][winners], "score": scores})
-
-
-def _exact_matrix(vectors: pa.Array) -> np.ndarray:
-    """Zero-padded rows: doubles where these hold every bound exactly, else unbounded integers."""
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max()), np.int64)
-    matrix[owners(lengths), ranges(0, lengths)] = vectors.flatten().to_numpy()
-    largest_bound = 4 * matrix.size * int(np.abs(matrix).max(initial=0)) ** 2
-    return matrix.astype(np.float64 if largest_bound < 2**52 else object)
+    with np.errstate(over="ignore", invalid="ignore"):
+        narrow_down(queries.astype(float), vectors.astype(float), contenders, k)
+        pairs = np.nonzero(contenders)
+        steps = np.array_split(np.stack(pairs), len(pairs[0]) // PAIRS_AT_ONCE + 1, axis=1)
+        scores = np.concatenate([_scores(queries[some], vectors[won]) for some, won in steps])
+    overflow = (scores >= 2**63).astype(np.int64) - (scores < -(2**63))
+    fitting = pa.array(np.where(overflow, 0, scores).astype(np.int64), mask=overflow != 0)
+    named = {"query_id": ids[asks][pairs[0]], "vec_id": ids[~asks][pairs[1]]}
+    return pa.table(named | {"score": fitting, "overflow": overflow})
+
+
+def _padded(vectors: pa.Array) -> np.ndarray:
+    lengths, components = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
+    matrix = np.zeros((len(lengths), lengths.max()), components.dtype)
+    matrix[owners(lengths), ranges(0, lengths)] = components
+    return matrix
+
+
+def _scores(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The inner products of paired rows. Only those beyond longs take unbounded integers."""
+    small = np.abs(left.astype(float) * right).sum(axis=1) < EXACT_IN_LONGS
+    scores = (left.astype(np.int64) * right.astype(np.int64)).sum(axis=1).astype(object)
+    unbounded = np.frompyfunc(int, 1, 1)
+    scores[~small] = (unbounded(left[~small]) * unbounded(right[~small])).sum(axis=1)
+    return scores

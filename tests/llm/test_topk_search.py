@@ -52,8 +52,9 @@ def test_many_tiles_ties_and_odd_vectors(spark, spread):
     usable = list(enumerate(np.random.default_rng(1).integers(-4, 5, (90, 6)).tolist(), -5))
     usable += [(100 + copy, [4, 4, 4, 4, 4, 4]) for copy in range(45)]
     usable += [(200, []), (201, [9]), (202, [0] * 9 + [1]), (203, [2**31]), (204, [-(2**31) + 1])]
-    useless = [(None, [99]), (300, None), (301, [99, None]), (302, [2**40]), (201, [50])]
+    useless = [(None, [99]), (300, None), (301, [99, None]), (201, [50])]
     queries = usable[::7] + usable[-5:]
+    usable += [(210 + n, [0, 2**58 + n % 4, n]) for n in range(20)] + [(230, [-(2**31) - 5])]
     found = top_inner_products(
         rows_of(spark, VECTORS, queries + queries[:2] + useless),
         rows_of(spark, VECTORS, usable + usable[:9] + useless),
@@ -72,6 +73,26 @@ def test_components_are_floored_and_unusable_vectors_take_no_part(spark):
     assert found.collect() == [(0, 1, 1, -256 + 256 * 128)]
 
 
+def test_large_components_take_part(spark):
+    rows = [(0, [1.0, 0, 0]), (50, [0, 1e7, 0]), (1, [1e7, 0, 0]), (2, [0.5, 1.0, 2.0**120])]
+    rows += [(3, [-(2.0**120), -(2.0**120), 0])] + [(n, [1 / n, n, 0]) for n in (4, 8, 16)]
+    embeddings = rows_of(spark, {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())}, rows)
+    whole = [(vec_id, [int(256 * x) for x in vector]) for vec_id, vector in rows]
+    found = nearest_vectors(spark, {"embeddings": embeddings})
+    assert sorted(found.collect()) == list(brute_force(whole[:2], whole, 5))
+    with pytest.raises(Exception, match="does not fit a long"):
+        nearest_vectors(spark, {"embeddings": embeddings}, k=7).collect()
+
+
+def test_outliers_leave_the_other_bounds_exact():
+    vectors = np.random.default_rng(2).integers(-2, 3, (3000, 4)).astype(float)
+    vectors[7, 0] = 1e30
+    queries = vectors[:20]
+    contenders = np.ones((20, 3000), bool)
+    narrow_down(queries, vectors, contenders, 5)
+    assert np.delete(contenders, 7, axis=0).sum(axis=1).max() <= 6
+
+
 @pytest.mark.parametrize("queries, candidates", [([], [(1, [1])]), ([(1, [1])], [])])
 def test_an_empty_side_gives_no_rows(spark, queries, candidates):
     sides = rows_of(spark, VECTORS, queries), rows_of(spark, VECTORS, candidates)
