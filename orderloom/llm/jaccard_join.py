@@ -9,9 +9,11 @@ is missed with a chance of at most 1 - `Forest.recall`, far less if it lies abov
    a metric, so the texts within half the allowed distance of their leader, the camp's core, are all
    linked to each other. A tight group of any size thus costs one comparison per text. Where only
    classes are wanted and no counts, the core is all the texts that are linked to the leader.
-4. Camps are cut into blocks of bounded size. Two blocks whose camps share a node form a tile, in
-   which one task climbs the forest's tries and verifies the candidates exactly. Each pair of texts
-   lies in just one tile, which reports a row per text and not per pair.
+4. Camps are cut into blocks of bounded size. Two blocks that share a node form a tile, in which
+   one task climbs the forest's tries and verifies the candidates exactly. Each pair of texts lies
+   in just one tile, which reports a row per text and not per pair.
+5. Pages made from one template crowd the same nodes without being linked. Within a crowd, a text
+   goes only to the tiles where its rarest shingles leave a link possible, which loses none.
 """
 
 from collections.abc import Callable
@@ -25,16 +27,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.columns import or_zero
+from orderloom.functions.columns import filled, or_zero, quotient
 from orderloom.llm.buffers import binary_array, flat_bytes
 from orderloom.llm.documents import texts_by_id, without_documents
 from orderloom.llm.lsh_forest import DEPTH, Forest
 from orderloom.llm.runtime import map_groups, map_texts
 from orderloom.llm.shingles import Sets, overlaps, shingle_sets
 from orderloom.operators.graph import connected_components
-from orderloom.operators.joins import with_group_totals
+from orderloom.operators.joins import salted_join, with_group_totals
 from orderloom.operators.ranking import best
-from orderloom.sources.workspace import materialize, working_space
+from orderloom.sources.workspace import materialize, materialize_measuring, working_space
 
 # A text weighs at least this many shingles, which bounds the texts in a block as well.
 LEAST_WEIGHT = 512
@@ -45,12 +47,16 @@ LINK_PAIRS = "left_id long, right_id long, similarity double"
 
 @dataclass(frozen=True)
 class JaccardJoin:
-    """The shingles' `width` in words, the similarity `threshold`, and the search's layout."""
+    """The shingles' `width` in words, the similarity `threshold`, and the search's layout.
+
+    A text is in a crowd if it meets over `crowd` others. That and the blocks' size steer only cost.
+    """
 
     width: int = 5
     threshold: float = 0.8
     forest: Forest = Forest()
     block_shingles: int = 1 << 19
+    crowd: int = 32
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1 or self.width < 1:
@@ -70,15 +76,16 @@ def similarity_classes(
     `text_id` is the smallest id with the same shingles, `class_id` the smallest that links lead to,
     and `n_links` counts the other documents linked directly, copies included. Short, empty and null
     texts are linked only to their copies (see `shingle_sets`). An id that repeats gets one row, for
-    whichever of its texts hashes lowest. Without `count_links` there is no `n_links`, and the same
-    classes take fewer comparisons.
+    whichever of its texts hashes lowest. Other columns are ignored, and an empty table gives no
+    rows. Without `count_links` there is no `n_links`, and the same classes take fewer comparisons.
     """
     with working_space(docs.sparkSession) as keep:
         members, texts = _distinct_texts(docs, join)
         nodes, neighbours = _neighbours(docs, texts, join)
         core_share = (1 + join.share) / 2 if count_links else join.share
         camps = _camps(_in_core(neighbours, core_share), join)
-        tiles = _search(nodes, neighbours, camps, partial(_link_counts, join=join), LINK_COUNTS)
+        seats = _seats(nodes, neighbours, camps, join)
+        tiles = _search(seats, neighbours, partial(_link_counts, join=join), LINK_COUNTS)
         classes = _classes(materialize(tiles.union(_core_reports(camps))))
         results = texts.join(classes, "text_id", "left").select(
             "fingerprint",
@@ -102,7 +109,8 @@ def similar_pairs(
         members, texts = _distinct_texts(docs, join)
         nodes, neighbours = _neighbours(docs, texts, join)
         camps = _camps(neighbours.withColumn("core", F.lit(False)), join)
-        pairs = _search(nodes, neighbours, camps, partial(_link_pairs, join=join), LINK_PAIRS)
+        seats = _seats(nodes, neighbours, camps, join)
+        pairs = _search(seats, neighbours, partial(_link_pairs, join=join), LINK_PAIRS)
         return keep(pairs), keep(members.join(texts, "fingerprint").select("doc_id", "text_id"))
 
 
@@ -151,10 +159,15 @@ def _neighbours(
     )
     connected = nodes.withColumn("ties", F.sum("mates").over(Window.partitionBy("text_id")))
     standing = F.max(F.struct("ties", F.col("text_id").alias("leader"))).alias("best")
+    # Nodes with the same best text hold much the same texts, so only the largest of them counts.
+    crowded = (F.sum("mates") > join.crowd).alias("crowded")
     wanted = materialize(
         with_group_totals(connected, "node", standing)
+        .repartition("text_id")
+        .groupBy("text_id", "best")
+        .agg(F.max("mates").alias("mates"))
         .groupBy("text_id")
-        .agg(F.max("best")["leader"].alias("leader"))
+        .agg(F.max("best")["leader"].alias("leader"), crowded)
         .join(texts.drop("fingerprint"), "text_id")
     )
     key = ["text_id", "version"]
@@ -164,7 +177,7 @@ def _neighbours(
     )
     once = best(sources.join(wanted, key), key, ["copies"])
     return nodes, materialize(
-        once.select("text_id", "copies", "labels", "leader", shingles.alias("shingles"))
+        once.select("text_id", "copies", "labels", "leader", "crowded", shingles.alias("shingles"))
     )
 
 
@@ -172,7 +185,8 @@ def _in_core(neighbours: DataFrame, share: Fraction) -> DataFrame:
     leaders = neighbours.select("text_id", "shingles").toDF("leader", "centre")
     shared = F.size(F.array_intersect("shingles", "centre")).cast("long")
     sizes = F.size("shingles").cast("long") + F.size("centre")
-    return neighbours.join(leaders, "leader").withColumn("core", _reaches(shared, sizes, share))
+    led = salted_join(neighbours.drop("labels"), leaders, "leader")
+    return led.withColumn("core", _reaches(shared, sizes, share))
 
 
 def _core_reports(camps: DataFrame) -> DataFrame:
@@ -188,49 +202,107 @@ def _reaches(shared: Column | np.ndarray, sizes: Column | np.ndarray, share: Fra
 
 
 def _camps(neighbours: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Each text's `camp`, in which a core and the rest count apart, and that camp's totals."""
+    """Each text's `camp`, in which a core and the rest count apart, its `block`, and totals."""
     size = F.greatest(F.size("shingles"), F.lit(LEAST_WEIGHT))
     weight = F.least(size, F.lit(join.block_shingles)).alias("weight")
     camp = F.xxhash64("leader", "core").alias("camp")
-    placed = materialize(neighbours.select("text_id", "copies", "leader", "core", camp, weight))
-    return materialize(
-        with_group_totals(
-            placed,
-            "camp",
-            F.ceil(F.sum("weight") / join.block_shingles).alias("blocks"),
-            F.sum("copies").alias("camp_copies"),
-            F.min("text_id").alias("eldest"),
-        )
+    placed = neighbours.select("text_id", "copies", "leader", "core", "crowded", camp, weight)
+    totalled = with_group_totals(
+        materialize(placed),
+        "camp",
+        F.ceil(F.sum("weight") / join.block_shingles).alias("blocks"),
+        F.sum("copies").alias("camp_copies"),
+        F.min("text_id").alias("eldest"),
     )
+    block = F.xxhash64("camp", F.pmod(F.xxhash64("text_id"), "blocks"))
+    return materialize(totalled.withColumn("block", block))
 
 
-def _search(
-    nodes: DataFrame,
-    neighbours: DataFrame,
-    camps: DataFrame,
-    report: Callable[[pa.Table], pa.Table],
-    schema: str,
+def _seats(
+    nodes: DataFrame, neighbours: DataFrame, camps: DataFrame, join: JaccardJoin
 ) -> DataFrame:
-    """Send each text to its block's tile with every block of every camp that it meets at a node."""
-    camped = nodes.select("text_id", "node").join(camps, "text_id")
-    present = camped.select("node", "camp", "blocks").distinct().toDF("node", "other", "theirs")
-    meetings = (
-        camped.join(present, "node")
-        .where(~F.col("core") | (F.col("camp") != F.col("other")))
-        .select("text_id", "camp", "blocks", "other", "theirs")
+    """(text_id, block, their_block) for each block in which a text may have a partner."""
+    camped = nodes.join(camps, "text_id")
+    # Where two texts of a crowd meet, each at first learns only the other's camp.
+    their_block = F.when(~(F.col("crowded") & F.col("visitor")), F.col("block"))
+    present = (
+        camped.withColumn("visitor", F.explode(F.lit([True, False])))
+        .select("node", "visitor", "camp", their_block)
+        .toDF("node", "crowded", "other", "their_block")
         .distinct()
-        .withColumn("their_block", F.explode(F.sequence(F.lit(0), F.col("theirs") - 1)))
     )
-    own = F.xxhash64("camp", F.pmod(F.xxhash64("text_id"), "blocks"))
-    other = F.xxhash64("other", "their_block")
-    seats = meetings.select(
+    meetings, seen = materialize_measuring(
+        camped.join(present, ["node", "crowded"])
+        .where(~F.col("core") | (F.col("camp") != F.col("other")))
+        .select("text_id", "camp", "block", "other", "their_block")
+        .distinct(),
+        in_crowds=F.count_if(~filled("their_block")),
+    )
+    seats = meetings.where(filled("their_block")).select("text_id", "block", "their_block")
+    if not seen["in_crowds"]:
+        return seats
+    crowds = meetings.where(~filled("their_block")).drop("their_block")
+    return materialize(seats.union(_seats_in_crowds(crowds, neighbours, join.share)).distinct())
+
+
+def _seats_in_crowds(meetings: DataFrame, neighbours: DataFrame, share: Fraction) -> DataFrame:
+    """Of the camps that a text meets, the blocks with which it shares an opening that has room.
+
+    The smaller text of a linked pair has room for its own size at their first shared shingle. So a
+    text without that room is not even paired with blocks in which no text has it either.
+    """
+    crowd = meetings.select("text_id", "camp", "block").distinct()
+    openings = _openings(neighbours.join(crowd, "text_id", "left_semi"), share)
+    roomy = F.col("room") >= F.col("size")
+    openings = materialize(openings.join(crowd, "text_id").withColumn("roomy", roomy))
+    hosts = materialize(
+        openings.groupBy("shingle", "camp", "block")
+        .agg(F.min("size"), F.max("room"), F.bool_or("roomy"))
+        .toDF("shingle", "other", "their_block", "least_size", "most_room", "open_to_all")
+        .withColumn("roomy", F.explode(F.lit([True, False])))
+        .where(F.col("roomy") | F.col("open_to_all"))
+    )
+    return (
+        openings.join(meetings.select("text_id", "other"), "text_id")
+        .join(hosts, ["shingle", "other", "roomy"])
+        .where((F.col("least_size") <= F.col("room")) & (F.col("size") <= F.col("most_room")))
+        .select("text_id", "block", "their_block")
+    )
+
+
+def _openings(texts: DataFrame, share: Fraction) -> DataFrame:
+    """(text_id, size, shingle, room) for each shingle that can be the rarest one of a link.
+
+    If it is, the pair shares at most that shingle and the text's commoner ones. `room` is the
+    largest partner with which so many are enough (Xiao and others, WWW 2008).
+    """
+    size = F.size("shingles").cast("long").alias("size")
+    uses = texts.select("text_id", size, F.explode("shingles").alias("shingle"))
+    shared = materialize(uses.groupBy("shingle").count().where(F.col("count") > 1))
+    commonest_first = Window.partitionBy("text_id").orderBy(F.desc("count"), "shingle")
+    most = F.col("most").cast("long")
+    room = quotient(most * (share.numerator + share.denominator), share.numerator) - F.col("size")
+    return (
+        uses.join(shared, "shingle")
+        .withColumn("most", F.row_number().over(commonest_first))
+        .where(most * share.denominator >= F.col("size") * share.numerator)
+        .select("text_id", "size", "shingle", room.alias("room"))
+    )
+
+
+def _search(
+    seats: DataFrame, neighbours: DataFrame, report: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Send each text, with its labels and shingles, to the tiles in which it has a seat."""
+    own, other = F.col("block"), F.col("their_block")
+    tiled = seats.select(
         "text_id",
         F.least(own, other).alias("low"),
         F.greatest(own, other).alias("high"),
         (own <= other).alias("left"),
         (own >= other).alias("right"),
     )
-    return map_groups(seats.join(neighbours, "text_id"), ["low", "high"], report, schema)
+    return map_groups(tiled.join(neighbours, "text_id"), ["low", "high"], report, schema)
 
 
 def _verified(tile: pa.Table, join: JaccardJoin) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -44,13 +44,14 @@ class Sets(NamedTuple):
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Sets:
-    """Each text's runs of `width` words.
+    """Each text's runs of `width` words. In a script without spaces, each character is a word.
 
     A text with fewer words has one shingle of them all. One without any, be it null, empty or just
     punctuation, has one that stands for its characters, so it equals only the same text.
     """
     counts, spelled = np.zeros(len(texts), np.int64), []
-    for words in map(split_words, stretches(texts)):
+    for portion in stretches(texts):
+        words = split_words(portion, split_unspaced=True)
         counts += words.per_text
         spelled.append(hash_slices(words.data, words.starts, words.lengths))
     # Zeros pad each text to at least a shingle's width.

@@ -13,6 +13,19 @@ from orderloom.llm.buffers import flat_bytes, ranges
 # The planes from here on hold ideographs, and next to nothing else that is assigned.
 FIRST_IDEOGRAPHIC_PLANE = 0x20000
 
+# The Unicode blocks, first to last code point, of scripts that put no spaces between words.
+UNSPACED_BLOCKS = {
+    "Thai and Lao": (0x0E00, 0x0EFF),
+    "Myanmar": (0x1000, 0x109F),
+    "Khmer": (0x1780, 0x17FF),
+    "Ideographic marks and kana": (0x3000, 0x30FF),
+    "Han": (0x3400, 0x9FFF),
+    "Han, for compatibility": (0xF900, 0xFAFF),
+    "Half-width katakana": (0xFF66, 0xFF9F),
+    "Han, extended": (FIRST_IDEOGRAPHIC_PLANE, 0x3FFFF),
+}
+_UNSPACED_EDGES = np.ravel([(first, last + 1) for first, last in UNSPACED_BLOCKS.values()])
+
 
 class Words(NamedTuple):
     """The words of several texts, as positions in one lower-cased UTF-8 buffer."""
@@ -28,28 +41,35 @@ class Words(NamedTuple):
         return np.diff(np.searchsorted(self.starts, self.text_bounds))
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Find the words of all texts at once. Lower-casing keeps the number of characters."""
+def split_words(texts: pa.Array, *, split_unspaced: bool = False) -> Words:
+    """Find the words of all texts at once. Lower-casing keeps the number of characters.
+
+    With `split_unspaced`, each character of the UNSPACED_BLOCKS is a word of its own.
+    """
     data, bounds = flat_bytes(pc.utf8_lower(texts))
-    inside = _word_bytes(data)
+    inside = (data - ord("a") < 26) | (data - ord("0") < 10) | (data >= 0x80)
+    leads, widths, codes = _wide_characters(data)
+    outside = ~_word_characters().take(codes, mode="clip")
+    inside[ranges(leads[outside], widths[outside])] = False
     continues = np.zeros(len(data) + 1, bool)
     continues[1:-1] = inside[1:] & inside[:-1]
     continues[bounds] = False
+    if split_unspaced:
+        lone = np.searchsorted(_UNSPACED_EDGES, codes, side="right") % 2 == 1
+        continues[leads[lone]] = continues[(leads + widths)[lone]] = False
     starts = np.flatnonzero(inside & ~continues[:-1])
     return Words(data, bounds, starts, np.flatnonzero(inside & ~continues[1:]) + 1 - starts)
 
 
-def _word_bytes(data: np.ndarray) -> np.ndarray:
-    inside = (data - ord("a") < 26) | (data - ord("0") < 10) | (data >= 0x80)
+def _wide_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first byte's position, the width and the code point of each character beyond ASCII."""
     leads = np.flatnonzero(data >= 0xC0)
     widths = 2 + (data[leads] >= 0xE0) + (data[leads] >= 0xF0)
     codes = data[leads] & (0x7F >> widths)
     for place in (1, 2, 3):
         following = data.take(leads + place, mode="clip") & 0x3F
         codes = np.where(place < widths, codes << 6 | following, codes)
-    outside = ~_word_characters().take(codes, mode="clip")
-    inside[ranges(leads[outside], widths[outside])] = False
-    return inside
+    return leads, widths, codes
 
 
 @cache

@@ -41,8 +41,14 @@ def prose(seed: int, count: int) -> str:
     return " ".join(words(seed, count))
 
 
+def ideographs(seed: int, count: int) -> str:
+    """So many Chinese characters, drawn at random and written without spaces."""
+    return "".join(map(chr, random.Random(seed).choices(range(ord("一"), ord("龥")), k=count)))
+
+
 def shingles(text: str | None, width: int = 5) -> frozenset:
     """A text's runs of words, the plain way."""
-    found = re.findall(r"[^\W_]+", (text or "").lower())
+    spaced = re.sub("[ぁ-ヿ一-鿿]", r" \g<0> ", text or "")
+    found = re.findall(r"[^\W_]+", spaced.lower())
     starts = range(max(len(found) - width + 1, 1))
     return frozenset(tuple(found[at : at + width]) or text or "" for at in starts)

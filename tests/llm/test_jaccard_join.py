@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from orderloom.llm import jaccard_join
 from orderloom.llm.jaccard_join import (
     JaccardJoin,
     similar_pairs,
@@ -15,7 +16,7 @@ from orderloom.llm.jaccard_join import (
 )
 from orderloom.llm.lsh_forest import DEPTH, Forest
 from orderloom.llm.shingles import shingle_sets
-from tests.llm.corpora import ODD_TEXTS, documents, prose, shingles, words
+from tests.llm.corpora import ODD_TEXTS, documents, ideographs, prose, shingles, words
 
 
 def edited(seed: int, count: int, edits: int, variant: int) -> str:
@@ -33,6 +34,8 @@ def texts():
     made += [edited(10 + variant // 2, 100, variant % 3, variant) for variant in range(40)]
     made += [" ".join(chain[start : start + 94]) for start in range(0, 300, 10)]
     made += [f"{prose(3, 60)} {prose(100 + n, 20)}" for n in range(30)]
+    made += [f"{prose(4, 90)} {prose(200 + n % 25, 2 + n % 19)}" for n in range(60)]
+    made += [ideographs(1, 400), ideographs(1, 400).replace(ideographs(1, 200)[-1], "の")]
     random.Random(0).shuffle(made)
     return dict(enumerate(made, -50))
 
@@ -44,18 +47,29 @@ def links_of(texts, threshold=0.8):
             yield a, b, similarity
 
 
-@pytest.mark.parametrize("join", [JaccardJoin(), JaccardJoin(threshold=0.6, block_shingles=6000)])
-def test_classes_and_link_counts(spark, spread, texts, join):
+def classes_of(texts, threshold=0.8):
     classes, counts = {doc_id: doc_id for doc_id in texts}, dict.fromkeys(texts, 0)
-    for a, b, _ in links_of(texts, join.threshold):
+    for a, b, _ in links_of(texts, threshold):
         counts[a], counts[b] = counts[a] + 1, counts[b] + 1
         low, high = sorted((classes[a], classes[b]))
         classes = {doc_id: low if name == high else name for doc_id, name in classes.items()}
+    return [(doc_id, classes[doc_id], counts[doc_id]) for doc_id in texts]
+
+
+@pytest.mark.parametrize(
+    "join",
+    [
+        JaccardJoin(),
+        JaccardJoin(threshold=0.6, block_shingles=6000),
+        JaccardJoin(block_shingles=3000, crowd=3),
+    ],
+)
+def test_classes_and_link_counts(spark, spread, texts, join):
     docs = documents(spark, [*texts.items(), *texts.items()])
-    expected = [(doc_id, classes[doc_id], counts[doc_id]) for doc_id in texts]
+    expected = classes_of(texts, join.threshold)
     assert sorted(similarity_classes(docs, join).drop("text_id").collect()) == expected
     uncounted = similarity_classes(docs, join, count_links=False)
-    assert dict(uncounted.drop("text_id").collect()) == classes
+    assert sorted(uncounted.drop("text_id").collect()) == [row[:2] for row in expected]
 
 
 def test_pairs_and_membership_lose_no_link(spark, texts):
@@ -73,6 +87,21 @@ def test_a_large_tight_group_is_counted_in_full(spark):
     assert found.groupBy("class_id", "n_links").count().collect() == [(0, 4999, 5000)]
 
 
+def test_pages_of_one_template_take_seats_only_beside_their_twins(spark, monkeypatch):
+    search, seated = jaccard_join._search, []
+
+    def counting(seats, *others):
+        seated.append(seats.count())
+        return search(seats, *others)
+
+    monkeypatch.setattr(jaccard_join, "_search", counting)
+    own = "array_join(transform(sequence(1, 20), n -> concat('w', n, 'x', id DIV 2)), ' ')"
+    page = f"concat('{prose(5, 104)} ', {own}, ' visitor', id) AS text"
+    found = similarity_classes(spark.range(8000).selectExpr("id AS doc_id", page))
+    assert found.where("class_id = doc_id - doc_id % 2 AND n_links = 1").count() == 8000
+    assert seated[0] < 4 * 8000
+
+
 def test_one_document_of_each_group_stays_however_long(spark):
     long = prose(6, 100_000)
     kept = [(1, long), (2, f"{long[:400_000]} {prose(7, 50_000)}"), (3, None), (None, long)]
