@@ -2,39 +2,48 @@
 
 An item has leaked into a document if that holds at least a `threshold` share of the item's word
 shingles. Resemblance is no guide to this, as a short item hardly resembles the long document around
-it. So, as in LSH Ensemble (Zhu and others, VLDB 2016), sets are partitioned by size, and each
-partition gets MinHash signatures of its own length. They are bottom-k: a set's k least hashes.
+it. So, as in LSH Ensemble (Zhu and others, VLDB 2016), items are partitioned by size, and each
+partition is probed with MinHash signatures of its own. A signature is a set's least hashes.
 
-- An item partition's k is what a match may lack plus a few, so that a match must share those few.
-- A document partition's k is such that signatures of its largest sets reach, but for a chance of
-  MISS_CHANCE, beyond the highest hash in any item's signature.
+- A short item's signature has more hashes than a match may lack. A long item's needs only so many
+  that a match shares some but for a chance of MISS_CHANCE, which is a number that does not grow.
+- A partition's `ceiling` is the highest hash that any of its items needs. A document's signature
+  for it ends there, so the longer the items are, the smaller the share of its hashes.
 - Stock wording that many items share, such as an instruction, would pair them all with every
   document that has it. It enters a signature only if it is enough for a match on its own. No match
-  is lost by that, since the count holds for any k of an item's shingles.
+  is lost by that, since the count holds for any of an item's shingles.
 
 Pairs whose signatures share enough are candidates, and are verified on the shingles themselves.
 """
 
 from collections.abc import Callable
 from fractions import Fraction
+from functools import reduce
+from itertools import accumulate
 from math import log
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from orderloom.functions.columns import quotient, total
+from orderloom.functions.columns import quotient, ratio
 from orderloom.llm.documents import text_or_empty, texts_by_id, without_documents
+from orderloom.llm.words import UNSPACED_BLOCKS
 from orderloom.operators.joins import having_rare_id, with_group_totals
-from orderloom.sources.workspace import materialize, materialize_measuring, working_space
+from orderloom.operators.ranking import best
+from orderloom.sources.workspace import materialize, working_space
 
-WORD = r"[\p{L}\p{M}\p{N}]+"
-PARTITIONS_PER_DOUBLING = 4
+_UNSPACED = "".join(rf"\x{{{first:X}}}-\x{{{last:X}}}" for first, last in UNSPACED_BLOCKS.values())
+_SPACED = rf"[a-z[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]]"
+WORD = rf"{_SPACED}+|[\p{{L}}\p{{M}}\p{{N}}]"
+
+# The largest items of a partition have up to this many times the shingles of its smallest.
+PARTITION_SPAN = 4
 MISS_CHANCE = 1e-9
-# A candidate must share one more signature value for each so many shingles of the item.
+# Where the ceiling allows, a candidate must share one more hash for each so many shingles.
 SHINGLES_PER_HIT = 16
 # A shingle that more items than this use is stock wording, and does not tell them apart.
 MOST_TELLING_USERS = 8
-# Items that take up no more than this, signatures and shingles together, are broadcast.
+# Partitions that together take up no more than this, with their shingles, are broadcast.
 BROADCAST_BYTES = 64 << 20
 
 
@@ -43,19 +52,21 @@ def find_leaks(
 ) -> DataFrame:
     """(doc_id, item_id, containment) for each of the (item_id, text) items that a document holds.
 
-    Words are lower-cased runs of letters, digits and marks. A text of fewer than `width` words is
-    one shingle, and such an item matches only a document that says just the same. Null texts
-    and texts without words match nothing. Repeated rows count once, and where an id has several
-    texts the best match is reported. A null `item_id` is an id like any other, and a row with a
-    null `doc_id` is skipped. Other columns are ignored, and an empty side gives no rows.
+    Words are lower-cased runs of letters, digits and marks; in a script without spaces, each
+    character is one. An item of fewer than `width` words is one shingle, and is found wherever
+    those words stand in a row. Null texts and texts without words match nothing. Repeated rows
+    count once, and where an id has several texts the best match is reported. A null `item_id` is an
+    id like any other, and a row with a null `doc_id` is skipped. Other columns are ignored, and an
+    empty side gives no rows.
 
-    The corpus is scanned twice, and only candidates' ids are shuffled in the first pass. Against a
-    benchmark too large to broadcast, signatures are shuffled too, and Spark splits common ones.
+    The corpus is scanned twice, and only candidates' ids are shuffled in the first pass. Partitions
+    too large to broadcast take one more scan, whose signatures are shuffled.
     """
     with working_space(docs.sparkSession) as keep:
         names = _worded(items).select("item", "item_id").distinct()
         return keep(
-            _matches(docs, items, width, threshold)
+            _overlaps(_versions(docs), items, width, threshold)
+            .where("leaked")
             .join(names, "item")
             .groupBy("doc_id", "item_id")
             .agg(F.max("containment").alias("containment"))
@@ -63,41 +74,67 @@ def find_leaks(
 
 
 def without_leaks(
-    docs: DataFrame, items: DataFrame, *, width: int = 5, threshold: float = 0.8
+    docs: DataFrame,
+    items: DataFrame,
+    *,
+    uncut: DataFrame | None = None,
+    width: int = 5,
+    threshold: float = 0.8,
 ) -> DataFrame:
-    """The rows, with all their columns, whose id `find_leaks` does not report."""
+    """The rows, with all their columns, whose id `find_leaks` does not report.
+
+    Cutting repeated passages can hide a leak: an item's stock instruction goes and its question
+    stays. If `uncut` gives the documents as they were before, one that held an item then is also
+    dropped, unless no shingle of the item is left and the cut spared a better or earlier copy.
+    """
+    texts = _versions(docs)
+    if uncut is not None:
+        texts = texts.union(_versions(uncut, current=False))
     with working_space(docs.sparkSession) as keep:
-        leaking = keep(_matches(docs, items, width, threshold).select("doc_id").distinct())
+        found = (
+            _overlaps(texts, items, width, threshold)
+            .groupBy("doc_id", "item")
+            .agg(*[F.max(name).alias(name) for name in ("leaked", "current", "containment")])
+        )
+        leaks = materialize(found.where("leaked").join(texts_by_id(docs), "doc_id", "left_semi"))
+        spared = best(leaks, ["item"], [F.desc("containment"), "doc_id"])
+        leaking = keep(leaks.where("current").union(spared).select("doc_id").distinct())
     return without_documents(docs, leaking)
 
 
-def _matches(docs: DataFrame, items: DataFrame, width: int, threshold: float) -> DataFrame:
-    """(doc_id, item, containment) for each text of a document and each item that it holds."""
+def _versions(docs: DataFrame, current: bool = True) -> DataFrame:
+    return texts_by_id(docs).withColumns({"version": F.xxhash64("text"), "current": F.lit(current)})
+
+
+def _overlaps(texts: DataFrame, items: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Each candidate pair's `containment` in each text of its document, and if it has `leaked`."""
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("threshold must be above 0 and at most 1, and width at least 1")
-    index, tally = materialize_measuring(
-        _item_index(items, width, Fraction(str(threshold))),
-        ceiling=F.max(F.array_max("signature")),
-        size=total("bytes"),
-    )
-    small, texts = tally["size"] <= BROADCAST_BYTES, texts_by_id(docs)
-    probes = index.select("item", "hits_needed", F.explode("signature").alias("minimum"))
+    index, partitions = _item_index(items, width, Fraction(str(threshold)))
+    held_bytes = accumulate(partition.bytes for partition in partitions)
+    light = sum(size <= BROADCAST_BYTES for size in held_bytes)
+
+    def probed(own: list[Row], hint: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        members = index.where(F.col("partition").isin([one.partition for one in own]))
+        probes = members.select("partition", "item", "hits_needed", F.explode("signature"))
+        probes = hint(probes.withColumnRenamed("col", "minimum"))
+        return _document_signatures(texts, own).join(probes, ["partition", "minimum"])
+
+    lanes = (partitions[:light], F.broadcast), (partitions[light:], lambda probes: probes)
     candidates = materialize(
-        _document_minima(texts, width, reach=(tally["ceiling"] or 0) / 2**64 + 0.5)
-        .join(F.broadcast(probes) if small else probes, "minimum")
+        reduce(DataFrame.union, [probed(*lane) for lane in lanes])
         .groupBy("doc_id", "item", "hits_needed")
-        .count()
-        .where(F.col("count") >= F.col("hits_needed"))
+        .agg(F.count_distinct("minimum").alias("hits"))
+        .where(F.col("hits") >= F.col("hits_needed"))
         .select("doc_id", "item")
     )
-    held = having_rare_id(texts, candidates.select("doc_id").distinct()).select(
-        "doc_id",
-        F.xxhash64("text").alias("version"),
-        _shingles(F.col("text"), width).alias("shingles"),
-    )
+    widths = {partition.width for partition in partitions} or {width}
+    shingles = _given(_words(), lambda words: F.concat(*[_shingles(words, n) for n in widths]))
+    held = having_rare_id(texts, candidates.select("doc_id").distinct())
+    held = held.select("doc_id", "version", "current", shingles.alias("shingles"))
     # An outer explode keeps Spark from computing the shingles again just to test for an empty set.
-    held = held.select("doc_id", "version", F.explode_outer("shingles").alias("shingle"))
-    if small:
+    held = held.withColumn("shingle", F.explode_outer("shingles")).drop("shingles")
+    if light == len(partitions):
         known = index.select(F.explode("shingles").alias("shingle"))
         held = held.join(F.broadcast(known), "shingle", "left_semi")
     return _verified(candidates.join(index, "item"), held)
@@ -105,15 +142,13 @@ def _matches(docs: DataFrame, items: DataFrame, width: int, threshold: float) ->
 
 def _verified(candidates: DataFrame, held: DataFrame) -> DataFrame:
     """Count shared shingles by a join, so that a text is read once however many items it holds."""
-    size, shared = F.size("shingles").alias("size"), F.col("count")
-    wanted = candidates.select("doc_id", "item", "needed", size, "shingles")
+    shared, shingle = F.col("count"), F.explode("shingles").alias("shingle")
     return (
-        wanted.withColumn("shingle", F.explode("shingles"))
+        candidates.select("doc_id", "item", "needed", "size", shingle)
         .join(held.distinct(), ["doc_id", "shingle"])
-        .groupBy("doc_id", "version", "item", "needed", "size")
+        .groupBy("doc_id", "version", "current", "item", "needed", "size")
         .count()
-        .where(shared >= F.col("needed"))
-        .select("doc_id", "item", (shared / F.col("size")).alias("containment"))
+        .withColumns({"containment": shared / F.col("size"), "leaked": shared >= F.col("needed")})
     )
 
 
@@ -124,35 +159,47 @@ def _worded(items: DataFrame) -> DataFrame:
     return named.where(F.col("text").rlike(WORD))
 
 
-def _item_index(items: DataFrame, width: int, share: Fraction) -> DataFrame:
-    """Each distinct item's shingles and signature, and how many of either a match must have."""
+def _item_index(items: DataFrame, width: int, share: Fraction) -> tuple[DataFrame, list[Row]]:
+    """Each distinct item's shingles and signature, and how many of either a match must have.
 
-    def least_overlap(size: Column) -> Column:
-        return quotient(size.cast("long") * share.numerator - 1, share.denominator) + 1
-
-    wordings = _worded(items).select("item", "text").distinct()
-    text, size = F.col("text"), F.size("shingles")
-    largest = _partition_bound(size)
-    usual = largest - least_overlap(largest) + 1 + quotient(largest, SHINGLES_PER_HIT)
-    length = F.greatest(F.least(usual, "telling"), size - least_overlap(size) + 1)
-    return (
-        wordings.join(_telling_first(wordings, width), "item")
-        .withColumn("shingles", _shingles(text, width))
-        .select(
-            "item",
-            "shingles",
-            least_overlap(size).alias("needed"),
-            F.slice("hashes", 1, length.cast("int")).alias("signature"),
-            (length - size + least_overlap(size)).alias("hits_needed"),
-            (F.octet_length(text).cast("long") * width + 64 * size.cast("long")).alias("bytes"),
-        )
+    The partitions come with it, lightest first. There are at most `width` and a few more.
+    """
+    size, telling, spare = F.col("size"), F.col("telling"), F.col("size") - F.col("needed")
+    # A match lacks all of this many telling hashes too rarely to matter, even in `size` tries.
+    band = F.ceil(ratio(F.log(size) - log(MISS_CHANCE), F.log(ratio(telling, spare))))
+    band = F.when(telling > spare, F.least(band, spare + 1)).otherwise(spare + 1).cast("int")
+    size_class = F.floor(F.log(float(PARTITION_SPAN), F.greatest(telling, F.lit(1)) + 0.5))
+    sized = materialize(
+        _hashed_items(items, width)
+        .withColumn("needed", quotient(size * share.numerator - 1, share.denominator) + 1)
+        .withColumns({"band": band, "partition": (F.col("width") + size_class).cast("int")})
     )
-
-
-def _telling_first(wordings: DataFrame, width: int) -> DataFrame:
+    ceiling = F.max(F.array_max(F.slice("hashes", 1, F.col("band")))).alias("ceiling")
+    partitions = sorted(
+        sized.groupBy("partition", "width").agg(F.sum("bytes").alias("bytes"), ceiling).collect(),
+        key=lambda partition: (partition.bytes, partition.partition),
+    )
+    ceilings = {partition.partition: partition.ceiling for partition in partitions}
+    by_number = F.lit([ceilings.get(number, 0) for number in range(max(ceilings, default=0) + 1)])
+    usual = F.least(telling, spare + 1 + quotient(size, SHINGLES_PER_HIT)).cast("int")
+    within = F.filter(F.slice("hashes", 1, usual), lambda one: one <= F.get(by_number, "partition"))
+    length = F.greatest(F.size(within), "band")
+    signatures = {
+        "signature": F.slice("hashes", 1, length),
+        "hits_needed": F.greatest(length - spare, quotient(length, F.col("band"))),
+    }
+    return sized.withColumns(signatures), partitions
+
+
+def _hashed_items(items: DataFrame, width: int) -> DataFrame:
     """Each item's `hashes`: its `telling` ones from the least up, and then the stock ones."""
-    uses = wordings.select("item", F.explode(_sorted_hashes(F.col("text"), width)).alias("hash"))
+    wordings = _worded(items).select("item", "text").distinct().withColumn("words", _words())
+    own = wordings.withColumn("width", F.least(F.size("words"), F.lit(width)))
+    words, own_width, size = F.col("words"), F.col("width"), F.size("shingles").cast("long")
+    hashes = _given(_hashed(words), lambda hashed: _runs(hashed, own_width, F.xxhash64))
+    uses = own.select("item", F.explode(F.array_distinct(hashes)).alias("hash"))
     turn = F.struct(F.greatest("users", F.lit(MOST_TELLING_USERS)).alias("users"), "hash")
+    weight = F.octet_length("text").cast("long") * width + 64 * size
     return (
         with_group_totals(uses, "hash", F.count("*").alias("users"))
         .groupBy("item")
@@ -160,45 +207,53 @@ def _telling_first(wordings: DataFrame, width: int) -> DataFrame:
             F.sort_array(F.collect_list(turn))["hash"].alias("hashes"),
             F.count_if(F.col("users") <= MOST_TELLING_USERS).alias("telling"),
         )
+        .join(own.withColumn("shingles", _shingles(words, own_width)), "item")
+        .withColumns({"size": size, "bytes": weight})
+        .drop("text", "words")
     )
 
 
-def _document_minima(texts: DataFrame, width: int, reach: float) -> DataFrame:
-    """Each document's signature, a row per value. `reach` is the share of hashes that items use.
+def _document_signatures(texts: DataFrame, partitions: list[Row]) -> DataFrame:
+    """(doc_id, partition, minimum): a document's hashes up to each partition's ceiling."""
 
-    How many of a set's hashes fall in that share is binomial, and bounded here after Hoeffding.
-    """
-    largest = _partition_bound(F.size("hashes"))
-    length = F.ceil(largest * reach + F.sqrt(largest * -log(MISS_CHANCE) / 2)) + 1
-    hashed = texts.select("doc_id", _sorted_hashes(F.col("text"), width).alias("hashes"))
-    signature = F.slice("hashes", 1, length.cast("int"))
-    return hashed.select("doc_id", F.explode(signature).alias("minimum"))
+    def signatures(words: Column, width: int) -> Column:
+        def signature(hashes: Column, own: Row) -> Column:
+            minima = F.filter(hashes, lambda one: one <= own.ceiling)
+            return F.struct(F.lit(own.partition).alias("partition"), minima.alias("minima"))
+
+        alike = [partition for partition in partitions if partition.width == width]
+        hashes = _runs(words, width, F.xxhash64)
+        return _given(hashes, lambda hashes: F.array(*[signature(hashes, own) for own in alike]))
 
+    none = F.array().cast("array<struct<partition int, minima array<long>>>")
+    widths = sorted({partition.width for partition in partitions})
+    signed = _given(
+        _hashed(_words()), lambda words: F.concat(none, *[signatures(words, n) for n in widths])
+    )
+    return (
+        texts.select("doc_id", signed.alias("signatures"))
+        .select("doc_id", F.inline_outer("signatures"))
+        .select("doc_id", "partition", F.explode("minima").alias("minimum"))
+    )
 
-def _partition_bound(size: Column) -> Column:
-    """The largest size in a set's partition. The bounds grow geometrically."""
-    partition = F.ceil(F.log2(F.greatest(size, F.lit(1))) * PARTITIONS_PER_DOUBLING)
-    return F.ceil(F.pow(2.0, partition / PARTITIONS_PER_DOUBLING))
 
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
 
+def _hashed(words: Column) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
 
-def _shingles(text: Column, width: int) -> Column:
-    return _distinct_runs(_words(text), width, lambda run: F.array_join(run, " "))
 
+def _shingles(words: Column, width: Column | int) -> Column:
+    return F.array_distinct(_runs(words, width, lambda run: F.array_join(run, " ")))
 
-def _sorted_hashes(text: Column, width: int) -> Column:
-    hashes = F.transform(_words(text), lambda word: F.xxhash64(word))
-    return F.sort_array(_distinct_runs(hashes, width, F.xxhash64))
 
+def _runs(words: Column, width: Column | int, summary: Callable[[Column], Column]) -> Column:
+    firsts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
+    return F.transform(firsts, lambda first: summary(F.slice(words, first, width)))
 
-def _distinct_runs(words: Column, width: int, summary: Callable[[Column], Column]) -> Column:
-    def runs(own: Column) -> Column:
-        firsts = F.sequence(F.lit(1), F.greatest(F.size(own) - width + 1, F.lit(1)))
-        summaries = F.transform(firsts, lambda first: summary(F.slice(own, first, width)))
-        return F.array_distinct(summaries)
 
-    # Passing the words as a lambda's argument computes them once, and not again for every run.
-    return F.transform(F.array(words), runs)[0]
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Passing a value as a lambda's argument computes it once, however often it is used."""
+    return F.transform(F.array(value), use)[0]

@@ -8,7 +8,7 @@ import pytest
 
 from orderloom.llm import decontamination
 from orderloom.llm.decontamination import find_leaks, without_leaks
-from tests.llm.corpora import ODD_TEXTS, documents, prose, rows_of, shingles, words
+from tests.llm.corpora import ODD_TEXTS, documents, ideographs, prose, rows_of, shingles, words
 
 ITEMS = {"item_id": pa.int64(), "text": pa.string()}
 
@@ -45,7 +45,7 @@ def test_whole_and_partial_items_in_documents_of_all_sizes(
 def test_a_shared_instruction_pairs_nothing_and_hides_no_leak(spark, spread):
     instruction, passage = prose(1, 30), prose(2, 100)
     asked = [(n, f"{instruction} {prose(100 + n, 8 + n % 20)}") for n in range(60)]
-    index = decontamination._item_index(rows_of(spark, ITEMS, asked), 5, Fraction(4, 5))
+    index, _ = decontamination._item_index(rows_of(spark, ITEMS, asked), 5, Fraction(4, 5))
     probes = [value for row in index.collect() for value in row.signature]
     assert max(map(probes.count, probes)) <= decontamination.MOST_TELLING_USERS
 
@@ -64,12 +64,51 @@ def test_a_page_with_the_whole_benchmark_and_items_that_are_copies(spark):
     assert sorted(found.collect()) == leaks_of(rows, items)
 
 
+def test_items_of_a_few_words_and_of_unspaced_scripts_inside_long_documents(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", 1000)
+    short = ["Guernica", "Name seven", "Why so blue", "Who painted it first"]
+    short += ["漢字", ideographs(1, 30)]
+    items = list(enumerate([*short, prose(1, 300)]))
+    rows = [(n, f"{prose(10 + n, 3000)} {text}? {prose(20 + n, 3000)}") for n, text in items]
+    rows += [(20, f"{ideographs(2, 50)}{short[-1]}abc。"), (21, "Who painted it last? Why so")]
+    found = find_leaks(documents(spark, rows), rows_of(spark, ITEMS, items))
+    assert sorted(found.collect()) == [(n, n, 1.0) for n, _ in items] + [(20, 5, 1.0)]
+
+
+def test_short_items_do_not_lengthen_the_signatures_for_long_ones(spark):
+    long, short = ([(n, prose(n, size)) for n in range(20)] for size in (400, 5))
+    docs = documents(spark, [(1, prose(100, 10_000))])
+
+    def signature_lengths(items) -> list[int]:
+        _, partitions = decontamination._item_index(rows_of(spark, ITEMS, items), 5, Fraction(4, 5))
+        signatures = decontamination._document_signatures(docs, partitions)
+        return [length for _, length in sorted(signatures.groupBy("partition").count().collect())]
+
+    (alone,), (for_short, for_long) = signature_lengths(long), signature_lengths(long + short)
+    assert alone == for_long < 1000 < for_short
+
+
+def test_a_leak_that_a_cut_has_hidden_is_found_in_the_uncut_text(spark):
+    instruction = prose(1, 25)
+    questions = [prose(2, 40), prose(3, 40), "Who painted Guernica"]
+    items = rows_of(spark, ITEMS, [(0, f"{instruction} {question}") for question in questions])
+    left = {1: questions[0], 2: questions[1], 3: questions[1], 4: "", 5: questions[2]}
+    asked = {0: questions[2], **left, 4: questions[0]}
+    uncut = [(n, f"{prose(10 + n, 50)} {instruction} {question}") for n, question in asked.items()]
+    cut = [(n, f"{prose(10 + n, 50)} {rest}") for n, rest in left.items()]
+    innocent = [(6, prose(2, 20)), (7, None)]
+    docs, before = documents(spark, cut + innocent), documents(spark, uncut + innocent)
+    kept = without_leaks(docs, items, uncut=before).collect()
+    assert sorted(row.doc_id for row in kept) == [4, 6, 7]
+
+
 def test_the_threshold_itself_short_items_and_odd_rows(spark):
     item = words(1, 14)
     items = [(1, " ".join(item)), (None, "Two words"), (3, None), (4, ""), (5, "?!")]
-    kept = [(1, " ".join(item[:11])), (2, "two words and more"), (3, ""), (4, None), (5, "?!")]
+    kept = [(1, " ".join(item[:11])), (2, "two more words"), (3, ""), (4, None), (5, "?!")]
     kept += [(None, " ".join(item))]
-    docs = documents(spark, [*kept, (8, " ".join(item[:12])), (9, "two, words")])
+    leaking = [(8, " ".join(item[:12])), (9, "two, words"), (10, "two words and more")]
+    docs = documents(spark, kept + leaking)
     cleaned = without_leaks(docs, rows_of(spark, ITEMS, items))
     assert cleaned.columns == docs.columns and set(cleaned.collect()) == set(docs.collect()[:6])
 
