@@ -1,59 +1,88 @@
-"""Wording by which licences are recognised: names, and lines from their standard notices."""
+"""Wording by which licences are recognised: names, identifiers and their standard notices."""
+
+from itertools import product
 
 # A phrase counts wherever its words stand consecutively.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# A template counts wherever one block of text holds nearly all of its distinct words.
-TEMPLATES = {
+# Names of licences, and the paragraphs of their standard notices.
+NOTICES = {
     "mit": [
-        "Released under the MIT License.",
+        "under the MIT License",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this
         software and associated documentation files (the "Software"), to deal in the Software
         without restriction""",
+        """The above copyright notice and this permission notice shall be included in all copies or
+        substantial portions of the Software.""",
     ],
     "apache": [
-        "Licensed under the Apache License, Version 2.0.",
+        "Apache License, Version 2.0",
+        "apache.org/licenses/LICENSE-2.0",
         """Licensed to the Apache Software Foundation (ASF) under one or more contributor license
         agreements.""",
     ],
     "gpl": [
-        "This work is licensed under the GNU General Public License, version",
-        """This program is free software: you can redistribute it and/or modify it under the terms
-        of the GNU General Public License as published by the Free Software Foundation""",
+        "GNU General Public License",
+        "under the GNU GPL",
+        """is free software: you can redistribute it and/or modify it under the terms of the GNU
+        General Public License as published by the Free Software Foundation""",
     ],
-    "lgpl": ["GNU Lesser General Public License"],
-    "agpl": ["GNU Affero General Public License"],
-    "gfdl": [
-        """Permission is granted to copy, distribute and/or modify this document under the terms of
-        the GNU Free Documentation License"""
+    "lgpl": [
+        "GNU Lesser General Public License",
+        "GNU Library General Public License",
+        "under the GNU LGPL",
     ],
+    "agpl": ["GNU Affero General Public License", "under the GNU AGPL"],
+    "gfdl": ["GNU Free Documentation License"],
     "bsd": [
         """Redistribution and use in source and binary forms, with or without modification, are
-        permitted provided that the following conditions are met"""
+        permitted provided that the following conditions are met""",
+        """Redistributions in binary form must reproduce the above copyright notice, this list of
+        conditions and the following disclaimer in the documentation and/or other materials provided
+        with the distribution.""",
     ],
     "isc": [
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or
         without fee is hereby granted"""
     ],
-    "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License"],
-    "epl": [
-        """This program and the accompanying materials are made available under the terms of the
-        Eclipse Public License"""
+    "mpl": ["Mozilla Public License", "mozilla.org/MPL/2.0"],
+    "epl": ["Eclipse Public License"],
+    "zlib": [
+        """Permission is granted to anyone to use this software for any purpose, including
+        commercial applications, and to alter it and redistribute it freely"""
     ],
+    "bsl": ["Boost Software License"],
     "unlicense": ["This is free and unencumbered software released into the public domain."],
-    "cc0": ["CC0 1.0 Universal Public Domain Dedication"],
-    "cc-by": ["Licensed under CC BY 4.0.", "Creative Commons Attribution 4.0 International"],
-    "cc-by-sa": [
-        "Licensed under CC BY-SA 4.0.",
-        "Creative Commons Attribution-ShareAlike 4.0 International",
-    ],
-    "cc-by-nc": [
-        "Licensed under CC BY-NC 4.0.",
-        "Creative Commons Attribution-NonCommercial 4.0 International",
-    ],
-    "cc-by-nd": [
-        "Licensed under CC BY-ND 4.0.",
-        "Creative Commons Attribution-NoDerivatives 4.0 International",
-    ],
-    "all-rights-reserved": ["All rights reserved."],
+    "cc0": ["CC0 1.0", "CC0 Public Domain", "creativecommons.org/publicdomain/zero"],
+}
+RESERVATIONS = {"all-rights-reserved": ["All rights reserved."]}
+
+# The Creative Commons licences by what they add to attribution, and how each addition is spelled.
+COMMONS_KINDS = [(), ("sa",), ("nc",), ("nd",), ("nc", "sa"), ("nc", "nd")]
+COMMONS_TERMS = {
+    "sa": ["ShareAlike", "Share Alike"],
+    "nc": ["NonCommercial", "Non-Commercial"],
+    "nd": ["NoDerivatives", "NoDerivs", "No Derivatives", "No Derivative Works"],
+}
+COMMONS_VERSIONS = ["1.0", "2.0", "2.5", "3.0", "4.0"]
+
+
+def _commons(terms: tuple[str, ...]) -> tuple[str, list[str]]:
+    code = "-".join(["by", *terms])
+    spellings = product(*[COMMONS_TERMS[term] for term in terms])
+    return f"cc-{code}", [
+        # On its own, "cc by" is as likely to be about a letter's copies.
+        f"CC {code}" if terms else "CC BY license",
+        f"under CC {code}",
+        *(f"CC {code} {version}" for version in COMMONS_VERSIONS),
+        *(" ".join(["Creative Commons Attribution", *spelling]) for spelling in spellings),
+        f"creativecommons.org/licenses/{code}",
+    ]
+
+
+# A template counts wherever one block of text holds nearly all its pairs of neighbouring words.
+TEMPLATES = {
+    **{label: [*texts, f"SPDX-License-Identifier: {label}"] for label, texts in NOTICES.items()},
+    **dict(map(_commons, COMMONS_KINDS)),
+    **RESERVATIONS,
 }

@@ -1,16 +1,18 @@
 """Scanning documents for licences, with DataFrame functions only.
 
 Besides looking for a few exact phrases, this joins blocks of text with licence templates on the
-share of a template's distinct words that the block holds, so that a notice is found however it is
-wrapped, commented or reworded. The join is exact, and prunes as PPJoin does (Xiao and others, WWW
-2008). With the words of both sides ordered from the rarest in the corpus to the commonest:
-
-- prefix filter: a pair that overlaps enough shares one of the first few words on either side;
-- length filter: the block has at least as many template words as the overlap needs;
-- positional filter: enough words follow the first shared one, on both sides.
-
-Blocks are twice as long as the longest template and overlap by half, so any passage of a template's
-length lies whole in one. The templates are a parameter held in memory, and are broadcast.
+share of a template's tokens that the block holds. A token is a pair of neighbouring words, so a
+notice is found however it is wrapped or commented, but the same words in another order are not. The
+join is exact, and prunes as PPJoin does (Xiao and others, WWW 2008). With the tokens of both sides
+ordered from the rarest in the corpus to the commonest:
+
+- prefix filter: a pair that overlaps enough shares one of the first few tokens on either side;
+- length filter: the block has at least as many template tokens as the overlap needs;
+- positional filter: enough tokens follow the first shared one, on both sides.
+
+A template's stride is its length rounded up to a power of two. Its blocks are two strides long and
+overlap by half, so any passage of its length lies whole in the block in whose first half it starts.
+The templates are a parameter held in memory, and are broadcast.
 """
 
 import json
@@ -18,7 +20,9 @@ import re
 import string
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import pairwise
 from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,10 +34,19 @@ from orderloom.sources.workspace import materialize, working_space
 
 # Once A to Z are lower-cased, everything in ASCII but letters and digits separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Licences' names share this stride, so that a longer name can supersede one that it begins with.
+LEAST_STRIDE = 8
 
 Templates = Mapping[str, Sequence[str]]
 
 
+class _Template(NamedTuple):
+    label: str
+    tokens: set[str]
+    stride: int
+    needed: int
+
+
 def scan_licenses(
     docs: DataFrame,
     *,
@@ -45,18 +58,20 @@ def scan_licenses(
 
     - `n_words`: its words, of which a null or empty text has none.
     - `phrases`: (word, label) for each place where a phrase starts, counting words from 0.
-    - `notices`: (word, label, containment, superseded) for each block, by its first word, and each
-      label with a template that the block holds to at least `threshold`. A notice is superseded if
-      another in its block accounts for the same words and more, as CC BY-NC does for CC BY.
+    - `notices`: (word, words, label, containment, superseded) for each block, by its first word and
+      its length, and each label with a template that begins in the block's first half and that the
+      block holds to at least `threshold`. A notice is superseded if other labels in its block
+      account for the same tokens and more, as CC BY-NC-SA does for CC BY-NC.
 
     Both arrays are sorted, and empty if nothing is found. Rows that repeat an id are each scanned.
-    Texts are split once and never shuffled; only counts and findings are.
+    Other columns are ignored, and an empty table gives no rows. Texts of any length are split once
+    and never shuffled; only counts and findings are.
     """
-    wordings = [(label, _split(text)) for label, texts in templates.items() for text in texts]
-    if not (0 < threshold <= 1 and phrases and wordings and all(words for _, words in wordings)):
-        raise ValueError("need phrases, templates with words, and a threshold above 0 and up to 1")
-    stride = max(len(words) for _, words in wordings)
-    vocabulary = sorted({word for _, words in wordings for word in words})
+    share = Fraction(str(threshold))
+    wordings = [_template(label, text, share) for label, own in templates.items() for text in own]
+    if not (0 < share <= 1 and phrases and wordings and all(one.tokens for one in wordings)):
+        raise ValueError("need phrases, templates of two words or more, and a threshold in (0, 1]")
+    vocabulary = sorted({token for wording in wordings for token in wording.tokens})
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     split = texts_by_id(docs).select(
         "doc_id",
@@ -70,11 +85,10 @@ def scan_licenses(
                 "version",
                 F.size("words").cast("long").alias("n_words"),
                 _phrase_places(phrases).alias("phrases"),
-                _half_blocks(stride, vocabulary).alias("halves"),
+                _token_places(vocabulary).alias("hits"),
             )
         )
-        order = _commonest_first(scanned, vocabulary)
-        notices = _notices(_matches(scanned, wordings, order, Fraction(str(threshold))), stride)
+        notices = _notices(_matches(scanned, wordings, _commonest_first(scanned, vocabulary)))
         return keep(
             scanned.join(notices, ["doc_id", "version"], "left").select(
                 "doc_id", "n_words", "phrases", F.coalesce("notices", F.array()).alias("notices")
@@ -86,6 +100,16 @@ def _split(text: str) -> list[str]:
     return [word for word in re.split(SEPARATORS, text.encode().lower().decode()) if word]
 
 
+def _template(label: str, text: str, share: Fraction) -> _Template:
+    tokens = list(map(" ".join, pairwise(_split(text))))
+    stride = max(LEAST_STRIDE, 1 << (len(tokens) - 1).bit_length())
+    return _Template(label, set(tokens), stride, ceil(share * len(set(tokens))))
+
+
+def _constant(values: list, layout: str) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), f"array<{layout}>")
+
+
 def _phrase_places(phrases: Mapping[str, str]) -> Column:
     def places(words: list[str], label: str) -> Column:
         def stands_at(start: Column) -> Column:
@@ -100,85 +124,115 @@ def _phrase_places(phrases: Mapping[str, str]) -> Column:
     return F.sort_array(F.concat(*[places(_split(text), label) for text, label in phrases.items()]))
 
 
-def _half_blocks(stride: int, vocabulary: list[str]) -> Column:
-    """The distinct template words among each `stride` words; no others can add to an overlap."""
+def _token_places(vocabulary: list[str]) -> Column:
+    """(word, token) wherever a template's token stands; no others can add to an overlap."""
 
-    def half(start: Column) -> Column:
-        known = F.filter(F.slice("words", start, stride), lambda word: word.isin(vocabulary))
-        return F.array_distinct(known)
+    def hit(word: Column, place: Column) -> Column:
+        token = F.concat(word, F.lit(" "), F.get("words", place + 1))
+        return F.when(token.isin(vocabulary), F.struct(place.alias("word"), token.alias("token")))
 
-    last = F.greatest(F.size("words"), F.lit(stride + 1))
-    return F.transform(F.sequence(F.lit(1), last, F.lit(stride)), half)
+    return F.array_compact(F.transform("words", hit))
 
 
 def _commonest_first(scanned: DataFrame, vocabulary: list[str]) -> list[str]:
-    """The templates' words, which bound what is collected, by their frequency in the corpus."""
-    words = scanned.select(F.explode(F.flatten("halves")).alias("word"))
-    counts = dict(words.groupBy("word").count().collect())
-    return sorted(vocabulary, key=lambda word: -counts.get(word, 0))
+    """The templates' tokens, which bound what is collected, by their frequency in the corpus."""
+    tokens = scanned.select(F.explode("hits.token").alias("token"))
+    counts = dict(tokens.groupBy("token").count().collect())
+    return sorted(vocabulary, key=lambda token: -counts.get(token, 0))
 
 
-def _matches(
-    scanned: DataFrame, wordings: list[tuple[str, list[str]]], order: list[str], share: Fraction
-) -> DataFrame:
-    """Each pair of a block and a template that overlap enough, once, with the `shared` words.
+def _blocks(scanned: DataFrame, wordings: list[_Template], order: list[str]) -> DataFrame:
+    """For each stride, the blocks with a token in their first half, which is their `opening`.
 
-    A word is its place in `order`, so sets sorted in descending order have the rarest first.
+    A token is its place in `order`, so sets sorted in descending order have the rarest first.
+    `least` is the smallest overlap that a template of the stride needs.
     """
-    prefixes, least = [], len(order)
-    for label, words in wordings:
-        ranks = sorted({order.index(word) + 1 for word in words}, reverse=True)
-        needed = ceil(share * len(ranks))
-        least = min(least, needed)
-        prefixes += [
-            {"label": label, "wanted": ranks, "needed": needed, "rank": rank, "wanted_at": place}
-            for place, rank in enumerate(ranks[: len(ranks) - needed + 1])
-        ]
-    layout = "array<struct<label string, wanted array<long>, needed int, rank long, wanted_at int>>"
-    index = scanned.sparkSession.range(1).select(
-        F.inline(F.from_json(F.lit(json.dumps(prefixes)), layout))
-    )
 
-    def ranked(first: Column) -> Column:
-        words = F.array_union(F.get("halves", first), F.get("halves", first + 1))
-        ranks = F.transform(words, lambda word: F.array_position(F.lit(order), word))
-        return F.sort_array(ranks, asc=False)
+    def ranked(hit: Column) -> Column:
+        rank = F.array_position(_constant(order, "string"), hit["token"])
+        return F.struct(hit["word"].alias("word"), rank.alias("rank"))
+
+    def blocks(stride: int) -> Column:
+        def start(at: Column) -> Column:
+            word = F.get("hits", at)["word"]
+            return word - word % stride
+
+        def ranks(at: Column, words: int) -> Column:
+            nearby = F.slice("hits", at + 1, words)
+            return F.filter(nearby, lambda hit: hit["word"] < start(at) + words)["rank"]
+
+        def block(at: Column) -> Column:
+            return F.struct(
+                F.lit(stride).alias("stride"),
+                F.lit(least).alias("least"),
+                start(at).cast("long").alias("word"),
+                ranks(at, stride).alias("opening"),
+                F.sort_array(F.array_distinct(ranks(at, 2 * stride)), asc=False).alias("held"),
+            )
+
+        def opens_a_block(at: Column) -> Column:
+            long_enough = F.get("hits", at + least - 1)["word"] < start(at) + 2 * stride
+            return long_enough & ~start(at).eqNullSafe(start(at - 1))
+
+        least = min(one.needed for one in wordings if one.stride == stride)
+        return F.transform(F.filter(F.sequence(F.lit(0), F.size("hits")), opens_a_block), block)
+
+    all_blocks = F.concat(*map(blocks, sorted({one.stride for one in wordings})))
+    numbered = scanned.withColumn("hits", F.transform("hits", ranked))
+    return numbered.select("doc_id", "version", F.inline(all_blocks))
+
+
+def _matches(scanned: DataFrame, wordings: list[_Template], order: list[str]) -> DataFrame:
+    """Each pair of a block and a template that overlap enough, once, with the `shared` tokens."""
+    rank_of, prefixes = {token: rank for rank, token in enumerate(order, 1)}, []
+    for label, tokens, stride, needed in wordings:
+        wanted = sorted(map(rank_of.get, tokens), reverse=True)
+        template = {"label": label, "stride": stride, "wanted": wanted, "needed": needed}
+        prefix = enumerate(wanted[: len(wanted) - needed + 1])
+        prefixes += [template | {"rank": rank, "wanted_at": place} for place, rank in prefix]
+    layout = "label string, stride int, wanted array<long>, needed int, rank long, wanted_at int"
+    index = scanned.sparkSession.range(1).select(F.inline(_constant(prefixes, f"struct<{layout}>")))
 
-    blocks = F.transform(F.sequence(F.lit(0), F.size("halves") - 2), ranked)
     size, needed = F.size("held"), F.col("needed")
-    prefix = F.slice("held", 1, F.greatest(size - least + 1, F.lit(0)))
+    prefix = F.slice("held", 1, F.greatest(size - F.col("least") + 1, F.lit(0)))
     within_reach = F.least(size - F.col("held_at"), F.size("wanted") - F.col("wanted_at"))
     return (
-        scanned.select("doc_id", "version", F.posexplode(blocks).alias("block", "held"))
+        _blocks(scanned, wordings, order)
         .select("*", F.posexplode(prefix).alias("held_at", "rank"))
-        .join(F.broadcast(index), "rank")
+        .join(F.broadcast(index), ["stride", "rank"])
         .where((size >= needed) & (within_reach >= needed))
         .withColumn("shared", F.array_intersect("held", "wanted"))
         .where((F.size("shared") >= needed) & (F.array_max("shared") == F.col("rank")))
+        .where(F.arrays_overlap("shared", "opening"))
         .withColumn("containment", F.size("shared") / F.size("wanted"))
     )
 
 
-def _notices(matches: DataFrame, stride: int) -> DataFrame:
-    """The matches as one array per text: of a label's templates, each block keeps its best."""
+def _notices(matches: DataFrame) -> DataFrame:
+    """The matches as one array per text, in which a label has one notice for each block."""
+
+    def is_covered(match: Column) -> Column:
+        def covers(rival: Column) -> Column:
+            more = F.size(rival["shared"]) > F.size(match["shared"])
+            all_the_same = F.size(F.array_except(match["shared"], rival["shared"])) == 0
+            return (rival["label"] != match["label"]) & more & all_the_same
 
-    def covers(rival: Column, match: Column) -> Column:
-        more = F.size(rival["shared"]) > F.size(match["shared"])
-        return more & (F.size(F.array_except(match["shared"], rival["shared"])) == 0)
+        return F.exists("found", covers)
 
-    def notice(match: Column) -> Column:
+    def notice(label: Column) -> Column:
+        own = F.filter("found", lambda match: match["label"] == label)
         return F.struct(
-            (F.col("block").cast("long") * stride).alias("word"),
-            match["label"].alias("label"),
-            match["containment"].alias("containment"),
-            F.exists("found", lambda rival: covers(rival, match)).alias("superseded"),
+            "word",
+            (2 * F.col("stride")).alias("words"),
+            label.alias("label"),
+            F.array_max(own["containment"]).alias("containment"),
+            F.forall(own, is_covered).alias("superseded"),
         )
 
+    notices = F.transform(F.array_distinct("found.label"), notice)
     return (
-        matches.groupBy("doc_id", "version", "block", "label")
-        .agg(F.max(F.struct("containment", "shared", "label")).alias("best"))
-        .groupBy("doc_id", "version", "block")
-        .agg(F.collect_list("best").alias("found"))
+        matches.groupBy("doc_id", "version", "stride", "word")
+        .agg(F.collect_set(F.struct("label", "containment", "shared")).alias("found"))
         .groupBy("doc_id", "version")
-        .agg(F.sort_array(F.flatten(F.collect_list(F.transform("found", notice)))).alias("notices"))
+        .agg(F.sort_array(F.flatten(F.collect_list(notices))).alias("notices"))
     )

@@ -2,10 +2,11 @@
 
 import random
 import re
+from itertools import pairwise
 
 import pytest
 
-from orderloom.llm.license_templates import TEMPLATES
+from orderloom.llm.license_templates import PHRASES, TEMPLATES
 from orderloom.llm.licenses import scan_licenses
 from orderloom.llm.queries import license_findings
 from tests.llm.corpora import ODD_TEXTS, documents, prose
@@ -24,7 +25,7 @@ def test_phrases_and_labels(spark):
         (3, "mit licenses, submit license, MİT license, mit\xa0license"),
         (4, f"{prose(0, 100_000)} Licensed under CC BY-NC 4.0."),
         (5, f"All rights reserved. {wrapped} MIT License"),
-        (6, wrapped.replace("free", "gratis")),
+        (6, wrapped.replace("This", "It")),
         (7, None),
         (8, "..."),
         (8, "All rights reserved"),
@@ -37,18 +38,59 @@ def test_phrases_and_labels(spark):
         (3, 7, 0, None, None, "", "", 0.0),
         (4, 100_007, 0, None, None, "", "cc-by-nc", 1.0),
         (5, 16, 1, 14, 14, "mit", "all-rights-reserved,mit,unlicense", 1.0),
-        (6, 11, 0, None, None, "", "unlicense", 10 / 11),
+        (6, 11, 0, None, None, "", "unlicense", 9 / 10),
         (7, 0, 0, None, None, "", "", 0.0),
         (8, 0, 0, None, None, "", "", 0.0),
         (8, 3, 0, None, None, "", "all-rights-reserved", 1.0),
     ]
 
 
+def test_notices_get_their_own_label_and_innocent_sentences_none(spark):
+    labels = {
+        "Know your rights: not all seats on the train are reserved.": "",
+        "The MIT student was released under caution after showing a driving license.": "",
+        "Please send a cc by post, in version 4.0": "",
+        "nd Licensed under CC BY-NC 4.0. nd sa": "cc-by-nc",
+        "Licensed under CC BY-NC 3.0": "cc-by-nc",
+        "Photo: CC BY 2.5": "cc-by",
+        "CC BY-NC-SA 4.0": "cc-by-nc-sa",
+        "CC BY-NC 4.0 or CC BY-NC-ND 4.0": "cc-by-nc,cc-by-nc-nd",
+        "Creative Commons Attribution-Non-Commercial-No Derivative Works": "cc-by-nc-nd",
+        "https://creativecommons.org/licenses/by-sa/3.0/": "cc-by-sa",
+        "// SPDX-License-Identifier: GPL-3.0-or-later": "gpl",
+        "# SPDX-License-Identifier: BSD-3-Clause": "bsd",
+        TEMPLATES["mit"][1].replace("person", "body"): "mit",
+    }
+    rows = [f"{prose(0, lead)} {text}" for text in labels for lead in range(17)]
+    found = license_findings(spark, {"documents": documents(spark, enumerate(rows))})
+    assert [row.labels for row in sorted(found.collect())] == [
+        label for label in labels.values() for _ in range(17)
+    ]
+
+
+def test_base_columns_equal_trying_every_place(spark):
+    chance = random.Random(1)
+    pieces = "MIT mit Apache general Public LICENSE license é x".split() + [*"  -\n"] * 4
+    texts = ["".join(chance.choices(pieces, k=chance.randrange(400))) for _ in range(200)]
+    expected = []
+    for doc_id, words in enumerate(map(split, texts)):
+        found = [
+            (at, label)
+            for at in range(len(words))
+            for phrase, label in PHRASES.items()
+            if words[at:][: len(phrase.split())] == phrase.split()
+        ]
+        places, labels = [at for at, _ in found] or [None], {label for _, label in found}
+        counts = doc_id, len(words), len(found)
+        expected.append((*counts, places[0], places[-1], ",".join(sorted(labels))))
+    rows = license_findings(spark, {"documents": documents(spark, enumerate(texts))}).collect()
+    assert sorted(row[:6] for row in rows) == expected and sum(row[2] for row in expected) > 50
+
+
 @pytest.mark.parametrize("threshold", [0.6, 0.9])
 def test_the_filters_lose_no_block(spark, spread, threshold):
     chance = random.Random(0)
     wordings = [(label, split(text)) for label, texts in TEMPLATES.items() for text in texts]
-    stride = max(len(words) for _, words in wordings)
 
     def garbled() -> str:
         """A made-up, damaged notice: a template that has lost some words."""
@@ -57,15 +99,17 @@ def test_the_filters_lose_no_block(spark, spread, threshold):
         return f"{prose(chance.random(), chance.randrange(90))} {' '.join(kept)} "
 
     texts = ODD_TEXTS + [garbled() + garbled() for _ in range(200)]
-    expected = {}
-    for doc_id, words in enumerate(map(split, texts)):
-        for start in range(0, max(len(words) - stride, 1), stride):
-            for label, wanted in wordings:
-                share = len(set(wanted) & set(words[start : start + 2 * stride])) / len(set(wanted))
-                if share >= max(threshold, expected.get((doc_id, start, label), 0)):
-                    expected[doc_id, start, label] = share
+    pairs, expected = [list(pairwise(split(text))) for text in texts], {}
+    for label, words in wordings:
+        wanted, stride = set(pairwise(words)), next(n for n in (8, 16, 32) if n >= len(words) - 1)
+        for doc_id, own in enumerate(pairs):
+            for start in range(0, len(own), stride):
+                share = len(wanted.intersection(own[start : start + 2 * stride])) / len(wanted)
+                place, begins = (doc_id, start, 2 * stride, label), own[start : start + stride]
+                if wanted.intersection(begins) and share >= max(threshold, expected.get(place, 0)):
+                    expected[place] = share
     scanned = scan_licenses(documents(spark, enumerate(texts)), threshold=threshold).collect()
-    found = [(row.doc_id, *notice[:3]) for row in scanned for notice in row.notices]
+    found = [(row.doc_id, *notice[:4]) for row in scanned for notice in row.notices]
     assert sorted(found) == sorted((*place, share) for place, share in expected.items())
     assert len(found) > 200
 
