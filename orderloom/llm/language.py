@@ -111,7 +111,8 @@ class LanguageModel:
         """A struct: the text's `lang`, its `family`, and a `score` from 0 to 1 for both steps.
 
         A null text, one without a letter, and any text if no language was learned, is UNDETERMINED
-        with no family and a score of 0. Exact ties go to the name that sorts first.
+        with no family and a score of 0. Exact ties go to the name that sorts first. A text of any
+        length is read whole, and repeated rows each get the same verdict.
         """
         return map_texts(self._identify, VERDICT, F.make_valid_utf8(text))
 
@@ -137,8 +138,9 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from (doc_id, text, lang) rows, on a sample of whole texts that `sample` bounds.
 
-    Rows with a null language or id, or without a letter, are skipped. `families` maps a name to
-    space-separated codes; a label such as pt-BR belongs to the family of the code before its dash.
+    Rows with a null language or id, or without a letter, are skipped, and repeated rows count once.
+    A language is learned however long its texts are. `families` maps a name to space-separated
+    codes; a label such as pt-BR belongs to the family of the code before its dash.
     """
     examples = training_sample(docs, docs.select("doc_id", F.col("lang").alias("label")), sample)
     examples = examples.filter(_has_letter(examples["text"]))

@@ -60,7 +60,8 @@ def cut_repeats(docs: DataFrame, window: int = 100, *, crowd: int = 1024) -> Dat
     `spans` holds the maximal removed runs as byte ranges [start, end), and `kept` the other bytes,
     which need not be valid UTF-8. A null or short text loses nothing. Rows that repeat an id and
     its text are one document, and each gets its result; different texts under one id are ordered
-    by the window's start alone. `crowd` only steers the layout: see the module's description.
+    by the window's start alone. Other columns are ignored, and an empty table gives no rows.
+    `crowd` only steers the layout: see the module's description.
     """
     marked = _with_spans(texts_by_id(docs, as_stored=True), window, crowd)
     content = F.col("doc.text").cast("binary")

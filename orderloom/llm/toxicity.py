@@ -88,6 +88,7 @@ class ToxicityModel:
 
         Those are the ones that reach `threshold` on their own, as character ranges [start, end)
         from their first word to their last. A null text or one without words scores the leak.
+        A text of any length is read whole, and repeated rows each get the same verdict.
         """
         judge = partial(self._judge, threshold=threshold)
         return map_texts(judge, VERDICT, F.make_valid_utf8(text))
@@ -123,8 +124,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from `labels` (doc_id, toxic), on a sample of whole texts that `sample` bounds.
 
-    Null labels, and labels without a document, are skipped; a repeated label counts once. Without
-    both toxic and clean examples nothing can be learned, and no text reaches a score of 0.5.
+    Null labels, and labels without a document, are skipped; a repeated label counts once. Texts of
+    any length are learned from. Without both toxic and clean examples, as with an empty table,
+    nothing can be learned, and no text reaches a score of 0.5.
     """
     marked = labels.select("doc_id", F.col("toxic").cast("boolean").alias("label"))
     examples = training_sample(docs, marked, sample)

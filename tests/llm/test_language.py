@@ -1,11 +1,16 @@
 """Language identification on made-up languages, of which some are nearly alike."""
 
+import math
+from collections import Counter
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.llm.buffers import GOLDEN_GAMMA
 from orderloom.llm.language import fit_languages
 from orderloom.llm.queries import document_languages
+from orderloom.llm.sampling import SampleBound
 from orderloom.llm.tables import in_fold
 from tests.llm.corpora import documents, rows_of, words
 
@@ -64,6 +69,42 @@ def test_the_whole_of_a_long_text_counts(spark, model):
     assert verdict[:2] == ("pt-BR", "Romance") and 0.9 < verdict.score <= 1
 
 
+def voted(model, text: str) -> tuple[str, str, float]:
+    """The family and then the duels, one n-gram and one machine at a time."""
+    data = f" {text.lower()} ".encode()
+    grams = [data[at : at + size] for size in (2, 3, 4) for at in range(len(data) - size + 1)]
+    keys = (int.from_bytes(gram.rjust(8, b"\0"), "little") | len(gram) for gram in grams)
+    counts = Counter(key * int(GOLDEN_GAMMA) % 2**64 >> 48 for key in keys)
+
+    def margin(weights) -> float:
+        return sum(float(weights[at]) * math.sqrt(n / len(grams)) for at, n in counts.items())
+
+    family = max(model.families, key=lambda family: margin(family.weights))
+    results = [[math.inf] for _ in family.languages]
+    for (first, second), weights in family.duels.items():
+        results[first].append(margin(weights))
+        results[second].append(-margin(weights))
+    won = max(results, key=lambda margins: (sum(one > 0 for one in margins), min(margins)))
+    score = math.prod(1 / (1 + math.exp(-4 * one)) for one in (margin(family.weights), min(won)))
+    return family.languages[results.index(won)], family.name, pytest.approx(score, rel=1e-4)
+
+
+def test_answers_equal_a_plain_vote_with_the_same_weights(spark, model):
+    texts = [text_in(LANGUAGES[n % 6], 1000 + n, 1 + n % 7).title() for n in range(90)]
+    texts += [f"{one} {other}" for one, other in zip(texts, texts[1:])]
+    assert identified(spark, model, texts) == [voted(model, text) for text in texts]
+
+
+@pytest.mark.parametrize("bound", [SampleBound(), SampleBound(text_bytes=50_000)])
+def test_a_language_seen_only_in_very_long_texts_is_learned(spark, bound):
+    rows = [(n, text_in("de", n), "de") for n in range(50)]
+    rows += [(50 + n, text_in("xx", n, 85_000), "xx") for n in range(2)]
+    assert len(rows[-1][1].encode()) > 1 << 20
+    model = fit_languages(rows_of(spark, SCHEMA, rows), bound)
+    found = identified(spark, model, [text_in("xx", 99), text_in("de", 99)])
+    assert [verdict.lang for verdict in found] == ["xx", "de"]
+
+
 def test_texts_without_a_letter_are_undetermined(spark, model):
     *letterless, single, foreign = identified(spark, model, [None, "", " \n", "1+2 🙂", "ß", "漢"])
     assert set(letterless) == {("und", None, 0.0)}

@@ -11,6 +11,8 @@ from orderloom.catalog import plain_sql
 from orderloom.llm import queries
 from orderloom.llm.tables import CORPUS_SCHEMAS
 from tests.llm.corpora import shingles
+from tests.llm.test_jaccard_join import classes_of
+from tests.llm.test_licenses import split
 from tests.llm.test_substring_dedup import brute_force
 from tests.test_recovery import losing_shuffle_output
 
@@ -75,6 +77,25 @@ def test_benchmark_leaks(spark, small, database, texts):
     )
 
 
+def test_near_copies(spark, small, texts):
+    assert sorted(queries.near_copies(spark, small).collect()) == classes_of(dict(texts))
+
+
+def test_licence_labels_are_just_those_of_the_lines_in_the_texts(spark, medium):
+    lines = {
+        "all-rights-reserved": "all rights reserved",
+        "apache": "apache license",
+        "cc-by-nc": "cc by nc",
+        "gpl": "general public license",
+        "mit": "mit license",
+    }
+    found = dict(queries.license_findings(spark, medium).select("doc_id", "labels").collect())
+    stored = duckdb.sql(f"SELECT doc_id, text FROM '{medium}/documents.parquet'")
+    for doc_id, text in stored.fetchall():
+        said = " ".join(split(text))
+        assert found[doc_id] == ",".join(label for label, line in lines.items() if line in said)
+
+
 def test_held_out_toxicity(spark, medium):
     labels = spark.read.parquet(f"{medium}/labels.parquet")
     judged = queries.toxicity_scores(spark, medium).where("held_out").join(labels, "doc_id")

@@ -1,11 +1,16 @@
 """Toxicity learned from document labels: held-out accuracy, and the sentences that it blames."""
 
+import math
 import random
+import re
+from itertools import batched
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.llm.buffers import hash_slices
 from orderloom.llm.queries import toxicity_scores
 from orderloom.llm.sampling import SampleBound, training_sample
 from orderloom.llm.tables import in_fold
@@ -51,6 +56,34 @@ def test_unseen_documents_are_classed_and_their_sentences_located(spark, model):
         assert [text[found.start : found.end] for found in verdict.offending] == expected
 
 
+def noisy_or(model, text: str) -> float:
+    """The model's formula, one sentence, word and n-gram at a time."""
+    weights = dict(zip(model.features.tolist(), model.weights.tolist()))
+
+    def evidence(word: bytes) -> float:
+        marked = b"<" + word + b">"
+        whole = hash_slices(np.frombuffer(word, np.uint8), np.array([0]), np.array([len(word)]))
+        grams = [marked[at : at + n] for n in range(4, 9) for at in range(len(marked) - n + 1)]
+        features = [int.from_bytes(gram.rjust(8, b"\0"), "little") for gram in grams]
+        return sum(weights.get(feature, 0) for feature in [whole.item(), *features])
+
+    clean = 1 / (1 + math.exp(model.leak))
+    for sentence in re.split(r"[.!?](?=\s)|\n", text.lower()):
+        for run in batched(re.findall(r"[^\W_]+", sentence), 64):
+            total = sum(evidence(word.encode()) for word in run)
+            clean *= 1 - 0.7 * (1 - math.exp(-total)) / (1 + math.exp(8 - total))
+    return 1 - clean
+
+
+def test_scores_equal_a_plain_noisy_or_with_the_same_weights(spark, model):
+    texts = [labelled_text(n)[0] for n in range(2000, 2030)]
+    texts += [f"{insult[:cut]} {insult[-cut:]}!" for insult in INSULTS for cut in range(3, 8)]
+    texts += ["", "grobnik\ngrobnik.drivvox? quibjaw", f"{prose(1, 63)} drivvox drivvox"]
+    scores = [verdict.score for verdict in verdicts(spark, model, texts)]
+    assert scores == pytest.approx([noisy_or(model, text) for text in texts])
+    assert len({round(score, 4) for score in scores}) > 8
+
+
 def test_length_neither_makes_nor_hides_toxicity(spark, model):
     clean = ". ".join(prose(n, 8) for n in range(4000))
     unbroken = clean.replace(".", "")
@@ -92,3 +125,19 @@ def test_the_sample_is_bounded_and_balanced(corpus):
     assert 75 <= len(few) <= 80 and 28 <= sum(few["label"].to_pylist()) <= 52
     light = training_sample(corpus["documents"], labels, SampleBound(text_bytes=40_000))
     assert 35_000 < sum(len(text.encode()) for text in light["text"].to_pylist()) <= 40_000
+
+
+def test_labels_without_a_document_do_not_use_up_the_sample(spark):
+    docs = spark.range(0, 200_000, 100).selectExpr("id AS doc_id", "'some text' AS text")
+    labels = spark.range(200_000).selectExpr("id AS doc_id", "id % 300 = 0 AS label")
+    assert len(training_sample(docs, labels, SampleBound())) == 2000
+
+
+def test_an_insult_seen_only_in_very_long_texts_is_learned(spark):
+    filler = ". ".join(prose(n % 50, 8) for n in range(15_000))
+    rows = [(n, f"{filler}. You grobnik") for n in range(6)]
+    rows += [(n, filler[:4000]) for n in range(6, 200)]
+    labels = rows_of(spark, LABELS, [(n, int(n < 6)) for n in range(200)])
+    model = fit_toxicity(documents(spark, rows), labels)
+    insult, clean = verdicts(spark, model, ["You grobnik", filler])
+    assert len(filler.encode()) > 900_000 and clean.score < 0.5 <= insult.score
