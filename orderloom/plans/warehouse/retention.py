@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.columns import filled
 from orderloom.functions.dates import midnight, year_before
 from orderloom.plans.rules import AS_OF, OPEN_STATUSES
-from orderloom.sources.stored import StoredTable
+from orderloom.sources.stored import StoredTable, swept
 from orderloom.sources.tables import Data, read_table
 from orderloom.sources.workspace import materialize, output_folder
 
@@ -50,6 +50,10 @@ def retention_purge(
     remarks on its order lines. Every sales figure stays, and the input is not touched. The tables
     `erased_accounts` and `erasures` log the ids and the rows deleted or changed per table. A rerun
     replaces all of these. The result counts, from the copies, what each account has left.
+
+    Superseded and unfinished copies still hold personal data. Those that this Spark application
+    wrote are deleted, even if the job fails. Those of other applications are only named in a
+    warning, and the purge is not complete until whoever owns the storage has removed them.
     """
     tables = {name: read_table(spark, data, name) for name in (*PURGED_TABLES, "order_headers")}
     since = year_before(as_of) + timedelta(days=1)
@@ -62,11 +66,11 @@ def retention_purge(
         "erasures": _erasures(tables, expired, orders),
     }
     folder = output_folder(spark, out, "retention_purge")
-    for name, rows in outputs.items():
-        copy = StoredTable(spark, f"{folder}/{name}")
-        copy.replace(rows)
-        tables[name] = copy.read()
-    return _holdings(tables)
+    copies = {name: StoredTable(spark, f"{folder}/{name}") for name in outputs}
+    with swept(*copies.values()):
+        for name, rows in outputs.items():
+            copies[name].replace(rows)
+    return _holdings(tables | {name: copy.read() for name, copy in copies.items()})
 
 
 def _cleaned(tables: Tables, expired: DataFrame, orders: DataFrame) -> dict[str, DataFrame]:

@@ -71,6 +71,13 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def delete_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder, if it is there, that this run created under a name of its own making."""
+    system, location = locate(spark, folder)
+    if not system.delete(location, True) and system.exists(location):
+        raise OSError(f"could not delete {folder}")
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """A path with its scheme, so that it means the same to programs other than Spark."""
     system, location = locate(spark, path)

@@ -1,7 +1,9 @@
 """Tables that incremental and streaming jobs update, one all-or-nothing batch at a time."""
 
 import json
-from collections.abc import Collection, Sequence
+import warnings
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 from urllib.parse import quote
 from uuid import uuid4
@@ -15,6 +17,9 @@ from orderloom.operators.ranking import latest
 from orderloom.sources import files
 from orderloom.sources.workspace import materialize_measuring
 
+# The data folders that were created here, by Spark application and name. No others are deleted.
+_own_folders: dict[tuple[str, str], str] = {}
+
 
 class Partitioning(NamedTuple):
     """A name for a table's subfolders, and the date or number, never null, that picks a row's."""
@@ -43,8 +48,7 @@ class StoredTable:
 
     A table without a key grows by `append`; one with a key changes by `upsert`. With a `partition`,
     which the key must determine, a batch reads and rewrites only the partitions of its own rows.
-    No step lists past batches. One job writes a table at a time. Nothing is ever deleted:
-    `obsolete_folders` says what retention may remove.
+    No step lists past batches. One job writes a table at a time, and only `sweep` deletes.
     """
 
     max_folders = 16
@@ -81,7 +85,7 @@ class StoredTable:
         return bool(batch) and self._receipt_of(batch) is not None
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The content as of now, or some partitions of it. Later writes do not change the rows."""
+        """The content as of now, or some partitions of it. The rows last until the next `sweep`."""
         if not self.exists():
             raise FileNotFoundError(f"no table has been stored at {self.path}")
         folders, key = self._last.folders, self._last.key
@@ -159,6 +163,26 @@ class StoredTable:
         present = files.list_names(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in present if name not in used]
 
+    def sweep(self) -> list[str]:
+        """Delete the `obsolete_folders` that this application created, and return the others.
+
+        The current content is never touched, so a sweep may be stopped and repeated at any point.
+        """
+        others = []
+        for folder in self.obsolete_folders():
+            key = self.spark.sparkContext.applicationId, folder.rpartition("/")[2]
+            if key in _own_folders:
+                files.delete_own(self.spark, _own_folders[key])
+                del _own_folders[key]
+            else:
+                others.append(folder)
+        return others
+
+    def everything_stored(self) -> DataFrame:
+        """The rows of all Parquet files under the table's folder, current or not."""
+        reader = self.spark.read.schema(self.read().schema)
+        return reader.parquet(self.path, recursiveFileLookup=True, pathGlobFilter="*.parquet")
+
     def _folders_to_change(self) -> dict[str, list[str]]:
         if self._last.partition != (self.partition and self.partition.name):
             raise ValueError(f"the table at {self.path} is partitioned by {self._last.partition}")
@@ -186,6 +210,7 @@ class StoredTable:
 
     def _save(self, rows: DataFrame, folder: str) -> dict[str, str]:
         path = f"{self.path}/data/{folder}"
+        _own_folders[self.spark.sparkContext.applicationId, folder] = path
         if not self.partition:
             rows.write.parquet(path)
             return {"": folder}
@@ -224,3 +249,14 @@ class StoredTable:
     def _scan(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(self._last.schema))
         return reader.parquet(*[f"{self.path}/data/{folder}" for folder in folders])
+
+
+@contextmanager
+def swept(*tables: StoredTable) -> Iterator[None]:
+    """Sweep the tables when the block ends or fails, and warn of old folders that are left."""
+    try:
+        yield
+    finally:
+        if left := [folder for table in tables for folder in table.sweep()]:
+            advice = "other runs left old data that no table reads; remove these folders"
+            warnings.warn(f"{advice}: {', '.join(left)}", stacklevel=3)
