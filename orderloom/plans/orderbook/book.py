@@ -49,10 +49,14 @@ def is_open(open_statuses: Sequence[str]) -> Column:
     return ~F.col("deleted") & F.col("status").isin(*open_statuses)
 
 
+def by_order_range() -> Partitioning:
+    """The partitioning of tables that are changed order by order."""
+    return Partitioning("id_range", F.pmod(quotient("order_id", IDS_PER_RANGE), F.lit(RANGES)))
+
+
 def stored_book(headers: DataFrame, path: str) -> StoredTable:
     """The book at `path`, which starts from the snapshot the first time that it is asked for."""
-    by_id = Partitioning("id_range", F.pmod(quotient("order_id", IDS_PER_RANGE), F.lit(RANGES)))
-    book = StoredTable(headers.sparkSession, path, ["order_id"], by_id)
+    book = StoredTable(headers.sparkSession, path, ["order_id"], by_order_range())
     book.replace(snapshot_versions(headers), "snapshot")
     return book
 

@@ -63,6 +63,7 @@ def arrived_by_then(spark, folder: str) -> dict:
         ("live_top_products", "leaderboard"),
         ("shopping_sessions", "sessions"),
         ("live_open_orders", "book"),
+        ("live_overstay_alerts", "timers"),
         ("live_abandoned_carts", "results"),
         ("live_contact_conversions", "waiting"),
     ],
