@@ -5,18 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.columns import filled, or_zero, ratio, total
+from orderloom.functions.columns import or_zero, ratio, total
 from orderloom.functions.dates import through, window_start
 from orderloom.functions.money import money_as_double
-from orderloom.functions.text import email_key, phone_key
 from orderloom.models.history import account_snapshots, value_per_order_day
 from orderloom.models.response import fit_uplift, member_histories
-from orderloom.models.tastes import product_recommendations
+from orderloom.models.tastes import best_unbought
 from orderloom.operators.knapsack import choose_within_limits
-from orderloom.operators.ranking import best
-from orderloom.plans.facts import customer_orders, order_days, with_product, working_reps
+from orderloom.plans.facts import customer_orders, order_days
 from orderloom.plans.outreach.campaigns import RESPONSE_DAYS
-from orderloom.plans.outreach.consent import CONSENT_KEY, refusals
+from orderloom.plans.outreach.consent import permitted_channels
 from orderloom.plans.outreach.leads import recently_contacted
 from orderloom.plans.rules import AS_OF
 from orderloom.sources.tables import Data, read_tables
@@ -25,9 +23,6 @@ from orderloom.sources.workspace import materialize, materialize_measuring
 # Preparing, dialling and noting down take this long for each call, answered or not.
 CALL_OVERHEAD_MINUTES = 2
 
-# An offer must be among this many products that the customer is most likely to want.
-PLAUSIBLE_OFFERS = 5
-
 PLAN_COLUMNS = "account_id channel rep_id product_id offer_value uplift minutes cost".split()
 
 
@@ -53,8 +48,8 @@ def contact_plan(
     * Calls are made by the account's own working seller, in at most `seller_minutes` each.
     * The cost stays within `budget`, by default what campaigns cost in the last 30 days.
 
-    Of its top recommendations, an account is offered the most valuable one. Prospects get the offer
-    that is worth most to all buyers together.
+    Of all the products that it has not bought, an account is offered the one of the highest value.
+    Prospects get the offer that is worth most to all buyers together.
     """
     accounts, headers = read_tables(spark, data, "accounts", "order_headers")
     campaigns, members, attempts = read_tables(
@@ -65,9 +60,13 @@ def contact_plan(
     days = order_days(customer_orders(headers, last=as_of))
     histories = materialize(account_snapshots(days, [as_of], 0))
     order_margin = (value_per_order_day(histories) + F.col("offer_value")) * margin
-    rates = materialize(channel_rates(attempts, campaigns, as_of))
+    rates, seen = materialize_measuring(
+        channel_rates(attempts, campaigns, as_of),
+        recent_spend=total("recent_spend"),
+        call_minutes=F.max("minutes"),
+    )
     if budget is None:
-        budget = float(rates.agg(total("recent_spend")).first()[0])
+        budget = seen["recent_spend"]
 
     options = materialize(
         _with_offers(open_channels(spark, data, as_of), data, as_of)
@@ -79,8 +78,7 @@ def contact_plan(
         .where(F.col("gain") > 0)
         .select(*PLAN_COLUMNS, "gain")
     )
-    call_minutes = rates.agg(F.max("minutes")).first()[0] or CALL_OVERHEAD_MINUTES
-    calls = int(seller_minutes // call_minutes)
+    calls = int(seller_minutes // (seen["call_minutes"] or CALL_OVERHEAD_MINUTES))
     chosen = choose_within_limits(options, "account_id", "channel", budget, "rep_id", calls)
     return money_as_double(chosen.withColumnRenamed("gain", "expected_gain"))
 
@@ -129,35 +127,21 @@ def open_channels(spark: SparkSession, data: Data, as_of: date) -> DataFrame:
     measured_until = F.greatest(ends_on, F.date_add("starts_on", RESPONSE_DAYS - 1))
     running = campaigns.where((F.col("starts_on") <= as_of) & (measured_until > as_of))
     controls = members.where("holdout").join(running, "campaign_id").select("account_id").distinct()
-    callers = working_reps(reps, as_of).select("rep_id", F.col("rep_id").alias("caller"))
-
-    has_phone = phone_key("phone").isNotNull()
-    usable = F.array(
-        F.when(has_phone & filled("caller"), "phone"),
-        F.when(has_phone, "sms"),
-        F.when(email_key("email").isNotNull(), "email"),
-    )
-    return (
+    rested = (
         accounts.where(F.col("created_on") <= as_of)
-        .join(callers, "rep_id", "left")
         .join(recently_contacted(attempts, as_of), "account_id", "left_anti")
         .join(controls, "account_id", "left_anti")
-        .withColumn("channel", F.explode(F.array_compact(usable)))
-        .join(refusals(consent, as_of), CONSENT_KEY, "left_anti")
-        .withColumn("rep_id", F.when(F.col("channel") == "phone", F.col("caller")))
-        .select("account_id", "segment", "channel", "rep_id")
     )
+    return permitted_channels(rested, reps, consent, as_of)
 
 
 def _with_offers(rows: DataFrame, data: Data, as_of: date) -> DataFrame:
     """Add the `product_id` to offer each row's account, and its `offer_value`."""
-    spark = rows.sparkSession
-    (products,) = read_tables(spark, data, "products")
-    plausible = product_recommendations(spark, data, cutoff=as_of, k=PLAUSIBLE_OFFERS)
-    value = (F.col("score") * F.greatest("list_price", F.lit(0))).cast("decimal(19,6)")
-    valued = with_product(plausible, products, "list_price").withColumn("offer_value", value)
+    price = F.greatest("list_price", F.lit(0))
+    offers = best_unbought(rows.sparkSession, data, as_of, 1, price).select(
+        "account_id", "product_id", F.col("score").cast("decimal(19,6)").alias("offer_value")
+    )
     best_first = [F.desc("offer_value"), "product_id"]
-    offers = best(valued, ["account_id"], best_first)
     offers, seen = materialize_measuring(offers, buyers=F.count("*"))
     overall = offers.groupBy("product_id").agg(F.sum("offer_value").alias("offer_value"))
     favourite, worth = overall.orderBy(*best_first).first() or (None, 0)

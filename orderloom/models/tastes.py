@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.columns import or_zero, ratio
@@ -42,9 +42,18 @@ def product_recommendations(
     customers do. A taste is learned from the customer's lines, drawn towards the general one as
     far as the data says customers are alike (a Dirichlet-multinomial). `score` is the resulting
     chance that their next line is this product.
+    """
+    return best_unbought(spark, data, cutoff, k, F.lit(1))
+
+
+def best_unbought(
+    spark: SparkSession, data: Data, cutoff: date, k: int, worth: Column
+) -> DataFrame:
+    """`product_recommendations`, with each chance multiplied by the product's `worth`, 0 or more.
 
-    The best products are found exactly without scoring the catalogue for everyone: they are among
-    the first `k` unbought ones of the customer's own categories and of the overall ranking.
+    The best products are found exactly without scoring the catalogue for everyone: by lines sold
+    times worth, they are among the first `k` unbought ones of the customer's own categories and of
+    the overall ranking.
     """
     lines, headers, products = read_tables(spark, data, "order_lines", "order_headers", "products")
     purchases = materialize(
@@ -52,7 +61,7 @@ def product_recommendations(
         .groupBy("account_id", "product_id")
         .agg(F.count("*").alias("lines"))
     )
-    shelves = _shelves(purchases, products)
+    shelves = _shelves(purchases, products.withColumn("worth", worth))
     tastes = materialize(
         purchases.repartition("account_id")
         .join(shelves, "product_id")
@@ -71,7 +80,7 @@ def product_recommendations(
         .withColumn("place", F.explode("places"))
         .join(shelves, ["shelf", "place"])
         .groupBy("account_id", "product_id")
-        .agg(F.max(evidence / (F.col("all_lines") + prior)).alias("score"))
+        .agg(F.max(F.col("worth") * evidence / (F.col("all_lines") + prior)).alias("score"))
     )
     leaders = top_k(scored, ["account_id"], [F.desc("score"), "product_id"], k)
     return leaders.select("account_id", "rank", "product_id", "score")
@@ -83,14 +92,16 @@ def _shelves(purchases: DataFrame, products: DataFrame) -> DataFrame:
     both = F.array(F.xxhash64("category"), F.lit(OVERALL_SHELF))
     # One line is added to each product, so that those never sold keep a small chance.
     stocked = products.join(sold, "product_id", "left").select(
-        "product_id", (or_zero("sold") + 1).alias("sold"), F.explode(both).alias("shelf")
+        "product_id", "worth", (or_zero("sold") + 1).alias("sold"), F.explode(both).alias("shelf")
     )
-    order, amounts = [F.desc("sold"), "product_id"], {"sold": "sold", "products": F.lit(1)}
+    order = [F.desc(F.col("sold") * F.col("worth")), "product_id"]
+    amounts = {"sold": "sold", "products": F.lit(1)}
     ranked = running_sums(stocked, ["shelf"], order, amounts, few_groups=True)
     share = ratio("sold", "sold_total")
     return materialize(
         ranked.select(
             "product_id",
+            "worth",
             "shelf",
             (F.col("products_before") + 1).alias("place"),
             share.alias("share_of_shelf"),

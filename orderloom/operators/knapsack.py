@@ -1,81 +1,120 @@
 """Spending a budget where it gains most, with at most one option per group."""
 
-from pyspark.sql import Column, DataFrame, Window
+from decimal import Decimal
+from fractions import Fraction
+from itertools import groupby
+from math import lcm
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.columns import filled, or_zero, ratio, total
 from orderloom.operators.ordered import running_sums
 from orderloom.operators.ranking import latest, top_k
+from orderloom.sources.workspace import materialize, materialize_measuring
 
 # The search for the budget's price: powers of two in this range, on a grid that each pass refines.
-PRICE_EXPONENTS = (-10.0, 20.0)
-PRICES_PER_PASS = 9
-PRICE_PASSES = 3
+PRICE_EXPONENTS = (-10.0, 30.0)
+PRICES_PER_PASS = 24
+PRICE_PASSES = 2
+
+# So many steps on either side of the first unaffordable one are reconsidered together.
+CORE_STEPS = 100
+# Should the core have more plans worth keeping than this, those of nearly equal gain are merged.
+MAX_PLANS = 1 << 16
+
+Budget = float | Decimal
 
 
-def choose_within_budget(options: DataFrame, group: str, option: str, budget: float) -> DataFrame:
+def choose_within_budget(options: DataFrame, group: str, option: str, budget: Budget) -> DataFrame:
     """The rows to take, of a few options per group that each have a `cost` and a net `gain`.
 
-    This is the greedy solution of the multiple-choice knapsack (Sinha and Zoltners, 1979). A
-    group's options become steps, each buying more gain at a worse rate than the one before. All
-    groups' steps are then taken in order of rate until the next would break the budget. The total
-    gain falls short of the best possible by less than that of this one step.
+    This starts from the greedy solution of the multiple-choice knapsack (Sinha and Zoltners, 1979).
+    A group's options become steps, each buying more gain at a worse rate than the one before, and
+    all groups' steps are taken in order of rate until the next would break the budget. The groups
+    with a step near that point, the core, are then collected and chosen afresh by dynamic
+    programming. What is lost is less than one step's gain, and as a rule next to nothing.
     """
-    steps = _steps(options, group, option)
-    spending = running_sums(steps, [], [F.desc("_rate"), group, "cost"], {"spent": "_extra"})
-    affordable = spending.where(F.col("spent_before") + F.col("_extra") <= budget)
-    return latest(affordable, [group], ["cost"]).select(*options.columns)
+    worthwhile = options.where((F.col("gain") > 0) & (F.col("cost") <= budget))
+    stored = materialize(worthwhile.withColumn("_id", F.monotonically_increasing_id()))
+    order, amounts = [F.desc("_rate"), group, "cost"], {"spent": "_extra", "steps": F.lit(1)}
+    affordable = F.col("spent_before") + F.col("_extra") <= budget
+    steps, seen = materialize_measuring(
+        running_sums(_steps(stored, group, option), [], order, amounts),
+        taken=F.count_if(affordable),
+        spent=total("_extra", affordable),
+    )
+    core = steps.where(F.abs(F.col("steps_before") - seen["taken"]) <= CORE_STEPS).select(group)
+    refunds = steps.where(affordable).select(group, F.col("_extra").alias("cost"))
+    rows = stored.select(group, "_id", "cost", "gain").unionByName(refunds, True)
+    rows = rows.join(F.broadcast(core), group, "left_semi").collect()
+    settled = seen["spent"] - sum(row.cost for row in rows if row["_id"] is None)
+    menus = sorted((row for row in rows if row["_id"] is not None), key=lambda r: (r[0], *r[2:]))
+    chosen = _best_plan(menus, Decimal(str(budget)) - Decimal(str(settled)))
+    outside = steps.where(affordable).join(F.broadcast(core), group, "left_anti")
+    inside = stored.where(F.col("_id").isin(chosen)).select(options.columns)
+    return latest(outside, [group], ["cost"]).select(options.columns).union(inside)
 
 
 def choose_within_limits(
-    options: DataFrame, group: str, option: str, budget: float, holder: str, places: int
+    options: DataFrame, group: str, option: str, budget: Budget, holder: str, places: int
 ) -> DataFrame:
     """`choose_within_budget`, where an option with a `holder` also takes one of its few `places`.
 
     A group may have one such option. Both limits are weighed together by Lagrangian relaxation:
     once money has a price, the best plan is plain to see (`_plans`), and no plan that costs as
     little gains more. The lowest price is sought at which that plan keeps the budget. It decides
-    who gets the places, and what is left of the budget is then spent as well as it can be.
+    who gets the places, and the budget is then spent as well as it can be.
     """
+    held = filled(holder)
+    terms = F.struct(*[F.col(name).cast("double").alias(name) for name in ("cost", "gain")])
+    menus = materialize(
+        options.where(F.col("cost") <= budget)
+        .groupBy(group)
+        .agg(
+            F.max(holder).alias(holder),
+            F.any_value(F.when(held, terms), True).alias("held"),
+            F.collect_list(F.when(~held, terms)).alias("free"),
+        )
+    )
     low, high = PRICE_EXPONENTS
     for _ in range(PRICE_PASSES):
         step = (high - low) / (PRICES_PER_PASS + 1)
         trials = [low + step * number for number in range(1, PRICES_PER_PASS + 1)]
-        fallbacks, placed = _plans(options, group, holder, places, trials)
+        fallbacks, placed = _plans(menus, group, holder, places, trials)
         upgrades = placed.where(F.col("advantage") > 0).select("exponent", "extra")
-        spending = fallbacks.select("exponent", "fallback_cost").union(upgrades).groupBy("exponent")
-        costs = spending.agg(total("fallback_cost")).collect()
-        low = max((exponent for exponent, cost in costs if cost > budget), default=low)
+        spending = fallbacks.select("exponent", "fallback.cost").union(upgrades).groupBy("exponent")
+        costs = spending.agg(total("cost")).collect()
+        low = max((exponent for exponent, cost in costs if round(cost, 6) > budget), default=low)
         high = low + step
-    _, placed = _plans(options, group, holder, places, [high])
-    granted = options.where(filled(holder)).join(placed, group, "left_semi")
-    allowed = options.where(~filled(holder)).unionByName(granted)
-    return choose_within_budget(allowed, group, option, budget)
+    _, placed = _plans(menus, group, holder, places, [high])
+    granted = options.where(held).join(placed, group, "left_semi")
+    return choose_within_budget(options.where(~held).unionByName(granted), group, option, budget)
 
 
 def _plans(
-    options: DataFrame, group: str, holder: str, places: int, exponents: list[float]
+    menus: DataFrame, group: str, holder: str, places: int, exponents: list[float]
 ) -> tuple[DataFrame, DataFrame]:
     """At each price, every group's best option without a holder, and the groups that get a place.
 
     Those are the ones whose held option has the greatest `advantage` over that fallback.
     """
-    worth = F.col("gain") - F.pow(2.0, "exponent") * F.col("cost")
-    free, held = ~filled(holder) & (worth > 0), filled(holder)
+
+    def priced(terms: Column) -> Column:
+        worth = terms["gain"] - F.pow(2.0, "exponent") * terms["cost"]
+        return F.struct(worth.alias("worth"), terms["cost"].alias("cost"))
+
+    nothing = F.struct(F.lit(0.0).alias("worth"), F.lit(0.0).alias("cost"))
+    held, fallback = priced(F.col("held")), F.col("fallback")
     fallbacks = (
-        options.repartition(group)
-        .withColumn("exponent", F.explode(F.lit(exponents)))
-        .groupBy(group, "exponent")
-        .agg(
-            F.max(holder).alias(holder),
-            or_zero(F.max_by("cost", F.when(free, worth))).alias("fallback_cost"),
-            total("cost", held).alias("held_cost"),
-            (total(worth, held) - or_zero(F.max(F.when(free, worth)))).alias("advantage"),
-        )
-        .withColumn("extra", F.col("held_cost") - F.col("fallback_cost"))
+        menus.withColumn("exponent", F.explode(F.lit(exponents)))
+        .withColumn("fallback", F.greatest(nothing, F.array_max(F.transform("free", priced))))
+        .withColumn("advantage", held["worth"] - fallback["worth"])
+        .withColumn("extra", held["cost"] - fallback["cost"])
     )
-    best_first = [F.desc("advantage"), group]
-    return fallbacks, top_k(fallbacks.where(held), ["exponent", holder], best_first, places)
+    rivals, best_first = fallbacks.where(filled(holder)), [F.desc("advantage"), group]
+    return fallbacks, top_k(rivals, ["exponent", holder], best_first, places)
 
 
 def _steps(options: DataFrame, group: str, option: str) -> DataFrame:
@@ -100,3 +139,32 @@ def _steps(options: DataFrame, group: str, option: str) -> DataFrame:
         .withColumn("_extra", F.col("cost") - or_zero(F.lag("cost").over(by_cost)))
         .select(*options.columns, "_rate", "_extra")
     )
+
+
+def _best_plan(options: list[Row], budget: Decimal) -> list[int]:
+    """The ids to take of (group, id, cost, gain) rows that are sorted by group.
+
+    Group by group, only plans are kept that no cheaper one equals (Nemhauser and Ullmann, 1969).
+    """
+    exact = {row.cost: Fraction(row.cost).limit_denominator(10**6) for row in options}
+    unit = lcm(*(cost.denominator for cost in exact.values()))
+    costs, gains, history = np.zeros(1), np.zeros(1), []
+    for _, menu in groupby(options, key=lambda row: row[0]):
+        _, ids, own_costs, own_gains = zip(*menu)
+        earlier = len(costs)
+        costs = np.add.outer([0, *(float(exact[cost] * unit) for cost in own_costs)], costs).ravel()
+        gains = np.add.outer([0, *map(float, own_gains)], gains).ravel()
+        kept = np.argsort(costs, kind="stable")
+        kept = kept[costs[kept] <= max(float(budget * unit), 0)]
+        records = np.maximum.accumulate(gains[kept])
+        if len(kept) > MAX_PLANS * (len(ids) + 1):
+            records = np.floor(records / records[-1] * MAX_PLANS)
+        kept = kept[np.diff(records, prepend=-1) > 0]
+        kept = kept[np.diff(costs[kept], append=np.inf) > 0]
+        costs, gains = costs[kept], gains[kept]
+        history.append((ids, earlier, kept.astype(np.int32)))
+    plan, chosen = len(costs) - 1, []
+    for ids, earlier, kept in reversed(history):
+        pick, plan = divmod(kept[plan], earlier)
+        chosen += ids[pick - 1 : pick] if pick else ()
+    return chosen

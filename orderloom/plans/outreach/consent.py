@@ -9,9 +9,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.columns import filled
 from orderloom.functions.dates import through
+from orderloom.functions.text import email_key, phone_key
 from orderloom.operators.asof import asof_join
 from orderloom.operators.ranking import best
+from orderloom.plans.facts import working_reps
 from orderloom.sources.tables import Data, read_tables
 
 CONSENT_KEY = ["account_id", "channel"]
@@ -24,6 +27,29 @@ def refusals(consent: DataFrame, as_of: date) -> DataFrame:
     return in_force.where(~F.col("allowed")).select(CONSENT_KEY)
 
 
+def permitted_channels(
+    accounts: DataFrame, reps: DataFrame, consent: DataFrame, as_of: date
+) -> DataFrame:
+    """(account_id, segment, channel, rep_id) for each channel with an address and no refusal.
+
+    A call takes the account's own working seller. For the other channels `rep_id` is null.
+    """
+    callers = working_reps(reps, as_of).select("rep_id", F.col("rep_id").alias("caller"))
+    has_phone = phone_key("phone").isNotNull()
+    usable = F.array(
+        F.when(has_phone & filled("caller"), "phone"),
+        F.when(has_phone, "sms"),
+        F.when(email_key("email").isNotNull(), "email"),
+    )
+    return (
+        accounts.join(callers, "rep_id", "left")
+        .withColumn("channel", F.explode(F.array_compact(usable)))
+        .join(refusals(consent, as_of), CONSENT_KEY, "left_anti")
+        .withColumn("rep_id", F.when(F.col("channel") == "phone", F.col("caller")))
+        .select("account_id", "segment", "channel", "rep_id")
+    )
+
+
 def consent_breaches(spark: SparkSession, data: Data) -> DataFrame:
     """The contact attempts made on a channel that the customer had refused at the time.
 

@@ -225,8 +225,11 @@ def test_cosine_neighbours(spark, count):
     assert sum(r.similarity for r in found) >= 0.95 * np.sort(cosines)[:, -k - 1 : -1].sum()
 
 
-@pytest.mark.parametrize("budget", [0, 60, 10_000])
-def test_choice_within_budget_is_within_one_option_of_the_best(spark, draw, budget):
+@pytest.mark.parametrize("budget, core_steps", [(0, 100), (60, 100), (60, 1), (10_000, 1)])
+def test_choice_within_budget_is_within_one_option_of_the_best(
+    spark, draw, monkeypatch, budget, core_steps
+):
+    monkeypatch.setattr("orderloom.operators.knapsack.CORE_STEPS", core_steps)
     ways = product(range(40), "abc")
     options = [(n, way, draw.randint(0, 6), draw.uniform(-2, 9)) for n, way in ways]
     best_for = {0: 0.0}
@@ -241,4 +244,4 @@ def test_choice_within_budget_is_within_one_option_of_the_best(spark, draw, budg
     shortfall = max(best_for.values()) - sum(row.gain for row in chosen)
     assert len({row.id for row in chosen}) == len(chosen)
     assert sum(row.cost for row in chosen) <= budget
-    assert shortfall < (9 if budget == 60 else 1e-9)
+    assert shortfall < (9 if (budget, core_steps) == (60, 1) else 1e-9)
