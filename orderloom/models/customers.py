@@ -5,64 +5,89 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.columns import or_zero
+from orderloom.functions.dates import age
 from orderloom.models.history import account_snapshots, history_features, value_per_order_day
 from orderloom.models.levels import fit_levels
 from orderloom.models.regression import fit_glm
 from orderloom.plans.facts import customer_orders, order_days, with_account
 from orderloom.plans.rules import WINDOW_DAYS
-from orderloom.sources.tables import Data, read_tables
+from orderloom.sources.tables import Data, read_table, read_tables
 from orderloom.sources.workspace import materialize
 
 YEAR_DAYS = 365
+QUARTER_DAYS = 91
 
 
 def lapse_risk(
-    spark: SparkSession, data: Data, *, cutoff: date = date(2025, 4, 1), days: int = WINDOW_DAYS
+    spark: SparkSession,
+    data: Data,
+    *,
+    cutoff: date = date(2025, 4, 1),
+    days: int = WINDOW_DAYS,
+    training_days: int = YEAR_DAYS,
 ) -> DataFrame:
     """The chance that each buyer of the last year places no order in the `days` after the cutoff.
 
     Sellers call the riskiest first. `risk` comes from a logistic regression on segment and buying
-    history; `lapsed` is what really happened.
+    history; `lapsed` is what really happened. The examples are bounded to all buyers as they stood,
+    about once a quarter, in the `training_days` before the cutoff.
     """
-    snapshots = _snapshots(spark, data, cutoff, days).where(F.col("recency") < YEAR_DAYS)
-    past, present = _split(snapshots, cutoff)
+    snapshots = _snapshots(spark, data, cutoff, days, training_days)
+    past, present = _split(snapshots.where(F.col("recency") < YEAR_DAYS), cutoff)
     lapsed = F.col("next_days") == 0
     risk = fit_glm(past, _features(cutoff), lapsed, "binomial")
     return present.select("account_id", risk.alias("risk"), lapsed.alias("lapsed"))
 
 
 def customer_value_forecast(
-    spark: SparkSession, data: Data, *, cutoff: date = date(2024, 12, 31), days: int = 181
+    spark: SparkSession,
+    data: Data,
+    *,
+    cutoff: date = date(2024, 12, 31),
+    days: int = 181,
+    half_life_days: int = YEAR_DAYS,
 ) -> DataFrame:
     """How much each buyer will book in the `days` after the cutoff, beside the `actual` value.
 
     `predicted` is the number of days with orders, from a Poisson regression on segment and buying
-    history, times what the account tends to book on such a day.
+    history, times what the account tends to book on such a day. It learns from every quarter since
+    the first order, and one that lies `half_life_days` further back counts half as much.
     """
-    past, present = _split(_snapshots(spark, data, cutoff, days), cutoff)
-    expected_days = fit_glm(past, _features(cutoff), "next_days", "poisson")
+    orders = customer_orders(read_table(spark, data, "order_headers"), last=cutoff)
+    (reach,) = orders.agg(or_zero(age(F.min("ordered_at"), cutoff))).first()
+    weight = F.pow(0.5, (age("cutoff", cutoff) - days) / half_life_days)
+    past, present = _split(_snapshots(spark, data, cutoff, days, reach), cutoff, weight)
+    expected_days = fit_glm(past, _features(cutoff), "next_days", "poisson", weight=weight)
     predicted = F.least(expected_days, F.lit(days)) * value_per_order_day(present)
     actual = F.col("next_booked").cast("double")
     return present.select("account_id", predicted.alias("predicted"), actual.alias("actual"))
 
 
-def _snapshots(spark: SparkSession, data: Data, cutoff: date, horizon: int) -> DataFrame:
-    """Histories at the cutoff, and at earlier ones whose outcome was complete by then."""
+def _snapshots(
+    spark: SparkSession, data: Data, cutoff: date, horizon: int, reach: int
+) -> DataFrame:
+    """Histories at the cutoff, and up to `reach` days earlier with outcomes complete by then."""
     headers, accounts = read_tables(spark, data, "order_headers", "accounts")
-    quarters = range(YEAR_DAYS, horizon + 30, -91)
+    years = range(YEAR_DAYS, reach + YEAR_DAYS, YEAR_DAYS)
+    quarters = [year - quarter * QUARTER_DAYS for year in years for quarter in range(4)]
+    quarters = [back for back in quarters if horizon + 30 < back <= reach]
     cutoffs = [cutoff - timedelta(days=back) for back in (0, horizon, *quarters)]
     days = order_days(customer_orders(headers, last=cutoff + timedelta(days=horizon)))
     return materialize(with_account(account_snapshots(days, cutoffs, horizon), accounts, "segment"))
 
 
-def _split(snapshots: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
+def _split(
+    snapshots: DataFrame, cutoff: date, weight: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The past and present snapshots, with how much more than usual the segment goes on to buy."""
     is_past = F.col("cutoff") < cutoff
-    levels = fit_levels(snapshots.where(is_past), {"by_segment": ["segment"]}, F.log1p("next_days"))
+    segments = {"by_segment": ["segment"]}
+    levels = fit_levels(snapshots.where(is_past), segments, F.log1p("next_days"), weight=weight)
     described = levels.add_to(snapshots)
     return described.where(is_past), described.where(~is_past)
 
 
 def _features(cutoff: date) -> list[Column]:
-    same_season = F.datediff(F.lit(cutoff), "cutoff").isin(0, YEAR_DAYS)
+    same_season = age("cutoff", cutoff) % YEAR_DAYS == 0
     return [*history_features(), F.col("by_segment"), same_season]

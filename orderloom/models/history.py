@@ -64,6 +64,7 @@ def account_snapshots(days: DataFrame, cutoffs: Sequence[date], horizon: int) ->
     return (
         days.repartition("account_id")
         .withColumn("cutoff", F.explode(F.lit(sorted(set(cutoffs)))))
+        .where(F.datediff("order_date", "cutoff") <= horizon)
         .groupBy("account_id", "cutoff")
         .agg(
             *history_aggregates(),

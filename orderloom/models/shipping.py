@@ -17,16 +17,18 @@ from orderloom.plans.rules import AS_OF
 from orderloom.sources.tables import Data, read_tables
 from orderloom.sources.workspace import materialize
 
-# The backlog is replayed on so many past days, so far apart that they fall on all weekdays.
-REPLAYS = 14
-REPLAY_GAP_DAYS = 13
-
 # The ages in days at which the effect of age may bend.
 AGE_KNOTS = (0, 2, 7, 30, 90, 180)
 
 
 def shipment_forecast(
-    spark: SparkSession, data: Data, *, cutoff: date = AS_OF, horizons: Sequence[int] = (3, 7, 30)
+    spark: SparkSession,
+    data: Data,
+    *,
+    cutoff: date = AS_OF,
+    horizons: Sequence[int] = (3, 7, 30),
+    replays: int = 14,
+    replay_gap_days: int = 13,
 ) -> DataFrame:
     """The chance that each line waiting at the cutoff ships within each of `horizons` days.
 
@@ -34,6 +36,9 @@ def shipment_forecast(
     not before, so the chances can only rise with the horizon. It looks at the line's age, how slow
     its category is, and how fast the other lines of its order went out. All examples were complete
     by the cutoff. `shipped` is what really happened.
+
+    The examples are bounded to the whole backlogs of `replays` past days, `replay_gap_days` apart.
+    The default gap brings all weekdays in turn, and more replays reach further back.
     """
     horizons = sorted(set(horizons))
     lines, headers, products = read_tables(spark, data, "order_lines", "order_headers", "products")
@@ -44,7 +49,7 @@ def shipment_forecast(
     )
     shipped = ordered.where(F.col("shipped_on") <= cutoff)
     levels = fit_levels(shipped, {"slowness": ["category"]}, _lead())
-    replayed = [horizons[-1] + REPLAY_GAP_DAYS * number for number in range(REPLAYS)]
+    replayed = [horizons[-1] + replay_gap_days * number for number in range(replays)]
     days = [cutoff - timedelta(days=back) for back in (0, *replayed)]
     backlogs = materialize(_backlogs(levels.add_to(ordered), days))
 

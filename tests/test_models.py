@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.catalog import JOBS
+from orderloom.models import tastes
 from orderloom.models.clusters import _centres, customer_clusters
 from orderloom.models.customers import customer_value_forecast, lapse_risk
 from orderloom.models.demand import demand_forecast
@@ -17,7 +18,7 @@ from orderloom.models.planning import contact_plan
 from orderloom.models.regression import fit_glm
 from orderloom.models.response import campaign_uplift, contact_response
 from orderloom.models.shipping import shipment_forecast
-from orderloom.models.tastes import lookalike_accounts, product_recommendations
+from orderloom.models.tastes import best_unbought, lookalike_accounts, product_recommendations
 from orderloom.operators.knapsack import choose_within_limits
 from tests import scoring
 from tests.compare import assert_matches_sql, assert_same_rows, database
@@ -74,6 +75,20 @@ def test_value_forecast_beats_repeating_the_last_half_year(spark, small):
     assert result.predicted.sum() == pytest.approx(result.actual.sum(), rel=0.25)
 
 
+def test_the_value_forecast_learns_from_outcomes_of_years_ago(spark):
+    # Until 2022, one segment ordered every month and the other hardly ever. Then both fell silent.
+    accounts = spark.range(-2, 400).selectExpr("id AS account_id", "string(pmod(id, 2)) AS segment")
+    first, last = (F.lit(day).cast("timestamp_ntz") for day in ("2020-01-15", "2022-06-15"))
+    months = F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
+    orders = accounts.where("account_id >= 0").select("account_id", months.alias("ordered_at"))
+    orders = orders.where(luck("account_id", "ordered_at") < F.expr("0.05 + account_id % 2 * 0.5"))
+    twins = accounts.where("account_id < 0").selectExpr("account_id", "TIMESTAMP_NTZ '2024-12-15'")
+    headers = orders.union(twins).withColumn("total", F.expr("10.00"))
+    forecast = customer_value_forecast(spark, {"accounts": accounts, "order_headers": headers})
+    values = dict(forecast.where("account_id < 0").drop("actual").collect())
+    assert values[-1] > 1.5 * values[-2] > 0
+
+
 def test_contact_response_beats_the_channel_average(spark, small):
     learned, naive = scoring.response_losses(contact_response(spark, small).toPandas(), small)
     assert learned < naive
@@ -180,6 +195,34 @@ def test_recommendations_are_unbought_and_as_many_as_exist(spark, odd, spread):
         assert offers.score.is_monotonic_decreasing and offers.score.between(0, 1).all()
 
 
+def test_each_offer_is_the_most_valuable_of_the_whole_catalogue(spark, tiny, monkeypatch):
+    monkeypatch.setattr(tastes, "_prior_lines", lambda _: 3.0)
+    sql = """
+        WITH bought AS (
+            SELECT DISTINCT order_id, line_no, account_id, product_id, {'is': category} AS shelf
+            FROM order_lines JOIN order_headers USING (order_id) JOIN products USING (product_id)
+            WHERE account_id IS NOT NULL AND ordered_at < '2025-07-01'
+        ), stock AS (
+            SELECT product_id, {'is': category} AS shelf, coalesce(list_price, 0) AS price,
+                   1 + coalesce(uses, 0) AS sold,
+                   sold / sum(sold) OVER (PARTITION BY category) AS of_shelf,
+                   sold / sum(sold) OVER () AS of_all
+            FROM products
+            LEFT JOIN (SELECT product_id, count(*) AS uses FROM bought GROUP BY ALL)
+                USING (product_id)
+        )
+        SELECT account_id,
+               max(price * (coalesce(own, 0) * of_shelf + 3 * of_all) / (lines + 3)) AS score
+        FROM (SELECT account_id, count(*) AS lines FROM bought GROUP BY ALL)
+        CROSS JOIN stock
+        LEFT JOIN (SELECT account_id, shelf, count(*) AS own FROM bought GROUP BY ALL)
+            USING (account_id, shelf)
+        ANTI JOIN bought USING (account_id, product_id)
+        GROUP BY account_id"""
+    offers = best_unbought(spark, tiny, date(2025, 6, 30), 1, F.expr("coalesce(list_price, 0)"))
+    assert assert_matches_sql(offers.select("account_id", "score"), sql, tiny) > 100
+
+
 @pytest.mark.parametrize("data, every", [("odd", 1), ("medium", 10)])
 def test_lookalikes_are_nearly_the_most_similar(spark, request, data, every):
     folder = request.getfixturevalue(data)
