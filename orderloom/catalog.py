@@ -6,19 +6,30 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from orderloom.models import clusters, customers, demand, planning, response, shipping, tastes
+from orderloom.models import (
+    clusters,
+    customers,
+    demand,
+    margins,
+    outliers,
+    planning,
+    response,
+    shipping,
+    tastes,
+    unit_plan,
+)
 from orderloom.plans.accounts import groups, matching
 from orderloom.plans.customers import activity, retention, value
 from orderloom.plans.estimates import sketches
-from orderloom.plans.finance import profitability, quotas
-from orderloom.plans.offers import baskets, suggestions
+from orderloom.plans.finance import key_accounts, profitability, quotas
+from orderloom.plans.offers import baskets, ranges, suggestions
 from orderloom.plans.orderbook import book, fulfilment, history, open_orders
-from orderloom.plans.outreach import campaigns, consent, contacts, leads
-from orderloom.plans.reports import breakdowns, products, sellers, trends
+from orderloom.plans.outreach import campaigns, consent, contacts, handover, leads
+from orderloom.plans.reports import breakdowns, changes, products, sellers, trends
 from orderloom.plans.shop import journeys, markov
-from orderloom.plans.warehouse import daily_sales, intake, marts, quality
+from orderloom.plans.warehouse import cleanup, daily_sales, intake, marts, quality
 from orderloom.plans.warehouse.retention import retention_purge
-from orderloom.streaming import follow_ups, order_totals, sales, sessions
+from orderloom.streaming import follow_ups, order_totals, overstays, sales, sessions
 
 Job = Callable[..., DataFrame]
 
@@ -41,6 +52,8 @@ AREAS: dict[str, list[Job]] = {
         trends.period_growth,
         trends.running_sales,
         trends.sales_anomalies,
+        changes.sales_change_drivers,
+        changes.sales_level_shifts,
         products.top_products,
         products.abc_classes,
         products.assortment_change,
@@ -65,6 +78,7 @@ AREAS: dict[str, list[Job]] = {
         quotas.quota_attainment,
         quotas.commission_run,
         profitability.customer_profitability,
+        key_accounts.unbeaten_customers,
     ],
     "Accounts": [
         groups.account_groups,
@@ -75,6 +89,7 @@ AREAS: dict[str, list[Job]] = {
         baskets.basket_affinity,
         baskets.frequent_bundles,
         baskets.next_purchase_flows,
+        ranges.product_communities,
         suggestions.cross_sell,
         suggestions.winback_offers,
         suggestions.replenishment_due,
@@ -83,6 +98,7 @@ AREAS: dict[str, list[Job]] = {
         leads.winback_list,
         leads.call_list_publish,
         leads.lead_assignment,
+        handover.account_handover,
         leads.seller_coverage,
         campaigns.campaign_lift,
         campaigns.campaign_attribution,
@@ -109,6 +125,7 @@ AREAS: dict[str, list[Job]] = {
         marts.customer_profile,
         daily_sales.daily_sales_refresh,
         retention_purge,
+        cleanup.superseded_data_cleanup,
     ],
     "Estimates": [
         sketches.approx_active_customers,
@@ -125,9 +142,12 @@ AREAS: dict[str, list[Job]] = {
         tastes.product_recommendations,
         tastes.lookalike_accounts,
         demand.demand_forecast,
+        unit_plan.reconciled_forecast,
         demand.discount_response,
         shipping.shipment_forecast,
+        outliers.unusual_orders,
         planning.contact_plan,
+        margins.contact_plan_margins,
     ],
     "Streams": [
         sales.live_sales,
@@ -135,6 +155,7 @@ AREAS: dict[str, list[Job]] = {
         sales.live_top_products,
         sessions.shopping_sessions,
         order_totals.live_open_orders,
+        overstays.live_overstay_alerts,
         follow_ups.live_abandoned_carts,
         follow_ups.live_contact_conversions,
     ],

@@ -28,8 +28,8 @@ def build_session(
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the whole session runs on this one machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether the whole session runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
