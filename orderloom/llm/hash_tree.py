@@ -1,7 +1,7 @@
 """Immutable hash trees, made persistent by path copying (Driscoll and others, JCSS 1989).
 
-Changing a leaf gives a new version of the tree. Only that leaf's ancestors are new nodes; all others
-are the very nodes of the old version, which stays as it was.
+Changing a leaf gives a new version of the tree. Only that leaf's ancestors are new nodes; all
+others are the very nodes of the old version, which stays as it was.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
