@@ -23,7 +23,7 @@ Levels = Mapping[str, Sequence[str]]
 
 
 def groups_of(levels: Levels) -> Column:
-    """A cell's group at each level: a struct of the `level` and all columns, null if not its own."""
+    """A cell's group at each level: a struct of `level` and all columns, null if not its own."""
     names = dict.fromkeys(name for own in levels.values() for name in own)
 
     def group(level: str) -> Column:
