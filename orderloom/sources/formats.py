@@ -52,16 +52,20 @@ def load_table(
 
     Spark parses only the columns that a query uses, so a bad value elsewhere would go unnoticed.
     It also makes the best of some broken records. Text formats are therefore parsed in full and
-    checked as raw text, here; `verify=False` saves those two passes.
+    checked as raw text, here; `verify=False` saves those two passes. A large CSV file is split over
+    many tasks if that check finds no line break inside a record, and is otherwise read by one.
     """
     _check_format(file_format)
-    rows = spark.read.schema(schema).load(path, file_format, **_READ_OPTIONS[file_format])
-    if verify and file_format != "parquet":
-        rows.write.save(format="noop", mode="append")
-        raw = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"))
-        faults = _open_quotes(raw) if file_format == "csv" else _stray_json(raw, rows)
-        if fault := faults.first():
-            raise ValueError(f"MALFORMED {file_format} in {fault.file}: {fault.problem}")
+    reader = spark.read.schema(schema).options(**_READ_OPTIONS[file_format])
+    if not verify or file_format == "parquet":
+        return reader.load(path, file_format)
+    raw = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"))
+    if file_format == "csv":
+        reader = reader.option("multiLine", not _has_a_record_per_line(raw))
+    rows = reader.load(path, file_format)
+    rows.write.save(format="noop", mode="append")
+    if file_format == "json" and (fault := _stray_json(raw, rows).first()):
+        raise ValueError(f"MALFORMED json in {fault.file}: {fault.problem}")
     return rows
 
 
@@ -71,11 +75,19 @@ def export_table(rows: DataFrame, path: str, file_format: str = "parquet") -> No
     rows.write.save(path, file_format, **_WRITE_OPTIONS[file_format])
 
 
-def _open_quotes(raw: DataFrame) -> DataFrame:
-    """The CSV files in which a quote is never closed, and so would swallow the rows after it."""
+def _has_a_record_per_line(raw: DataFrame) -> bool:
+    """Whether CSV files can be cut at any line. Fails on a quote that is never closed."""
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    counted = raw.groupBy("file").agg(F.sum(quotes).alias("quotes"))
-    return counted.where(F.col("quotes") % 2 == 1).withColumn("problem", F.lit("unclosed quote"))
+    # Reading line by line, Spark would silently skip a line of nothing but blanks.
+    irregular = (quotes % 2 == 1) | F.col("value").rlike(r"\A[\x00- ]+\z")
+    per_file = raw.groupBy("file").agg(
+        (F.sum(quotes) % 2 == 1).alias("unclosed"), F.count_if(irregular).alias("irregular")
+    )
+    unclosed = F.min(F.when(F.col("unclosed"), F.col("file")))
+    broken, irregular_lines = per_file.agg(unclosed, F.sum("irregular")).first()
+    if broken:
+        raise ValueError(f"MALFORMED csv in {broken}: unclosed quote")
+    return not irregular_lines
 
 
 def _stray_json(raw: DataFrame, rows: DataFrame) -> DataFrame:
