@@ -9,11 +9,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.dates import to_instant
 from orderloom.session import is_local, overridden, shuffle_partitions
+from orderloom.sources import files
 from orderloom.sources.workspace import scratch_scope
 
 # Spark drops a row that lies exactly on the watermark, so the watermark trails a little further.
 WATERMARK_SLACK = timedelta(seconds=1)
 
+# On a local disk, Spark's default way of renaming a checkpoint file starts several processes.
+PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 def on_time(time: str, max_delay: timedelta) -> Column:
     """Whether a row arrived within `max_delay` after its `time`, and not before it.
@@ -68,11 +77,11 @@ def start_stream(
         .foreachBatch(handle)
         .trigger(**trigger)
     )
-    with overridden(rows.sparkSession, _stream_settings(rows.sparkSession, mode)):
+    with overridden(rows.sparkSession, _stream_settings(rows.sparkSession, mode, checkpoint)):
         return writer.start()
 
 
-def _stream_settings(spark: SparkSession, mode: str) -> dict[str, str]:
+def _stream_settings(spark: SparkSession, mode: str, checkpoint: str) -> dict[str, str]:
     settings = {
         # Sessions are merged before the shuffle too, so one very busy account cannot swamp a task.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
@@ -83,4 +92,6 @@ def _stream_settings(spark: SparkSession, mode: str) -> dict[str, str]:
         # Every partition saves its state after every batch, so more than one per core only costs.
         partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
         settings["spark.sql.shuffle.partitions"] = str(partitions)
+        if files.full_uri(spark, checkpoint).startswith("file:"):
+            settings |= PLAIN_RENAMES
     return settings
