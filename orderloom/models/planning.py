@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.columns import or_zero, ratio, total
@@ -18,7 +18,7 @@ from orderloom.plans.outreach.consent import permitted_channels
 from orderloom.plans.outreach.leads import recently_contacted
 from orderloom.plans.rules import AS_OF
 from orderloom.sources.tables import Data, read_tables
-from orderloom.sources.workspace import materialize, materialize_measuring
+from orderloom.sources.workspace import materialize, materialize_measuring, side_by_side
 
 # Preparing, dialling and noting down take this long for each call, answered or not.
 CALL_OVERHEAD_MINUTES = 2
@@ -56,21 +56,26 @@ def contact_plan(
         spark, data, "campaigns", "campaign_members", "contact_attempts"
     )
     finished = campaigns.where(F.col("starts_on") <= window_start(as_of, RESPONSE_DAYS))
-    with_uplift = fit_uplift(member_histories(members, finished, headers, accounts, RESPONSE_DAYS))
-    days = order_days(customer_orders(headers, last=as_of))
-    histories = materialize(account_snapshots(days, [as_of], 0))
-    order_margin = (value_per_order_day(histories) + F.col("offer_value")) * margin
-    rates, seen = materialize_measuring(
-        channel_rates(attempts, campaigns, as_of),
-        recent_spend=total("recent_spend"),
-        call_minutes=F.max("minutes"),
+
+    def usual_orders() -> tuple[DataFrame, Column]:
+        days = order_days(customer_orders(headers, last=as_of))
+        histories = materialize(account_snapshots(days, [as_of], 0))
+        return histories, value_per_order_day(histories)
+
+    limits = {"recent_spend": total("recent_spend"), "call_minutes": F.max("minutes")}
+    with_uplift, offered, (histories, usual_value), (rates, seen) = side_by_side(
+        spark,
+        lambda: fit_uplift(member_histories(members, finished, headers, accounts, RESPONSE_DAYS)),
+        lambda: _with_offers(open_channels(spark, data, as_of), data, as_of),
+        usual_orders,
+        lambda: materialize_measuring(channel_rates(attempts, campaigns, as_of), **limits),
     )
+    order_margin = (usual_value + F.col("offer_value")) * margin
     if budget is None:
         budget = seen["recent_spend"]
 
     options = materialize(
-        _with_offers(open_channels(spark, data, as_of), data, as_of)
-        .join(histories, "account_id", "left")
+        offered.join(histories, "account_id", "left")
         .fillna(0, ["days_in_quarter", "days_in_year", "pace", "spend"])
         .join(rates, "channel")
         .transform(with_uplift)

@@ -89,14 +89,14 @@ def best_unbought(
 def _shelves(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Every product's `place` and share of lines, on its category's shelf and the overall one."""
     sold = purchases.groupBy("product_id").agg(F.sum("lines").alias("sold"))
-    both = F.array(F.xxhash64("category"), F.lit(OVERALL_SHELF))
+    shelf = F.explode(F.array(F.xxhash64("category"), F.lit(OVERALL_SHELF))).alias("shelf")
     # One line is added to each product, so that those never sold keep a small chance.
     stocked = products.join(sold, "product_id", "left").select(
-        "product_id", "worth", (or_zero("sold") + 1).alias("sold"), F.explode(both).alias("shelf")
+        "product_id", "worth", (or_zero("sold") + 1).alias("sold"), shelf
     )
     order = [F.desc(F.col("sold") * F.col("worth")), "product_id"]
     amounts = {"sold": "sold", "products": F.lit(1)}
-    ranked = running_sums(stocked, ["shelf"], order, amounts, few_groups=True)
+    ranked = running_sums(stocked, ["shelf"], order, amounts, like=products.select(shelf))
     share = ratio("sold", "sold_total")
     return materialize(
         ranked.select(

@@ -1,10 +1,8 @@
 """Getting files from outside into typed tables."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from orderloom.sources.formats import FILE_FORMATS, export_table, load_table
 from orderloom.sources.schemas import SCHEMAS
 from orderloom.sources.stored import StoredTable
 from orderloom.sources.tables import Data, read_table
-from orderloom.sources.workspace import materialize, output_folder
+from orderloom.sources.workspace import materialize, output_folder, side_by_side
 
 # What a reseller's record holds, in the order of the CSV fields.
 ORDER_FIELDS = ("order_ref", "buyer", "order_date", "total")
@@ -101,13 +99,11 @@ def typed_table_load(
     rows = read_table(spark, data, table)
     folder = output_folder(spark, out, "typed_table_load")
 
-    @inheritable_thread_target(spark)
     def round_trip(file_format: str) -> DataFrame:
         path = f"{folder}/{table}.{file_format}"
         export_table(rows, path, file_format)
         loaded = load_table(spark, path, SCHEMAS[table], file_format)
         return loaded.select(F.lit(file_format).alias("file_format"), "*")
 
-    # The formats do not depend on each other, so their jobs share the cluster.
-    with ThreadPoolExecutor() as pool:
-        return reduce(DataFrame.union, pool.map(round_trip, file_formats))
+    round_trips = [partial(round_trip, file_format) for file_format in file_formats]
+    return reduce(DataFrame.union, side_by_side(spark, *round_trips))

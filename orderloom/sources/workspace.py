@@ -2,10 +2,12 @@
 
 import tempfile
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from orderloom.session import is_local, overridden
@@ -94,6 +96,14 @@ def working_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
         yield keep
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of independent steps, whose jobs share the cluster and the caller's scope."""
+    with ThreadPoolExecutor() as pool:
+        inheriting = [inheritable_thread_target(spark)(step) for step in steps]
+        started = [pool.submit(copy_context().run, step) for step in inheriting]
+        return [step.result() for step in started]
+
+
 def _hand_over(spark: SparkSession, made: str, scope: list[str] | None) -> None:
     if scope is None:
         system, folder = files.locate(spark, made)

@@ -16,7 +16,7 @@ from orderloom.session import overridden
 from orderloom.sources import files
 from orderloom.sources.formats import FILE_FORMATS, export_table, load_table
 from orderloom.sources.stored import Partitioning, StoredTable
-from orderloom.sources.workspace import materialize, scratch_scope, shared_folder
+from orderloom.sources.workspace import materialize, scratch_scope, shared_folder, side_by_side
 from tests.compare import assert_same_rows
 from tests.odd_data import AWKWARD_TEXT
 from tests.tables import frame, stopped_before_filing
@@ -82,6 +82,16 @@ def test_a_quote_left_open_in_the_last_column_fails_the_load(spark, tmp_path):
         load_table(spark, str(tmp_path), "value BIGINT, key STRING", "csv")
 
 
+@pytest.mark.parametrize("key, is_split", [('a, "b"', True), ("a\nb", False)])
+def test_one_csv_file_is_split_unless_a_record_spans_lines(spark, tmp_path, key, is_split):
+    rows = [(key, 0), ("", 1), (None, 2), *((" padded ", value) for value in range(2000))]
+    export_table(frame(spark, PAIRS, rows).coalesce(1), f"{tmp_path}/rows", "csv")
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        loaded = load_table(spark, f"{tmp_path}/rows", PAIRS, "csv")
+        assert_same_rows(loaded.collect(), rows)
+        assert (loaded.select(F.spark_partition_id()).distinct().count() > 4) == is_split
+
+
 def test_an_unknown_format_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="unknown file format"):
         load_table(spark, str(tmp_path), PAIRS, "xml")
@@ -166,8 +176,17 @@ def test_a_scope_hands_its_result_to_the_enclosing_one(spark):
     assert not any(Path(urlparse(name).path).exists() for name in result.inputFiles())
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_steps_that_run_side_by_side_share_the_scratch_scope(spark):
+    with scratch_scope(spark):
+        rows, number = side_by_side(spark, lambda: materialize(spark.range(3)), lambda: 7)
+        stored = rows.inputFiles()[0]
+        assert (rows.count(), number) == (3, 7)
+    assert not files.exists(spark, stored)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
