@@ -1,4 +1,4 @@
-"""Benchmark leaks against comparing every document with every item."""
+"""Benchmark leaks against comparing every document with every item. All items are made up."""
 
 import random
 from fractions import Fraction

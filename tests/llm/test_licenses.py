@@ -46,6 +46,7 @@ def test_phrases_and_labels(spark):
 
 
 def test_notices_get_their_own_label_and_innocent_sentences_none(spark):
+    # These sentences and notices are made up for the test.
     labels = {
         "Know your rights: not all seats on the train are reserved.": "",
         "The MIT student was released under caution after showing a driving license.": "",
