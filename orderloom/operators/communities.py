@@ -1,10 +1,10 @@
 """Communities in a weighted graph, by the Louvain method (Blondel and others, 2008).
 
-In each round, every node finds the neighbouring community that it would gain most modularity by
-joining. Many move at once, and as they can spoil each other's gains, a round is kept only if it did
+In each pass, every node finds the neighbouring community that it would gain most modularity by
+joining. Many move at once, and as they can spoil each other's gains, a pass is kept only if it did
 raise the modularity. When little is left to gain, each community becomes one node of a smaller
 graph, and the moves start again. All of it is joins and sums over arcs, so no task holds a hub's
-neighbours, and each round is stored before the next reads it.
+neighbours, and each pass is stored before the next reads it.
 
 Weights are summed as whole numbers and luck comes from hashes, so every run gives the same result.
 """
@@ -21,14 +21,14 @@ from orderloom.operators.graph import connected_components
 from orderloom.operators.joins import with_group_totals
 from orderloom.sources.workspace import materialize, materialize_measuring, scratch_scope
 
-# The share of the nodes that may move in one round. It is halved after a round that disappoints,
+# The share of the nodes that may move in one pass. It is halved after a pass that disappoints,
 # which is one that gains less than LEAST_YIELD of what its moves promised.
 MOST_MOVING = 0.75
 FEWEST_MOVING = 0.1
 LEAST_YIELD = 0.05
 
 
-class _Round(NamedTuple):
+class _Grouping(NamedTuple):
     """Each node's `community`, `strength` and best `target`, and what those moves promise."""
 
     nodes: DataFrame
@@ -75,7 +75,7 @@ def _move(arcs: DataFrame, volume: int, tolerance: float) -> DataFrame | None:
         start = best = _weigh(arcs, alone.withColumn("community", F.col("node")), volume)
         share, seeds = MOST_MOVING, count()
         while best.promised > tolerance and (share >= FEWEST_MOVING or best is start):
-            # The keenest node always moves, so that with few enough others a round is sure to gain.
+            # The keenest node always moves, so that with few enough others a pass is sure to gain.
             lucky = F.pmod(F.xxhash64(F.lit(next(seeds)), "node"), F.lit(1024)) < int(share * 1024)
             moves = lucky | (F.col("node") == best.keenest)
             community = F.when(moves, F.col("target")).otherwise(F.col("community"))
@@ -86,7 +86,7 @@ def _move(arcs: DataFrame, volume: int, tolerance: float) -> DataFrame | None:
         return None if best is start else keep(best.nodes.select("node", "community"))
 
 
-def _weigh(arcs: DataFrame, nodes: DataFrame, volume: int) -> _Round:
+def _weigh(arcs: DataFrame, nodes: DataFrame, volume: int) -> _Grouping:
     """Merits are exact: modularity times half the square of the graph's `volume`."""
     nodes = nodes.select("node", "community", "strength")
     # The key is passed on as an aggregate, which leaves Spark free to split a huge community.
@@ -120,7 +120,7 @@ def _weigh(arcs: DataFrame, nodes: DataFrame, volume: int) -> _Round:
     )
     modularity = Fraction(seen["inside"] * volume - int(seen["expected"]), volume**2)
     promised = Fraction(2 * int(seen["promised"]), volume**2)
-    return _Round(weighed, modularity, promised, seen["keenest"])
+    return _Grouping(weighed, modularity, promised, seen["keenest"])
 
 
 def _connected(members: DataFrame, edges: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 With S saying which cells each group holds and b the groups' estimates, the cells' values x solve
 S'Sx = S'b (Hyndman and others, 2011). That matrix is dense, but multiplying by it takes only a sum
 per group that is joined back to the cells. So it is solved by conjugate gradients on DataFrames,
-and just a few numbers per step reach the driver program.
+and just a few numbers per step are collected.
 
 Large groups would make that slow. For one chain of nested levels the matrix has an exact inverse of
 the same cheap form, by the Sherman-Morrison formula, which serves as the preconditioner.
