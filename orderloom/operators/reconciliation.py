@@ -7,10 +7,16 @@ and just a few numbers per step are collected.
 
 Large groups would make that slow. For one chain of nested levels the matrix has an exact inverse of
 the same cheap form, by the Sherman-Morrison formula, which serves as the preconditioner.
+
+Cells that share all groups above the second level are of one kind. Where kinds are few, one pass
+sums how they pull on each other, and Woodbury's identity turns that small system into a starting
+point that is exact but for rounding. The iteration then has little or nothing left to do.
 """
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +24,13 @@ from orderloom.functions.columns import total
 from orderloom.operators.joins import with_group_totals
 from orderloom.sources.workspace import materialize, materialize_measuring, scratch_scope
 
-# Each level's name, and the columns by which it groups. The first level's groups are the cells.
+# Each level's name, and the columns by which it groups. The first level's groups are the cells, and
+# the second should be the one with the most groups after that.
 Levels = Mapping[str, Sequence[str]]
 
+# For a starting point, two numbers are collected for each pair of at most this many kinds.
+MAX_KINDS = 1024
+
 
 def groups_of(levels: Levels) -> Column:
     """A cell's group at each level: a struct of `level` and all columns, null if not its own."""
@@ -39,34 +49,96 @@ def reconcile(
     levels: Levels,
     chain: Sequence[str],
     tolerance: float = 8e-4,
+    max_kinds: int = MAX_KINDS,
 ) -> DataFrame:
     """Add the `reconciled` value to the `estimates` (group, base) of all `groups_of` the cells.
 
     `chain` names upper levels whose groups each lie within one of the next; the more cells they
-    have, the fewer steps it takes. No value ends further than `tolerance` from the exact solution.
+    have, the fewer steps it takes. With over `max_kinds` kinds of cells the steps start from zero.
+    Either way, no value ends further than `tolerance` from the exact solution.
     """
     with scratch_scope(cells.sparkSession) as keep:
         numbered = materialize(estimates.withColumn("id", F.monotonically_increasing_id()))
         groups, place = groups_of(levels), F.col("place")
         ids = F.array(*[F.max(F.when(place == at, F.col("id"))) for at in range(len(levels))])
-        system = (
+        system = materialize(
             cells.select(groups[0].alias("cell"), F.posexplode(groups).alias("place", "group"))
             .join(numbered, "group")
             .groupBy("cell")
             .agg(ids.alias("ids"), F.sum("base").cast("double").alias("residual"))
             .drop("cell")
         )
-        solved = _solve(system, len(levels), list(map(list(levels).index, chain)), tolerance)
+        solved, error = _start(system, len(levels), max_kinds)
+        if error > tolerance**2:
+            solved = _solve(solved, len(levels), list(map(list(levels).index, chain)), tolerance)
         sums = solved.select(F.explode("ids").alias("id"), "value").groupBy("id").sum("value")
         return keep(numbered.join(sums.toDF("id", "reconciled"), "id").drop("id"))
 
 
+def _start(cells: DataFrame, depth: int, max_kinds: int) -> tuple[DataFrame, float]:
+    """The cells with a first `value` and its `residual`, and a bound on all squared errors."""
+    spark, value = cells.sparkSession, F.col("value")
+    split = cells.withColumns({"family": F.col("ids")[1], "upper": F.slice("ids", 3, depth)})
+    uppers = sorted(row.upper for row in split.select("upper").distinct().take(max_kinds + 1))
+    if not 0 < len(uppers) <= max_kinds:
+        return cells.withColumn("value", F.lit(0.0)), np.inf if uppers else 0.0
+
+    def with_values(name: str, values: np.ndarray) -> DataFrame:
+        per_kind = spark.createDataFrame(pa.table({"upper": uppers, name: values}))
+        return split.join(F.broadcast(per_kind), "upper")
+
+    pulls = _upper_pulls(with_values("kind", np.arange(len(uppers))), np.array(uppers))
+    rest = F.col("residual") - F.col("pull")
+    family_pull = (F.sum(rest) / (1 + F.count("*"))).alias("family_pull")
+    pulled = with_group_totals(with_values("pull", pulls), "family", family_pull)
+    guessed = pulled.select(*cells.columns, (rest - F.col("family_pull")).alias("value"))
+    checked = _pool(materialize(guessed), value, _evenly(depth))
+    checked = checked.withColumn("residual", F.col("residual") - value - F.col("pooled"))
+    cells, seen = materialize_measuring(checked.drop("pooled"), error=total(F.col("residual") ** 2))
+    return cells, seen["error"]
+
+
+def _upper_pulls(cells: DataFrame, uppers: np.ndarray) -> np.ndarray:
+    """For each `kind`, what its `uppers` sum to in the solution.
+
+    A `family`, which is a group of the second level, is eliminated on its own. It becomes one row
+    with a part for each of its kinds, however many cells it has.
+    """
+    one, other, load = F.col("one"), F.col("other"), F.col("load")
+    same = one["kind"] == other["kind"]
+    entries = (
+        cells.groupBy("family", "kind")
+        .agg(F.count("*").cast("double").alias("cells"), F.sum("residual").alias("residual"))
+        .groupBy("family")
+        .agg(
+            F.collect_list(F.struct("kind", "cells", "residual")).alias("parts"),
+            (1 + F.sum("cells")).alias("load"),
+            F.sum("residual").alias("residual"),
+        )
+        .withColumn("one", F.explode("parts"))
+        .withColumn("other", F.explode("parts"))
+        .groupBy(one["kind"], other["kind"])
+        .agg(
+            total(one["cells"], same) - F.sum(one["cells"] * other["cells"] / load),
+            total(one["residual"] - one["cells"] * F.col("residual") / load, same),
+        )
+    )
+    rows, columns, couplings, residuals = (own.to_numpy() for own in entries.toArrow().columns)
+    coupling = np.zeros((len(uppers), len(uppers)))
+    coupling[rows, columns] = couplings
+    shared = (uppers[:, None] == uppers).sum(axis=-1)
+    system = np.eye(len(uppers)) + coupling @ shared
+    return shared @ np.linalg.solve(system, np.bincount(rows, residuals))
+
+
+def _evenly(depth: int) -> dict[int, Column]:
+    return {level: F.lit(1.0) for level in range(1, depth)}
+
+
 def _solve(cells: DataFrame, depth: int, chain: list[int], tolerance: float) -> DataFrame:
     value, residual, direction, pooled = map(F.col, ("value", "residual", "direction", "pooled"))
-    ones = {level: F.lit(1.0) for level in range(1, depth)}
-    damping = {level: F.col(f"damping_{level}") for level in chain}
-    cells = _with_damping(materialize(cells), chain)
-    cells, previous = cells.withColumns({"value": F.lit(0.0), "direction": F.lit(0.0)}), 1.0
+    ones, damping = _evenly(depth), {level: F.col(f"damping_{level}") for level in chain}
+    cells, previous = _with_damping(cells, chain).withColumn("direction", F.lit(0.0)), 1.0
     while True:
         cells, seen = materialize_measuring(
             _pool(cells, residual, damping), error=total(residual * (residual - pooled))

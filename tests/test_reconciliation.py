@@ -1,12 +1,19 @@
 """The reconciled forecast against a dense least-squares solution."""
 
 from collections import defaultdict
+from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.models.unit_plan import reconciled_forecast
+from orderloom.operators import reconciliation
+from orderloom.operators.reconciliation import groups_of, reconcile
 from tests.compare import database
+from tests.tables import frame
+
+CROSSED = {"cell": ["row", "column", "half"], "row": ["row"], "half": ["half"], "all": []}
 
 
 def dense_solution(folder: str) -> dict[tuple, tuple[float, float]]:
@@ -44,3 +51,38 @@ def test_forecasts_are_the_nearest_that_add_up(spark, request, data):
         assert row[4:] == pytest.approx(expected[row[:4]], abs=1e-3)
         totals[row.level] += row.forecast
     assert list(totals.values()) == pytest.approx([totals["total"]] * 6, rel=1e-9)
+
+
+def reconcile_a_table(spark, levels: dict, chain: list[str], **options) -> bool:
+    """Hold a table with gaps against the dense solution, and tell whether it took any steps."""
+    places = [(row, column, column % 2) for row in range(4) for column in range(row, 7)]
+    cells = frame(spark, "row long, column long, half long", places)
+    groups = cells.select(F.explode(groups_of(levels)).alias("group")).distinct()
+    estimates = groups.withColumn("base", F.pmod(F.xxhash64("group"), F.lit(100)))
+    with mock.patch.object(reconciliation, "_solve", wraps=reconciliation._solve) as steps:
+        found = reconcile(cells, estimates, levels, chain, **options).collect()
+    named = [dict(zip(cells.columns, place)) for place in places]
+    holds = np.array(
+        [
+            [all(cell[name] == group[name] for name in levels[group.level]) for cell in named]
+            for group, _, _ in found
+        ],
+        float,
+    )
+    expected = holds @ np.linalg.lstsq(holds, [row.base for row in found])[0]
+    assert [row.reconciled for row in found] == pytest.approx(expected, abs=1e-3)
+    return steps.called
+
+
+def test_few_kinds_of_cells_need_no_steps(spark, spread):
+    assert not reconcile_a_table(spark, CROSSED, ["half", "all"])
+    assert not reconcile_a_table(spark, {"cell": ["row", "column"], "all": []}, ["all"])
+
+
+def test_many_kinds_of_cells_reach_the_same_solution_in_steps(spark):
+    assert reconcile_a_table(spark, CROSSED, ["half", "all"], max_kinds=1)
+
+
+def test_steps_mend_a_starting_point_that_is_off(spark):
+    with mock.patch.object(reconciliation, "_upper_pulls", return_value=np.array([3.0, 50.0])):
+        assert reconcile_a_table(spark, CROSSED, ["half", "all"])
