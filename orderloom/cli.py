@@ -71,11 +71,13 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         many = get_origin(kind) is Sequence
         if many or isinstance(kind, UnionType):
             (kind,) = set(get_args(kind)) - {NoneType}
-        shown = " ".join(map(str, parameter.default)) if many else parameter.default
+        required = parameter.default is parameter.empty
+        shown = parameter.default if required or not many else " ".join(map(str, parameter.default))
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             type={date: date.fromisoformat, timedelta: parse_duration}.get(kind, kind),
             nargs="+" if many else None,
             default=parameter.default,
-            help=f"default: {shown}",
+            required=required,
+            help="required" if required else f"default: {shown}",
         )

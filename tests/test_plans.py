@@ -117,3 +117,13 @@ def test_every_parameter_of_every_job_is_an_option():
         options = vars(parser.parse_args([name, "folder"]))
         assert set(inspect.signature(job).parameters) - set(options) == {"spark"}
     assert parser.parse_args(["last_touch", "folder", "--within", "36h"]).within == timedelta(1.5)
+
+
+def test_a_parameter_without_a_default_is_a_required_option():
+    def job(spark, data, *, manifest: str):
+        """A job that needs to be told something."""
+
+    parser = build_parser({"job": job})
+    assert parser.parse_args(["job", "folder", "--manifest", "kept"]).manifest == "kept"
+    with pytest.raises(SystemExit):
+        parser.parse_args(["job", "folder"])
