@@ -8,13 +8,15 @@ from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid5
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.llm import task_files
 from orderloom.llm.documents import text_or_empty
 from orderloom.llm.runtime import Batches, map_batches
 from orderloom.llm.warc_records import record_bytes
+from orderloom.operators.joins import SALTS_PER_PARTITION
+from orderloom.session import shuffle_partitions
 from orderloom.sources.workspace import materialize, working_space
 
 ARCHIVES = "path string, length long"
@@ -44,7 +46,8 @@ def write_warc(
     rows are each written, and an empty table gives no file. `captured_at` defaults to now.
 
     Copies are found on digests alone, and counted within each task first. Pages are shuffled only
-    if the repeated payloads are too many to broadcast.
+    if the repeated payloads are too many to broadcast. Equal payloads are then salted by their ids,
+    so that no task has to write all the empty pages, or all the copies of one error page.
     """
     spark = pages.sparkSession
     write = partial(
@@ -55,21 +58,27 @@ def write_warc(
         file_bytes=file_bytes,
     )
     payload = text_or_empty("html").cast("binary")
+    salts = F.lit(shuffle_partitions(spark) * SALTS_PER_PARTITION)
     captures = pages.where(F.col("page_id").isNotNull()).select(
         F.col("page_id").cast("long"),
         "url",
         payload.alias("payload"),
         F.unhex(F.sha2(payload, 256)).alias("identity"),
+        F.pmod(F.xxhash64("page_id"), salts).alias("salt"),
     )
+    all_salts = Window.partitionBy("identity")
     with working_space(spark):
         originals = materialize(
             captures.where(F.length("payload") >= revisit_bytes)
-            .groupBy("identity")
-            .agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
+            .groupBy("identity", "salt")
+            .agg(
+                F.max(F.max("page_id")).over(all_salts).alias("original"),
+                F.sum(F.count("*")).over(all_salts).alias("copies"),
+            )
             .where(F.col("copies") > 1)
         )
         refers_to = F.nullif("original", "page_id")
-        records = captures.join(originals, "identity", "left").select(
+        records = captures.join(originals, ["identity", "salt"], "left").select(
             "page_id",
             "url",
             F.sha1("payload").alias("digest"),

@@ -1,5 +1,6 @@
 """WARC round trips, and payloads that pose as records."""
 
+from collections import Counter
 from datetime import UTC, datetime
 from hashlib import sha1
 
@@ -10,6 +11,7 @@ from orderloom.llm.queries import archived_pages
 from orderloom.llm.warc_reader import list_archives, read_warc
 from orderloom.llm.warc_records import record_bytes
 from orderloom.llm.warc_writer import write_warc
+from orderloom.session import overridden
 from tests.llm.corpora import prose, rows_of
 
 PAGES = {"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}
@@ -36,6 +38,17 @@ def test_large_equal_payloads_revisit_the_last_page(spark, tmp_path):
         archived_pages(spark, {"pages": pages}, out=str(tmp_path))
 
 
+@pytest.mark.parametrize("html", [None, "x" * 1000], ids=["empty", "large"])
+def test_a_flood_of_equal_pages_is_written_by_many_tasks(spark, spread, tmp_path, html):
+    rows = [(n, "", html) for n in range(900)] + [(n, "", "y" * 1000) for n in (900, 901)]
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        archives = write_warc(rows_of(spark, PAGES, rows), f"{tmp_path}/flood")
+    records = read_warc(archives).collect()
+    assert max(Counter(record.path for record in records).values()) < len(rows) / 2
+    referred = Counter(record.fields.get("warc-refers-to-page-id") for record in records)
+    assert referred == ({"899": 899, "901": 1, None: 2} if html else {"901": 1, None: 901})
+
+
 def test_plain_files_roll_over_and_revisits_name_their_response(spark, tmp_path):
     rows = [(n, f"http://a/{n} ü", resource(n % 10, b"y" * 1000).decode()) for n in range(30)]
     options = {"captured_at": datetime(2025, 1, 2, tzinfo=UTC), "gzip_level": None}
