@@ -1,12 +1,13 @@
 """The fill-in-the-middle transformation (Bavarian and others, 2022).
 
 A text is cut in two places and its middle is moved to the end, so that a model which reads from
-left to right learns to fill gaps. Cuts fall between units: a word with the white space before it,
-or the white space that ends the text. A `RankIndex` is fitted to all the units' boundaries, and
-turns the drawn numbers of units into character offsets.
+left to right learns to fill gaps. Cuts fall between units: words, lines or characters. A
+`RankIndex` is fitted to all the units' boundaries, and turns the drawn numbers of units into
+character offsets.
 """
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import permutations, product
 from typing import NamedTuple
 
@@ -24,6 +25,7 @@ from orderloom.llm.runtime import map_texts
 
 PLAIN = "plain"
 LAYOUTS = {"psm": ("prefix", "suffix", "middle"), "spm": ("suffix", "prefix", "middle")}
+UNITS = ("word", "line", "character")
 CUTS = "struct<n_units long, prefix_chars long, middle_chars long>"
 
 
@@ -37,14 +39,22 @@ class Sentinels(NamedTuple):
 
 @dataclass(frozen=True)
 class Infilling:
-    """The `percent` of texts to transform, and the percent of those that lead with the suffix."""
+    """The `percent` of texts to transform, and the percent of those that lead with the suffix.
+
+    As a `unit`, a 'word' takes in the white space before it, and white space that ends a text is
+    one more. A 'line' takes in its line feed, and suits source code. A 'character' is a code point,
+    and teaches a model to go on from the middle of a word.
+    """
 
     seed: int = 42
     percent: int = 50
     suffix_first_percent: int = 80
     sentinels: Sentinels = Sentinels()
+    unit: str = "word"
 
     def __post_init__(self):
+        if self.unit not in UNITS:
+            raise ValueError(f"unit must be one of {', '.join(UNITS)}")
         if not (0 <= self.percent <= 100 and 0 <= self.suffix_first_percent <= 100):
             raise ValueError("percentages must be from 0 to 100")
         nested = any(one in other for one, other in permutations(self.sentinels, 2))
@@ -74,9 +84,8 @@ def fill_in_middle(docs: DataFrame, rule: Infilling = Infilling()) -> DataFrame:
     suitable = (text != "") & all_of(~text.contains(marker) for marker in rule.sentinels)
     layout = F.when(lead % 100 < rule.suffix_first_percent, "spm").otherwise("psm")
     form = F.when(suitable & (chance % 100 < rule.percent), layout).otherwise(PLAIN)
-    cut = texts_by_id(docs).withColumns(
-        {"form": form, "cuts": map_texts(_cuts, CUTS, text, one, other)}
-    )
+    cuts = map_texts(partial(_cuts, rule.unit), CUTS, text, one, other)
+    cut = texts_by_id(docs).withColumns({"form": form, "cuts": cuts})
     lengths = [
         F.when(F.col("form") != PLAIN, F.col("cuts")[name]).alias(name)
         for name in ("prefix_chars", "middle_chars")
@@ -96,7 +105,7 @@ def restored(output: ColumnOrName, form: ColumnOrName, rule: Infilling = Infilli
     return text
 
 
-def index_units(texts: pa.Array) -> tuple[RankIndex, np.ndarray]:
+def index_units(texts: pa.Array, unit: str) -> tuple[RankIndex, np.ndarray]:
     """The index of all unit boundaries in the texts laid end to end, and the ranks of their bounds.
 
     Offsets count characters, and the last boundary is the end of the last text.
@@ -104,16 +113,19 @@ def index_units(texts: pa.Array) -> tuple[RankIndex, np.ndarray]:
     data, _ = flat_bytes(texts)
     characters = data[data & 0xC0 != 0x80]
     bounds = bounds_of(pc.utf8_length(texts).fill_null(0).to_numpy())
-    blank = (characters == ord(" ")) | (characters - ord("\t") <= ord("\r") - ord("\t"))
-    boundary = np.zeros(len(characters) + 1, bool)
-    boundary[1:-1] = blank[1:] & ~blank[:-1]
+    boundary = np.ones(len(characters) + 1, bool)
+    if unit == "word":
+        blank = (characters == ord(" ")) | (characters - ord("\t") <= ord("\r") - ord("\t"))
+        boundary[1:-1] = blank[1:] & ~blank[:-1]
+    elif unit == "line":
+        boundary[1:] = characters == ord("\n")
     boundary[bounds] = True
     offsets = np.flatnonzero(boundary)
     return RankIndex.fit(offsets), np.searchsorted(offsets, bounds)
 
 
-def _cuts(texts: pa.Array, one: pa.Array, other: pa.Array) -> pa.Array:
-    index, ranks = index_units(texts)
+def _cuts(unit: str, texts: pa.Array, one: pa.Array, other: pa.Array) -> pa.Array:
+    index, ranks = index_units(texts, unit)
     units = np.diff(ranks)
     drawn = np.sort([one.to_numpy() % (units + 1), other.to_numpy() % (units + 1)], axis=0)
     offsets = index.select(ranks[:-1] + np.vstack([np.zeros_like(units), drawn]))

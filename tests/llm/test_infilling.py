@@ -13,10 +13,16 @@ from orderloom.llm.infilling import Infilling, Sentinels, fill_in_middle, restor
 from orderloom.llm.rank_index import RankIndex
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
+PATTERNS = {
+    "word": r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+",
+    "line": r"[^\n]+\n?|\n",
+    "character": r"(?s).",
+}
+
 
 def by_pattern(doc_id: int, text: str | None, rule: Infilling) -> tuple:
     text = text or ""
-    units = re.findall(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+", text)
+    units = re.findall(PATTERNS[rule.unit], text)
     digest = sha256(f"{rule.seed}:{doc_id}".encode()).hexdigest()
     *draws, chance, lead = (int(digest[at : at + 8], 16) for at in range(0, 32, 8))
     if not text or any(mark in text for mark in rule.sentinels) or chance % 100 >= rule.percent:
@@ -45,7 +51,11 @@ def test_word_like_offsets_take_few_segments():
 
 
 @pytest.mark.parametrize(
-    "rule", [Infilling(), Infilling(7, 100, 50, Sentinels("[pre.]", "[suf*]", "[mid|]"))]
+    "rule",
+    [
+        *(Infilling(unit=unit) for unit in PATTERNS),
+        Infilling(7, 100, 50, Sentinels("[pre.]", "[suf*]", "[mid|]")),
+    ],
 )
 def test_outputs_and_their_round_trip(spark, rule):
     chance = random.Random(0)
@@ -62,8 +72,9 @@ def test_outputs_and_their_round_trip(spark, rule):
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, ""), (2, "")]])
-def test_no_rows_or_no_text_at_all(spark, rows):
-    found = fill_in_middle(documents(spark, rows)).collect()
+@pytest.mark.parametrize("unit", PATTERNS)
+def test_no_rows_or_no_text_at_all(spark, rows, unit):
+    found = fill_in_middle(documents(spark, rows), Infilling(unit=unit)).collect()
     assert sorted(found) == [(doc_id, 0, "plain", None, None, "") for doc_id, _ in rows]
 
 
@@ -71,3 +82,8 @@ def test_no_rows_or_no_text_at_all(spark, rows):
 def test_sentinels_that_could_be_confused_are_refused(markers):
     with pytest.raises(ValueError, match="sentinels"):
         Infilling(sentinels=Sentinels(*markers))
+
+
+def test_an_unknown_unit_is_refused():
+    with pytest.raises(ValueError, match="unit"):
+        Infilling(unit="sentence")
