@@ -5,7 +5,10 @@ split is then read off the sums of its rows' gradients per bin, and only one of
 summed, since the other is what that leaves of their parent.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import Self
 
 import numpy as np
 
@@ -34,22 +37,66 @@ class FlatTrees:
     """Complete binary trees as arrays with a row per tree; node i has children 2i + 1 and 2i + 2.
 
     A row goes right if its value of the node's feature exceeds the threshold. That is infinite
-    where a node was not split. `values` holds what each leaf adds to the logit `base`.
+    where a node was not split. `values` holds what each leaf adds to the logit `base`, and `covers`
+    how many training rows reached it.
     """
 
     base: float
     features: np.ndarray
     thresholds: np.ndarray
     values: np.ndarray
+    covers: np.ndarray
+
+    @classmethod
+    def from_plain(cls, plain: dict) -> Self:
+        """The trees that `to_plain` wrote out."""
+        arrays = {name: np.array(plain[name]) for name in ("features", "values", "covers")}
+        thresholds = np.array(plain["thresholds"], float)
+        thresholds[np.isnan(thresholds)] = np.inf
+        return cls(plain["base"], thresholds=thresholds, **arrays)
+
+    def to_plain(self) -> dict:
+        """Lists and numbers that JSON can hold exactly. An infinite threshold becomes None."""
+        thresholds = np.where(np.isinf(self.thresholds), None, self.thresholds)
+        parts = vars(self) | {"thresholds": thresholds}
+        return {name: np.asarray(part).tolist() for name, part in parts.items()}
 
     def chances(self, rows: np.ndarray) -> np.ndarray:
         """The chance of a yes for each row. All rows descend all trees together, level by level."""
         trees, inner = np.arange(len(self.features)), self.features.shape[1]
-        nodes = np.zeros((len(rows), len(trees)), np.int64)
+        *_, leaves = self._descent(rows)
+        return _sigmoid(self.base + self.values[trees, leaves - inner].sum(axis=1))
+
+    def contributions(self, rows: np.ndarray) -> np.ndarray:
+        """How far each feature moves each row's logit from the mean logit of the training rows.
+
+        Every step down a tree changes the mean value of the leaves in reach, and that change is
+        credited to the feature that was tested. A row's contributions thus add up exactly.
+        """
+        trees, means = np.arange(len(self.features)), self._mean_values()
+        credits, owners = np.zeros(rows.shape), np.arange(len(rows))[:, None]
+        for nodes, children in pairwise(self._descent(rows)):
+            changes = means[trees, children] - means[trees, nodes]
+            np.add.at(credits, (owners, self.features[trees, nodes]), changes)
+        return credits
+
+    def _descent(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """Each row's node in each tree, for every level from the roots to the leaves."""
+        trees, inner = np.arange(len(self.features)), self.features.shape[1]
+        nodes = np.zeros((len(rows), len(trees)), np.int32)
+        yield nodes
         for _ in range(inner.bit_length()):
             tested = np.take_along_axis(rows, self.features[trees, nodes], axis=1)
             nodes = 2 * nodes + 1 + (tested > self.thresholds[trees, nodes])
-        return _sigmoid(self.base + self.values[trees, nodes - inner].sum(axis=1))
+            yield nodes
+
+    def _mean_values(self) -> np.ndarray:
+        """For each node of each tree, the mean value that its training rows ended at."""
+        leaves, means = np.array([self.values * self.covers, self.covers]), []
+        for level in range(self.values.shape[1].bit_length()):
+            sums, covers = leaves.reshape(2, len(self.values), 2**level, -1).sum(axis=-1)
+            means.append(sums / np.maximum(covers, 1))
+        return np.hstack(means)
 
 
 def fit_trees(rows: np.ndarray, labels: np.ndarray, boosting: Boosting = Boosting()) -> FlatTrees:
@@ -65,7 +112,8 @@ def fit_trees(rows: np.ndarray, labels: np.ndarray, boosting: Boosting = Boostin
         gradient, curvature = (np.bincount(leaves, own, 2**boosting.depth) for own in slopes)
         values = -boosting.rate * gradient / (curvature + boosting.ridge)
         logits += values[leaves]
-        grown.append((features, edges[features, last_bins], values))
+        covers = np.bincount(leaves, minlength=len(values))
+        grown.append((features, edges[features, last_bins], values, covers))
     return FlatTrees(base, *map(np.array, zip(*grown)))
 
 

@@ -1,18 +1,29 @@
 """Scoring the quality of documents with boosted trees over their statistics."""
 
+import json
 from dataclasses import dataclass
+from functools import partial
+from typing import Self
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm.boosting import Boosting, FlatTrees, fit_trees
+from orderloom.llm.buffers import bounds_of
 from orderloom.llm.runtime import map_texts
 from orderloom.llm.sampling import draw_examples
 from orderloom.llm.text_statistics import STATISTICS, text_statistics
+from orderloom.sources import files
 
 SAMPLE_ROWS = 50_000
 
+STATISTIC_NAMES = [f"{count}/{unit}" if unit else count for count, unit in STATISTICS]
+FLAWS = "array<struct<statistic string, value float, effect double>>"
+# An effect on the logit that is smaller than this is only rounding.
+LEAST_EFFECT = 1e-9
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -20,6 +31,19 @@ class QualityModel:
 
     trees: FlatTrees
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model that `save` wrote; raises ValueError if it was fitted to other statistics."""
+        saved = json.loads(files.read_text(spark, path))
+        if saved["statistics"] != STATISTIC_NAMES:
+            raise ValueError(f"the model in {path} was fitted to other statistics")
+        return cls(FlatTrees.from_plain(saved["trees"]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new JSON file, so that later corpora are judged by the same one."""
+        saved = {"statistics": STATISTIC_NAMES, "trees": self.trees.to_plain()}
+        files.write_text(spark, path, json.dumps(saved, allow_nan=False))
+
     def score(self, text: Column) -> Column:
         """The chance, from 0 to 1, that a text is of good quality.
 
@@ -28,9 +52,27 @@ class QualityModel:
         """
         return map_texts(self._score, "double", F.make_valid_utf8(text))
 
+    def flaws(self, text: Column, most: int = 3) -> Column:
+        """Up to `most` statistics that lower a text's score, the worst first.
+
+        Each has the text's `value` and its `effect` on the logit. Ties go by the order of
+        STATISTICS, and odd texts are treated as by `score`.
+        """
+        return map_texts(partial(self._flaws, most), FLAWS, F.make_valid_utf8(text))
+
     def _score(self, texts: pa.Array) -> pa.Array:
         return pa.array(self.trees.chances(text_statistics(texts)))
 
+    def _flaws(self, most: int, texts: pa.Array) -> pa.Array:
+        rows = text_statistics(texts)
+        effects = self.trees.contributions(rows)
+        worst = np.argsort(effects, axis=1, kind="stable")[:, :most]
+        harmful = np.take_along_axis(effects, worst, axis=1) < -LEAST_EFFECT
+        found = np.nonzero(harmful)[0], worst[harmful]
+        columns = [pa.array(STATISTIC_NAMES).take(found[1]), rows[found], effects[found]]
+        flaws = pa.StructArray.from_arrays(columns, ["statistic", "value", "effect"])
+        return pa.ListArray.from_arrays(bounds_of(harmful.sum(axis=1)), flaws)
+
 
 def fit_quality(
     docs: DataFrame,

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.llm.boosting import Boosting, fit_trees
-from orderloom.llm.quality import fit_quality, without_junk
+from orderloom.llm.quality import QualityModel, fit_quality, without_junk
 from orderloom.llm.queries import quality_scores
 from orderloom.llm.sampling import draw_examples
 from orderloom.llm.tables import in_fold
@@ -117,6 +117,38 @@ def test_flat_trees_learn_an_interaction_and_equal_walking_each_row():
         assert chance == pytest.approx(1 / (1 + math.exp(-logit)))
 
 
+def test_contributions_add_up_to_the_logit_and_spare_unused_features():
+    rows = np.random.default_rng(2).normal(size=(1000, 3)) * [1, 1, 0]
+    trees = fit_trees(rows, (rows[:, 0] > -1) & (rows[:, 1] < 1), Boosting(trees=20))
+    chances, credits = trees.chances(rows), trees.contributions(rows)
+    logits = np.log(chances / (1 - chances))
+    assert credits.sum(axis=1) == pytest.approx(logits - logits.mean())
+    assert not credits[:, 2].any()
+    assert trees.contributions(np.array([[-2.0, 0, 0], [0, 2, 0]])).argmin(1).tolist() == [0, 1]
+
+
+def test_flaws_name_the_statistic_that_lowers_a_score(spark):
+    rows = np.zeros((200, len(STATISTICS)), np.float32)
+    rows[:, STATISTICS.index(("digits", "bytes"))] = share = np.linspace(0, 1, len(rows))
+    model = QualityModel(fit_trees(rows, share < 0.5))
+    docs = documents(spark, enumerate(["a123", article(1), None, "", "9" * 2_000_000]))
+    found = sorted(docs.select("doc_id", model.flaws(docs.text)).collect())
+    named = [[(flaw.statistic, flaw.value) for flaw in flaws] for _, flaws in found]
+    assert named == [[("digits/bytes", 0.75)], [], [], [], [("digits/bytes", 1.0)]]
+
+
+def test_a_saved_model_scores_alike_unless_the_statistics_have_changed(spark, tmp_path):
+    rows = text_statistics(pa.array(map(text_of, range(100))))
+    trees, path = fit_trees(rows, np.arange(100) % 4 > 0), tmp_path / "model.json"
+    QualityModel(trees).save(spark, str(path))
+    loaded = QualityModel.load(spark, str(path)).trees
+    assert (loaded.chances(rows) == trees.chances(rows)).all()
+    assert (loaded.contributions(rows) == trees.contributions(rows)).all()
+    (tmp_path / "older.json").write_text(path.read_text().replace("stutters", "other"))
+    with pytest.raises(ValueError, match="other statistics"):
+        QualityModel.load(spark, f"{tmp_path}/older.json")
+
+
 def test_held_out_documents_are_right_and_their_labels_have_no_effect(spark, corpus):
     flipped = F.when(in_fold(0, of=5), 1 - F.col("quality")).otherwise(F.col("quality"))
     spoiled = {**corpus, "labels": corpus["labels"].withColumn("quality", flipped).repartition(3)}
