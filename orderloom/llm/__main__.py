@@ -16,6 +16,7 @@ CORPUS_JOBS = [
     queries.near_copies,
     queries.infilled_texts,
     queries.manifest_entries,
+    queries.audited_documents,
     queries.quality_scores,
 ]
 

@@ -7,18 +7,20 @@ One task builds a block, and the blocks' roots are the leaves of the next tier.
 On the way back down, each block is handed just its own root's proof. With that its task grafts the
 block into a stand-in for the whole tree, where a changed leaf is copied path-wise through the block
 and on through the upper levels. Versions therefore never gather in the upper tiers' few tasks, and
-no row's proof is ever shuffled.
+no row's proof is ever shuffled. A version with many changed leaves is copied tier by tier instead,
+in just the blocks that hold a change.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.columns import ColumnOrName, quotient
+from orderloom.functions.columns import ColumnOrName, filled, quotient, total
 from orderloom.llm.hash_tree import Node, Proof, grow, height, route_of
 from orderloom.llm.runtime import map_groups
 from orderloom.operators.ordered import number_rows
@@ -26,6 +28,7 @@ from orderloom.sources.workspace import materialize, materialize_measuring
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
+BLOCK = ["tree", "block"]
 PROOF = "array<struct<left string, right string>>"
 PROOF_TYPE = pa.list_(pa.struct([("left", pa.string()), ("right", pa.string())]))
 ENTRIES = f"""doc_id long, position long, leaf string, subroot string, root string, proof {PROOF},
@@ -88,12 +91,60 @@ class Manifest:
         if revised is None:
             leaves = leaves.withColumn("revision", F.lit(None).cast("string"))
         else:
-            now = revised.select(F.col("doc_id").cast("long"), self.layout.leaf().alias("digest"))
-            changes = materialize(now).join(leaves, ["doc_id", "digest"], "left_anti")
-            least = materialize(changes.groupBy("doc_id").agg(F.min("digest").alias("revision")))
-            leaves = leaves.join(least, "doc_id", "left")
+            leaves = leaves.join(self._revisions(revised), "doc_id", "left")
         return _by_block(_with_proofs(leaves, handed), _entries, ENTRIES, self.layout)
 
+    def amended(self, revised: DataFrame) -> Self:
+        """The one version with all the revisions that `entries` takes one by one.
+
+        Only the changed leaves and their blocks' roots are stored. All other nodes are read from
+        this manifest, which stays as it is. A leaf keeps its place, so the new root is that of a
+        fresh manifest as long as the revised ids are unique and stay in their sections.
+        """
+        changes, tiers = self._revisions(revised), []
+        for tier in self.tiers:
+            marked = _with_block(tier.join(changes, changes.columns[:-1], "left"), self.layout)
+            current = marked.withColumn("digest", F.coalesce("revision", "digest"))
+            tiers.append(current.select(tier.columns))
+            touched = materialize(marked.where(filled("revision")).select(BLOCK).distinct())
+            blocks = marked.join(touched, BLOCK, "left_semi")
+            schema = "below string, first long, revision string"
+            changes = materialize(_by_block(blocks, _amended_root, schema, self.layout))
+        (root,) = changes.select("revision").first() or [self.root]
+        return Manifest(self.layout, tiers, root)
+
+    def audit(self, docs: DataFrame) -> DataFrame:
+        """(doc_id, finding, lost, gained) for each id at which a copy differs from the manifest.
+
+        `lost` counts the recorded rows that the copy lacks, and `gained` its rows that were not
+        recorded. The `finding` is 'missing' or 'added' for one of these, and 'changed' for both.
+        Repeated rows count each, and rows without an id count together. A true copy gives no rows.
+        """
+        balance, lost, gained = map(F.col, ("balance", "lost", "gained"))
+        finding = F.when(lost == 0, "added").when(gained == 0, "missing").otherwise("changed")
+        return (
+            self._digests(docs)
+            .withColumn("balance", F.lit(1))
+            .union(self.tiers[0].select("doc_id", "digest", F.lit(-1)))
+            .groupBy("doc_id", "digest")
+            .agg(F.sum(balance).alias("balance"))
+            .where(balance != 0)
+            .groupBy("doc_id")
+            .agg(
+                total(-balance, balance < 0).alias("lost"),
+                total(balance, balance > 0).alias("gained"),
+            )
+            .select("doc_id", finding.alias("finding"), lost, gained)
+        )
+
+    def _digests(self, docs: DataFrame) -> DataFrame:
+        return docs.select(F.col("doc_id").cast("long"), self.layout.leaf().alias("digest"))
+
+    def _revisions(self, revised: DataFrame) -> DataFrame:
+        now = materialize(self._digests(revised))
+        changes = now.join(self.tiers[0], ["doc_id", "digest"], "left_anti")
+        return materialize(changes.groupBy("doc_id").agg(F.min("digest").alias("revision")))
+
 
 def build_manifest(docs: DataFrame, layout: Layout = Layout()) -> Manifest:
     """Hash all rows into a manifest. Texts are read once, whole, and only digests are shuffled.
@@ -110,9 +161,14 @@ def build_manifest(docs: DataFrame, layout: Layout = Layout()) -> Manifest:
         # This only lets a flood of equal rows be spread over tasks; their order changes no digest.
         F.monotonically_increasing_id().alias("copy"),
     )
-    order = ["doc_id", "digest", "copy"]
-    numbered = number_rows(materialize(leaves), ["tree"], order, few_groups=True)
-    lower, subroots = _climb(numbered.drop("copy"), layout)
+    return manifest_of_leaves(materialize(leaves), ["doc_id", "digest", "copy"], layout)
+
+
+def manifest_of_leaves(leaves: DataFrame, order: Sequence[str], layout: Layout) -> Manifest:
+    """The manifest over stored (tree, doc_id, digest) rows, which follow `order` in each tree."""
+    numbered = number_rows(leaves, ["tree"], order, few_groups=True)
+    placed = numbered.select("tree", "doc_id", "digest", "position", "group_size")
+    lower, subroots = _climb(placed, layout)
     sections = number_rows(subroots.drop("position", "size"), [], ["tree"])
     upper, roots = _climb(sections.withColumn("tree", F.lit("")), layout)
     (root,) = roots.select("digest").first() or [None]
@@ -145,8 +201,11 @@ def _climb(numbered: DataFrame, layout: Layout) -> tuple[list[DataFrame], DataFr
 def _by_block(
     nodes: DataFrame, work: Callable[[pa.Table, Layout], pa.Table], schema: str, layout: Layout
 ) -> DataFrame:
-    blocks = nodes.withColumn("block", quotient("position", layout.block_nodes))
-    return map_groups(blocks, ["tree", "block"], partial(_in_order, work, layout), schema)
+    return map_groups(_with_block(nodes, layout), BLOCK, partial(_in_order, work, layout), schema)
+
+
+def _with_block(nodes: DataFrame, layout: Layout) -> DataFrame:
+    return nodes.withColumn("block", quotient("position", layout.block_nodes))
 
 
 def _in_order(work: Callable, layout: Layout, block: pa.Table) -> pa.Table:
@@ -160,9 +219,12 @@ def _with_proofs(nodes: DataFrame, handed: DataFrame | None) -> DataFrame:
     return nodes.join(handed, ["tree", "position"], "left")
 
 
+def _levels(block: pa.Table, layout: Layout) -> int:
+    return min(height(block["size"][0].as_py(), layout.arity), layout.block_levels)
+
+
 def _grown(block: pa.Table, layout: Layout) -> Node:
-    levels = min(height(block["size"][0].as_py(), layout.arity), layout.block_levels)
-    return grow(block["digest"].to_pylist(), layout.arity, levels)
+    return grow(block["digest"].to_pylist(), layout.arity, _levels(block, layout))
 
 
 def _proof_above(block: pa.Table) -> Proof:
@@ -177,6 +239,17 @@ def _block_root(block: pa.Table, layout: Layout) -> pa.Table:
     return pa.Table.from_pylist([node | {"below": tree, "first": first}])
 
 
+def _amended_root(block: pa.Table, layout: Layout) -> pa.Table:
+    """A block's root once the path of each of its nodes with a `revision` has been copied."""
+    version = _grown(block, layout)
+    spans = [layout.arity**level for level in reversed(range(_levels(block, layout)))]
+    for place, revision in enumerate(block["revision"].to_pylist()):
+        if revision is not None:
+            version = version.with_leaf([place // span % layout.arity for span in spans], revision)
+    named = {"below": block["tree"][:1], "first": block["position"][:1]}
+    return pa.table(named | {"revision": [version.digest]})
+
+
 def _hand_down(block: pa.Table, layout: Layout) -> pa.Table:
     proofs = pa.array(_grown(block, layout).proofs(_proof_above(block)), PROOF_TYPE)
     return pa.table({"tree": block["below"], "position": block["first"], "proof": proofs})

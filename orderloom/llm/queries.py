@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from orderloom.functions.columns import or_zero
 from orderloom.llm.decontamination import find_leaks
 from orderloom.llm.documents import texts_by_id
-from orderloom.llm.infilling import fill_in_middle, restored
+from orderloom.llm.infilling import Infilling, fill_in_middle, restored
 from orderloom.llm.jaccard_join import similarity_classes
 from orderloom.llm.language import fit_languages
 from orderloom.llm.licenses import scan_licenses
 from orderloom.llm.manifest import build_manifest
+from orderloom.llm.manifest_files import open_manifest, publish_manifest
 from orderloom.llm.packing import pack_sequences
 from orderloom.llm.quality import fit_quality
 from orderloom.llm.substring_dedup import cut_repeats
@@ -166,9 +167,12 @@ def near_copies(spark: SparkSession, data: Data) -> DataFrame:
     return classes.select("doc_id", "class_id", "n_links")
 
 
-def infilled_texts(spark: SparkSession, data: Data) -> DataFrame:
-    """How each document is cut for filling in the middle, with digests of output and round trip."""
-    return fill_in_middle(read_corpus(spark, data, "documents")).select(
+def infilled_texts(spark: SparkSession, data: Data, *, unit: str = Infilling.unit) -> DataFrame:
+    """How each document is cut for filling in the middle, with digests of output and round trip.
+
+    Cuts fall between units, which are each a 'word', a 'line' or a 'character'.
+    """
+    return fill_in_middle(read_corpus(spark, data, "documents"), Infilling(unit=unit)).select(
         "doc_id",
         F.col("n_units").alias("n"),
         "form",
@@ -179,16 +183,31 @@ def infilled_texts(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
-def manifest_entries(spark: SparkSession, data: Data, *, revised: str | None = None) -> DataFrame:
+def manifest_entries(
+    spark: SparkSession, data: Data, *, revised: str | None = None, publish: str | None = None
+) -> DataFrame:
     """Each document's digest, with the proof that ties it to one root for the whole corpus.
 
     `revised` may name the folder of a later copy of the corpus. Each document that differs there
-    gets the root that the corpus would have with just this change.
+    gets the root that the corpus would have with just this change. `publish` may name a new folder
+    in which to keep the manifest, for `audited_documents`.
     """
     manifest = build_manifest(read_corpus(spark, data, "documents"))
+    if publish:
+        publish_manifest(manifest, publish)
     return manifest.entries(read_corpus(spark, revised, "documents") if revised else None)
 
 
+def audited_documents(
+    spark: SparkSession, data: Data, *, manifest: str, root: str | None = None
+) -> DataFrame:
+    """The documents that were changed, lost or added since a `manifest` was published.
+
+    The manifest itself is checked first, against `root` if that is given.
+    """
+    return open_manifest(spark, manifest, root).audit(read_corpus(spark, data, "documents"))
+
+
 def quality_scores(spark: SparkSession, data: Data) -> DataFrame:
     """Each document's chance of good quality, learned from four fifths of the labels."""
     docs, held_out = texts_by_id(read_corpus(spark, data, "documents")), in_fold(0, of=5)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.hash_tree import grow, route_of
 from orderloom.llm.manifest import FIELDS, Layout, build_manifest, folded
-from orderloom.llm.queries import manifest_entries
+from orderloom.llm.manifest_files import LEAVES, open_manifest, publish_manifest
+from orderloom.llm.queries import audited_documents, manifest_entries
 from tests.llm.corpora import ODD_TEXTS, prose, rows_of
 
 SCHEMA = dict(zip(FIELDS, (pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string())))
@@ -113,16 +114,72 @@ def test_a_lone_row_is_its_own_root(spark):
     assert entry == (1, 0, leaf, leaf, leaf, [], [], leaf)
 
 
-def test_an_empty_table_has_no_root(spark):
+def test_an_empty_table_has_no_root(spark, tmp_path):
     docs = rows_of(spark, SCHEMA, [])
     manifest = build_manifest(docs)
     assert manifest.root is None and manifest.entries(docs).collect() == []
+    publish_manifest(manifest.amended(docs), f"{tmp_path}/none")
+    opened = open_manifest(spark, f"{tmp_path}/none")
+    assert opened.root is None and opened.audit(docs).collect() == []
 
 
-def test_the_job_finds_what_changed_in_a_later_copy(spark, tiny, tmp_path):
+def test_an_amended_manifest_equals_a_fresh_one_and_can_be_published(spark, tmp_path):
+    layout = Layout(arity=3, block_levels=2)
+    rows = [(n, "web", "en" if n % 6 else None, n, prose(n, 3)) for n in range(40)]
+    rows.append((40, None, "de", None, None))
+    later = [(*row[:4], "changed") if row[0] in (0, 1, 2, 11, 39, 40) else row for row in rows]
+    manifest = build_manifest(rows_of(spark, SCHEMA, rows), layout)
+    version = manifest.amended(rows_of(spark, SCHEMA, [*later, (99, None, "en", 1, "unknown")]))
+    assert version.root == manifest_of(as_dicts(later), 3)[0][2] != manifest.root
+    assert manifest.audit(rows_of(spark, SCHEMA, rows)).collect() == []
+    entries = version.entries().select("doc_id", "subroot", "root", "proof").collect()
+    expected = [(row["doc_id"], *entry) for row, *entry in manifest_of(as_dicts(later), 3)]
+    assert sorted(entries) == sorted(expected)
+    publish_manifest(version, f"{tmp_path}/second")
+    opened = open_manifest(spark, f"{tmp_path}/second", version.root)
+    assert opened.layout == layout and opened.audit(rows_of(spark, SCHEMA, later)).collect() == []
+    with pytest.raises(FileExistsError):
+        publish_manifest(manifest, f"{tmp_path}/second")
+
+
+def test_an_audit_counts_repeated_rows_and_those_without_an_id(spark):
+    def docs(*texts: tuple):
+        return rows_of(spark, SCHEMA, [(doc_id, None, "en", None, text) for doc_id, text in texts])
+
+    same = (1, "kept"), (1, "kept"), (None, "kept")
+    recorded = docs(*same, (2, None), (3, "gone"), *[(4, "thrice")] * 3, (5, "once"))
+    copy = docs(*same, (2, ""), (4, "thrice"), *[(5, "once")] * 2, (6, "new"), (None, "new"))
+    assert set(build_manifest(recorded).audit(copy).collect()) == {
+        (2, "changed", 1, 1),
+        (3, "missing", 1, 0),
+        (4, "missing", 2, 0),
+        (5, "added", 0, 1),
+        (6, "added", 0, 1),
+        (None, "added", 0, 1),
+    }
+
+
+def test_a_damaged_forged_or_unfinished_manifest_is_refused(spark, tmp_path):
+    folder = tmp_path / "published"
+    with pytest.raises(FileNotFoundError):
+        open_manifest(spark, str(folder))
+    docs = rows_of(spark, SCHEMA, [(n, None, None, None, "text") for n in range(3)])
+    publish_manifest(build_manifest(docs), str(folder))
+    with pytest.raises(ValueError, match="lead to"):
+        open_manifest(spark, str(folder), digest("the root of another dataset"))
+    # A made-up leaf is slipped in among the true ones.
+    slipped = {"tree": [""], "doc_id": [7], "digest": [digest("forged")], "place": [9000]}
+    pq.write_table(pa.table(slipped), folder / LEAVES / "slipped.parquet")
+    with pytest.raises(ValueError, match="lead to"):
+        open_manifest(spark, str(folder))
+
+
+def test_the_jobs_find_what_changed_in_a_later_copy(spark, tiny, tmp_path):
     rows = pq.read_table(f"{tiny}/documents.parquet").to_pylist()
     rows[17]["source"] = "elsewhere"
     pq.write_table(pa.Table.from_pylist(rows), tmp_path / "documents.parquet")
-    entries = manifest_entries(spark, tiny, revised=str(tmp_path))
+    entries = manifest_entries(spark, tiny, revised=str(tmp_path), publish=f"{tmp_path}/kept")
     (moved,) = entries.where(F.col("version_root") != F.col("root")).collect()
     assert (moved.doc_id, moved.version_root) == (rows[17]["doc_id"], manifest_of(rows)[0][2])
+    audit = audited_documents(spark, str(tmp_path), manifest=f"{tmp_path}/kept", root=moved.root)
+    assert audit.collect() == [(moved.doc_id, "changed", 1, 1)]
