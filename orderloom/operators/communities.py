@@ -11,6 +11,7 @@ Weights are summed as whole numbers and luck comes from hashes, so every run giv
 
 from fractions import Fraction
 from itertools import count
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -73,7 +74,9 @@ def _move(arcs: DataFrame, volume: int, tolerance: float) -> DataFrame | None:
     with scratch_scope(arcs.sparkSession) as keep:
         alone = arcs.groupBy("node").agg(F.sum("weight").alias("strength"))
         start = best = _weigh(arcs, alone.withColumn("community", F.col("node")), volume)
-        share, seeds = MOST_MOVING, count()
+        share, seeds, modularity = MOST_MOVING, count(), attrgetter("modularity")
+        if start.promised > tolerance:
+            best = max(start, _weigh(arcs, _following(start.nodes), volume), key=modularity)
         while best.promised > tolerance and (share >= FEWEST_MOVING or best is start):
             # The keenest node always moves, so that with few enough others a pass is sure to gain.
             lucky = F.pmod(F.xxhash64(F.lit(next(seeds)), "node"), F.lit(1024)) < int(share * 1024)
@@ -82,10 +85,25 @@ def _move(arcs: DataFrame, volume: int, tolerance: float) -> DataFrame | None:
             tried = _weigh(arcs, best.nodes.withColumn("community", community), volume)
             if tried.modularity - best.modularity < LEAST_YIELD * share * best.promised:
                 share /= 2
-            best = max(best, tried, key=lambda attempt: attempt.modularity)
+            best = max(best, tried, key=modularity)
         return None if best is start else keep(best.nodes.select("node", "community"))
 
 
+def _following(nodes: DataFrame) -> DataFrame:
+    """An opening move for lone nodes: each goes where its `target` goes, not to the place it left.
+
+    Two nodes that choose each other meet at the lower one. This spares several passes over arcs.
+    """
+
+    def with_onward(moves: DataFrame) -> DataFrame:
+        return moves.join(moves.select("node", "target").toDF("target", "onward"), "target")
+
+    meeting = F.when(F.col("onward") == F.col("node"), F.least("node", "target"))
+    target = F.coalesce(meeting, "target").alias("target")
+    followed = with_onward(with_onward(nodes).select("node", "strength", target))
+    return materialize(followed.select("node", "strength", F.col("onward").alias("community")))
+
+
 def _weigh(arcs: DataFrame, nodes: DataFrame, volume: int) -> _Grouping:
     """Merits are exact: modularity times half the square of the graph's `volume`."""
     nodes = nodes.select("node", "community", "strength")

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from orderloom.operators.communities import _connected, communities
+from orderloom.operators.communities import _connected, _following, communities
 from orderloom.plans.offers.ranges import product_communities
 from tests.compare import database
 from tests.tables import frame
@@ -66,6 +66,13 @@ def test_partners_do_not_just_swap_places(spark, edges, homes):
     assert [row.community for row in found] == homes
 
 
+def test_in_the_opening_move_nodes_follow_their_targets(spark):
+    targets = {1: 2, 2: 1, 3: 1, 4: 2, 5: 5, 6: 5}
+    nodes = [(node, 1, target) for node, target in targets.items()]
+    moved = _following(frame(spark, "node BIGINT, strength BIGINT, target BIGINT", nodes))
+    assert [row.community for row in sorted(moved.collect())] == [1, 1, 1, 1, 5, 5]
+
+
 def test_a_community_that_lost_its_bridge_is_split(spark):
     members = [(node, 1, 9 if node == 3 else 8) for node in range(1, 6)]
     found = _connected(
