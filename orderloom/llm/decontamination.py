@@ -86,17 +86,18 @@ def without_leaks(
     Cutting repeated passages can hide a leak: an item's stock instruction goes and its question
     stays. If `uncut` gives the documents as they were before, one that held an item then is also
     dropped, unless no shingle of the item is left and the cut spared a better or earlier copy.
+    Of `uncut`, only the texts that have changed since need a search of their own.
     """
     texts = _versions(docs)
-    if uncut is not None:
-        texts = texts.union(_versions(uncut, current=False))
     with working_space(docs.sparkSession) as keep:
+        if uncut is not None:
+            texts = texts.unionByName(_former_versions(texts, uncut))
         found = (
             _overlaps(texts, items, width, threshold)
             .groupBy("doc_id", "item")
             .agg(*[F.max(name).alias(name) for name in ("leaked", "current", "containment")])
         )
-        leaks = materialize(found.where("leaked").join(texts_by_id(docs), "doc_id", "left_semi"))
+        leaks = materialize(found.where("leaked"))
         spared = best(leaks, ["item"], [F.desc("containment"), "doc_id"])
         leaking = keep(leaks.where("current").union(spared).select("doc_id").distinct())
     return without_documents(docs, leaking)
@@ -106,6 +107,14 @@ def _versions(docs: DataFrame, current: bool = True) -> DataFrame:
     return texts_by_id(docs).withColumns({"version": F.xxhash64("text"), "current": F.lit(current)})
 
 
+def _former_versions(texts: DataFrame, uncut: DataFrame) -> DataFrame:
+    """The versions in `uncut` whose id is still among the `texts`, but no longer with that text."""
+    former, key = _versions(uncut, current=False), ["doc_id", "version"]
+    present = materialize(texts.select(key))
+    surviving = former.select(key).join(present, "doc_id", "left_semi")
+    return materialize(having_rare_id(former, surviving.join(present, key, "left_anti")))
+
+
 def _overlaps(texts: DataFrame, items: DataFrame, width: int, threshold: float) -> DataFrame:
     """Each candidate pair's `containment` in each text of its document, and if it has `leaked`."""
     if not 0 < threshold <= 1 or width < 1:

@@ -8,6 +8,7 @@ import pytest
 
 from orderloom.llm import decontamination
 from orderloom.llm.decontamination import find_leaks, without_leaks
+from orderloom.operators import joins
 from tests.llm.corpora import ODD_TEXTS, documents, ideographs, prose, rows_of, shingles, words
 
 ITEMS = {"item_id": pa.int64(), "text": pa.string()}
@@ -102,6 +103,26 @@ def test_a_leak_that_a_cut_has_hidden_is_found_in_the_uncut_text(spark):
     assert sorted(row.doc_id for row in kept) == [4, 6, 7]
 
 
+@pytest.mark.parametrize("broadcast_ids", [0, 100])
+def test_of_the_uncut_texts_only_the_changed_ones_are_searched(spark, monkeypatch, broadcast_ids):
+    overlaps, searched = decontamination._overlaps, []
+
+    def recording(texts, *others):
+        searched.extend(texts.select("doc_id", "text", "current").collect())
+        return overlaps(texts, *others)
+
+    monkeypatch.setattr(decontamination, "_overlaps", recording)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", broadcast_ids)
+    item = prose(1, 20)
+    unchanged = [(1, "as it was"), (2, None), (3, "one of two"), (None, item)]
+    cut, former = [(3, "the other"), (4, "")], [(3, "the other one"), (4, item)]
+    docs = documents(spark, unchanged + cut)
+    before = documents(spark, [*unchanged, *former, (0, item), (None, "no id")])
+    kept = without_leaks(docs, rows_of(spark, ITEMS, [(1, item)]), uncut=before).collect()
+    assert sorted((row.doc_id for row in kept), key=str) == [1, 2, 3, 3, None]
+    assert sorted(row[:2] for row in searched if not row.current) == former
+
+
 def test_the_threshold_itself_short_items_and_odd_rows(spark):
     item = words(1, 14)
     items = [(1, " ".join(item)), (None, "Two words"), (3, None), (4, ""), (5, "?!")]
