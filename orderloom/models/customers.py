@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.columns import or_zero
 from orderloom.functions.dates import age
-from orderloom.models.history import account_snapshots, history_features, value_per_order_day
+from orderloom.models.history import (
+    account_snapshots,
+    history_features,
+    typical_order_day,
+    value_per_order_day,
+)
 from orderloom.models.levels import fit_levels
 from orderloom.models.regression import fit_glm
 from orderloom.plans.facts import customer_orders, order_days, with_account
@@ -59,7 +64,8 @@ def customer_value_forecast(
     weight = F.pow(0.5, (age("cutoff", cutoff) - days) / half_life_days)
     past, present = _split(_snapshots(spark, data, cutoff, days, reach), cutoff, weight)
     expected_days = fit_glm(past, _features(cutoff), "next_days", "poisson", weight=weight)
-    predicted = F.least(expected_days, F.lit(days)) * value_per_order_day(present)
+    (typical,) = present.agg(typical_order_day()).first()
+    predicted = F.least(expected_days, F.lit(days)) * value_per_order_day(typical)
     actual = F.col("next_booked").cast("double")
     return present.select("account_id", predicted.alias("predicted"), actual.alias("actual"))
 

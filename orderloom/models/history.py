@@ -5,6 +5,7 @@ Status is never used: today's status of an order was not known at a past cutoff.
 
 from collections.abc import Sequence
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,10 +48,14 @@ def history_features() -> list[Column]:
     ]
 
 
-def value_per_order_day(histories: DataFrame, prior_days: float = 1.0) -> Column:
-    """What an account books on a day with orders; a thin history leans on the typical value."""
+def typical_order_day() -> Column:
+    """Aggregate over histories: what the average account books on a day with orders."""
     own = F.when(F.col("pace") > 0, F.greatest(F.col("spend") / F.col("pace"), F.lit(0.0)))
-    typical = histories.agg(or_zero(F.avg(own.cast("decimal(28,2)")))).first()[0]
+    return or_zero(F.avg(own.cast("decimal(28,2)")))
+
+
+def value_per_order_day(typical: Decimal, prior_days: float = 1.0) -> Column:
+    """What an account books on a day with orders; a thin history leans on the `typical` value."""
     blended = (F.col("spend") + prior_days * float(typical)) / (F.col("pace") + prior_days)
     return F.greatest(blended, F.lit(0.0))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.columns import or_zero, ratio, total
 from orderloom.functions.dates import through, window_start
 from orderloom.functions.money import money_as_double
-from orderloom.models.history import account_snapshots, value_per_order_day
+from orderloom.models.history import account_snapshots, typical_order_day, value_per_order_day
 from orderloom.models.response import fit_uplift, member_histories
 from orderloom.models.tastes import best_unbought
 from orderloom.operators.knapsack import choose_within_limits
@@ -59,8 +59,9 @@ def contact_plan(
 
     def usual_orders() -> tuple[DataFrame, Column]:
         days = order_days(customer_orders(headers, last=as_of))
-        histories = materialize(account_snapshots(days, [as_of], 0))
-        return histories, value_per_order_day(histories)
+        snapshots = account_snapshots(days, [as_of], 0)
+        histories, overall = materialize_measuring(snapshots, typical=typical_order_day())
+        return histories, value_per_order_day(overall["typical"])
 
     limits = {"recent_spend": total("recent_spend"), "call_minutes": F.max("minutes")}
     with_uplift, offered, (histories, usual_value), (rates, seen) = side_by_side(

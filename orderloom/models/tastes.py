@@ -13,7 +13,7 @@ from orderloom.operators.ranking import first_free_places, top_k
 from orderloom.plans.facts import classified, customer_orders, sales_lines
 from orderloom.plans.rules import AS_OF
 from orderloom.sources.tables import Data, read_tables
-from orderloom.sources.workspace import materialize
+from orderloom.sources.workspace import materialize, materialize_measuring
 
 # Products are ranked on one shelf per category, named by its hash, and all together on this one.
 OVERALL_SHELF = 0
@@ -61,15 +61,9 @@ def best_unbought(
         .groupBy("account_id", "product_id")
         .agg(F.count("*").alias("lines"))
     )
-    shelves = _shelves(purchases, products.withColumn("worth", worth))
-    tastes = materialize(
-        purchases.repartition("account_id")
-        .join(shelves, "product_id")
-        .groupBy("account_id", "shelf")
-        .agg(F.sum("lines").alias("lines"), F.collect_list("place").alias("owned"))
-        .select("account_id", "shelf", "lines", first_free_places("owned", k).alias("places"))
-    )
-    prior = _prior_lines(tastes)
+    shelves, by_chance = _shelves(purchases, products.withColumn("worth", worth))
+    tastes, personal = _tastes(purchases, shelves, k)
+    prior = _prior_lines(personal, by_chance)
 
     # A product found only on the overall shelf is scored without the customer's own lines. Either
     # there are none in its category, or `k` others of that category are ahead of it anyway.
@@ -86,8 +80,11 @@ def best_unbought(
     return leaders.select("account_id", "rank", "product_id", "score")
 
 
-def _shelves(purchases: DataFrame, products: DataFrame) -> DataFrame:
-    """Every product's `place` and share of lines, on its category's shelf and the overall one."""
+def _shelves(purchases: DataFrame, products: DataFrame) -> tuple[DataFrame, float]:
+    """Every product's `place` and share of lines, on its category's shelf and the overall one.
+
+    With them comes how often any two lines share a category.
+    """
     sold = purchases.groupBy("product_id").agg(F.sum("lines").alias("sold"))
     shelf = F.explode(F.array(F.xxhash64("category"), F.lit(OVERALL_SHELF))).alias("shelf")
     # One line is added to each product, so that those never sold keep a small chance.
@@ -98,7 +95,8 @@ def _shelves(purchases: DataFrame, products: DataFrame) -> DataFrame:
     amounts = {"sold": "sold", "products": F.lit(1)}
     ranked = running_sums(stocked, ["shelf"], order, amounts, like=products.select(shelf))
     share = ratio("sold", "sold_total")
-    return materialize(
+    shelf_lines = F.when(F.col("place") == 1, F.col("shelf_lines"))
+    shelves, seen = materialize_measuring(
         ranked.select(
             "product_id",
             "worth",
@@ -106,21 +104,42 @@ def _shelves(purchases: DataFrame, products: DataFrame) -> DataFrame:
             (F.col("products_before") + 1).alias("place"),
             share.alias("share_of_shelf"),
             F.min(share).over(Window.partitionBy("product_id")).alias("share_overall"),
-        )
+            (F.col("sold_total") - F.col("products_total")).alias("shelf_lines"),
+        ),
+        agreement=or_zero(ratio(*_line_pairs(shelf_lines))),
+    )
+    return shelves, seen["agreement"]
+
+
+def _tastes(purchases: DataFrame, shelves: DataFrame, k: int) -> tuple[DataFrame, float]:
+    """Each buyer's `lines` on a shelf, and the first `k` `places` there that they have not bought.
+
+    With them comes how often, for the average buyer, two of their lines share a category.
+    """
+    own, overall = Window.partitionBy("account_id"), F.col("shelf") == OVERALL_SHELF
+    agreement = ratio(*[pairs.over(own) for pairs in _line_pairs(F.col("lines"))])
+    tastes, seen = materialize_measuring(
+        purchases.repartition("account_id")
+        .join(shelves, "product_id")
+        .groupBy("account_id", "shelf")
+        .agg(F.sum("lines").alias("lines"), F.collect_list("place").alias("owned"))
+        .select("account_id", "shelf", "lines", first_free_places("owned", k).alias("places"))
+        .withColumn("agreement", F.when(overall, agreement)),
+        agreement=or_zero(F.avg("agreement")),
     )
+    return tastes, seen["agreement"]
+
+
+def _line_pairs(lines: Column) -> list[Column]:
+    """Sums over shelves with so many `lines`: the pairs within one category, and all pairs."""
+    pairs, overall = lines.cast("double") * (lines - 1), F.col("shelf") == OVERALL_SHELF
+    return [F.sum(F.when(wanted, pairs)) for wanted in (~overall, overall)]
 
 
-def _prior_lines(tastes: DataFrame) -> float:
+def _prior_lines(personal: float, by_chance: float) -> float:
     """How many of a customer's own lines the general taste is worth, by the method of moments.
 
     It compares how often two lines of one customer share a category with how often any two do.
     """
-    by_category = tastes.where(F.col("shelf") != OVERALL_SHELF)
-    lines = F.col("lines").cast("double")
-    agreement = ratio(F.sum(lines * (lines - 1)), F.sum(lines) * (F.sum(lines) - 1))
-    personal = by_category.groupBy("account_id").agg(agreement.alias("agreement"))
-    within = personal.agg(or_zero(F.avg("agreement"))).first()[0]
-    pooled = by_category.groupBy("shelf").agg(F.sum("lines").alias("lines"))
-    by_chance = pooled.agg(or_zero(agreement)).first()[0]
-    prior = (1 - within) / max(within - by_chance, 0.001)
+    prior = (1 - personal) / max(personal - by_chance, 0.001)
     return round(max(prior, 0.1), COEFFICIENT_DECIMALS)

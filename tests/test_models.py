@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.catalog import JOBS
-from orderloom.models import tastes
 from orderloom.models.clusters import _centres, customer_clusters
 from orderloom.models.customers import customer_value_forecast, lapse_risk
 from orderloom.models.demand import demand_forecast
@@ -195,8 +194,7 @@ def test_recommendations_are_unbought_and_as_many_as_exist(spark, odd, spread):
         assert offers.score.is_monotonic_decreasing and offers.score.between(0, 1).all()
 
 
-def test_each_offer_is_the_most_valuable_of_the_whole_catalogue(spark, tiny, monkeypatch):
-    monkeypatch.setattr(tastes, "_prior_lines", lambda _: 3.0)
+def test_each_offer_is_the_most_valuable_of_the_whole_catalogue(spark, tiny):
     sql = """
         WITH bought AS (
             SELECT DISTINCT order_id, line_no, account_id, product_id, {'is': category} AS shelf
@@ -210,13 +208,24 @@ def test_each_offer_is_the_most_valuable_of_the_whole_catalogue(spark, tiny, mon
             FROM products
             LEFT JOIN (SELECT product_id, count(*) AS uses FROM bought GROUP BY ALL)
                 USING (product_id)
+        ), tastes AS (
+            SELECT account_id, shelf, count(*) AS own FROM bought GROUP BY ALL
+        ), personal AS (
+            SELECT sum(own * (own - 1)) / nullif(sum(own) * (sum(own) - 1), 0) AS agreement
+            FROM tastes GROUP BY account_id
+        ), pooled AS (
+            SELECT sum(own * (own - 1)) / (sum(own) * (sum(own) - 1)) AS by_chance
+            FROM (SELECT count(*) AS own FROM bought GROUP BY shelf)
+        ), general AS (
+            SELECT round((1 - avg(agreement)) / (avg(agreement) - max(by_chance)), 6) AS pull
+            FROM personal, pooled
         )
         SELECT account_id,
-               max(price * (coalesce(own, 0) * of_shelf + 3 * of_all) / (lines + 3)) AS score
+               max(price * (coalesce(own, 0) * of_shelf + pull * of_all) / (lines + pull)) AS score
         FROM (SELECT account_id, count(*) AS lines FROM bought GROUP BY ALL)
         CROSS JOIN stock
-        LEFT JOIN (SELECT account_id, shelf, count(*) AS own FROM bought GROUP BY ALL)
-            USING (account_id, shelf)
+        CROSS JOIN general
+        LEFT JOIN tastes USING (account_id, shelf)
         ANTI JOIN bought USING (account_id, product_id)
         GROUP BY account_id"""
     offers = best_unbought(spark, tiny, date(2025, 6, 30), 1, F.expr("coalesce(list_price, 0)"))
