@@ -85,6 +85,27 @@ def number_rows(
     )
 
 
+def running_max(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], value: Column, name: str
+) -> DataFrame:
+    """Add, as `name`, the highest `value` among the group's earlier rows; null if none has one."""
+
+    def highest(value: ColumnOrName, window: WindowSpec) -> Column:
+        return F.max(value).over(_preceding(window))
+
+    def whole(cold: DataFrame) -> DataFrame:
+        return cold.withColumn(name, highest(value, Window.partitionBy(*keys).orderBy(*order)))
+
+    def in_slices(hot: DataFrame) -> DataFrame:
+        sliced = _slice(hot, keys, order)
+        carried = highest("peak", Window.partitionBy("_group").orderBy("_slice"))
+        local = highest(value, Window.partitionBy(*keys, "_slice").orderBy(*order))
+        mended = _across_seams(sliced, keys, [F.max(value).alias("peak")], carried)
+        return mended.select(*rows.columns, F.greatest(local, "_carried").alias(name))
+
+    return _by_size(rows, keys, None, whole, in_slices)
+
+
 def carry_over(
     rows: DataFrame,
     keys: Sequence[str],

@@ -2,8 +2,9 @@
 
 Distinct points are dealt into a grid at their quantiles. A cell is dropped whole if even its best
 corner does not rise above another cell's worst, and the grid is drawn again around the rest for as
-long as that pays. What remains is compared in blocks of bounded size, and only between cells whose
-corners leave it open who wins.
+long as that pays. What remains still grows with the input. With up to three criteria it is settled
+without forming pairs, by divide and conquer (Kung, Luccio and Preparata, JACM 1975). With more, it
+is compared in blocks of bounded size, and only between cells whose corners leave it open who wins.
 """
 
 from collections.abc import Sequence
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.columns import all_of, filled
+from orderloom.operators.ordered import number_rows, running_max
 from orderloom.session import shuffle_partitions
 from orderloom.sources.workspace import materialize, materialize_measuring, scratch_scope
 
@@ -34,7 +36,10 @@ def skyline(rows: DataFrame, criteria: Sequence[str], block_rows: int = BLOCK_RO
     with scratch_scope(rows.sparkSession) as keep:
         rows = materialize(rows.where(filled(*criteria)))
         points, sizes, threats = _prune(rows.select(*criteria).distinct(), criteria)
-        beaten = _beaten(points, criteria, sizes, threats, block_rows)
+        if len(criteria) <= 3:
+            beaten = _beaten_in_halves(points, criteria)
+        else:
+            beaten = _beaten_in_blocks(points, criteria, sizes, threats, block_rows)
         unbeaten = materialize(points.join(beaten, list(criteria), "left_anti"))
         return keep(rows.join(unbeaten, list(criteria), "left_semi").select(rows.columns))
 
@@ -85,7 +90,30 @@ def _nowhere_higher(corners: np.ndarray, others: np.ndarray) -> np.ndarray:
     return (corners[:, None] <= others).all(axis=-1)
 
 
-def _beaten(
+def _beaten_in_halves(points: DataFrame, criteria: Sequence[str]) -> DataFrame:
+    """The beaten ones of n distinct points, from log2(n) rows for each, however many are unbeaten.
+
+    With the points in descending order, only an earlier one can beat a later one. That order is
+    halved again and again, so any two points lie in the two halves of just one part. Going down a
+    part by the second criterion, a point of the lower half is beaten unless its third is above all
+    that the upper half has shown so far.
+    """
+    names = [f"criterion{number}" for number in range(len(criteria))]
+    second, third = F.col(names[len(names) // 2]), F.col(names[-1])
+    ranked = number_rows(points.select(*criteria).toDF(*names), [], list(map(F.desc, names)))
+    levels = F.sequence(F.lit(0), F.length(F.bin("group_size")) - 1)
+    parts = (
+        materialize(ranked)
+        .withColumn("level", F.explode(levels))
+        .withColumn("part", F.expr("shiftright(position, level + 1)"))
+        .drop("group_size")
+    )
+    upper, downward = F.bit_get("position", "level") == 0, [second.desc(), "position"]
+    swept = running_max(parts, ["level", "part"], downward, F.when(upper, third), "record")
+    return swept.where(~upper & (F.col("record") >= third)).select(names).toDF(*criteria).distinct()
+
+
+def _beaten_in_blocks(
     points: DataFrame, criteria: Sequence[str], sizes: DataFrame, threats: DataFrame, rows: int
 ) -> DataFrame:
     def is_beaten(point: Column) -> Column:

@@ -17,7 +17,7 @@ from orderloom.operators.itemsets import frequent_pairs, frequent_sets
 from orderloom.operators.joins import salted_join
 from orderloom.operators.knapsack import choose_within_budget
 from orderloom.operators.neighbours import cosine_neighbours
-from orderloom.operators.ordered import carry_over, number_rows, running_sums
+from orderloom.operators.ordered import carry_over, number_rows, running_max, running_sums
 from orderloom.operators.quantiles import discrete_quantile, ranked_values
 from orderloom.operators.skew import hot_groups
 from orderloom.session import overridden
@@ -62,6 +62,16 @@ def test_running_sums(spark, keyed, few_groups):
     assert_same_rows(result.collect(), expected)
 
 
+def test_running_max_passes_through_slices_without_a_value(spark, keyed):
+    def highest(key, n):
+        marks = [m % 100 for other, m, _ in keyed if other == key and m % 37 == 0 and m > n]
+        return max(marks, default=None)
+
+    mark = F.when(F.col("id") % 37 == 0, F.pmod("id", F.lit(100)))
+    result = running_max(frame(spark, KEYED, keyed), ["key"], [F.desc("id")], mark, "record")
+    assert_same_rows(result.collect(), [(*row, highest(*row[:2])) for row in keyed])
+
+
 @pytest.mark.parametrize("backward", [False, True])
 def test_carry_over_passes_through_slices_without_a_value(spark, keyed, backward):
     def nearest(key, n):

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from decimal import Decimal
+from itertools import product
 
 import numpy as np
 import pytest
@@ -10,31 +11,43 @@ from orderloom.operators.skyline import _prune, skyline
 from orderloom.plans.finance.key_accounts import unbeaten_customers
 from tests.tables import frame, table
 
-POINTS = "id BIGINT, x BIGINT, y BIGINT, z BIGINT"
+POINTS = "id BIGINT, x BIGINT, y BIGINT, z BIGINT, w BIGINT"
+SHAPES = ["independent", "opposed", "flat", "beyond doubles"]
 
 
 def points_of(shape: str) -> np.ndarray:
-    x, y, z = np.random.default_rng(0).integers(0, 300, (3, 2400))
+    x, y, z, w = np.random.default_rng(0).integers(0, 300, (4, 2400))
     shapes = {
         "independent": (x, y, z),
         "opposed": (x, y, z % 9 - x - y),
         "flat": (x, y % 5 - x, 0 * z),
         "beyond doubles": (2**62 + x, -(2**62) - x + y % 3, z % 2),
     }
-    points = np.column_stack(shapes[shape])
+    points = np.column_stack([*shapes[shape], w % 3])
     points[::3] = points[points[:, 2].argmax()]
     return points
 
 
-@pytest.mark.parametrize("shape", ["independent", "opposed", "flat", "beyond doubles"])
-def test_just_the_rows_that_no_other_beats(spark, spread, shape):
-    points = points_of(shape)
-    rows = [(n, *point) for n, point in enumerate(points.tolist())]
+@pytest.mark.parametrize(
+    "shape, criteria", [*product(SHAPES, ["xyz", "xyzw"]), ("flat", "xy"), ("flat", "x")]
+)
+def test_just_the_rows_that_no_other_beats(spark, spread, shape, criteria):
+    rows = [(n, *point) for n, point in enumerate(points_of(shape).tolist())]
+    points = points_of(shape)[:, : len(criteria)]
     beaten = [((points >= own).all(axis=1) & (points > own).any(axis=1)).any() for own in points]
-    found = skyline(frame(spark, POINTS, [*rows, (-1, None, 999, 999)]), list("xyz"), block_rows=20)
+    given = frame(spark, POINTS, [*rows, (-1, None, 999, 999, 999)])
+    found = skyline(given, list(criteria), block_rows=20)
     assert sorted(found.collect()) == [row for row, lost in zip(rows, beaten) if not lost]
 
 
+def test_a_skyline_that_holds_half_of_many_rows(spark):
+    # No point of a plane beats another, and each beats its own copy one step below.
+    x, y = (f"pmod(xxhash64(id DIV 2, '{axis}'), 1000000000)" for axis in "xy")
+    points = spark.range(100_000).selectExpr("id", f"{x} AS x", f"{y} AS y", "-x - y - id % 2 AS z")
+    found = skyline(points, list("xyz"))
+    assert found.selectExpr("count(*)", "max(id % 2)").first() == (50_000, 0)
+
+
 def test_most_points_go_with_their_cell(spark):
     points = spark.range(200_000).selectExpr(*[f"xxhash64(id, '{n}') AS {n}" for n in "xyz"])
     left, _, _ = _prune(points, list("xyz"))
