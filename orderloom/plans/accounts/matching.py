@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.columns import all_of, or_zero, ratio
+from orderloom.functions.columns import all_of, or_zero, ratio, total
 from orderloom.functions.text import email_key, name_key, phone_key
 from orderloom.operators.joins import with_group_totals
+from orderloom.operators.sizing import in_bounded_tasks
 from orderloom.session import shuffle_partitions
 from orderloom.sources.tables import Data, read_table
 from orderloom.sources.workspace import materialize, materialize_measuring
@@ -13,6 +14,7 @@ from orderloom.sources.workspace import materialize, materialize_measuring
 # In a shorter name one letter too often makes a different person.
 MIN_LETTERS_FOR_TYPOS = 8
 DETAILS = ("email", "phone")
+KEYS_PER_LETTER = 3
 
 
 def fuzzy_account_matching(
@@ -34,18 +36,19 @@ def fuzzy_account_matching(
 
     Names are not compared in pairs. Each is filed under keys that two names share only if they
     match, and a file of any size is represented by at most five of its oldest accounts.
+
+    Accounts and keys are joined by merging. Spark would judge them by the compressed size of the
+    names, and so gather millions of keys in one process for a broadcast.
     """
-    accounts = _with_namesakes(read_table(spark, data, "accounts"))
+    accounts, letters = _with_namesakes(read_table(spark, data, "accounts"))
     rare = accounts.where(F.col("namesakes") <= max_namesakes)
     signup = F.struct("created_on", "account_id", *DETAILS).alias("signup")
     # The keys are counted without the details, which only the few shared ones go on to need.
-    shared = with_group_totals(_keys(rare, min_letters), "key", F.count("*").alias("holders"))
-    filed = materialize(
-        shared.where(F.col("holders") > 1).join(rare, "account_id").select("key", signup)
-    )
+    shared = _shared_keys(rare, min_letters, KEYS_PER_LETTER * letters)
+    filed = materialize(shared.join(rare.hint("merge"), "account_id").select("key", signup))
     apart = all_of(_differ(f"signup.{name}", f"elder.{name}") for name in DETAILS)
     matches = (
-        filed.join(_elders(filed), "key")
+        filed.join(_elders(filed).hint("merge"), "key")
         .where(apart & (F.col("elder") < F.col("signup")))
         .groupBy("signup.account_id")
         .agg(F.min("elder")["account_id"].alias("match_id"))
@@ -53,8 +56,8 @@ def fuzzy_account_matching(
     others = accounts.select(F.col("account_id").alias("match_id"), F.struct("*").alias("match"))
     longer = F.greatest(F.length("name"), F.length("match.name"))
     return (
-        matches.join(accounts, "account_id")
-        .join(others, "match_id")
+        matches.join(accounts.hint("merge"), "account_id")
+        .join(others.hint("merge"), "match_id")
         .select(
             "account_id",
             "match_id",
@@ -67,8 +70,11 @@ def fuzzy_account_matching(
     )
 
 
-def _with_namesakes(accounts: DataFrame) -> DataFrame:
-    """The accounts that have a comparable `name`, with comparable details and their `namesakes`."""
+def _with_namesakes(accounts: DataFrame) -> tuple[DataFrame, int]:
+    """The accounts that have a comparable `name`, with comparable details and their `namesakes`.
+
+    With them comes the number of letters in all those names.
+    """
     named, seen = materialize_measuring(
         accounts.repartition(shuffle_partitions(accounts.sparkSession), "account_id").select(
             "account_id",
@@ -81,15 +87,26 @@ def _with_namesakes(accounts: DataFrame) -> DataFrame:
             phone_key("phone").alias("phone"),
         ),
         accounts=F.count("*"),
+        letters=total(F.length("name")),
     )
     local = materialize(named.groupBy("name", "area").agg(F.count("*").alias("here")))
-    bearers = with_group_totals(local, "name", F.sum("here").alias("anywhere"))
+    bearers = with_group_totals(local.hint("merge"), "name", F.sum("here").alias("anywhere"))
     sized = bearers.join(local.groupBy("area").agg(F.sum("here").alias("residents")), "area")
     # One bearer elsewhere may be the same customer after a move.
     strangers = F.greatest(F.col("anywhere") - F.col("here") - 1, F.lit(0))
     expected = strangers * or_zero(ratio("residents", seen["accounts"] - F.col("residents")))
-    rates = sized.select("name", "area", expected.alias("namesakes"))
-    return materialize(named.where(F.col("name") != "").join(rates, ["name", "area"]))
+    rates = sized.select("name", "area", expected.alias("namesakes")).hint("merge")
+    rated = materialize(named.where(F.col("name") != "").join(rates, ["name", "area"]))
+    return rated, seen["letters"]
+
+
+def _shared_keys(accounts: DataFrame, min_letters: int, count: int) -> DataFrame:
+    """Of the accounts' keys, which number about `count`, those with more than one holder."""
+    keys = _keys(in_bounded_tasks(accounts, count, "account_id"), min_letters)
+    dealt = in_bounded_tasks(keys, count, "key").hint("merge")
+    # Counting the ids makes both sides of the join read the same columns, and so share a shuffle.
+    counted = with_group_totals(dealt, "key", F.count("account_id").alias("holders"))
+    return materialize(counted.where(F.col("holders") > 1).select("key", "account_id"))
 
 
 def _keys(accounts: DataFrame, min_letters: int) -> DataFrame:
@@ -127,7 +144,7 @@ def _elders(filed: DataFrame) -> DataFrame:
     ]
     allowed = all_of(_differ(f"signup.{name}", name) for name in DETAILS)
     for _ in DETAILS:
-        barred = found.select("key", F.inline(F.array(*further)))
+        barred = found.select("key", F.inline(F.array(*further))).hint("merge")
         found = materialize(
             filed.join(barred, "key").where(allowed).groupBy("key", *DETAILS).agg(oldest)
         )
