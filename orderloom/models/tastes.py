@@ -10,6 +10,7 @@ from orderloom.models.regression import COEFFICIENT_DECIMALS
 from orderloom.operators.neighbours import cosine_neighbours
 from orderloom.operators.ordered import running_sums
 from orderloom.operators.ranking import first_free_places, top_k
+from orderloom.operators.sizing import in_bounded_tasks
 from orderloom.plans.facts import classified, customer_orders, sales_lines
 from orderloom.plans.rules import AS_OF
 from orderloom.sources.tables import Data, read_tables
@@ -53,16 +54,18 @@ def best_unbought(
 
     The best products are found exactly without scoring the catalogue for everyone: by lines sold
     times worth, they are among the first `k` unbought ones of the customer's own categories and of
-    the overall ranking.
+    the overall ranking. Customers are dealt over tasks by the number of those candidates.
     """
     lines, headers, products = read_tables(spark, data, "order_lines", "order_headers", "products")
-    purchases = materialize(
+    purchases, seen = materialize_measuring(
         sales_lines(lines, customer_orders(headers, last=cutoff))
+        .transform(in_bounded_tasks, lines.count(), "account_id", "product_id")
         .groupBy("account_id", "product_id")
-        .agg(F.count("*").alias("lines"))
+        .agg(F.count("*").alias("lines")),
+        count=F.count("*"),
     )
     shelves, by_chance = _shelves(purchases, products.withColumn("worth", worth))
-    tastes, personal = _tastes(purchases, shelves, k)
+    tastes, personal, candidates = _tastes(purchases, seen["count"], shelves, k)
     prior = _prior_lines(personal, by_chance)
 
     # A product found only on the overall shelf is scored without the customer's own lines. Either
@@ -70,9 +73,12 @@ def best_unbought(
     own_lines = F.when(F.col("shelf") != OVERALL_SHELF, F.col("lines")).otherwise(0)
     evidence = own_lines * F.col("share_of_shelf") + prior * F.col("share_overall")
     scored = (
-        tastes.withColumn("all_lines", F.max("lines").over(Window.partitionBy("account_id")))
+        in_bounded_tasks(tastes, candidates, "account_id")
+        .withColumn("all_lines", F.max("lines").over(Window.partitionBy("account_id")))
         .withColumn("place", F.explode("places"))
         .join(shelves, ["shelf", "place"])
+        # Shelves that are too large to broadcast scatter a customer's rows.
+        .transform(in_bounded_tasks, candidates, "account_id")
         .groupBy("account_id", "product_id")
         .agg(F.max(F.col("worth") * evidence / (F.col("all_lines") + prior)).alias("score"))
     )
@@ -111,23 +117,29 @@ def _shelves(purchases: DataFrame, products: DataFrame) -> tuple[DataFrame, floa
     return shelves, seen["agreement"]
 
 
-def _tastes(purchases: DataFrame, shelves: DataFrame, k: int) -> tuple[DataFrame, float]:
+def _tastes(
+    purchases: DataFrame, count: int, shelves: DataFrame, k: int
+) -> tuple[DataFrame, float, int]:
     """Each buyer's `lines` on a shelf, and the first `k` `places` there that they have not bought.
 
-    With them comes how often, for the average buyer, two of their lines share a category.
+    With them comes how often, for the average buyer, two of their lines share a category, and the
+    number of all places. Each of the `count` purchases stands on two shelves.
     """
     own, overall = Window.partitionBy("account_id"), F.col("shelf") == OVERALL_SHELF
     agreement = ratio(*[pairs.over(own) for pairs in _line_pairs(F.col("lines"))])
     tastes, seen = materialize_measuring(
         purchases.repartition("account_id")
+        .transform(in_bounded_tasks, 2 * count, "account_id")
         .join(shelves, "product_id")
+        .transform(in_bounded_tasks, 2 * count, "account_id")
         .groupBy("account_id", "shelf")
         .agg(F.sum("lines").alias("lines"), F.collect_list("place").alias("owned"))
         .select("account_id", "shelf", "lines", first_free_places("owned", k).alias("places"))
         .withColumn("agreement", F.when(overall, agreement)),
         agreement=or_zero(F.avg("agreement")),
+        count=F.count("*"),
     )
-    return tastes, seen["agreement"]
+    return tastes, seen["agreement"], k * seen["count"]
 
 
 def _line_pairs(lines: Column) -> list[Column]:

@@ -1,12 +1,15 @@
 """What keeps the memory of a task, the broadcasts and the passes from growing with the data."""
 
 import re
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from orderloom.models.tastes import product_recommendations
 from orderloom.plans.accounts.matching import fuzzy_account_matching
+from orderloom.plans.facts import distinct_lines
 from orderloom.session import overridden
 from tests.compare import assert_same_rows
 from tests.tables import table
@@ -46,3 +49,39 @@ def test_neither_accounts_nor_their_keys_are_broadcast(spark, run):
     assert_same_rows([row[:2] for row in matches], [(elder + 10, elder) for elder in range(10)])
     assert set(re.findall(r"BroadcastHashJoin \[(\w+)#", plans)) == {"area"}
     assert max(tasks_by("key", plans)) == 20 * 12 * 3 / 40
+
+
+def sales(spark, orders: int) -> dict:
+    """Sound tables with so many orders, each of its own account and two lines of one category."""
+    ids = range(orders)
+    lines = [(order, line, (order + 2 * line) % 30, 5) for order in ids for line in (1, 2)]
+    headers = [(order, order, datetime(2025, 1, 1), 10) for order in ids]
+    contents = {
+        "order_lines": ("order_id line_no product_id amount", *lines),
+        "order_headers": ("order_id account_id ordered_at total", *headers),
+        "products": ("product_id category", *[(item, f"C{item % 2}") for item in range(30)]),
+        "accounts": ("account_id", *zip(ids)),
+        "reps": ("rep_id", (1,)),
+    }
+    return {name: table(spark, name, *content) for name, content in contents.items()}
+
+
+@pytest.mark.parametrize("orders", [200, 400])
+def test_more_lines_are_made_distinct_in_more_tasks(spark, orders):
+    lines = sales(spark, orders)["order_lines"]
+    with overridden(spark, SMALL_TASKS):
+        dealt = distinct_lines(lines.union(lines)).groupBy(F.spark_partition_id()).count()
+        sizes = [size for _, size in dealt.collect()]
+    assert sum(sizes) == 2 * orders and max(sizes) <= 40
+
+
+@pytest.mark.parametrize("broadcast", ["10m", "-1"])
+def test_recommendations_are_scored_in_as_many_tasks_as_the_candidates_need(spark, run, broadcast):
+    tables = sales(spark, 40)
+    expected, _ = run(product_recommendations, tables, {})
+    settings = SMALL_TASKS | {"spark.sql.autoBroadcastJoinThreshold": broadcast}
+    offers, plans = run(product_recommendations, tables, settings)
+    assert len(offers) == 40 * 10
+    assert_same_rows(offers, expected)
+    scoring = plans.rpartition("== Physical Plan ==")[2]
+    assert set(tasks_by("account_id", scoring)) == {40 * 2 * 10 / 40}
