@@ -1,14 +1,16 @@
 """Generalised linear models, fitted by MLlib and applied as plain column expressions."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.columns import ColumnOrName, column
-from orderloom.sources.workspace import materialize_measuring
+from orderloom.sources.workspace import materialize, materialize_measuring
 
 # The order in which tasks finish shows in the last digits of a fit. Keeping only this many
 # decimals of each coefficient gives the same model on every run.
@@ -20,6 +22,15 @@ MIN_PENALTY = 1e-6
 # Beyond this a logit would give a probability of exactly 0 or 1, and a log rate would overflow.
 MAX_PREDICTOR = 30.0
 
+# With more than `MANY_EXAMPLES`, a fit starts from that of a sample of `START_EXAMPLES`.
+MANY_EXAMPLES = 200_000
+START_EXAMPLES = 50_000
+START_TASKS = 4
+
+# After a Newton step this small, the start no longer shows in the decimals that are kept.
+SETTLED_STEP = 1e-7
+MAX_PASSES = 25
+
 
 def fit_glm(
     examples: DataFrame,
@@ -34,12 +45,14 @@ def fit_glm(
 
     The expression applies to any rows that have the columns behind `features`. The penalty pulls
     the coefficients to zero with the force of about `ridge` examples, so it fades as data grows.
-    Reweighted least squares needs only a handful of passes, each summing one small matrix.
+    Each pass of reweighted least squares sums one small matrix. Where examples are many, a sample
+    gives the starting point, and only the last few passes to the optimum of all need to read all.
     """
     values = [feature.cast("double") for feature in features]
+    names = [f"feature_{number}" for number in range(len(values))]
     training, seen = materialize_measuring(
         examples.select(
-            F.array(*values).alias("features"),
+            *[value.alias(name) for value, name in zip(values, names)],
             column(label).cast("double").alias("label"),
             (F.lit(1.0) if weight is None else weight).alias("weight"),
         ),
@@ -52,17 +65,16 @@ def fit_glm(
         return F.lit(_constant(seen["lowest"] or 0.0, seen["examples"], family))
 
     # MLlib starts from a guess that grows extreme with the weights, and from there it can diverge.
-    relative_weight = F.col("weight") / seen["heaviest"]
-    prepared = {"features": array_to_vector(F.col("features")), "weight": relative_weight}
+    training = training.withColumn("weight", F.col("weight") / seen["heaviest"])
     penalty = max(ridge / seen["examples"], MIN_PENALTY)
-    regression = GeneralizedLinearRegression(
-        family=family, weightCol="weight", regParam=penalty, tol=1e-4
-    )
-    model = regression.fit(training.withColumns(prepared))
-    intercept, *slopes = [
-        round(float(number), COEFFICIENT_DECIMALS)
-        for number in (model.intercept, *model.coefficients)
-    ]
+    fit = None
+    if family != "gaussian" and seen["examples"] > MANY_EXAMPLES:
+        sample = training.sample(START_EXAMPLES / seen["examples"], seed=1)
+        start = _fitted(materialize(sample.repartition(START_TASKS)), names, family, penalty)
+        fit = _refined(training, names, family, penalty, start)
+    if fit is None:
+        fit = _fitted(training, names, family, penalty)
+    intercept, *slopes = [round(float(number), COEFFICIENT_DECIMALS) for number in fit]
     predictor = sum((value * slope for value, slope in zip(values, slopes)), F.lit(intercept))
     if family == "gaussian":
         return predictor
@@ -75,6 +87,70 @@ def clipped(value: Column, lowest: float, highest: float) -> Column:
     return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
 
 
+def _fitted(training: DataFrame, names: list[str], family: str, penalty: float) -> np.ndarray:
+    """The intercept and the slopes of the named columns, as MLlib finds them from its own start."""
+    regression = GeneralizedLinearRegression(
+        family=family, weightCol="weight", regParam=penalty, tol=1e-4
+    )
+    model = regression.fit(training.withColumn("features", array_to_vector(F.array(*names))))
+    return np.array([model.intercept, *model.coefficients])
+
+
+def _refined(
+    training: DataFrame, names: list[str], family: str, penalty: float, start: np.ndarray
+) -> np.ndarray | None:
+    """The optimum that `_fitted` seeks, by Newton steps from `start`; None unless they settle."""
+    fit, fit_loss = start, np.inf
+    step = pull = np.zeros_like(start)
+    for _ in range(MAX_PASSES):
+        tried = fit + step
+        loss, descent, curvature = _loss_at(training, names, family, tried)
+        rise = loss - fit_loss + pull @ (tried**2 - fit**2) / 2
+        # A step overshoots where the sample missed a rare outcome. Rounding noise is no rise.
+        if not rise <= 1e-9 * abs(fit_loss):
+            step = step / 4
+            continue
+        fit, fit_loss = tried, loss
+        # As in MLlib, the penalty counts per unit of working weight and spares the intercept.
+        pull = penalty * curvature[0, 0] * (np.arange(len(fit)) > 0)
+        try:
+            step = np.linalg.solve(curvature + np.diag(pull), descent - pull * fit)
+        except np.linalg.LinAlgError:
+            return None
+        if np.abs(step).max() < SETTLED_STEP:
+            return fit + step
+    return None
+
+
+def _loss_at(
+    training: DataFrame, names: list[str], family: str, fit: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The negative log likelihood of all examples, its steepest descent and its curvature."""
+    size = len(fit)
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(1 + size + size**2)
+        for batch in batches:
+            label, weight, *values = [part.to_numpy(zero_copy_only=False) for part in batch.columns]
+            inputs = np.array([np.ones(len(label)), *values])
+            predictor = fit @ inputs
+            if family == "binomial":
+                normaliser = np.logaddexp(0, predictor)
+                mean = np.exp(predictor - normaliser)
+                variance = mean * (1 - mean)
+            else:
+                normaliser = mean = variance = np.exp(predictor)
+            loss = weight @ (normaliser - label * predictor)
+            curvature = (inputs * (weight * variance)) @ inputs.T
+            sums += np.r_[loss, inputs @ (weight * (label - mean)), curvature.ravel()]
+        yield pa.record_batch({"sums": [sums]})
+
+    numbers = training.select("label", F.col("weight").cast("double"), *names)
+    parts = numbers.mapInArrow(summed, "sums ARRAY<DOUBLE>").collect()
+    sums = np.sum([part.sums for part in parts], axis=0)
+    return sums[0], sums[1 : 1 + size], sums[1 + size :].reshape(size, size)
+
+
 def _constant(label: float, examples: int, family: str) -> float:
     """The prediction where all examples agree, or there are none."""
     return (label * examples + 1) / (examples + 2) if family == "binomial" else label

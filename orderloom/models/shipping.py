@@ -51,23 +51,22 @@ def shipment_forecast(
     levels = fit_levels(shipped, {"slowness": ["category"]}, _lead())
     replayed = [horizons[-1] + replay_gap_days * number for number in range(replays)]
     days = [cutoff - timedelta(days=back) for back in (0, *replayed)]
-    backlogs = materialize(_backlogs(levels.add_to(ordered), days))
+    backlogs = materialize(_backlogs(levels.add_to(ordered).drop("category"), days))
 
     def within(horizon: int) -> Column:
         return F.coalesce(F.datediff("shipped_on", "day") <= horizon, F.lit(False))
 
-    still_waiting, forecasts = F.lit(1.0), []
+    still_waiting, forecasts = F.lit(1.0), {}
     for since, horizon in pairwise([0, *horizons]):
         examples = backlogs.where((F.col("day") < cutoff) & ~within(since))
         still_waiting *= 1 - fit_glm(examples, _features(), within(horizon), "binomial")
-        forecasts.append(
-            F.struct(
-                F.lit(horizon).alias("horizon_days"),
-                (1 - still_waiting).alias("probability"),
-                within(horizon).alias("shipped"),
-            )
+        forecasts[f"within_{horizon}"] = F.struct(
+            F.lit(horizon).alias("horizon_days"),
+            (1 - still_waiting).alias("probability"),
+            within(horizon).alias("shipped"),
         )
-    waiting = backlogs.where(F.col("day") == cutoff)
+    # As columns the forecasts share their features, which `inline` would compute at every use.
+    waiting = backlogs.where(F.col("day") == cutoff).withColumns(forecasts)
     return waiting.select("order_id", "line_no", F.inline(F.array(*forecasts)))
 
 
@@ -82,16 +81,19 @@ def _backlogs(lines: DataFrame, days: list[date]) -> DataFrame:
     """
     done_on = F.coalesce("shipped_on", F.lit(date.max))
     waits = done_on > F.col("day")
-    orders = with_group_totals(lines, "order_id", F.max(done_on).alias("closed_on"))
-    open_days = F.filter(
-        F.lit(days), lambda day: (F.col("order_date") <= day) & (day < F.col("closed_on"))
-    )
+    # Stored lines compress so well that Spark would broadcast millions, unless told to merge.
+    orders = with_group_totals(lines.hint("merge"), "order_id", F.max(done_on).alias("closed_on"))
     # Summed as decimals, the pace does not depend on the order of the rows.
     own_pace = (_lead() - F.col("slowness")).cast("decimal(12,6)")
-    states = materialize(orders.withColumn("day", F.explode(open_days)))
+    states = materialize(
+        orders.where(F.col("closed_on") > min(days))
+        .withColumn("day", F.explode(F.lit(days)))
+        .where((F.col("order_date") <= F.col("day")) & (F.col("day") < F.col("closed_on")))
+        .drop("closed_on")
+    )
     return with_group_totals(
-        states.withColumn("state", F.struct("order_id", "day")),
-        "state",
+        states.hint("merge"),
+        ["order_id", "day"],
         F.avg(F.when(~waits, own_pace)).cast("double").alias("pace"),
         F.min("slowness").alias("least_slowness"),
     ).where(waits)

@@ -2,11 +2,17 @@
 
 import re
 from datetime import date, datetime
+from math import log
+from unittest import mock
 
+import numpy as np
 import pytest
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from orderloom.models import regression
+from orderloom.models.shipping import shipment_forecast
 from orderloom.models.tastes import product_recommendations
 from orderloom.plans.accounts.matching import fuzzy_account_matching
 from orderloom.plans.facts import distinct_lines
@@ -85,3 +91,48 @@ def test_recommendations_are_scored_in_as_many_tasks_as_the_candidates_need(spar
     assert_same_rows(offers, expected)
     scoring = plans.rpartition("== Physical Plan ==")[2]
     assert set(tasks_by("account_id", scoring)) == {40 * 2 * 10 / 40}
+
+
+@pytest.mark.parametrize("family", ["binomial", "poisson"])
+def test_many_examples_give_the_same_fit_in_fewer_passes(spark, monkeypatch, family):
+    # Old rows nearly never hit, which slows a fit down and escapes a sample.
+    examples = spark.range(0, 4000, 1, 2).selectExpr(
+        "id % 7 AS x",
+        "id >= 3000 AS old",
+        "1 + id % 3 AS times",
+        "if(id >= 3000, id = 3500, pmod(hash(id), 10) <= id % 7) AS hit",
+    )
+    fit, sizes = GeneralizedLinearRegression.fit, []
+
+    def counted(estimator, rows):
+        sizes.append(rows.count())
+        return fit(estimator, rows)
+
+    def predictions() -> list[float]:
+        features = [F.col("x"), F.col("old")]
+        fitted = regression.fit_glm(examples, features, "hit", family, weight=F.col("times"))
+        return [row[0] for row in examples.select(fitted).collect()]
+
+    expected = predictions()
+    monkeypatch.setattr(GeneralizedLinearRegression, "fit", counted)
+    monkeypatch.setattr(regression, "MANY_EXAMPLES", 1000)
+    monkeypatch.setattr(regression, "START_EXAMPLES", 400)
+    with mock.patch.object(regression, "_loss_at", wraps=regression._loss_at) as passes:
+        assert predictions() == pytest.approx(expected, abs=1e-5)
+    assert max(sizes) < 500 and passes.call_count <= 7
+
+
+def test_a_fit_recovers_from_a_start_that_is_far_off(spark):
+    examples = spark.range(0, 1000, 1, 1).selectExpr(
+        "double(id % 2) AS x", "double(id % 10 < 3) AS label", "1d AS weight"
+    )
+    fit = regression._refined(examples, ["x"], "binomial", 1e-9, np.array([0.0, -9.0]))
+    assert fit == pytest.approx([log(2 / 3), log(1 / 4) - log(2 / 3)], abs=1e-6)
+
+
+def test_backlogs_are_neither_broadcast_nor_summed_by_sorting(spark, run):
+    chances, plans = run(shipment_forecast, sales(spark, 10), {})
+    assert len(chances) == 10 * 2 * 3
+    backlogs = [plan for plan in plans.split("== Physical Plan ==") if "max(order_id" in plan]
+    assert len(backlogs) == 2
+    assert not re.search(r"SortAggregate|BroadcastHashJoin \[(order_id|state)", "".join(backlogs))
