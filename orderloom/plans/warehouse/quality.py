@@ -116,9 +116,9 @@ def _line_findings(
     """One row with a column for each rule on lines, from a single pass over them."""
     gross = F.col("net") * (1 + or_zero("tax").cast("decimal(3,2)"))
     catalogue = products.select("product_id", F.lit(True).alias("listed"))
+    # Products are looked up first, so that all later steps keep the lines' one shuffle by order.
     shipments = (
-        distinct_lines(lines)
-        .join(catalogue, "product_id", "left")
+        distinct_lines(lines.join(catalogue, "product_id", "left"))
         .groupBy("order_id", "shipped_on")
         .agg(
             F.count("*").alias("lines"),
@@ -148,5 +148,7 @@ def _line_findings(
 
 def _unknown_ids(headers: DataFrame, known: DataFrame, key: str, rule: str) -> DataFrame:
     uses = headers.where(filled(key)).groupBy(key).count()
-    looked_up = uses.join(known.select(key, F.lit(True).alias("known")), key, "left")
+    # Going by the size of their files, Spark would broadcast millions of ids into every task.
+    listed = known.select(key, F.lit(True).alias("known")).hint("merge")
+    looked_up = uses.join(listed, key, "left")
     return looked_up.agg(total("count", ~filled("known")).alias(rule))

@@ -16,6 +16,7 @@ from orderloom.models.shipping import shipment_forecast
 from orderloom.models.tastes import product_recommendations
 from orderloom.plans.accounts.matching import fuzzy_account_matching
 from orderloom.plans.facts import distinct_lines
+from orderloom.plans.warehouse.quality import sales_audit
 from orderloom.session import overridden
 from tests.compare import assert_same_rows
 from tests.tables import table
@@ -136,3 +137,16 @@ def test_backlogs_are_neither_broadcast_nor_summed_by_sorting(spark, run):
     backlogs = [plan for plan in plans.split("== Physical Plan ==") if "max(order_id" in plan]
     assert len(backlogs) == 2
     assert not re.search(r"SortAggregate|BroadcastHashJoin \[(order_id|state)", "".join(backlogs))
+
+
+@pytest.mark.parametrize("broadcast", ["10m", "-1"])
+def test_the_audit_sums_orders_in_as_many_tasks_as_the_lines_need(spark, run, broadcast):
+    tables = sales(spark, 300)
+    tables["order_lines"] = tables["order_lines"].union(tables["order_lines"])
+    tables["products"] = tables["products"].where("product_id > 0")
+    settings = SMALL_TASKS | {"spark.sql.autoBroadcastJoinThreshold": broadcast}
+    rules, plans = run(sales_audit, tables, settings)
+    broken = {rule: violations for rule, violations in rules if violations}
+    assert broken == {"surplus_line_rows": 600, "unknown_product": 20}
+    assert set(tasks_by("order_id", plans)) == {1200 / 40}
+    assert not re.search(r"hashpartitioning\(order_id#\w+, [a-z]", plans)
