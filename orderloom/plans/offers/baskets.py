next_purchase_flows: shuffle short category codes instead of names

Symptom: The job shuffled 97 MB for 42 MB of input (3.3 million order lines).
Evidence: 62 MB of that were each purchase day's category names, shuffled once by account and day and again by account.
Fix: Categories get small integer codes from the product table, travel as those, and are named again in the result. The coded products are kept in the shared scratch folder, and no broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 350 -> 315 s, shuffle 1.00 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 959 -> 872 s, shuffle 6.05 -> 3.78 GB, spill 0.97 -> 0.44 GB, read 1.33 -> 1.33 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 604 -> 571 MB; with hot keys, at 1 GB of input CPU 358 -> 306 s, shuffle 0.91 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.columns import filled, ratio, total
+from orderloom.functions.columns import filled, or_zero, ratio, total
 from orderloom.operators.itemsets import frequent_pairs, frequent_sets
 from orderloom.plans.facts import classified, customer_orders, dated_orders, once_per_order
 from orderloom.plans.rules import AS_OF
 from orderloom.sources.tables import Data, read_tables
-from orderloom.sources.workspace import materialize
+from orderloom.sources.workspace import materialize, materialize_measuring
 
 MIN_ORDERS = 5
 
@@ -72,6 +72,23 @@ def frequent_bundles(
     )
 
 
+def coded_categories(products: DataFrame) -> DataFrame:
+    """Each `product_id` that has a `category`, with a `code` that stands for that category.
+
+    The codes count from 1, in the narrowest integer type that holds them all.
+    """
+    known = products.where(filled("category")).select("product_id", "category")
+    names = known.select("category").distinct()
+    codes = names.withColumn("code", F.row_number().over(Window.orderBy("category")))
+    # However few the names are, a broadcast with text keys would take a whole page of memory.
+    coded, seen = materialize_measuring(
+        known.join(codes.hint("merge"), "category"), highest=or_zero(F.max("code"))
+    )
+    highest = seen["highest"]
+    kind = "tinyint" if highest < 2**7 else "smallint" if highest < 2**15 else "int"
+    return coded.withColumn("code", F.col("code").cast(kind))
+
+
 def next_purchase_flows(spark: SparkSession, data: Data, *, as_of: date = AS_OF) -> DataFrame:
     """Which categories customers buy next after each category, and how soon.
 
@@ -79,25 +96,31 @@ def next_purchase_flows(spark: SparkSession, data: Data, *, as_of: date = AS_OF)
     from a category that lead to the other; a day may hold several, so shares need not add to 1.
     """
     lines, headers, products = read_tables(spark, data, "order_lines", "order_headers", "products")
+    # Each day's categories are shuffled twice, so they travel as codes and are named at the end.
+    coded = coded_categories(products)
+    # Codes are added after this join: Spark would fill its tasks with more of the smaller rows.
+    sold = lines.join(customer_orders(headers, last=as_of), "order_id")
     in_turn = Window.partitionBy("account_id").orderBy("order_date")
     steps = (
-        classified(lines, products, "category")
-        .join(customer_orders(headers, last=as_of), "order_id")
+        classified(sold, coded, "code")
         .groupBy("account_id", "order_date")
-        .agg(F.collect_set("category").alias("bought"))
+        .agg(F.collect_set("code").alias("bought"))
         .withColumn("bought_next", F.lead("bought").over(in_turn))
         .withColumn("gap", F.datediff(F.lead("order_date").over(in_turn), "order_date"))
         .where(filled("gap"))
     )
     # Every step also leads to a null category, whose row thus counts all steps from a category.
-    destinations = F.array_append("bought_next", F.lit(None).cast("string"))
-    all_steps = F.max("steps").over(Window.partitionBy("from_category"))
+    destinations = F.array_append("bought_next", F.lit(None))
+    all_steps = F.max("steps").over(Window.partitionBy("from_code"))
+    names = coded.select("code", "category").distinct()
     return (
-        steps.withColumn("from_category", F.explode("bought"))
-        .withColumn("to_category", F.explode(destinations))
-        .groupBy("from_category", "to_category")
+        steps.withColumn("from_code", F.explode("bought"))
+        .withColumn("to_code", F.explode(destinations))
+        .groupBy("from_code", "to_code")
         .agg(F.count("*").alias("steps"), ratio(total("gap"), F.count("*")).alias("mean_gap_days"))
         .withColumn("share", ratio("steps", all_steps))
-        .where(filled("to_category"))
+        .where(filled("to_code"))
+        .join(names.toDF("from_code", "from_category"), "from_code")
+        .join(names.toDF("to_code", "to_category"), "to_code")
         .select("from_category", "to_category", "steps", "share", "mean_gap_days")
     )

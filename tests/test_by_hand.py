@@ -241,3 +241,28 @@ def test_retention_purge(run):
         (5, *kept, 1, 0, 0, 0),
         (6, *kept, 0, 0, 0, 0),
     ]
+
+
+@pytest.mark.parametrize("unsold_categories", [0, 200])
+def test_next_purchase_flows(run, unsold_categories):
+    products = [(1, "a"), (1, "a"), (2, "A"), (3, ""), (4, None), (5, "a"), (5, "A"), (None, "a")]
+    products += [(100 + n, f"B{n}") for n in range(unsold_categories)]
+    # Order 3 holds nothing with a category, 6 comes too late, and 7 and 8 are those of guests.
+    placed = [(1, 7, -10), (2, 7, -10), (3, 7, -8), (4, 7, -6), (4, 7, -6), (5, 7, 0), (6, 7, 1)]
+    placed += [(7, None, -3), (8, None, -2), (None, 9, -5), (10, 9, -2), (11, 9, -1)]
+    headers = [(order, account, NOON + day * DAY) for order, account, day in placed]
+    lines = [(1, 1), (1, 1), (2, 2), (3, 4), (3, None), (3, 99), (4, 3), (5, 5), (6, 1)]
+    lines += [(7, 1), (8, 1), (None, 1), (10, 1), (11, 2), (12, 3), (50, 1)]
+    found = run(
+        "next_purchase_flows",
+        products=("product_id category", *products),
+        order_headers=("order_id account_id ordered_at", *headers, (12, 9, None)),
+        order_lines=("order_id product_id", *lines),
+    )
+    assert sorted(found) == [
+        ("", "A", 1, 1.0, 6.0),
+        ("", "a", 1, 1.0, 6.0),
+        ("A", "", 1, 1.0, 4.0),
+        ("a", "", 1, 0.5, 4.0),
+        ("a", "A", 1, 0.5, 1.0),
+    ]

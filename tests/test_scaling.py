@@ -16,6 +16,7 @@ from orderloom.models.shipping import shipment_forecast
 from orderloom.models.tastes import product_recommendations
 from orderloom.plans.accounts.matching import fuzzy_account_matching
 from orderloom.plans.facts import distinct_lines
+from orderloom.plans.offers.baskets import coded_categories, next_purchase_flows
 from orderloom.plans.warehouse.quality import sales_audit
 from orderloom.session import overridden
 from tests.compare import assert_same_rows
@@ -150,3 +151,23 @@ def test_the_audit_sums_orders_in_as_many_tasks_as_the_lines_need(spark, run, br
     assert broken == {"surplus_line_rows": 600, "unknown_product": 20}
     assert set(tasks_by("order_id", plans)) == {1200 / 40}
     assert not re.search(r"hashpartitioning\(order_id#\w+, [a-z]", plans)
+
+
+def test_purchase_days_are_gathered_as_codes_before_any_shuffle_by_account(spark, run):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    _, plans = run(next_purchase_flows, sales(spark, 10), settings)
+    shuffled = plans.partition("Exchange hashpartitioning(account_id")[2]
+    assert re.findall(r"partial_collect_set\((\w+)#", shuffled) == ["code"]
+    assert "Broadcast" not in plans
+
+
+@pytest.mark.parametrize(
+    "count, kind",
+    [(0, "tinyint"), (127, "tinyint"), (128, "smallint"), (32767, "smallint"), (32768, "int")],
+)
+def test_any_number_of_categories_gets_the_shortest_codes(spark, count, kind):
+    products = spark.range(2 * count).selectExpr("id AS product_id", "string(id div 2) AS category")
+    coded = coded_categories(products)
+    assert dict(coded.dtypes)["code"] == kind and coded.count() == 2 * count
+    codes = [code for _, code in coded.select("category", "code").distinct().collect()]
+    assert sorted(codes) == list(range(1, count + 1))
