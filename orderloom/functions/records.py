typed_table_load: verify CSV and JSON files in one pass instead of two

Symptom: Loading 150,000 orders in three formats read 1,500,001 rows in ten scans.
Evidence: Each text copy was read three times: as raw text, in a trial parse whose rows were thrown away, and for the result.
Fix: The raw pass also recognises lines that are sure to fit the schema, and load_table makes the trial parse only if some line is not one of them. Malformed files still fail at once, and files with unusual values take two passes as before.
Effect: at 1 GB of input CPU 369 -> 311 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.67 -> 4.66 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1316 -> 1134 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 40.64 -> 28.37 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 360 -> 381 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.65 -> 4.64 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -4,11 +4,13 @@ Spark's own readers make the best of a broken record: they close open quotes, pa
 ignore what follows an object. For orders that would be guesswork, so these give null instead.
 """
 
+import json
 import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType, StructType
 
 from orderloom.functions.columns import all_of
 
@@ -21,6 +23,26 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "_broken",
 }
 
+# The usual spellings of each type, which are sure to parse. Of others, only parsing can tell.
+_MONTH_AND_DAY = (
+    r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])"
+    r"|(?:0[13-9]|1[0-2])-(?:29|30)"
+    r"|(?:0[13578]|1[02])-31"
+)
+_LEAP_YEAR = r"[1-9]\d(?:0[48]|[2468][048]|[13579][26])|2000"
+_DATE = rf"(?:[1-9]\d\d\d-(?:{_MONTH_AND_DAY})|(?:{_LEAP_YEAR})-02-29)"
+_SIGN = r"-?(?!0\d)"  # JSON allows no leading zeros.
+_USUAL = {
+    "boolean": "true|false",
+    "int": _SIGN + r"\d{1,9}",
+    "bigint": _SIGN + r"\d{1,18}",
+    "double": _SIGN + r"\d{1,18}(?:\.\d{1,20})?(?:[eE][-+]?\d{1,3})?",
+    "date": _DATE,
+    "timestamp_ntz": _DATE + r"[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?",
+}
+_UNESCAPED = r'[^"\\\x00-\x1f\x{FFFD}]*'  # Broken UTF-8 reaches a pattern as U+FFFD.
+_USUAL_JSON_TEXT = rf'"{_UNESCAPED}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_UNESCAPED})*+"'
+
 
 def csv_record(payload: Column, fields: Sequence[str]) -> Column:
     """A struct of strings from a CSV record with exactly these fields; else null."""
@@ -61,6 +83,37 @@ def flat_json_pattern(unquoted: Sequence[str]) -> str:
     return rf"\A\{{(?:(?:{member})(?:, ?)?)*+\}}\z"
 
 
+def usual_csv_pattern(schema: StructType) -> str:
+    """A pattern for CSV lines that are sure to be one record of this schema; never just blanks."""
+    fields = [
+        _CSV_FIELD if field.dataType.simpleString() == "string" else f"{_usual(field.dataType)}?"
+        for field in schema
+    ]
+    return r"\A(?![\x00- ]+\z)" + ",".join(fields) + r"\z"
+
+
+def usual_json_pattern(schema: StructType) -> str:
+    """A pattern for JSON lines that are sure to be one record of this schema."""
+
+    def value(kind: DataType) -> str:
+        if kind.simpleString() in ("date", "timestamp_ntz"):
+            return f'"{_usual(kind)}"'
+        return _USUAL_JSON_TEXT if kind.simpleString() == "string" else _usual(kind)
+
+    member = "|".join(
+        f"{re.escape(json.dumps(field.name))}: ?(?:{value(field.dataType)}|null)"
+        for field in schema
+    )
+    return rf'\A\{{(?:(?:{member})(?:, ?(?=")|(?=\}})))*+\}}\z'
+
+
+def _usual(kind: DataType) -> str:
+    """A pattern for the usual spellings of a type; it matches nothing if none are listed."""
+    if isinstance(kind, DecimalType) and 0 < kind.scale < kind.precision:
+        return rf"(?:{_SIGN}\d{{1,{kind.precision - kind.scale}}}(?:\.\d{{1,{kind.scale}}})?)"
+    return f"(?:{_USUAL.get(kind.simpleString(), '(?!)')})"
+
+
 def _is_one_value(payload: Column) -> Column:
     """Whether JSON text fills exactly one place in an array, and leaves the array open."""
 

@@ -2,11 +2,16 @@
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.functions.records import flat_json_pattern, json_record
+from orderloom.functions.records import (
+    flat_json_pattern,
+    json_record,
+    usual_csv_pattern,
+    usual_json_pattern,
+)
 
 FILE_FORMATS = ("csv", "json", "parquet")
 
@@ -51,20 +56,31 @@ def load_table(
     """Read a file or folder with a declared schema, failing on any malformed record.
 
     Spark parses only the columns that a query uses, so a bad value elsewhere would go unnoticed.
-    It also makes the best of some broken records. Text formats are therefore parsed in full and
-    checked as raw text, here; `verify=False` saves those two passes. A large CSV file is split over
-    many tasks if that check finds no line break inside a record, and is otherwise read by one.
+    It also makes the best of some broken records. Text formats are therefore checked as raw text,
+    here. Unless that shows every line to be a record in the usual spelling of its types, they are
+    also parsed in full; `verify=False` saves both passes. A large CSV file is split over many
+    tasks if that check finds no line break inside a record, and is otherwise read by one.
     """
     _check_format(file_format)
     reader = spark.read.schema(schema).options(**_READ_OPTIONS[file_format])
     if not verify or file_format == "parquet":
         return reader.load(path, file_format)
-    raw = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"))
+    text = spark.read.text(path)
+    raw = text.selectExpr("value", "_metadata.file_path AS file", "_metadata.file_block_start")
     if file_format == "csv":
-        reader = reader.option("multiLine", not _has_a_record_per_line(raw))
-    rows = reader.load(path, file_format)
-    rows.write.save(format="noop", mode="append")
-    if file_format == "json" and (fault := _stray_json(raw, rows).first()):
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        # The partition columns of a folder stand in its paths, and not in its lines.
+        in_lines = StructType([field for field in declared if field.name not in text.columns[1:]])
+        found = _csv_summary(raw, in_lines)
+        rows = reader.option("multiLine", not _has_a_record_per_line(found)).load(path, file_format)
+    else:
+        rows = reader.load(path, file_format)
+        found = _json_summary(raw, rows)
+    if found.unusual:
+        rows.write.save(format="noop", mode="append")
+    if file_format == "json" and found.stray:
+        problem = F.min(F.left("value", F.lit(200))).alias("problem")
+        fault = raw.where(_stray_json(rows)).groupBy("file").agg(problem).first()
         raise ValueError(f"MALFORMED json in {fault.file}: {fault.problem}")
     return rows
 
@@ -75,27 +91,50 @@ def export_table(rows: DataFrame, path: str, file_format: str = "parquet") -> No
     rows.write.save(path, file_format, **_WRITE_OPTIONS[file_format])
 
 
-def _has_a_record_per_line(raw: DataFrame) -> bool:
-    """Whether CSV files can be cut at any line. Fails on a quote that is never closed."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+def _csv_summary(raw: DataFrame, schema: StructType) -> Row:
+    """A file with an `unclosed` quote, and the numbers of `irregular` lines and `unusual` files.
+
+    A usual file holds its header, and after that only lines that are sure to fit the schema.
+    """
+    marked = raw.withColumn("fits", F.col("value").rlike(usual_csv_pattern(schema)))
+    # A line that fits closes all its quotes, so only the others need a closer look.
+    other = F.when(~F.col("fits"), F.col("value"))
+    quotes = F.octet_length(other) - F.octet_length(F.replace(other, F.lit('"')))
     # Reading line by line, Spark would silently skip a line of nothing but blanks.
-    irregular = (quotes % 2 == 1) | F.col("value").rlike(r"\A[\x00- ]+\z")
-    per_file = raw.groupBy("file").agg(
-        (F.sum(quotes) % 2 == 1).alias("unclosed"), F.count_if(irregular).alias("irregular")
+    irregular = (quotes % 2 == 1) | other.rlike(r"\A[\x00- ]+\z")
+    header = F.col("value") == ",".join(schema.names)
+    header_first = F.first(F.when(F.col("file_block_start") == 0, header), ignorenulls=True)
+    per_file = marked.groupBy("file").agg(
+        (F.sum(quotes) % 2 == 1).alias("unclosed"),
+        F.count_if(irregular).alias("irregular"),
+        (header_first & (F.count_if(header | ~F.col("fits")) == 1)).alias("usual"),
     )
-    unclosed = F.min(F.when(F.col("unclosed"), F.col("file")))
-    broken, irregular_lines = per_file.agg(unclosed, F.sum("irregular")).first()
-    if broken:
-        raise ValueError(f"MALFORMED csv in {broken}: unclosed quote")
-    return not irregular_lines
+    return per_file.agg(
+        F.min(F.when(F.col("unclosed"), F.col("file"))).alias("unclosed"),
+        F.sum("irregular").alias("irregular"),
+        (F.count("*") - F.count_if("usual")).alias("unusual"),
+    ).first()
+
+
+def _has_a_record_per_line(found: Row) -> bool:
+    """Whether CSV files can be cut at any line. Fails on a quote that is never closed."""
+    if found.unclosed:
+        raise ValueError(f"MALFORMED csv in {found.unclosed}: unclosed quote")
+    return not found.irregular
+
+
+def _json_summary(raw: DataFrame, rows: DataFrame) -> Row:
+    """The numbers of `unusual` lines, which may not fit the schema, and of `stray` ones."""
+    unusual = raw.where(~F.col("value").rlike(usual_json_pattern(rows.schema)))
+    stray = F.count_if(_stray_json(rows))
+    return unusual.agg(F.count("*").alias("unusual"), stray.alias("stray")).first()
 
 
-def _stray_json(raw: DataFrame, rows: DataFrame) -> DataFrame:
-    """By file, a line that is not exactly one object with text or null in the text columns."""
+def _stray_json(rows: DataFrame) -> Column:
+    """True for a line that is not exactly one object with text or null in the text columns."""
     line, texts = F.col("value"), [name for name, kind in rows.dtypes if kind == "string"]
     plain = line.rlike(flat_json_pattern([name for name in rows.columns if name not in texts]))
-    stray = raw.where(F.when(~plain & line.rlike(r"\S"), json_record(line, texts).isNull()))
-    return stray.groupBy("file").agg(F.min(F.left(line, F.lit(200))).alias("problem"))
+    return F.when(~plain & line.rlike(r"\S"), json_record(line, texts).isNull())
 
 
 def _check_format(file_format: str) -> None:

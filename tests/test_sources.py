@@ -1,6 +1,7 @@
 """Typed loading, stored tables and working space."""
 
-from datetime import datetime
+from datetime import date, datetime
+from decimal import Decimal
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
@@ -57,6 +58,8 @@ def test_csv_keeps_every_short_text_of_special_characters(spark, tmp_path):
         ("csv", 'key,value\n"a,1\n'),
         ("csv", 'key,value\n"a"b,1\n'),
         ("csv", "value,key\n1,2\n"),
+        ("csv", "a,1\nkey,value\n"),
+        ("csv", "key,value\na,1\nkey,value\n"),
         ("json", '{"key": "a", "value": "seven"}\n'),
         ("json", '{"key": "a", "value": 99999999999999999999}\n'),
         ("json", '{"key": "a", "val\n'),
@@ -75,6 +78,56 @@ def test_a_malformed_record_fails_the_load(spark, tmp_path, file_format, content
         load_table(spark, str(tmp_path), PAIRS, file_format)
 
 
+# Made up for the test: a value at the edge of its type, and one just beyond.
+@pytest.mark.parametrize("file_format, line", [("csv", "v\n%s\n"), ("json", '{"v":%s}\n')])
+@pytest.mark.parametrize(
+    "kind, good, value, bad",
+    [
+        ("INT", "2147483647", 2**31 - 1, "2147483648"),
+        ("BIGINT", "-9223372036854775808", -(2**63), "9223372036854775808"),
+        ("DOUBLE", "1.5E-7", 1.5e-7, "1.5E"),
+        ("DECIMAL(3,2)", "9.99", Decimal("9.99"), "9.999"),
+        ("DATE", "2000-02-29", date(2000, 2, 29), "2100-02-29"),
+        ("TIMESTAMP_NTZ", "2025-04-30 23:59:00", datetime(2025, 4, 30, 23, 59), "2025-04-31"),
+    ],
+)
+def test_a_value_beyond_its_type_fails(spark, tmp_path, file_format, line, kind, good, value, bad):
+    def load(text: str):
+        quoted = file_format == "json" and isinstance(value, date)
+        (tmp_path / "rows").write_text(line % (f'"{text}"' if quoted else text))
+        return load_table(spark, str(tmp_path), f"v {kind}", file_format)
+
+    assert load(good).collect() == [(value,)]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        load(bad)
+
+
+# Deliberately corrupted text, made up for the test.
+@pytest.mark.parametrize("text", [b"\xff", b"a\tb", b"\\x", b"\\u12"])
+def test_broken_json_text_fails_the_load(spark, tmp_path, text):
+    (tmp_path / "rows").write_bytes(b'{"key":"%s","value":1}\n' % text)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        load_table(spark, str(tmp_path), PAIRS, "json")
+
+
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_sound_files_are_verified_in_one_pass(spark, tmp_path, file_format):
+    def bytes_read() -> int:
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
+        return statistics.get("file").getLong("bytesRead")
+
+    rows = [
+        (1, 'a, "é"\t\\', -1.5e-7, datetime(2024, 2, 29, 23, 59, 59, 999999), ""),
+        (1, "", 12345678.9, datetime(1999, 12, 31), " "),
+        (None, None, None, None, None),
+    ] * 1000
+    export_table(frame(spark, SCHEMA, rows).repartition(3), f"{tmp_path}/rows", file_format)
+    size, before = sum(part.stat().st_size for part in tmp_path.glob("rows/part-*")), bytes_read()
+    loaded = load_table(spark, f"{tmp_path}/rows", SCHEMA, file_format)
+    assert size <= bytes_read() - before < 1.5 * size
+    assert_same_rows(loaded.collect(), rows)
+
+
 def test_a_quote_left_open_in_the_last_column_fails_the_load(spark, tmp_path):
     # Broken on purpose: the quote would swallow the two rows after it.
     (tmp_path / "rows").write_text('value,key\n1,"a\n2,b\n3,c\n')
